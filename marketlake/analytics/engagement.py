@@ -15,6 +15,7 @@ from marketlake.functions.identifiers import session_key
 from marketlake.functions.times import week_start, whole_hours
 from marketlake.operators.funnel import ordered_funnel
 from marketlake.session import union_all
+from marketlake.storage.scratch import materialize
 
 # The steps from first look to purchase, and what a user who took the step has done.
 BUYER_STEPS = {"view": "viewed", "message": "messaged", "bid": "bid", "purchase": "bought"}
@@ -80,18 +81,21 @@ def active_users_by_day(events: DataFrame, spans: Sequence[int] = (1, 7, 28)) ->
     A user's active day vouches for them until their next active day or the end of the span, whichever is
     first. These stretches never overlap, so they can be counted and added up without another distinct.
     """
-    longest = max(spans)
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
-    visits = events.select("user_id", F.to_date("occurred_at").alias("day")).distinct()
-    covered = (
-        visits.withColumn("stretch", F.least(F.datediff(next_day, "day"), F.lit(longest)))
+    stretches = (
+        events.select("user_id", F.to_date("occurred_at").alias("day"))
+        .distinct()
+        .withColumn("stretch", F.least(F.datediff(next_day, "day"), F.lit(max(spans))))
         .groupBy("day", "stretch")
         .agg(F.count("user_id").alias("users"))
-        .selectExpr("day", "users", "explode(sequence(0, stretch - 1)) AS age")
+    )
+    stretches = materialize(stretches, "stretches")
+    covered = (
+        stretches.selectExpr("day", "users", "explode(sequence(0, stretch - 1)) AS age")
         .groupBy(F.expr("date_add(day, age) AS event_date"))
         .agg(*(F.expr(f"sum(if(age < {span}, users, 0)) AS users_{span}d") for span in spans))
     )
-    calendar = visits.agg(F.expr("sequence(min(day), max(day)) AS days")).selectExpr("explode(days) AS event_date")
+    calendar = stretches.agg(F.expr("sequence(min(day), max(day)) AS days")).selectExpr("explode(days) AS event_date")
     return calendar.join(covered, "event_date", "left").fillna(0)
 
 

@@ -40,11 +40,11 @@ def reach(summaries: DataFrame, grains: Mapping[str, Sequence[str]] = REACH_GRAI
     return aggregate_grains(
         summaries.withColumn("week_start", week_start("event_date")),
         grains,
-        [
-            F.expr("coalesce(sum(event_count), 0) AS event_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(users, true)) AS unique_users"),
-            F.expr("hll_sketch_estimate(hll_union_agg(listings, true)) AS unique_listings"),
-        ],
+        {
+            "event_count": "coalesce(sum(event_count), 0)",
+            "unique_users": "hll_sketch_estimate(hll_union_agg(users, true))",
+            "unique_listings": "hll_sketch_estimate(hll_union_agg(listings, true))",
+        },
     )
 
 

@@ -17,7 +17,7 @@ from marketlake.session import run_concurrently, union_all
 from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, Feed
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import cached
 from marketlake.storage.tables import AppendTable, ReplaceTable
 from marketlake.storage.versions import VersionedFolder
@@ -47,7 +47,7 @@ class Position(NamedTuple):
 class Bronze:
     """The bronze tables under one location. A load is one version of each table, numbered by its load id."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.folder = StoragePath(spark, location).absolute()
         self.quarantine = AppendTable(spark, self.folder / "quarantine", FAULT_SCHEMA)

@@ -22,6 +22,7 @@ from marketlake.session import literal_frame, run_concurrently, union_all
 from marketlake.sources.feeds import Feed
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import parse_records
+from marketlake.storage.paths import Location
 from marketlake.storage.versions import VersionedFolder
 
 # Objects nested deeper than this are kept whole, as JSON text.
@@ -70,7 +71,7 @@ def widen(columns: Sequence[StoredColumn], seen: Iterable[tuple[list[str], str]]
 class EvolvingTable(VersionedFolder):
     """An append-only feed table that starts with the declared fields. Versions are numbered by load id."""
 
-    def __init__(self, spark: SparkSession, location: str, feed: Feed):
+    def __init__(self, spark: SparkSession, location: Location, feed: Feed):
         super().__init__(spark, location)
         self.feed = feed
 

@@ -57,7 +57,7 @@ def recommend(
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "position")
     return (
         candidates.join(known.where("status = 'active'"), ["user_id", "listing_id"], "left_anti")
-        .withColumn("score", F.expr("taste * attention / shelf_attention"))
+        .withColumn("score", F.expr("taste * double(attention) / double(shelf_attention)"))
         .select("user_id", F.row_number().over(best_first).alias("rank"), "listing_id", "score")
         .where(F.col("rank") <= places)
     )
@@ -79,12 +79,13 @@ def _rank_by_attention(interests: DataFrame, on_offer: DataFrame, half_life: tim
     """Active listings with their `attention`, numbered shelf by shelf. Being placed counts as a first view."""
     placed = on_offer.selectExpr("listing_id", "shelf", "1 AS interest", "created_at AS shown_at")
     signals = union_all([interests.where("status = 'active'"), placed])
-    # The floor keeps the attention of a long-forgotten listing from underflowing to zero.
-    halvings = f"least((unix_seconds(now) - unix_seconds(shown_at)) / {half_life.total_seconds()}D, 500)"
+    # Summed as decimals: a sum of doubles depends on row order, and a retried task must sort the same way.
+    # Fading stops after 80 halvings, just short of what that type would round to zero.
+    halvings = f"least((unix_seconds(now) - unix_seconds(shown_at)) / {half_life.total_seconds()}D, 80)"
     attention = (
         signals.withColumn("now", signals.agg(F.max("shown_at")).scalar())
         .groupBy("shelf", "listing_id")
-        .agg(F.expr(f"sum(interest * pow(0.5, {halvings})) AS attention"))
+        .agg(F.expr(f"sum(CAST(interest * pow(0.5, {halvings}) AS decimal(38,26))) AS attention"))
     )
     return number_rows(attention, ["shelf", F.desc("attention"), "listing_id"])
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from marketlake.metrics.view import Filters, MetricView, require_known
 from marketlake.models.lazy import ModelSource
 from marketlake.session import union_all
+from marketlake.storage.paths import Location
 from marketlake.storage.versions import VersionedFolder
 
 
 class MetricStore:
     """View definitions stored as JSON at `location`, answered from `models`."""
 
-    def __init__(self, spark: SparkSession, location: str, models: ModelSource):
+    def __init__(self, spark: SparkSession, location: Location, models: ModelSource):
         self._definitions = VersionedFolder(spark, location)
         self._models = models
 

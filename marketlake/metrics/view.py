@@ -58,7 +58,7 @@ class MetricView:
         """
         measures = measures or list(self.measures)
         rows = self._rows(models, dimensions, measures, where)
-        grouped = rows.groupBy(*map(_slot, dimensions)).agg(*self._aggregates(measures))
+        grouped = rows.groupBy(*map(_slot, dimensions)).agg(*(F.expr(self.measures[name]) for name in measures))
         return grouped.toDF(*dimensions, *measures)
 
     def query_grains(
@@ -76,7 +76,8 @@ class MetricView:
         dimensions = list(dict.fromkeys(name for grain in grains.values() for name in grain))
         rows = self._rows(models, dimensions, measures, where)
         slots = {name: [_slot(dimension) for dimension in grain] for name, grain in grains.items()}
-        return aggregate_grains(rows, slots, self._aggregates(measures)).toDF("grain", *dimensions, *measures)
+        aggregates = {name: self.measures[name] for name in measures}
+        return aggregate_grains(rows, slots, aggregates).toDF("grain", *dimensions, *measures)
 
     def standard_grains(self) -> dict[str, list[str]]:
         """The total, each dimension by itself, and all dimensions together."""
@@ -110,9 +111,6 @@ class MetricView:
             rows = rows.where(_condition(F.expr(self.dimensions[name]), wanted))
         return rows.selectExpr("*", *(f"{self.dimensions[name]} AS {_slot(name)}" for name in dimensions))
 
-    def _aggregates(self, measures: Sequence[str]) -> list[Column]:
-        return [F.expr(f"{self.measures[name]} AS {name}") for name in measures]
-
 
 def require_known(kind: str, names: Collection[str], known: Collection[str]) -> None:
     """Raise `UnknownNameError` for the first of `names` that is not known."""

@@ -19,11 +19,15 @@ def ordered_funnel(actions: DataFrame, keys: Sequence[str], step: str, time: str
     a join and a minimum, so the actions of one key are never gathered in one place.
     """
     relevant = actions.select(*keys, step, time).dropna().where(F.col(step).isin(list(steps)))
-    relevant = materialize(relevant, "funnel-actions")
-    stages: list[DataFrame] = []
-    for name in steps:
-        attempts = relevant.where(F.col(step) == name)
-        if stages:
-            attempts = lookup_join(attempts, stages[-1].drop(step), keys, "inner").where(f"{time} >= reached_at")
-        stages.append(attempts.groupBy(*keys).agg(F.lit(name).alias(step), F.min(time).alias("reached_at")))
+    # Of the first step only the earliest action matters, and of the others only the distinct times.
+    moment = F.when(F.col(step) != steps[0], F.col(time)).alias("_moment")
+    reduced = relevant.groupBy(*keys, step, moment).agg(F.min(time).alias("reached_at")).drop("_moment")
+    attempts = materialize(reduced, "funnel")
+
+    stages = [attempts.where(F.col(step) == steps[0])]
+    for name in steps[1:]:
+        ready = stages[-1].selectExpr(*keys, "reached_at AS _ready_at")
+        in_time = lookup_join(attempts.where(F.col(step) == name), ready, keys, "inner").where("reached_at >= _ready_at")
+        reached = in_time.groupBy(*keys, step).agg(F.min("reached_at").alias("reached_at"))
+        stages.append(reached if name == steps[-1] else materialize(reached, "funnel"))
     return union_all(stages)

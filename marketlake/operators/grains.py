@@ -1,39 +1,92 @@
-"""The same aggregates at several named grains, in one pass."""
+"""The same aggregates at several named grains, in one pass over the rows.
+
+A grain is identified as in SQL grouping sets: `_set` has one bit per dimension, the first one highest, and a
+bit is set where its dimension is left out.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 
+_DISTINCT_COUNT = re.compile(r"count\(DISTINCT (\w+)\)", re.IGNORECASE)
+
 
-def aggregate_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Sequence[Column]) -> DataFrame:
-    """The columns `grain`, the grains' dimensions in order of first use, and the aggregates.
+def aggregate_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Mapping[str, str]) -> DataFrame:
+    """The columns `grain`, the grains' dimensions in order of first use, and the named SQL aggregates.
 
     Unlike plain grouping sets, a grain without dimensions has its row even if there are no input rows.
     """
     dimensions = list(dict.fromkeys(name for grain in grains.values() for name in grain))
-    names_by_set: dict[tuple[str, ...], list[str]] = {}
-    for name, grain in grains.items():
-        names_by_set.setdefault(tuple(column for column in dimensions if column in grain), []).append(name)
     if not dimensions:
-        return rows.agg(*aggregates).select(F.explode(F.lit(names_by_set[()])).alias("grain"), "*")
+        return rows.selectExpr(*_aliased(aggregates)).select(F.explode(F.lit(list(grains))).alias("grain"), "*")
 
-    # A grouping id has one bit per dimension, the first one highest, set where the dimension is left out.
-    def grouping_id(kept: Sequence[str]) -> int:
-        return sum(1 << bit for bit, column in enumerate(reversed(dimensions)) if column not in kept)
+    names_by_set: dict[int, list[str]] = {}
+    for name, grain in grains.items():
+        names_by_set.setdefault(_set_id(grain, dimensions), []).append(name)
+    sets = [list(grains[names[0]]) for names in names_by_set.values()]
+    grouped = _aggregate_sets(rows, sets, dimensions, aggregates)
 
-    grouped = rows.groupingSets([list(kept) for kept in names_by_set], *dimensions).agg(
-        *aggregates, F.grouping_id().alias("_set")
-    )
-    columns = grouped.columns[:-1]
-    if () in names_by_set:
-        total_of_nothing = rows.limit(0).agg(*aggregates, F.lit(grouping_id(())).alias("_set"))
-        candidates = union_all([grouped.withColumn("_has_rows", F.lit(True)), total_of_nothing])
+    if [] in sets:
+        total_of_nothing = rows.limit(0).selectExpr(*_aliased(aggregates), f"{_set_id([], dimensions)} AS _set")
+        candidates = union_all([grouped.selectExpr("*", "true AS _has_rows"), total_of_nothing])
         grouped = latest_by(candidates, ["_set", *dimensions], ["_has_rows"])
-    names = [F.when(F.expr(f"_set = {grouping_id(kept)}"), F.lit(names)) for kept, names in names_by_set.items()]
-    return grouped.select(F.explode(F.coalesce(*names)).alias("grain"), *columns)
+    names = [F.when(F.expr(f"_set = {set_id}"), F.lit(names)) for set_id, names in names_by_set.items()]
+    return grouped.select(F.explode(F.coalesce(*names)).alias("grain"), *dimensions, *aggregates)
+
+
+def _aggregate_sets(
+    rows: DataFrame, sets: list[list[str]], dimensions: list[str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """Grouping sets, with a cheaper way to exact distinct counts.
+
+    Left to itself Spark shuffles each counted value once per set. Here it is shuffled at the finest grain only,
+    which also collapses hot values. All that is left of one value then goes to one task, which removes its
+    repeats at the coarser grains without a further shuffle.
+    """
+    matches = {name: _DISTINCT_COUNT.fullmatch(sql) for name, sql in aggregates.items()}
+    counted = {name: match[1] for name, match in matches.items() if match and len(sets) > 1}
+    others = {name: sql for name, sql in aggregates.items() if name not in counted}
+    values = [f"_value_{name}" for name in counted]
+    grouped = (
+        rows.selectExpr("*", *(f"{column} AS _value_{name}" for name, column in counted.items()))
+        .groupingSets([*sets, *([value, *dimensions] for value in values)], *values, *dimensions)
+        .agg(*map(F.expr, _aliased(others)), F.grouping_id().alias("_set"))
+    )
+    if not counted:
+        return grouped
+
+    holds_value = f"_set < {_set_id(dimensions, [*values, *dimensions])}"
+    every_set = ", ".join(str(_set_id(kept, dimensions)) for kept in sets)
+    shard = f"if({holds_value}, xxhash64({', '.join(values)}), xxhash64({', '.join(dimensions)})) AS _shard"
+    own_set = f"_set & {_set_id([], dimensions)}"
+    return (
+        grouped.selectExpr("*", shard)
+        .repartition("_shard")
+        .sortWithinPartitions("_shard")
+        .selectExpr("*", f"explode(if({holds_value}, array({every_set}), array({own_set}))) AS _target")
+        .selectExpr(
+            "_shard",
+            "_target AS _set",
+            *values,
+            *(f"if(_target & {1 << bit} = 0, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions[::-1])),
+            *(f"if({holds_value}, NULL, {name}) AS {name}" for name in others),
+        )
+        .distinct()
+        .groupBy("_set", *dimensions)
+        .agg(*(F.max(name).alias(name) for name in others), *(F.count(f"_value_{name}").alias(name) for name in counted))
+    )
+
+
+def _set_id(kept: Sequence[str], dimensions: Sequence[str]) -> int:
+    return sum(1 << bit for bit, name in enumerate(reversed(dimensions)) if name not in kept)
+
+
+def _aliased(aggregates: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in aggregates.items()]

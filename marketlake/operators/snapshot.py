@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +11,13 @@ from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketlake.functions.times import from_micros, to_micros, utc
 from marketlake.session import literal_frame, union_all
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import VersionedFolder
 
 OPEN, SUPERSEDED, DELETED = "open", "superseded", "deleted"
 
-_CONFLICT = "The extract holds differing rows for the key "
+# Flaws that only show while the job runs are raised from inside it, in words that this pattern finds again.
+_REFUSAL = re.compile(r"\[USER_RAISED_EXCEPTION] (The extract holds .*?) SQLSTATE", re.DOTALL)
 
 
 class RefusedExtractError(ValueError):
@@ -38,7 +41,7 @@ def snapshot_changes(
     - With `close_missing`, an open row whose key is absent is deleted at `extracted_at`.
 
     The three inputs meet in one aggregation, so there is one shuffle and repeated rows collapse ahead of it.
-    The same aggregation notices differing rows for one key, and fails the job.
+    The same aggregation fails the job on differing rows for one key, and on a row without key or `updated_at`.
     """
     now = F.lit(utc(extracted_at))
     sides = union_all(
@@ -48,11 +51,17 @@ def snapshot_changes(
             deleted_rows.selectExpr(key, "valid_to AS deleted_at"),
         ]
     )
-    conflict = f"raise_error(concat('{_CONFLICT}', {key}))"
+    the_one_seen = f"""
+        CASE WHEN count(seen) > count(if({key} IS NULL, NULL, seen.{updated_at}))
+                 THEN raise_error('The extract holds a row without a key or a time of change')
+             WHEN NOT min(seen) <=> max(seen)
+                 THEN raise_error(concat('The extract holds differing rows for the key ', {key}))
+             ELSE min(seen) END
+    """
     compared = (
         sides.groupBy(key)
         .agg(
-            F.expr(f"if(min(seen) <=> max(seen), min(seen), {conflict}) AS seen"),
+            F.expr(the_one_seen).alias("seen"),
             F.expr("max(held) AS held"),
             F.expr("max(valid_from) AS held_from"),
             F.expr("max(deleted_at) AS deleted_at"),
@@ -86,7 +95,7 @@ class SnapshotTable(VersionedFolder):
     so a run costs the size of an extract however long the history has become.
     """
 
-    def __init__(self, spark: SparkSession, location: str, record: StructType, key: str, updated_at: str):
+    def __init__(self, spark: SparkSession, location: Location, record: StructType, key: str, updated_at: str):
         super().__init__(spark, location)
         self.key = key
         self.updated_at = updated_at
@@ -120,22 +129,25 @@ class SnapshotTable(VersionedFolder):
         try:
             self.publish(version, lambda draft: changes.write.parquet(str(draft), partitionBy="row_state"))
         except Exception as error:
-            _, conflict, rest = str(error).partition(f"] {_CONFLICT}")
-            if conflict:
-                raise RefusedExtractError(_CONFLICT + rest.partition(" SQLSTATE")[0]) from error
+            if refusal := _REFUSAL.search(str(error)):
+                raise RefusedExtractError(refusal[1]) from error
             raise
 
     def segments(self, *states: str) -> dict[str, str]:
-        """The folders that make up the history, or only its rows in the given states, under lasting names."""
+        """The named folders of the history, or of its rows in the given states. Only the `open` one ever moves."""
         newest = self.latest()
         folders = {}
         for location in self.folder.glob("version=*/row_state=*") if newest is not None else []:
             version, state = (part.partition("=")[2] for part in location.split("/")[-2:])
             is_live = int(version) == newest or (int(version) < newest and state != OPEN)
             if is_live and (not states or state in states):
-                folders[f"{state}-{version}"] = location
+                folders[OPEN if state == OPEN else f"{state}-{version}"] = location
         return folders
 
+    def obsolete(self) -> list[StoragePath]:
+        earlier_open_rows = [self.path(version) / f"row_state={OPEN}" for version in self.versions()[:-1]]
+        return [*super().obsolete(), *filter(StoragePath.exists, earlier_open_rows)]
+
     def read(self, *states: str) -> DataFrame:
         """The whole history, or only its rows in the given states."""
         locations = self.segments(*states).values()

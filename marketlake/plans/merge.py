@@ -9,6 +9,7 @@ from marketlake.models.gold import sales_fact
 from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 from marketlake.sources.feeds import LISTINGS, TRANSACTIONS
+from marketlake.storage.paths import Location
 from marketlake.storage.scratch import cached
 from marketlake.storage.tables import KeyedTable
 
@@ -23,7 +24,7 @@ _SCHEMA = (
 class MergedSalesFact(KeyedTable):
     """`fct_transactions`, maintained by merges. A version is numbered by the last load that it includes."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location, _SCHEMA, key=["transaction_id"])
 
     def merge(self, sales_feed: DataFrame, listing_feed: DataFrame, through_load: int) -> None:

@@ -11,10 +11,11 @@ from pyspark.errors import PySparkException
 from marketlake.models.descriptions import describe_columns
 from marketlake.models.gold import GOLD_TABLES
 from marketlake.models.silver import SILVER_VIEWS, SilverView
+from marketlake.operators.snapshot import OPEN
 from marketlake.plans.warehouse import BRONZE, GOLD, SILVER, SNAPSHOT, Warehouse
 from marketlake.sources.feeds import FEEDS, Feed
 from marketlake.storage import catalog
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 
 REGISTERED, ALREADY_REGISTERED, FAILED = "registered", "already registered", "failed"
 
@@ -27,7 +28,7 @@ class Registration(NamedTuple):
     detail: str
 
 
-def register_bronze(warehouse: Warehouse, locations: Mapping[Feed, str] | None = None) -> list[Registration]:
+def register_bronze(warehouse: Warehouse, locations: Mapping[Feed, Location] | None = None) -> list[Registration]:
     """Expose bronze folders as tables without copying them: by default the warehouse's own five.
 
     A table that has its name already is left as it is, and one table's failure does not stop the others.
@@ -37,7 +38,7 @@ def register_bronze(warehouse: Warehouse, locations: Mapping[Feed, str] | None =
     return [_register_feed(warehouse, feed, location) for feed, location in locations.items()]
 
 
-def _register_feed(warehouse: Warehouse, feed: Feed, location: str) -> Registration:
+def _register_feed(warehouse: Warehouse, feed: Feed, location: Location) -> Registration:
     spark, name = warehouse.spark, warehouse.name(BRONZE, feed.name)
     try:
         if spark.catalog.tableExists(name):
@@ -82,17 +83,12 @@ def publish_silver(warehouse: Warehouse, names: Iterable[str] = SILVER_VIEWS) ->
 
 def publish_snapshot(warehouse: Warehouse) -> None:
     """Make the snapshot's name show the history as it is stored now."""
-    snapshot = warehouse.snapshot
+    snapshot, name = warehouse.snapshot, warehouse.name(SILVER, SNAPSHOT)
+    description = "Each stretch of time in which a version of a listing was on offer, going by the full extracts."
+    columns = describe_columns(snapshot.schema.names)
     snapshot.folder.make_folder()
-    catalog.point_partitions(
-        warehouse.spark,
-        warehouse.name(SILVER, SNAPSHOT),
-        snapshot.folder,
-        snapshot.schema,
-        snapshot.segments(),
-        "Each stretch of time in which a version of a listing was on offer, going by the full extracts.",
-        describe_columns(snapshot.schema.names),
-    )
+    catalog.register_segmented_table(warehouse.spark, name, snapshot.folder, snapshot.schema, description, columns)
+    catalog.point_segments(warehouse.spark, name, snapshot.segments(), moving=OPEN)
 
 
 def publish_gold(warehouse: Warehouse, name: str) -> None:

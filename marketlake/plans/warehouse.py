@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Set
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from marketlake.models.lazy import Models
 from marketlake.models.silver import SILVER_VIEWS, STG_LISTINGS_FULL
 from marketlake.operators.snapshot import SnapshotTable
 from marketlake.session import configure, literal_frame
+from marketlake.sources.feeds import FEEDS
 from marketlake.storage import catalog
 from marketlake.storage.lock import exclusive_run
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.tables import KeyedTable, ReplaceTable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
@@ -36,7 +38,7 @@ class Warehouse:
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, prefix: str = "", namespaces: Mapping[str, str] | None = None
+        self, spark: SparkSession, location: Location, prefix: str = "", namespaces: Mapping[str, str] | None = None
     ):
         self.spark = configure(spark)
         self.folder = StoragePath(spark, location).absolute()
@@ -45,6 +47,13 @@ class Warehouse:
         for namespace in set(self.namespaces.values()):
             catalog.create_namespace(spark, namespace, self.folder / "namespaces" / namespace)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: Location, prefix: str = "") -> Warehouse:
+        """Open a warehouse that has been loaded before, so that a mistyped location is not taken for an empty one."""
+        if not (StoragePath(spark, location) / BRONZE).exists():
+            raise FileNotFoundError(f"There is no warehouse at {location}")
+        return cls(spark, location, prefix)
+
     def name(self, layer: str, table: str) -> str:
         """The catalog name of a table or view."""
         return f"{self.namespaces[layer]}.{table}"
@@ -57,7 +66,18 @@ class Warehouse:
         """The stored versions of a gold table."""
         return ReplaceTable(self.spark, self.folder / GOLD / name, self._shapes.model(name).schema)
 
-    def exclusively(self):
+    def obsolete(self) -> list[StoragePath]:
+        """Replaced versions and abandoned drafts, for a retention job to remove. Ask while holding the lock."""
+        tables = [
+            *map(self.bronze.table, FEEDS),
+            self.bronze.quarantine,
+            self.snapshot,
+            *map(self.gold_table, GOLD_TABLES),
+            self.assertion_outcomes,
+        ]
+        return [folder for table in tables for folder in table.obsolete()]
+
+    def exclusively(self) -> AbstractContextManager[None]:
         """A context in which no other job changes this warehouse."""
         return exclusive_run(self.spark, self.folder / "lock")
 

@@ -9,6 +9,7 @@ from marketlake.functions.times import format_wire_time, wire_text
 from marketlake.operators.ordering import number_rows
 from marketlake.serving.extracts import current_where
 from marketlake.sources.feeds import TIME, Feed
+from marketlake.storage.paths import Location
 from marketlake.storage.versions import VersionedFolder
 
 MAX_PAGE_SIZE = 500
@@ -66,7 +67,7 @@ def cut_into_pages(records: DataFrame, feed: Feed, size: int = MAX_PAGE_SIZE) ->
 class PageExport(VersionedFolder):
     """A feed exported as JSON lines: each line is one page's envelope, with its `page_no` in front."""
 
-    def __init__(self, spark: SparkSession, location: str, feed: Feed):
+    def __init__(self, spark: SparkSession, location: Location, feed: Feed):
         super().__init__(spark, location)
         self.feed = feed
 

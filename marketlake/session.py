@@ -20,8 +20,11 @@ REQUIRED_SETTINGS = {
 
 # Only speed depends on these, so a value chosen by the cluster's operator is left alone.
 PREFERRED_SETTINGS = {
-    # Split a hot join key even if a later step then has to shuffle again.
+    # Split a hot join key early, and even if a later step then has to shuffle again. Rows of one key compress
+    # well, so their bytes understate the work.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Let cached results have their partitions merged and split like any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could not skip anything.

@@ -8,13 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.sources.pages import PAGE_SCHEMA
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 
 
 class Landing:
     """Landed pages with the columns of `PAGE_SCHEMA`, as Parquet or as JSON lines."""
 
-    def __init__(self, spark: SparkSession, location: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, location: Location, file_format: str = "parquet"):
         self.spark = spark
         self.folder = StoragePath(spark, location)
         self.file_format = file_format
@@ -36,5 +36,12 @@ class Landing:
         source = self.folder if load_id is None else self._load_folder(load_id)
         return self.spark.read.load(str(source), self.file_format, PAGE_SCHEMA, basePath=str(self.folder))
 
+    def stream(self, files_per_batch: int = 1000) -> DataFrame:
+        """The pages as a stream, which may start before anything has landed."""
+        self.folder.make_folder()
+        return self.spark.readStream.load(
+            str(self.folder), self.file_format, PAGE_SCHEMA, maxFilesPerTrigger=files_per_batch
+        )
+
     def _load_folder(self, load_id: int) -> StoragePath:
         return self.folder / f"load_id={load_id}"

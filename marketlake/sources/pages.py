@@ -15,9 +15,10 @@ from marketlake.functions.money import AMOUNT
 from marketlake.functions.times import parse_wire_time
 from marketlake.sources.feeds import FEEDS, MONEY, TIME, Feed
 
+# The last two are the folder levels of the landing location; Spark puts such columns at the end.
 PAGE_SCHEMA = (
-    "page_id bigint, poll_id bigint, load_id bigint, feed string, "
-    "request_cursor string, fetched_at timestamp, body string"
+    "page_id bigint, poll_id bigint, request_cursor string, fetched_at timestamp, body string, "
+    "load_id bigint, feed string"
 )
 ENVELOPE_SCHEMA = "items array<string>, next_cursor string"
 FAULT_SCHEMA = "page_id bigint, item_no int, feed string, load_id bigint, reason string, raw_text string"

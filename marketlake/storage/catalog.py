@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, DataType, DateType, StructType, Times
 
 from marketlake.functions.times import to_micros
 from marketlake.session import literal_frame
+from marketlake.storage.paths import Location
 
 STATISTICS_SCHEMA = (
     "column_name string, row_count bigint, null_count bigint, "
@@ -18,7 +19,7 @@ STATISTICS_SCHEMA = (
 )
 
 
-def create_namespace(spark: SparkSession, name: str, location: str) -> None:
+def create_namespace(spark: SparkSession, name: str, location: Location) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location)}")
 
 
@@ -31,7 +32,7 @@ def create_view(spark: SparkSession, name: str, select: str, description: str, c
 def register_table(
     spark: SparkSession,
     name: str,
-    location: str,
+    location: Location,
     schema: StructType,
     description: str,
     columns: Mapping[str, str] | None = None,
@@ -46,7 +47,7 @@ def register_table(
 def point_table(
     spark: SparkSession,
     name: str,
-    location: str,
+    location: Location,
     schema: StructType,
     description: str,
     columns: Mapping[str, str] | None = None,
@@ -66,28 +67,25 @@ def point_table(
     register_table(spark, name, location, schema, description, columns)
 
 
-def point_partitions(
-    spark: SparkSession,
-    name: str,
-    location: str,
-    schema: StructType,
-    segments: Mapping[str, str],
-    description: str,
-    columns: Mapping[str, str],
+def register_segmented_table(
+    spark: SparkSession, name: str, location: Location, schema: StructType, description: str, columns: Mapping[str, str]
 ) -> None:
-    """Make a name stand for several folders, each as one value of the partition column `segment`."""
+    """Like `register_table`, for rows in several folders that `point_segments` names one by one."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema, columns)}) USING parquet "
         "PARTITIONED BY (segment string COMMENT 'The stored folder that holds the row.') "
         f"LOCATION {_quote(location)} COMMENT {_quote(description)}"
     )
+
+
+def point_segments(spark: SparkSession, name: str, segments: Mapping[str, str], moving: str) -> None:
+    """Add the folders that the table does not have yet, and let the segment `moving` follow its folder."""
     known = {row.partition.removeprefix("segment=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    added = [f"PARTITION (segment = {_quote(new)}) LOCATION {_quote(segments[new])}" for new in segments.keys() - known]
-    dropped = [f"PARTITION (segment = {_quote(old)})" for old in known - segments.keys()]
-    if added:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
-    if dropped:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(dropped)}")
+    if new := sorted(segments.keys() - known):
+        partitions = (f"PARTITION (segment = {_quote(segment)}) LOCATION {_quote(segments[segment])}" for segment in new)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+    if moving in known:
+        spark.sql(f"ALTER TABLE {name} PARTITION (segment = {_quote(moving)}) SET LOCATION {_quote(segments[moving])}")
 
 
 def table_location(spark: SparkSession, name: str) -> str:

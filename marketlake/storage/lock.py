@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import ConcurrentWriteError, VersionedFolder
 
 
@@ -19,7 +19,7 @@ class AlreadyRunningError(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, location: str, timeout_seconds: float = 300) -> Iterator[None]:
+def exclusive_run(spark: SparkSession, location: Location, timeout_seconds: float = 300) -> Iterator[None]:
     """Hold the lock at `location` for the length of a block, or raise `AlreadyRunningError`.
 
     Taking the lock is publishing the next lease, which only one contender can do. The holder sends

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from contextlib import closing
 from functools import cached_property
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 class StoragePath:
     """A file or folder, for listings and small notes. Table data is only ever read and written by Spark."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self._location = str(location).rstrip("/")
 
@@ -36,6 +37,10 @@ class StoragePath:
         """A new place inside this folder that Spark's readers skip."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    def drafts(self) -> list[StoragePath]:
+        """The drafts in this folder: being written, or left by a job that stopped."""
+        return [StoragePath(self.spark, location) for location in self.glob("_draft-*")]
+
     def glob(self, pattern: str) -> list[str]:
         """The locations below this folder that match a Hadoop glob pattern."""
         matches = self._system.globStatus((self / pattern)._path) or []
@@ -75,3 +80,6 @@ class StoragePath:
     @cached_property
     def _system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+Location = str | os.PathLike | StoragePath

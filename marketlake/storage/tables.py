@@ -10,14 +10,17 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlake.operators.latest import latest_by
 from marketlake.session import literal_frame
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import VersionedFolder
 
 
 class ParquetTable(VersionedFolder):
-    """Versions that hold Parquet files of one declared schema. Without versions the table is empty."""
+    """Versions that hold Parquet files of one declared schema. Without versions the table is empty.
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | StructType):
+    The state before the newest version never counts as obsolete, because a repeated batch starts from it.
+    """
+
+    def __init__(self, spark: SparkSession, location: Location, schema: str | StructType):
         super().__init__(spark, location)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
@@ -66,6 +69,9 @@ class ReplaceTable(ParquetTable):
         version = self.latest()
         return self.folder / "empty" if version is None else self.path(version)
 
+    def obsolete(self) -> list[StoragePath]:
+        return [*super().obsolete(), *map(self.path, self.versions()[:-2])]
+
 
 class KeyedTable(ParquetTable):
     """One row per non-null key. A version holds only the rows that changed, so an upsert costs its own size.
@@ -76,7 +82,7 @@ class KeyedTable(ParquetTable):
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: Location,
         schema: str | StructType,
         key: Sequence[str],
         rewrite_after: int = 48,
@@ -128,6 +134,10 @@ class KeyedTable(ParquetTable):
             return []
         return versions[versions.index(self.note(versions[-1])["whole_table_in"]) :]
 
+    def obsolete(self) -> list[StoragePath]:
+        needed = self.live_versions(before=self.latest())
+        return [*super().obsolete(), *map(self.path, self.versions(before=needed[0]) if needed else [])]
+
     def _matching(self, wanted: DataFrame, before: int | None) -> DataFrame:
         stored = self._scan([self.path(version) for version in self.live_versions(before)], self._stored_schema)
         return stored.join(wanted.distinct(), wanted.columns, "left_semi")

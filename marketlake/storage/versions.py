@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from marketlake.storage.paths import StoragePath
+from marketlake.storage.paths import Location, StoragePath
 
 _NOTE = "_note.json"
 
@@ -24,7 +24,7 @@ class ConcurrentWriteError(RuntimeError):
 class VersionedFolder:
     """A folder of immutable versions, each with a small JSON note."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self.folder = StoragePath(spark, location)
 
@@ -42,6 +42,10 @@ class VersionedFolder:
     def note(self, version: int) -> dict:
         return json.loads((self.path(version) / _NOTE).read_text())
 
+    def obsolete(self) -> list[StoragePath]:
+        """The folders that no new reader needs, provided that nothing is being written. They are only listed."""
+        return self.folder.drafts()
+
     def publish(
         self,
         version: int | None = None,

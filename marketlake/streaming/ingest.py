@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.session import run_concurrently
 from marketlake.sources.feeds import INCREMENTAL_FEEDS, Feed
 from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
+from marketlake.storage.paths import Location
 from marketlake.storage.scratch import cached
 from marketlake.storage.tables import AppendTable
 from marketlake.streaming.job import StreamingJob
@@ -21,7 +22,7 @@ class PageIngestion(StreamingJob):
     silver removes the repeats. The full extract is ignored, because it only means something as a whole.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self.quarantine = AppendTable(spark, self.folder / "quarantine", FAULT_SCHEMA)
 

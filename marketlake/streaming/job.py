@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from marketlake.operators.latest import latest_by
-from marketlake.session import configure
-from marketlake.storage.paths import StoragePath
+from marketlake.session import configure, union_all
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import scratch_location
 from marketlake.storage.tables import KeyedTable
 
@@ -26,7 +26,7 @@ class StreamingJob(ABC):
     State lives in those tables rather than behind a watermark, because no row is ever too late to count.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         self.spark = configure(spark)
         self.folder = StoragePath(spark, location)
 
@@ -34,26 +34,27 @@ class StreamingJob(ABC):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        """The job's input streams as one, so that a single checkpoint orders their batches."""
+        return union_all(streams)
+
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new files every `interval`, such as "1 minute"; without one, stop when none are left."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
+        writer = self.combine(*streams).writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
         return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Process the files that have arrived since the last run, and wait until that is done."""
-        self.start(stream).awaitTermination()
+        self.start(*streams).awaitTermination()
 
 
 def file_stream(
-    spark: SparkSession,
-    location: str,
-    schema: str | StructType,
-    files_per_batch: int = 1000,
-    file_format: str = "parquet",
+    spark: SparkSession, location: Location, schema: str | StructType, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The files that arrive below a location, as a stream."""
-    return spark.readStream.load(str(location), file_format, schema, maxFilesPerTrigger=files_per_batch)
+    """The Parquet files that arrive anywhere below a location, such as a bronze table, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(location), recursiveFileLookup=True)
 
 
 def replay(table: DataFrame, batches: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from marketlake.operators.latest import latest_by
 from marketlake.operators.temporal import validity_intervals
 from marketlake.session import union_all
 from marketlake.sources.feeds import LISTINGS
+from marketlake.storage.paths import Location
 from marketlake.storage.tables import KeyedTable
 from marketlake.streaming.job import StreamingJob, signed_changes
 
@@ -21,7 +22,7 @@ _INTERVAL_SCHEMA = (
 class CurrentListings(StreamingJob):
     """Keeps `listings_current`, with the load that delivered each row."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._listings = KeyedTable(spark, self.folder / "listings", LISTINGS.staged_schema, ["listing_id"])
 
@@ -36,7 +37,7 @@ class CurrentListings(StreamingJob):
 class PriceHistory(StreamingJob):
     """Keeps `listing_price_history`. A late version splits the interval that it falls in."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._intervals = KeyedTable(spark, self.folder / "intervals", _INTERVAL_SCHEMA, ["listing_id", "valid_from"])
 

@@ -46,5 +46,5 @@ def stream_gmv_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and current category, kept up to date from the streams of sales and of listing changes."""
     raw = RawTables(spark, data_dir)
     job = DailySalesByCategory(spark, scratch_location(spark, "stream-sales"))
-    job.catch_up(job.combine(replay(raw.feed(TRANSACTIONS)), replay(raw.feed(LISTINGS))))
+    job.catch_up(replay(raw.feed(TRANSACTIONS)), replay(raw.feed(LISTINGS)))
     return job.read()

@@ -16,6 +16,7 @@ from marketlake.operators.joins import lookup_join
 from marketlake.operators.latest import latest_by
 from marketlake.session import run_concurrently, union_all
 from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS
+from marketlake.storage.paths import Location
 from marketlake.storage.scratch import cached
 from marketlake.storage.tables import KeyedTable, ReplaceTable
 from marketlake.streaming.job import StreamingJob, signed_changes
@@ -28,7 +29,7 @@ class HourlyEngagement(StreamingJob):
     the hour when its number leaves zero, and leaves when it returns there.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._events = KeyedTable(
             spark,
@@ -94,13 +95,13 @@ class HourlyEngagement(StreamingJob):
 
 
 class DailySalesByCategory(StreamingJob):
-    """Keeps sales per day and current category, from the stream that `combine` makes of sales and listings.
+    """Keeps sales per day and current category, from two streams of bronze rows: sales, then listings.
 
     Each stored sale remembers the category it was counted under, so it can move when its listing arrives late
     or changes category.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
         self._listings = KeyedTable(
             spark,
@@ -121,9 +122,8 @@ class DailySalesByCategory(StreamingJob):
             "sold_date date, category string, sales_count bigint, priced_sales bigint, gmv_eur decimal(20,2)",
         )
 
-    @staticmethod
-    def combine(sales_feed: DataFrame, listing_feed: DataFrame) -> DataFrame:
-        """Two streams of bronze rows as one, so that a single checkpoint orders their batches."""
+    def combine(self, *streams: DataFrame) -> DataFrame:
+        sales_feed, listing_feed = streams
         sales = sales_feed.selectExpr(*TRANSACTIONS.staged_columns, "true AS is_sale")
         listings = listing_feed.selectExpr(*LISTINGS.staged_columns, "false AS is_sale")
         return union_all([sales.withColumn("sold_date", F.to_date("created_at")), listings]).select(

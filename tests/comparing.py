@@ -37,6 +37,16 @@ def assert_rows(frame: DataFrame, expected) -> None:
     assert Counter(rows_of(frame)) == Counter(expected)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; once the frame has been collected, as adaptive execution ran it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """Every file below a folder with the time it was written, to show that nothing changed."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def duckdb_over(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each raw table of a folder."""
     connection = duckdb.connect()
