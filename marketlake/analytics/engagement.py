@@ -7,6 +7,7 @@ listing is a few rows by then.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,39 @@ def clock_hour_sessions(events: DataFrame) -> DataFrame:
     )
 
 
+def visits(events: DataFrame, pause: timedelta) -> DataFrame:
+    """Each user's runs of events without a longer `pause`, numbered from 1, with their messages and bids.
+
+    Events within one slot of that length always share a visit. They are reduced per slot first, so the window
+    over a crawler holds one row per slot instead of all its events.
+    """
+    seconds = int(pause.total_seconds())
+    in_order = Window.partitionBy("user_id").orderBy("slot")
+    idle = F.unix_seconds("started_at") - F.unix_seconds(F.lag("ended_at").over(in_order))
+    summary = [
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("contacts").alias("contacts"),
+    ]
+    moments = events.where("user_id IS NOT NULL").selectExpr(
+        "user_id",
+        f"floor(unix_seconds(occurred_at) / {seconds}) AS slot",
+        "occurred_at AS started_at",
+        "occurred_at AS ended_at",
+        "1 AS event_count",
+        "if(event_type IN ('message', 'bid'), 1, 0) AS contacts",
+    )
+    return (
+        moments.groupBy("user_id", "slot")
+        .agg(*summary)
+        .withColumn("after_pause", idle > seconds)
+        .withColumn("visit_no", 1 + F.count_if("after_pause").over(in_order))
+        .groupBy("user_id", "visit_no")
+        .agg(*summary)
+    )
+
+
 def attention_per_listing(listings: DataFrame, events: DataFrame) -> DataFrame:
     """Each listing's events by type, its distinct visitors, and the hours until its first bid."""
     counts = {

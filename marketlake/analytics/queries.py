@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,6 +67,11 @@ def hourly_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.clock_hour_sessions(Models.open(spark, data_dir).model("events"))
 
 
+def browsing_visits(spark: SparkSession, data_dir: str, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Visits that end after half an hour without activity; unlike hourly sessions, the clock does not cut them."""
+    return engagement.visits(Models.open(spark, data_dir).model("events"), pause)
+
+
 def listing_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attention that each listing got, next to its outcome."""
     models = Models.open(spark, data_dir)

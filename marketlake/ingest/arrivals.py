@@ -82,6 +82,25 @@ def lateness_profile(delivered: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Per feed and candidate lookback: the records that no load would take, and the repeats that would come in.
+
+    All candidates are judged in the same pass, as one counter each. A feed's first load takes everything.
+    """
+    record = ["feed", "record_id", "version"]
+    offers = lookup_join(delivered, _cursors_per_load(delivered), ["feed", "load_id"]).selectExpr(
+        *record, "load_id", "coalesce(unix_seconds(earlier_cursor) - unix_seconds(cursor), -1) AS seconds_behind"
+    )
+    taken = [F.expr(f"count_if(seconds_behind < {3600 * margin}) AS taken_{margin}") for margin in hours]
+    effects = ", ".join(
+        f"""struct({margin} AS lookback_hours, count(*) AS records, count_if(taken_{margin} = 0) AS records_lost,
+                   sum(greatest(taken_{margin} - 1, 0)) AS repeats_loaded)"""
+        for margin in hours
+    )
+    per_record = offers.distinct().groupBy(*record).agg(*taken)
+    return per_record.groupBy("feed").agg(F.expr(f"array({effects}) AS effects")).selectExpr("feed", "inline(effects)")
+
+
 def _cursors_per_load(delivered: DataFrame) -> DataFrame:
     """One row per feed and load, with the greatest cursor of all earlier loads."""
     earlier_loads = Window.partitionBy("feed").orderBy("load_id").rowsBetween(Window.unboundedPreceding, -1)

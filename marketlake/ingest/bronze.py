@@ -104,8 +104,8 @@ class Bronze:
         completed = self._log.versions()
         if load_id in completed:
             return
-        reached = max([*completed, *(version for feed in FEEDS for version in self.table(feed).versions())], default=None)
-        if reached is not None and load_id < reached:
+        reached = max([load_id, *completed, *(version for feed in FEEDS for version in self.table(feed).versions())])
+        if load_id < reached:
             raise OutOfOrderLoadError(f"Load {load_id} comes after load {reached}; land it under a higher id")
 
         with cached(self._judge(pages, load_id, lookback)) as records:

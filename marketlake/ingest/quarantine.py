@@ -1,17 +1,24 @@
-"""Screening pages ahead of loading them."""
+"""Screening pages without loading them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.sources.pages import faults, parse_records
+from marketlake.sources.pages import FAULT_SCHEMA, faults, parse_records
+from marketlake.storage.paths import Location
 from marketlake.storage.tables import AppendTable
 
 
-def set_aside(pages: DataFrame, quarantine: AppendTable) -> None:
-    """Append each fault in the pages, with its raw text, to the quarantine.
+class Quarantine(AppendTable):
+    """The faults of whichever pages it is shown. Bronze keeps a table of the same shape, load by load."""
 
-    A page's faults are added together, so a page that the quarantine already names is not parsed again.
-    """
-    unseen = pages.join(quarantine.read().select("page_id"), "page_id", "left_anti")
-    quarantine.append(faults(parse_records(unseen)).hint("rebalance"))
+    def __init__(self, spark: SparkSession, location: Location):
+        super().__init__(spark, location, FAULT_SCHEMA)
+
+    def screen(self, pages: DataFrame) -> None:
+        """Add each fault in the pages, with its raw text, unless it is there already.
+
+        A page's faults are added together, so a page that the table names is not even parsed again.
+        """
+        unseen = pages.join(self.read().select("page_id"), "page_id", "left_anti")
+        self.append(faults(parse_records(unseen)).hint("rebalance"))

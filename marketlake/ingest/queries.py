@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.ingest.arrivals import deliveries, lateness_profile, replay_watermarks
+from marketlake.ingest.arrivals import deliveries, lateness_profile, lookback_effects, replay_watermarks
 from marketlake.ingest.audit import audit_polls
 from marketlake.ingest.bronze import Bronze
 from marketlake.ingest.drift import drift_report
 from marketlake.ingest.evolution import EvolvingTable, load_evolving
-from marketlake.ingest.quarantine import set_aside
+from marketlake.ingest.quarantine import Quarantine
 from marketlake.session import run_concurrently, union_all
 from marketlake.sources.feeds import INCREMENTAL_FEEDS, LISTINGS, LISTINGS_FULL, TRANSACTIONS
 from marketlake.sources.landing import Landing
@@ -50,8 +51,8 @@ def ingest_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the pages and records that cannot be loaded, and list them with their reasons."""
     pages = RawTables(spark, data_dir).pages()
-    quarantine = Bronze(spark, scratch_location(spark, "bronze")).quarantine
-    set_aside(pages, quarantine)
+    quarantine = Quarantine(spark, scratch_location(spark, "quarantine"))
+    quarantine.screen(pages)
     return quarantine.read().drop("raw_text")
 
 
@@ -86,5 +87,10 @@ def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness_profile(deliveries(raw.feed), raw.runs())
 
 
+def lookback_tradeoff(spark: SparkSession, data_dir: str, hours: Sequence[int] = (0, 1, 6, 24, 168, 672)) -> DataFrame:
+    """For each candidate lookback, how many records would be lost for good and how many loaded again."""
+    return lookback_effects(deliveries(RawTables(spark, data_dir).feed), hours)
+
+
 def _landed(pages: DataFrame) -> Landing:
     return Landing(pages.sparkSession, scratch_location(pages.sparkSession, "landing")).land(pages)

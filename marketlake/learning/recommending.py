@@ -93,4 +93,5 @@ def _rank_by_attention(interests: DataFrame, on_offer: DataFrame, half_life: tim
 def _positions(rows: DataFrame, first: str, last: str, block: int = 10_000) -> DataFrame:
     """Repeat each row for every `position` in a range, in blocks so that a crawler's range is no huge array."""
     blocks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {block}L)) AS block_start")
-    return blocks.selectExpr("*", f"explode(sequence(block_start, least(block_start + {block - 1}, {last}))) AS position")
+    block_end = f"least(block_start + {block - 1}, {last})"
+    return blocks.selectExpr("*", f"explode(sequence(block_start, {block_end})) AS position")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.learning.features import ATTRIBUTES
 from marketlake.learning.pricing import PriceModel
+from marketlake.storage.scratch import cached
 
 # No listing is certain to sell, or not to.
 _LEAST_DOUBT = 0.001
@@ -44,7 +44,7 @@ class SaleChanceModel:
     """
 
     usual_price: PriceModel
-    regression: LogisticRegressionModel | None
+    regression: GeneralizedLinearRegressionModel | None
     base_rate: float
 
     @classmethod
@@ -54,16 +54,19 @@ class SaleChanceModel:
         usual_price = PriceModel.fit(examples, "price_eur")
         regression = None
         if 0 < sold < count:
-            trainer = LogisticRegression(regParam=shrinkage / count, standardization=False, tol=1e-4)
-            regression = trainer.fit(_encode(examples, usual_price).withColumn("label", F.expr("double(sold_in_week)")))
+            # Reweighted least squares takes a handful of passes. Its penalty is relative to the outcomes' variance.
+            penalty = shrinkage * count / (sold * (count - sold))
+            trainer = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=0.01, aggregationDepth=3)
+            labelled = _encode(examples, usual_price).selectExpr("features", "double(sold_in_week) AS label")
+            with cached(labelled):
+                regression = trainer.fit(labelled)
         return cls(usual_price, regression, (sold + 1) / (count + 2))
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `probability`, strictly between 0 and 1."""
         if self.regression is None:
             return listings.withColumn("probability", F.lit(self.base_rate))
-        chance = vector_to_array(F.col("probability"))[1]
-        bounded = F.least(F.greatest(chance, F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+        bounded = F.least(F.greatest("prediction", F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
         scored = self.regression.transform(_encode(listings, self.usual_price))
         return scored.select(*listings.columns, bounded.alias("probability"))
 

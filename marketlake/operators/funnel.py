@@ -27,7 +27,8 @@ def ordered_funnel(actions: DataFrame, keys: Sequence[str], step: str, time: str
     stages = [attempts.where(F.col(step) == steps[0])]
     for name in steps[1:]:
         ready = stages[-1].selectExpr(*keys, "reached_at AS _ready_at")
-        in_time = lookup_join(attempts.where(F.col(step) == name), ready, keys, "inner").where("reached_at >= _ready_at")
+        tries = lookup_join(attempts.where(F.col(step) == name), ready, keys, "inner")
+        in_time = tries.where("reached_at >= _ready_at")
         reached = in_time.groupBy(*keys, step).agg(F.min("reached_at").alias("reached_at"))
         stages.append(reached if name == steps[-1] else materialize(reached, "funnel"))
     return union_all(stages)

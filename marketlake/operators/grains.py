@@ -80,7 +80,10 @@ def _aggregate_sets(
         )
         .distinct()
         .groupBy("_set", *dimensions)
-        .agg(*(F.max(name).alias(name) for name in others), *(F.count(f"_value_{name}").alias(name) for name in counted))
+        .agg(
+            *(F.max(name).alias(name) for name in others),
+            *(F.count(f"_value_{name}").alias(name) for name in counted),
+        )
     )
 
 

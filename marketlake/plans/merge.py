@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.models.gold import sales_fact
+from marketlake.operators.joins import lookup_join
 from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 from marketlake.sources.feeds import LISTINGS, TRANSACTIONS
@@ -48,7 +49,8 @@ class MergedSalesFact(KeyedTable):
         with cached(self.lookup(affected)) as stored:
             as_delivered = stored.withColumns({"created_at": F.col("sold_at"), "load_id": F.lit(merged)})
             sales = union_all([new_sales, as_delivered])
-            facts = _facts(sales, listing_feed.join(sales.select("listing_id").distinct(), "listing_id", "left_semi"))
+            sold = sales.select("listing_id").distinct()
+            facts = _facts(sales, lookup_join(listing_feed, sold, ["listing_id"], "left_semi"))
             whole_row = F.struct(*facts.columns)
             before = stored.select("transaction_id", "inserted_through_load", whole_row.alias("before"))
             changed = facts.join(before, "transaction_id", "left").where(~whole_row.eqNullSafe(F.col("before")))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.money import TOTAL, total_or_zero
-from marketlake.functions.times import utc
 from marketlake.metrics.definitions import ENGAGEMENT, LISTING_STOCK, SALES
 from marketlake.models.silver import STG_LISTINGS_FULL
 from marketlake.plans.build import build_warehouse
@@ -132,10 +131,9 @@ def isolated_build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_fct_transactions(spark: SparkSession, data_dir: str, stored_until: str = "2026-09-26T00:00:00Z") -> DataFrame:
     """Store the sales fact as of an earlier run, merge the later loads in, and show what that did to each sale."""
     raw = RawTables(spark, data_dir)
-    earlier_load = F.when(F.col("started_at") <= F.lit(utc(stored_until)), F.col("load_id"))
-    stored_load, last_load = raw.runs().agg(F.max(earlier_load), F.max("load_id")).first()
+    stored_load = raw.last_load(stored_until)
     fact = MergedSalesFact(spark, scratch_location(spark, "fct_transactions"))
-    for through_load in (stored_load, last_load):
+    for through_load in (stored_load, raw.last_load()):
         if through_load is not None:
             fact.merge(raw.staged(TRANSACTIONS), raw.staged(LISTINGS), through_load)
     return fact.read_with_actions(since_load=stored_load)

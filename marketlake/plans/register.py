@@ -77,8 +77,8 @@ def publish_silver(warehouse: Warehouse, names: Iterable[str] = SILVER_VIEWS) ->
     """Create or replace the named silver views, after the views that they read."""
     for view in dict.fromkeys(view for name in names for view in SILVER_VIEWS[name].lineage()):
         source = warehouse.name(SILVER if isinstance(view.source, SilverView) else BRONZE, view.source.name)
-        name = warehouse.name(SILVER, view.name)
-        catalog.create_view(warehouse.spark, name, view.select(source), view.description, describe_columns(view.columns))
+        name, columns = warehouse.name(SILVER, view.name), describe_columns(view.columns)
+        catalog.create_view(warehouse.spark, name, view.select(source), view.description, columns)
 
 
 def publish_snapshot(warehouse: Warehouse) -> None:
@@ -94,8 +94,8 @@ def publish_snapshot(warehouse: Warehouse) -> None:
 def publish_gold(warehouse: Warehouse, name: str) -> None:
     """Make a gold table's name show its newest stored version."""
     table, description = warehouse.gold_table(name), GOLD_TABLES[name].description
-    columns = describe_columns(table.schema.names)
-    catalog.point_table(warehouse.spark, warehouse.name(GOLD, name), table.location(), table.schema, description, columns)
+    qualified, columns = warehouse.name(GOLD, name), describe_columns(table.schema.names)
+    catalog.point_table(warehouse.spark, qualified, table.location(), table.schema, description, columns)
 
 
 def attach(warehouse: Warehouse) -> Warehouse:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.models.gold import GOLD_TABLES
 from marketlake.models.lazy import Models
+from marketlake.operators.diff import column_differences
 from marketlake.quality.assertions import ASSERTIONS, PRIMARY_KEYS
 from marketlake.quality.extracts import ExtractTimeline
 from marketlake.quality.freshness import freshness_at, freshness_per_run
@@ -99,6 +101,19 @@ def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sale_discrepancies(models.model("transactions"), models.model("listings_current"))
 
 
+def gold_change_report(spark: SparkSession, data_dir: str, since: str = "2026-09-26T00:00:00Z") -> DataFrame:
+    """What the runs after a moment did to each gold column, which shows how far published rows get revised."""
+    raw = RawTables(spark, data_dir)
+    was_loaded = F.col("load_id") <= F.lit(raw.last_load(since))
+    then, now = Models(lambda feed: raw.feed(feed).where(was_loaded)), Models(raw.feed)
+
+    def differences(name: str) -> DataFrame:
+        counts = column_differences(then.model(name), now.model(name), PRIMARY_KEYS[name])
+        return counts.select(F.lit(name).alias("model"), "*")
+
+    return union_all(map(differences, GOLD_TABLES))
+
+
 def _labelled(rows: DataFrame, model: str, column: str) -> DataFrame:
     return rows.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), "*")
 

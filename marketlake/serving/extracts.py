@@ -21,7 +21,7 @@ from marketlake.sources.feeds import LISTINGS, Feed
 DEFAULT_WINDOW = timedelta(hours=24)
 
 
-def current_where(bronze: DataFrame, feed: Feed, condition: Column) -> DataFrame:
+def _current_where(bronze: DataFrame, feed: Feed, condition: Column) -> DataFrame:
     """The typed current records of a feed that meet a condition on their bronze columns.
 
     For a versioned feed the condition must be a lower bound on the cursor, which a newer version cannot fail.
@@ -33,7 +33,7 @@ def current_where(bronze: DataFrame, feed: Feed, condition: Column) -> DataFrame
 
 def changes_after(bronze: DataFrame, feed: Feed, since: str | datetime | None) -> DataFrame:
     """The current records whose cursor is strictly after `since`, or all. Ended listings stay, as tombstones."""
-    return current_where(bronze, feed, F.lit(True) if since is None else F.col(feed.cursor_column) > wire_text(since))
+    return _current_where(bronze, feed, F.lit(True) if since is None else F.col(feed.cursor_column) > wire_text(since))
 
 
 def time_slice(bronze: DataFrame, feed: Feed, until: str | datetime, since: str | datetime | None = None) -> DataFrame:
@@ -42,7 +42,7 @@ def time_slice(bronze: DataFrame, feed: Feed, until: str | datetime, since: str
         raise ValueError(f"The {feed.name} feed holds states, not facts; use state_at or changes_after")
     cursor = F.col(feed.cursor_column)
     start = utc(until) - DEFAULT_WINDOW if since is None else since
-    return current_where(bronze, feed, (cursor > wire_text(start)) & (cursor <= wire_text(until)))
+    return _current_where(bronze, feed, (cursor > wire_text(start)) & (cursor <= wire_text(until)))
 
 
 def state_at(bronze: DataFrame, feed: Feed, at: str | datetime) -> DataFrame:

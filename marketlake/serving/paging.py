@@ -6,32 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import format_wire_time, wire_text
+from marketlake.operators.latest import latest_by
 from marketlake.operators.ordering import number_rows
-from marketlake.serving.extracts import current_where
+from marketlake.session import literal_frame, union_all
 from marketlake.sources.feeds import TIME, Feed
 from marketlake.storage.paths import Location
+from marketlake.storage.scratch import materialize
 from marketlake.storage.versions import VersionedFolder
 
 MAX_PAGE_SIZE = 500
 
+# The most deliveries whose ids are looked up in one step of the search for a page.
+_LONGEST_STRIDE = 64_000
+
 
 def page_after(bronze: DataFrame, feed: Feed, cursor: str | None, size: int = MAX_PAGE_SIZE) -> DataFrame:
     """The first `size` current records strictly after a cursor, or from the start, with `item_no` from 1.
 
-    Every row also has the page's `has_more` and `next_cursor`. Each task keeps only its own first records,
-    plus one to learn whether more follow, so nothing is sorted as a whole.
+    Every row also has the page's `has_more` and `next_cursor`.
     """
     _require_page_size(size)
     time, identifier = feed.cursor_column, feed.id_column
-    beyond = F.lit(True)
-    if cursor is not None:
-        last_time, bar, last_id = cursor.partition("|")
-        if not bar:
-            raise ValueError(f"{cursor!r} is no cursor; expected TIME|ID")
-        last_time = wire_text(last_time)
-        beyond = (F.col(time) > last_time) | ((F.col(time) == last_time) & (F.col(identifier) > last_id))
-
-    head = current_where(bronze, feed, beyond).orderBy(time, identifier).limit(size + 1)
+    records = _next_records(bronze, feed, _parse_cursor(cursor), size + 1)
+    head = records.selectExpr(*feed.staged_columns).drop("load_id").orderBy(time, identifier).limit(size + 1)
     entry = F.struct(time, identifier, _cursor(feed).alias("cursor"), F.struct("*").alias("record"))
     return (
         head.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
@@ -44,6 +41,40 @@ def page_after(bronze: DataFrame, feed: Feed, cursor: str | None, size: int = MA
     )
 
 
+def _next_records(bronze: DataFrame, feed: Feed, position: tuple[str, str], wanted: int) -> DataFrame:
+    """The current records that directly follow a position: at least `wanted` of them, or all that are left.
+
+    The feed is neither sorted nor deduplicated as a whole. Each task offers its first few deliveries, and only
+    their ids are resolved. If too many were copies, or were moved away by a correction, the search goes on.
+    """
+    order = [feed.cursor_column, feed.id_column]
+    found, stride = [], 2 * wanted
+    while wanted > 0:
+        nearest = bronze.where(_after(feed, position)).select(*order).orderBy(*order).take(stride)
+        end = tuple(nearest[-1]) if nearest else position
+        identifiers = literal_frame(bronze.sparkSession, [row[1:] for row in nearest], f"{feed.id_column} string")
+        current = latest_by(bronze.join(identifiers, feed.id_column, "left_semi"), [feed.id_column], feed.recency)
+        found.append(materialize(current.where(_after(feed, position) & ~_after(feed, end)), "page"))
+        if len(nearest) < stride:
+            break
+        position, wanted, stride = end, wanted - found[-1].count(), min(4 * stride, _LONGEST_STRIDE)
+    return union_all(found)
+
+
+def _after(feed: Feed, position: tuple[str, str]) -> Column:
+    time, identifier = F.col(feed.cursor_column), F.col(feed.id_column)
+    return (time > position[0]) | ((time == position[0]) & (identifier > position[1]))
+
+
+def _parse_cursor(cursor: str | None) -> tuple[str, str]:
+    if cursor is None:
+        return "", ""
+    time, bar, identifier = cursor.partition("|")
+    if not bar:
+        raise ValueError(f"{cursor!r} is no cursor; expected TIME|ID")
+    return wire_text(time), identifier
+
+
 def cut_into_pages(records: DataFrame, feed: Feed, size: int = MAX_PAGE_SIZE) -> DataFrame:
     """All typed records, one per id, as rows of `page_no`, `items` in wire form, `next_cursor` and `has_more`."""
     _require_page_size(size)

@@ -66,7 +66,7 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], object]])
 
 
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
-    """A few rows of settings as a relation whose size the optimizer knows. Times must be zone-aware."""
+    """A few rows of settings as a relation whose size the optimizer knows. A time without a zone is UTC."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -63,6 +63,11 @@ class RawTables:
         """The loader's runs; a higher `load_id` is a later run."""
         return self._read("load_runs", "load_id bigint, started_at timestamp")
 
+    def last_load(self, started_by: str | datetime | None = None) -> int | None:
+        """The id of the last run, or of the last that had started by a given moment; None if there is none."""
+        runs = self.runs() if started_by is None else self.runs().where(F.col("started_at") <= F.lit(utc(started_by)))
+        return runs.agg(F.max("load_id")).first()[0]
+
     def _path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
 

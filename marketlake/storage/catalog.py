@@ -82,8 +82,8 @@ def point_segments(spark: SparkSession, name: str, segments: Mapping[str, str],
     """Add the folders that the table does not have yet, and let the segment `moving` follow its folder."""
     known = {row.partition.removeprefix("segment=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if new := sorted(segments.keys() - known):
-        partitions = (f"PARTITION (segment = {_quote(segment)}) LOCATION {_quote(segments[segment])}" for segment in new)
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        added = (f"PARTITION (segment = {_quote(segment)}) LOCATION {_quote(segments[segment])}" for segment in new)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     if moving in known:
         spark.sql(f"ALTER TABLE {name} PARTITION (segment = {_quote(moving)}) SET LOCATION {_quote(segments[moving])}")
 

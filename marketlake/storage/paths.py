@@ -43,8 +43,12 @@ class StoragePath:
 
     def glob(self, pattern: str) -> list[str]:
         """The locations below this folder that match a Hadoop glob pattern."""
-        matches = self._system.globStatus((self / pattern)._path) or []
-        return [status.getPath().toString() for status in matches]
+        matches = self._system.globStatus((self / pattern)._path)
+        if not matches:
+            return []
+        # Joined inside the JVM: fetching a year of hourly versions one by one would take seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        return self._java("scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
 
     def numbered_children(self, label: str) -> list[int]:
         """The numbers N of the children named `label=N`, ascending."""
@@ -73,9 +77,12 @@ class StoragePath:
         with closing(self._system.create(self._path)) as stream:
             stream.write(text.encode())
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._location)
+        return self._java("org.apache.hadoop.fs.Path")(self._location)
 
     @cached_property
     def _system(self):

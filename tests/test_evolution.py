@@ -32,14 +32,14 @@ def load(spark, tmp_path, table):
 
 def test_new_nested_and_retyped_fields_widen_the_table_without_rewriting_it(spark, tmp_path, table, load):
     table.seed(frame(spark, [event("old", "09:00")], EVENTS.bronze_schema))
-    load(2, event("a", "10:00", photos=3, weight=1, tags=["x", "y"], ship={"eur": 4.25, "to": {"zip": "1", "at": {"n": 1}}}))
+    ship = {"eur": 4.25, "to": {"zip": "1", "at": {"n": 1}}}
+    load(2, event("a", "10:00", photos=3, weight=1, tags=["x", "y"], ship=ship))
     stored = files_under(tmp_path / "events")
     load(3, event("b", "11:00", photos="9+", weight=1.5, tags="none", ship=True), {"photos": "no id, not loaded"})
 
     assert stored.items() <= files_under(tmp_path / "events").items()
-    widened = table.read().select("event_id", "photos", "weight", "tags", "ship__eur", "ship__to__zip", "ship__to__at", "ship")
     assert_rows(
-        widened,
+        table.read()["event_id", "photos", "weight", "tags", "ship__eur", "ship__to__zip", "ship__to__at", "ship"],
         [
             ("old", None, None, None, None, None, None, None),
             ("a", "3", 1.0, '["x","y"]', 4.25, "1", '{"n":1}', None),
@@ -48,7 +48,11 @@ def test_new_nested_and_retyped_fields_widen_the_table_without_rewriting_it(spar
     )
     assert_rows(
         table.describe().where("column_name IN ('event_id', 'photos', 'ship')").drop("feed"),
-        [("event_id", "string", None, None, 3, 3), ("photos", "string", 2, 3, 2, 3), ("ship", "boolean", 3, None, 1, 3)],
+        [
+            ("event_id", "string", None, None, 3, 3),
+            ("photos", "string", 2, 3, 2, 3),
+            ("ship", "boolean", 3, None, 1, 3),
+        ],
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from marketlake.ingest.audit import audit_polls
 from marketlake.ingest.bronze import Bronze, OutOfOrderLoadError
-from marketlake.ingest.quarantine import set_aside
+from marketlake.ingest.quarantine import Quarantine
 from marketlake.sources.feeds import EVENTS, LISTINGS, LISTINGS_FULL, USERS
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import PAGE_SCHEMA, open_pages, parse_records
@@ -29,7 +29,8 @@ def land(spark, tmp_path):
 
 def test_only_a_whole_json_object_with_an_items_array_is_readable(spark):
     whole = body([event("e1", "10:00"), event("e2", "10:00")])
-    unreadable = [None, "", "null", whole[:-1], whole[:150], f"{whole} x", f"{whole}}}", f"{whole},{whole}", f"[{whole}]"]
+    unreadable = [None, "", "null", whole[:-1], whole[:150]]
+    unreadable += [f"{whole} x", f"{whole}}}", f"{whole},{whole}", f"[{whole}]"]
     unreadable += ["{'items': []}", '{"items": null}', '{"items": {}}', '{"items": "[]"}', '{"items": [{"a": NaN}]}']
     bodies = dict.fromkeys(unreadable) | {whole: 2, f" {whole}\n": 2, '{"has_more": 3, "items": []}': 0}
     pages = frame(spark, [page(1, "events", 1, text) for text in bodies], PAGE_SCHEMA)
@@ -51,7 +52,8 @@ def test_filtering_records_does_not_parse_them_again(land):
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_load_lands_once(spark, tmp_path, file_format):
-    pages = frame(spark, [page(1, "users", 1, [user("u1", username='"é"\n')]), page(2, "events", 2, None)], PAGE_SCHEMA)
+    rows = [page(1, "users", 1, [user("u1", username='"é"\n')]), page(2, "events", 2, None)]
+    pages = frame(spark, rows, PAGE_SCHEMA)
     landing = Landing(spark, tmp_path, file_format).land(pages.where("load_id = 1")).land(pages)
     assert landing.load_ids() == [1, 2]
     assert landing.read().orderBy("page_id").collect() == pages.collect()
@@ -90,7 +92,7 @@ def test_the_full_extract_is_replaced_and_has_no_watermark(bronze, land):
 
 
 @pytest.mark.parametrize("step", ["users/version=1", "quarantine/version=1", "load_log/version=1"])
-def test_a_stopped_load_is_resumed_without_losing_or_doubling_rows(bronze, land, stop_before_publishing, tmp_path, step):
+def test_a_stopped_load_neither_loses_nor_doubles_rows(bronze, land, stop_before_publishing, tmp_path, step):
     landing = land(page(1, "users", 1, [user("u1"), {}]), page(2, "listings", 1, [listing("l1", "10:00")]))
     stop_before_publishing(step)
     with pytest.raises(InterruptedError):
@@ -119,11 +121,12 @@ def test_history_is_taken_over_once(spark, bronze):
     assert bronze.position(EVENTS) == (2, wire("10:00"))
 
 
-def test_the_quarantine_keeps_raw_text_and_takes_each_page_once(spark, bronze):
+def test_the_quarantine_keeps_raw_text_and_takes_each_page_once(spark, tmp_path):
+    quarantine = Quarantine(spark, tmp_path)
     pages = [page(1, "events", 1, "<h1>oops</h1>"), page(2, "events", 1, [event("e1", "10:00"), {"colour": "red"}])]
     for landed in (pages[:1], pages, pages):
-        set_aside(frame(spark, landed, PAGE_SCHEMA), bronze.quarantine)
-    broken_page, broken_item = bronze.quarantine.read().orderBy("page_id").collect()
+        quarantine.screen(frame(spark, landed, PAGE_SCHEMA))
+    broken_page, broken_item = quarantine.read().orderBy("page_id").collect()
     assert (broken_page.item_no, broken_page.reason, broken_page.raw_text) == (0, "unreadable_body", "<h1>oops</h1>")
     assert (broken_item.item_no, json.loads(broken_item.raw_text)) == (2, {"colour": "red"})
 
@@ -143,5 +146,10 @@ def test_polls_are_complete_broken_looping_or_headless(spark):
     pages.append(page(99, "events", 1, "cut off", poll_id=2, request_cursor="a"))
     assert_rows(
         audit_polls(frame(spark, pages, PAGE_SCHEMA)).drop("feed", "load_id"),
-        [(1, 5, 3, 6, 1, True, None), (2, 3, 1, 2, 1, False, "a"), (3, 3, 3, 6, 0, False, "a"), (4, 1, 0, 0, 1, False, None)],
+        [
+            (1, 5, 3, 6, 1, True, None),
+            (2, 3, 1, 2, 1, False, "a"),
+            (3, 3, 3, 6, 0, False, "a"),
+            (4, 1, 0, 0, 1, False, None),
+        ],
     )

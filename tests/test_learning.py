@@ -29,7 +29,10 @@ def log_loss(outcomes, probabilities) -> float:
 def test_predicted_prices_beat_the_category_average(spark, samples, scale):
     sales = Models.open(spark, samples / scale).model("fct_transactions")
     sales = sales.where("amount_eur > 0 AND hours_to_sell IS NOT NULL").selectExpr(
-        "transaction_id", "coalesce(category, '?') AS category", "ln(amount_eur) AS log", "sold_at < '2026-09-19' AS known"
+        "transaction_id",
+        "coalesce(category, '?') AS category",
+        "ln(amount_eur) AS log",
+        "sold_at < '2026-09-19' AS known",
     )
     sales = sales.toPandas()
     known, later = sales[sales.known], sales[~sales.known]

@@ -49,7 +49,8 @@ def largest_task_share(rows) -> float:
 
 @pytest.mark.parametrize("hot", ["'7'", "NULL"])
 def test_the_events_of_one_listing_are_joined_in_many_tasks(spark, as_if_large, hot):
-    feed = spark.range(10_000).selectExpr("string(id % 5000) AS listing_id", "id AS category", "id AS brand", "id AS city")
+    columns = ["string(id % 5000) AS listing_id", "id AS category", "id AS brand", "id AS city"]
+    feed = spark.range(10_000).selectExpr(*columns)
     assert largest_task_share(event_fact(lopsided(spark, hot), latest_by(feed, ["listing_id"], ["city"]))) < 0.1
 
 

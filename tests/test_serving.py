@@ -46,6 +46,15 @@ def test_following_cursors_gives_every_record_once_even_if_all_share_a_second(sp
     assert (served, cursor) == (identifiers, None)
 
 
+def test_a_page_is_filled_past_a_flood_of_copies_and_records_that_moved(spark):
+    rows = [event("flood", "10:00")] * 50
+    for number in range(30):
+        rows += [event(f"moved {number}", "10:01", 1), event(f"moved {number}", "23:00", 2)]
+    rows += [event("pulled forward", "23:30", 1), event("pulled forward", "10:02", 2)]
+    served = page_after(frame(spark, rows, EVENTS.bronze_schema), EVENTS, None, size=3)
+    assert_rows(served.select("item_no", "event_id"), [(1, "flood"), (2, "pulled forward"), (3, "moved 0")])
+
+
 @pytest.mark.parametrize("cursor, size", [("no bar", 10), ("yesterday|e1", 10), (None, 0), (None, 501)])
 def test_a_bad_page_request_is_refused(spark, cursor, size):
     with pytest.raises(ValueError):

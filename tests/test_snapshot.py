@@ -11,7 +11,8 @@ from tests.made_up import at
 
 @pytest.fixture
 def history(spark, tmp_path):
-    table = SnapshotTable(spark, tmp_path, StructType.fromDDL("id string, changed timestamp, price int"), "id", "changed")
+    record = StructType.fromDDL("id string, changed timestamp, price int")
+    table = SnapshotTable(spark, tmp_path, record, "id", "changed")
     apply(table, "11:00", ("a", "10:59", 100), ("a", "10:59", 100), ("c", "09:00", None))
     return table
 

@@ -73,9 +73,9 @@ def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     assert folder.note(1) == {"by": "faster"}
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_across_rewrites(spark, tmp_path):
+def test_a_keyed_table_behaves_like_a_dictionary_while_its_versions_fold(spark, tmp_path):
     rng, expected = random.Random(1), {}
-    table = KeyedTable(spark, tmp_path, "id int, value string", ["id"], rewrite_after=2)
+    table = KeyedTable(spark, tmp_path, "id int, value string", ["id"], fold=2)
     for version in range(5):
         before = dict(expected)
         changes = {rng.randrange(12): rng.choice([None, "a", f"v{version}"]) for _ in range(6)}
@@ -151,7 +151,8 @@ def test_materialized_rows_come_from_files(spark):
 
 def test_a_name_follows_its_table_to_new_files_columns_and_descriptions(spark, warehouse, tmp_path):
     name = warehouse.name("gold", "numbers")
-    steps = [(spark.range(1), "it's"), (spark.range(2), "it's"), (spark.range(3).selectExpr("id", "'x' AS tag"), "a\\b")]
+    wider = spark.range(3).selectExpr("id", "'x' AS tag")
+    steps = [(spark.range(1), "it's"), (spark.range(2), "it's"), (wider, "a\\b")]
     for number, (rows, description) in enumerate(steps):
         location = tmp_path / f"step {number}"
         rows.write.parquet(str(location))

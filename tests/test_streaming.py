@@ -67,8 +67,8 @@ def test_a_sale_moves_when_its_listing_arrives_late(spark, tmp_path):
     job = DailySalesByCategory(spark, tmp_path)
     batches = [([sale("t1", "l1", "11:00", amount_eur=None)], [], None), ([], [listing("l1", "10:00")], "Cycling")]
     for batch_id, (sales, listings, category) in enumerate(batches):
-        batch = job.combine(frame(spark, sales, TRANSACTIONS.bronze_schema), frame(spark, listings, LISTINGS.bronze_schema))
-        job.apply_batch(batch, batch_id)
+        feeds = frame(spark, sales, TRANSACTIONS.bronze_schema), frame(spark, listings, LISTINGS.bronze_schema)
+        job.apply_batch(job.combine(*feeds), batch_id)
         assert_rows(job.read().drop("sold_date"), [(category, 1, None)])
 
 

@@ -40,7 +40,7 @@ def test_registering_reports_on_each_table_and_leaves_existing_names_alone(spark
     raw, before = RawTables(spark, small_tables), files_under(small_tables)
     first = register_bronze(warehouse, {USERS: tmp_path / "absent", EVENTS: raw.location(EVENTS)})
     second = register_bronze(warehouse, {USERS: raw.location(USERS), EVENTS: tmp_path})
-    assert [outcome.status for outcome in first + second] == ["failed", "registered", "registered", "already registered"]
+    assert [table.status for table in first + second] == ["failed", "registered", "registered", "already registered"]
     assert spark.table(warehouse.name("bronze", "events")).count() == 4
     assert files_under(small_tables) == before
 
@@ -100,7 +100,8 @@ def test_refreshes_carry_each_load_through_to_the_metrics_despite_a_stop(
     assert_rows(warehouse.metrics.query("sales", measures=["sales_count"]), [(0,)])
 
     assert refresh(warehouse, landing) == [2]
-    assert_rows(warehouse.metrics.query("sales", ["category"], ["sales_count", "avg_hours_to_sell"]), [("Cycling", 1, 2)])
+    answer = warehouse.metrics.query("sales", ["category"], ["sales_count", "avg_hours_to_sell"])
+    assert_rows(answer, [("Cycling", 1, 2)])
     assert warehouse.bronze.read(LISTINGS).count() == 3
     assert warehouse.assertion_outcomes.read().count() == 2 * 29
     history = warehouse.model("listings_scd2").selectExpr("listing_id", "valid_to IS NULL")
@@ -112,7 +113,7 @@ def test_refreshes_carry_each_load_through_to_the_metrics_despite_a_stop(
 
     before = files_under(tmp_path)
     assert refresh(warehouse, landing) == []
-    assert {file: written for file, written in files_under(tmp_path).items() if file in before or "/lock/" not in file} == before
+    assert all("/lock/" in file for file, _ in files_under(tmp_path).items() ^ before.items())
 
 
 def test_an_audited_extract_that_landed_in_part_closes_nothing(warehouse, land):
