@@ -141,6 +141,8 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     job, bronze = job_type(spark, args.target), Bronze(spark, args.bronze)
 
     def stream(feed: Feed) -> DataFrame:
+        if not bronze.table(feed).location().exists():
+            raise FileNotFoundError(f"No {feed.name} have been loaded at {args.bronze}")
         return file_stream(spark, bronze.table(feed).location(), feed.bronze_schema)
 
     job.start(*map(stream, feeds), interval=args.every).awaitTermination()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
@@ -29,6 +30,8 @@ LOAD_LOG_SCHEMA = (
 
 NO_LOOKBACK = timedelta(0)
 
+log = logging.getLogger(__name__)
+
 
 class OutOfOrderLoadError(ValueError):
     """A load turned up after a later one had been applied."""
@@ -110,6 +113,8 @@ class Bronze:
 
         with cached(self._judge(pages, load_id, lookback)) as records:
             tallies = self._tally(records, pages)
+            if undeclared := tallies.keys() - {feed.name for feed in FEEDS}:
+                log.warning("Load %s has pages of undeclared feeds, which are not loaded: %s", load_id, undeclared)
             stores = [
                 partial(self._store, feed, records, load_id, tallies[feed.name])
                 for feed in FEEDS

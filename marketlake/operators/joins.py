@@ -1,10 +1,16 @@
-"""Joining facts to a dimension when one key may hold a large share of the facts."""
+"""Joins for when one key may hold a large share of the rows, and no side is known to be small."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# What a field takes in a broadcast hash table on top of its text, generously.
+_BYTES_PER_FIELD = 64
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -22,3 +28,21 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
         .join(dimension.selectExpr("*", key_hash), ["_key_hash", *keys], how)
         .drop("_key_hash")
     )
+
+
+def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that match a row of `wanted` on its columns, and as few others as is possible without a shuffle.
+
+    The span of `wanted`'s first column becomes a scan filter, which for times, and for ids that grow with time,
+    skips most of a long history. `wanted` is also measured. Within `MAX_BROADCAST_BYTES` it is broadcast and
+    only the matches remain; beyond that the whole span does. Measuring runs a job right away.
+    """
+    first = wanted.schema[0]
+    row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + octet_length(string({column}))" for column in wanted.columns)
+    *span, size = wanted.selectExpr(
+        f"string(min({first.name}))", f"string(max({first.name}))", f"coalesce(sum({row_bytes}), 0)"
+    ).first()
+    in_span = rows.where(F.col(first.name).between(*(F.lit(end).cast(first.dataType) for end in span)))
+    if size > MAX_BROADCAST_BYTES:
+        return in_span
+    return in_span.join(F.broadcast(wanted.dropna()), wanted.columns, "left_semi").select(*rows.columns)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.models.gold import sales_fact
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import narrow_to
 from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 from marketlake.sources.feeds import LISTINGS, TRANSACTIONS
+from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.paths import Location
 from marketlake.storage.scratch import cached
-from marketlake.storage.tables import KeyedTable
 
 _SCHEMA = (
     "transaction_id string, listing_id string, seller_id string, buyer_id string, "
@@ -45,12 +45,11 @@ class MergedSalesFact(KeyedTable):
             return
 
         new_sales, new_listings = (feed.where(F.col("load_id") > merged) for feed in (sales_feed, listing_feed))
-        affected = new_sales.select("transaction_id").union(self.candidate_keys(new_listings.select("listing_id")))
-        with cached(self.lookup(affected)) as stored:
+        relisted = self.copies(around=new_listings.select("listing_id"))
+        with cached(self.read(around=union_all([new_sales, relisted]).select("transaction_id"))) as stored:
             as_delivered = stored.withColumns({"created_at": F.col("sold_at"), "load_id": F.lit(merged)})
             sales = union_all([new_sales, as_delivered])
-            sold = sales.select("listing_id").distinct()
-            facts = _facts(sales, lookup_join(listing_feed, sold, ["listing_id"], "left_semi"))
+            facts = _facts(sales, narrow_to(listing_feed, sales.select("listing_id")))
             whole_row = F.struct(*facts.columns)
             before = stored.select("transaction_id", "inserted_through_load", whole_row.alias("before"))
             changed = facts.join(before, "transaction_id", "left").where(~whole_row.eqNullSafe(F.col("before")))

@@ -17,9 +17,10 @@ from marketlake.operators.snapshot import SnapshotTable
 from marketlake.session import configure, literal_frame
 from marketlake.sources.feeds import FEEDS
 from marketlake.storage import catalog
+from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.lock import exclusive_run
 from marketlake.storage.paths import Location, StoragePath
-from marketlake.storage.tables import KeyedTable, ReplaceTable
+from marketlake.storage.tables import ReplaceTable
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 

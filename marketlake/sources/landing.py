@@ -12,7 +12,11 @@ from marketlake.storage.paths import Location, StoragePath
 
 
 class Landing:
-    """Landed pages with the columns of `PAGE_SCHEMA`, as Parquet or as JSON lines."""
+    """Landed pages with the columns of `PAGE_SCHEMA`, as Parquet or as JSON lines.
+
+    A bad body is the API's fault and is quarantined later. A damaged file is the poller's, and fails the read:
+    loading what is left of it would move the watermark past the records that it lost.
+    """
 
     def __init__(self, spark: SparkSession, location: Location, file_format: str = "parquet"):
         self.spark = spark
@@ -34,14 +38,14 @@ class Landing:
     def read(self, load_id: int | None = None) -> DataFrame:
         """The pages of one load, or of all."""
         source = self.folder if load_id is None else self._load_folder(load_id)
-        return self.spark.read.load(str(source), self.file_format, PAGE_SCHEMA, basePath=str(self.folder))
+        reader = self.spark.read.options(mode="FAILFAST", basePath=str(self.folder))
+        return reader.load(str(source), self.file_format, PAGE_SCHEMA)
 
     def stream(self, files_per_batch: int = 1000) -> DataFrame:
         """The pages as a stream, which may start before anything has landed."""
         self.folder.make_folder()
-        return self.spark.readStream.load(
-            str(self.folder), self.file_format, PAGE_SCHEMA, maxFilesPerTrigger=files_per_batch
-        )
+        reader = self.spark.readStream.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch)
+        return reader.load(str(self.folder), self.file_format, PAGE_SCHEMA)
 
     def _load_folder(self, load_id: int) -> StoragePath:
         return self.folder / f"load_id={load_id}"

@@ -31,6 +31,10 @@ class RawTables:
         """Where the delivered rows of an incremental feed are stored."""
         return self._path(_FEED_TABLES[feed])
 
+    def pages_location(self) -> str:
+        """Where the rows of `pages` are stored."""
+        return self._path("feed_pages")
+
     def feed(self, feed: Feed) -> DataFrame:
         """A feed's bronze rows: everything delivered, or for the full extract its newest copy."""
         if feed.incremental:

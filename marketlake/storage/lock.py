@@ -19,7 +19,7 @@ class AlreadyRunningError(RuntimeError):
 
 
 @contextmanager
-def exclusive_run(spark: SparkSession, location: Location, timeout_seconds: float = 300) -> Iterator[None]:
+def exclusive_run(spark: SparkSession, location: Location, timeout_seconds: float = 120) -> Iterator[None]:
     """Hold the lock at `location` for the length of a block, or raise `AlreadyRunningError`.
 
     Taking the lock is publishing the next lease, which only one contender can do. The holder sends
@@ -43,7 +43,9 @@ def exclusive_run(spark: SparkSession, location: Location, timeout_seconds: floa
 
 
 def _take_lease(leases: VersionedFolder, timeout_seconds: float) -> StoragePath:
-    busy = AlreadyRunningError(f"Another run holds the lock at {leases.folder}")
+    busy = AlreadyRunningError(
+        f"Another run holds the lock at {leases.folder}; if it was killed, wait {timeout_seconds:g} seconds"
+    )
     last = leases.latest() or 0
     if last and not (leases.path(last) / "released").exists():
         if time.time() - (leases.path(last) / "heartbeat").modified_at() < timeout_seconds:

@@ -1,15 +1,12 @@
-"""The three ways in which a stored table changes: append, replace and upsert."""
+"""Parquet tables that are appended to or replaced, one version at a time."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from marketlake.operators.joins import lookup_join
-from marketlake.operators.latest import latest_by
 from marketlake.session import literal_frame
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import VersionedFolder
@@ -72,83 +69,3 @@ class ReplaceTable(ParquetTable):
 
     def obsolete(self) -> list[StoragePath]:
         return [*super().obsolete(), *map(self.path, self.versions()[:-2])]
-
-
-class KeyedTable(ParquetTable):
-    """One row per non-null key. A version holds only the rows that changed, so an upsert costs its own size.
-
-    To keep reads short, versions carry like the digits of a counter: every `fold`-th one takes in the others of
-    its group. After n upserts a row has been rewritten about log(n) times to the base `fold`.
-    """
-
-    def __init__(
-        self, spark: SparkSession, location: Location, schema: str | StructType, key: Sequence[str], fold: int = 16
-    ):
-        if fold < 2:
-            raise ValueError("Versions are folded at least two at a time")
-        super().__init__(spark, location, schema)
-        self.key = list(key)
-        self.fold = fold
-        self._stored_schema = StructType([*self.schema, StructField("_version", LongType())])
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> int:
-        """Insert or overwrite by key, unless this version has been written before. Keys must not repeat."""
-        previous = self._note_before(version)
-        live, upserts = previous["live"], previous["upserts"] + 1
-        if version is None:
-            version = max(live, default=0) + 1
-
-        kept, group = len(live), self.fold
-        while upserts % group == 0:
-            kept, group = max(0, kept - (self.fold - 1)), group * self.fold
-        rows = self._conform(rows).withColumn("_version", F.lit(version).cast("bigint"))
-        if live[kept:]:
-            rows = latest_by(self._stored(live[kept:]).unionByName(rows), self.key, ["_version"])
-            rows = rows.sortWithinPartitions(self.key[0])
-        return self._write(rows, version, {"live": [*live[:kept], version], "upserts": upserts})
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
-        live = self.live_versions(before)
-        rows = self._stored(live[:1])
-        if live[1:]:
-            changes = self._stored(live[1:])
-            untouched = rows.join(changes.select(*self.key), self.key, "left_anti")
-            rows = latest_by(changes, self.key, ["_version"]).unionByName(untouched)
-        return rows.drop("_version")
-
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of `wanted`, whose columns are the key or its first columns.
-
-        Only the span of the first key column that `wanted` covers is scanned, which for ids that grow with
-        time leaves out most of the history. Only the matches are shuffled while `wanted` can be broadcast.
-        """
-        if wanted.columns != self.key[: len(wanted.columns)]:
-            raise ValueError(f"Rows are looked up by {self.key}, not by {wanted.columns}")
-        live, lead = self.live_versions(before), self.schema[self.key[0]]
-        stored = self._stored(live)
-        if live:
-            span = wanted.selectExpr(f"string(min({lead.name}))", f"string(max({lead.name}))").first()
-            stored = stored.where(F.col(lead.name).between(*(F.lit(end).cast(lead.dataType) for end in span)))
-        matches = lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi")
-        return (latest_by(matches, self.key, ["_version"]) if live[1:] else matches).select(*self.schema.names)
-
-    def candidate_keys(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The keys of the rows that match `wanted` on other columns, plus some that only used to match."""
-        stored = self._stored(self.live_versions(before))
-        return lookup_join(stored, wanted.distinct(), wanted.columns, "left_semi").select(*self.key)
-
-    def live_versions(self, before: int | None = None) -> list[int]:
-        """The versions that make up the table, oldest first."""
-        return self._note_before(before)["live"]
-
-    def obsolete(self) -> list[StoragePath]:
-        needed = {*self.live_versions(), *self.live_versions(before=self.latest())}
-        return [*super().obsolete(), *(self.path(version) for version in self.versions() if version not in needed)]
-
-    def _note_before(self, version: int | None) -> dict:
-        latest = self.latest(version)
-        return {"live": [], "upserts": 0} if latest is None else self.note(latest)
-
-    def _stored(self, versions: Sequence[int]) -> DataFrame:
-        return self._scan([self.path(version) for version in versions], self._stored_schema)

@@ -4,18 +4,14 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.operators.latest import latest_by
 from marketlake.session import configure, union_all
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import scratch_location
-from marketlake.storage.tables import KeyedTable
 
 
 class StreamingJob(ABC):
@@ -57,29 +53,14 @@ def file_stream(
     return reader.parquet(str(location), recursiveFileLookup=True)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of files in about `batches` batches, to backfill a streaming job."""
-    spark = table.sparkSession
-    folder = StoragePath(spark, scratch_location(spark, "replay"))
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(str(folder))
-    return file_stream(spark, folder, table.schema, math.ceil(len(folder.glob("*.parquet")) / batches))
+def replay(spark: SparkSession, location: Location, schema: str | StructType, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about `batches` batches, to backfill a streaming job.
 
-
-def signed_changes(table: KeyedTable, batch: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
-    """What a batch changes in a table that keeps, for each key, the row that is greatest in `order`.
-
-    Rows that enter the table have a `weight` of 1, and the stored rows that they displace have -1. Repeats and
-    stale rows give nothing. Summing a measure by weight gives the change in its total.
+    A folder with enough files is read where it lies. Anything else is first split up in scratch space.
     """
-    columns = table.schema.names
-    arrived = latest_by(batch, table.key, order).select(*table.key, F.struct(*columns).alias("arrived"))
-    stored = table.lookup(batch.select(*table.key), before=batch_id)
-    stored = stored.select(*table.key, F.struct(*columns).alias("stored"))
-    arrived_rank, stored_rank = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("arrived", "stored"))
-    return (
-        arrived.join(stored, table.key, "left")
-        .where(F.isnull("stored") | (arrived_rank > stored_rank))
-        .selectExpr("explode(map(1, arrived, -1, stored)) AS (weight, record)")
-        .where("record IS NOT NULL")
-        .select("record.*", "weight")
-    )
+    folder = StoragePath(spark, location)
+    if len(folder.glob("*.parquet")) < batches:
+        table = spark.read.schema(schema).parquet(str(folder))
+        folder = StoragePath(spark, scratch_location(spark, "replay"))
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(str(folder))
+    return file_stream(spark, folder, schema, math.ceil(len(folder.glob("*.parquet")) / batches))

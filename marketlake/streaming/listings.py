@@ -9,9 +9,9 @@ from marketlake.operators.latest import latest_by
 from marketlake.operators.temporal import validity_intervals
 from marketlake.session import union_all
 from marketlake.sources.feeds import LISTINGS
+from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.paths import Location
-from marketlake.storage.tables import KeyedTable
-from marketlake.streaming.job import StreamingJob, signed_changes
+from marketlake.streaming.job import StreamingJob
 
 _INTERVAL_SCHEMA = (
     "listing_id string, price_eur decimal(10,2), status string, valid_from timestamp, valid_to timestamp, "
@@ -24,11 +24,12 @@ class CurrentListings(StreamingJob):
 
     def __init__(self, spark: SparkSession, location: Location):
         super().__init__(spark, location)
-        self._listings = KeyedTable(spark, self.folder / "listings", LISTINGS.staged_schema, ["listing_id"])
+        self._listings = KeyedTable(
+            spark, self.folder / "listings", LISTINGS.staged_schema, key=["listing_id"], order=LISTINGS.recency
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changes = signed_changes(self._listings, batch.selectExpr(*LISTINGS.staged_columns), LISTINGS.recency, batch_id)
-        self._listings.upsert(changes.where("weight = 1"), batch_id)
+        self._listings.upsert(batch.selectExpr(*LISTINGS.staged_columns), batch_id)
 
     def read(self) -> DataFrame:
         return self._listings.read()
@@ -45,7 +46,7 @@ class PriceHistory(StreamingJob):
         """Link the versions of the batch's listings anew, and write those that are new or end at another time."""
         arrived = batch.selectExpr(*LISTINGS.staged_columns).withColumn("was_stored", F.lit(False))
         stored = (
-            self._intervals.lookup(batch.select("listing_id"), before=batch_id)
+            self._intervals.read(before=batch_id, around=batch.select("listing_id"))
             .withColumnsRenamed({"valid_from": "updated_at", "valid_to": "stored_until"})
             .withColumn("was_stored", F.lit(True))
         )

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS
+from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS, Feed
+from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.sources.raw import RawTables
 from marketlake.storage.scratch import scratch_location
 from marketlake.streaming.ingest import PageIngestion
@@ -16,7 +17,7 @@ from marketlake.streaming.totals import DailySalesByCategory, HourlyEngagement
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the fetched pages into bronze, and return the events with the page that each came from."""
     job = PageIngestion(spark, scratch_location(spark, "stream-bronze"))
-    job.catch_up(replay(RawTables(spark, data_dir).pages()))
+    job.catch_up(replay(spark, RawTables(spark, data_dir).pages_location(), PAGE_SCHEMA))
     events = job.table(EVENTS).read().selectExpr("page_id", "item_no", *EVENTS.staged_columns)
     return events.select("page_id", "item_no", "load_id", *EVENTS.fields)
 
@@ -24,27 +25,30 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's newest state, kept up to date batch by batch."""
     job = CurrentListings(spark, scratch_location(spark, "stream-listings"))
-    job.catch_up(replay(RawTables(spark, data_dir).feed(LISTINGS)))
+    job.catch_up(_replayed(spark, data_dir, LISTINGS))
     return job.read()
 
 
 def stream_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and status intervals, kept up to date batch by batch, however late a version comes."""
     job = PriceHistory(spark, scratch_location(spark, "stream-history"))
-    job.catch_up(replay(RawTables(spark, data_dir).feed(LISTINGS)))
+    job.catch_up(_replayed(spark, data_dir, LISTINGS))
     return job.read()
 
 
 def stream_hourly_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact engagement measures per hour, kept up to date batch by batch, counting each event once."""
     job = HourlyEngagement(spark, scratch_location(spark, "stream-engagement"))
-    job.catch_up(replay(RawTables(spark, data_dir).feed(EVENTS)))
+    job.catch_up(_replayed(spark, data_dir, EVENTS))
     return job.read()
 
 
 def stream_gmv_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per day and current category, kept up to date from the streams of sales and of listing changes."""
-    raw = RawTables(spark, data_dir)
     job = DailySalesByCategory(spark, scratch_location(spark, "stream-sales"))
-    job.catch_up(replay(raw.feed(TRANSACTIONS)), replay(raw.feed(LISTINGS)))
+    job.catch_up(_replayed(spark, data_dir, TRANSACTIONS), _replayed(spark, data_dir, LISTINGS))
     return job.read()
+
+
+def _replayed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return replay(spark, RawTables(spark, data_dir).location(feed), feed.bronze_schema)

@@ -1,32 +1,31 @@
 """Exact running totals under redelivery and correction.
 
-No group is ever recomputed from its rows. A batch takes back the contribution of the rows that it displaces
-and adds that of the new ones, so its shuffles are the size of the batch even when it touches every group.
+No group is ever recomputed from its rows. A batch takes back the contribution of the rows that it displaces and
+adds that of the new ones, so a few late rows in every group cost no more than a few rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
-from marketlake.operators.latest import latest_by
-from marketlake.session import run_concurrently, union_all
+from marketlake.session import union_all
 from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS
+from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.paths import Location
 from marketlake.storage.scratch import cached
-from marketlake.storage.tables import KeyedTable, ReplaceTable
-from marketlake.streaming.job import StreamingJob, signed_changes
+from marketlake.storage.tables import ReplaceTable
+from marketlake.streaming.job import StreamingJob
 
 
 class HourlyEngagement(StreamingJob):
     """Keeps the engagement measures per clock hour, from a stream of bronze event rows.
 
-    Distinct counts stay exact through the number of events of each user and listing in each hour: one joins
-    the hour when its number leaves zero, and leaves when it returns there.
+    Each hour has a tally of events for each of its users, listings and event types. That keeps distinct counts
+    exact: a user joins the hour when their tally leaves zero, and leaves when it returns there.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -37,12 +36,13 @@ class HourlyEngagement(StreamingJob):
             "event_id string, hour_start timestamp, event_type string, user_id string, listing_id string, "
             "load_id bigint",
             key=["event_id"],
+            order=EVENTS.recency,
         )
-        self._members = KeyedTable(
+        self._tallies = KeyedTable(
             spark,
-            self.folder / "members",
-            "hour_start timestamp, is_user boolean, member_id string, events bigint",
-            key=["hour_start", "is_user", "member_id"],
+            self.folder / "tallies",
+            "hour_start timestamp, kind string, value string, events bigint, earlier_events bigint",
+            key=["hour_start", "kind", "value"],
         )
         self._hours = ReplaceTable(
             spark,
@@ -53,52 +53,41 @@ class HourlyEngagement(StreamingJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.selectExpr(*EVENTS.staged_columns).withColumn("hour_start", F.date_trunc("hour", "occurred_at"))
-        with (
-            cached(signed_changes(self._events, events, EVENTS.recency, batch_id)) as changes,
-            cached(self._moved_members(changes, batch_id)) as members,
-        ):
-            counted = changes.selectExpr(
-                "hour_start",
-                "weight AS event_count",
-                "if(event_type = 'bid', weight, 0) AS bids",
-                "if(event_type = 'message', weight, 0) AS messages",
-            )
-            distinct = members.selectExpr(
-                "hour_start", "if(is_user, joined, 0) AS unique_users", "if(is_user, 0, joined) AS unique_listings"
-            )
-            writes = [
-                partial(self._events.upsert, changes.where("weight = 1"), batch_id),
-                partial(self._members.upsert, members, batch_id),
-                partial(_add_to_totals, self._hours, ["hour_start"], "event_count", [counted, distinct], batch_id),
-            ]
-            run_concurrently(self.spark, writes)
+        self._events.upsert(events, batch_id)
+        with cached(_signed_changes(self._events, batch_id).drop("event_id", "load_id")) as changes:
+            self._tallies.upsert(self._changed_tallies(changes, batch_id), batch_id)
+
+        gained, joined = "events - earlier_events", "int(events > 0) - int(earlier_events > 0)"
+        differences = {
+            "event_count": f"if(kind = 'type', {gained}, 0)",
+            "unique_users": f"if(kind = 'user', {joined}, 0)",
+            "unique_listings": f"if(kind = 'listing', {joined}, 0)",
+            "bids": f"if(kind = 'type' AND value = 'bid', {gained}, 0)",
+            "messages": f"if(kind = 'type' AND value = 'message', {gained}, 0)",
+        }
+        _adjust_totals(self._hours, ["hour_start"], self._tallies.written(batch_id), differences, batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
-    def _moved_members(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        """The members whose number of `events` changes, and whether they `joined` (1) or left (-1) their hour."""
-        key = self._members.key
-        moves = (
-            changes.selectExpr("*", "stack(2, true, user_id, false, listing_id) AS (is_user, member_id)")
-            .where("member_id IS NOT NULL")
-            .select(*key, "weight")
-        )
-        stored = self._members.lookup(moves.select(*key), before=batch_id)
+    def _changed_tallies(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        key = self._tallies.key
+        tallied = "stack(3, 'user', user_id, 'listing', listing_id, 'type', coalesce(event_type, '')) AS (kind, value)"
+        moves = changes.selectExpr("hour_start", tallied, "weight").where("value IS NOT NULL")
         return (
-            union_all([moves, stored])
+            union_all([moves, self._tallies.copies(before=batch_id, around=moves.select(*key))])
             .groupBy(*key)
-            .agg(F.expr("coalesce(sum(events), 0) AS earlier"), F.expr("sum(weight) AS gained"))
+            .agg(F.expr("coalesce(max_by(events, _version), 0) AS earlier_events"), F.expr("sum(weight) AS gained"))
             .where("gained <> 0")
-            .selectExpr(*key, "earlier + gained AS events", "int(earlier + gained > 0) - int(earlier > 0) AS joined")
+            .withColumn("events", F.expr("earlier_events + gained"))
         )
 
 
 class DailySalesByCategory(StreamingJob):
     """Keeps sales per day and current category, from two streams of bronze rows: sales, then listings.
 
-    Each stored sale remembers the category it was counted under, so it can move when its listing arrives late
-    or changes category.
+    Each stored sale remembers how it is `counted`, so it can move when it is corrected, when its listing
+    arrives late, or when that listing changes category.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -108,12 +97,13 @@ class DailySalesByCategory(StreamingJob):
             self.folder / "listings",
             "listing_id string, category string, updated_at timestamp, load_id bigint",
             key=["listing_id"],
+            order=LISTINGS.recency,
         )
+        counted = "struct<sold_date date, category string, amount_eur decimal(10,2)>"
         self._sales = KeyedTable(
             spark,
             self.folder / "sales",
-            "transaction_id string, listing_id string, sold_date date, amount_eur decimal(10,2), load_id bigint, "
-            "category string",
+            f"transaction_id string, listing_id string, load_id bigint, counted {counted}, was_counted {counted}",
             key=["transaction_id"],
         )
         self._totals = ReplaceTable(
@@ -131,49 +121,58 @@ class DailySalesByCategory(StreamingJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            sales, listings = batch.where("is_sale"), batch.where("NOT is_sale")
-            newer_listings = signed_changes(self._listings, listings, LISTINGS.recency, batch_id).where("weight = 1")
-            self._listings.upsert(newer_listings, batch_id)
-
-            relisted = self._sales.candidate_keys(listings.select("listing_id"), before=batch_id)
-            with (
-                cached(self._sales.lookup(sales.select("transaction_id").union(relisted), before=batch_id)) as before,
-                cached(self._recount(before, sales)) as after,
-            ):
-                changes = [_sale_totals(after, weight=1), _sale_totals(before, weight=-1)]
-                writes = [
-                    partial(self._sales.upsert, after, batch_id),
-                    partial(_add_to_totals, self._totals, ["sold_date", "category"], "sales_count", changes, batch_id),
-                ]
-                run_concurrently(self.spark, writes)
+        self._listings.upsert(batch.where("NOT is_sale"), batch_id)
+        with cached(self._affected_sales(batch.where("is_sale"), batch_id)) as sales:
+            categories = self._listings.read(around=sales.select("listing_id")).select("listing_id", "category")
+            counted = F.struct("sold_date", "category", "amount_eur")
+            recounted = lookup_join(sales, categories, ["listing_id"]).withColumn("counted", counted)
+            self._sales.upsert(recounted.where("is_new_copy OR NOT counted <=> was_counted"), batch_id)
+
+        moves = self._sales.written(batch_id).selectExpr("explode(map(1, counted, -1, was_counted)) AS (weight, sale)")
+        moves = moves.where("sale IS NOT NULL").select("weight", "sale.*")
+        differences = {
+            "sales_count": "weight",
+            "priced_sales": "if(amount_eur IS NULL, 0, weight)",
+            "gmv_eur": "weight * coalesce(amount_eur, 0)",
+        }
+        _adjust_totals(self._totals, ["sold_date", "category"], moves, differences, batch_id)
 
     def read(self) -> DataFrame:
         return self._totals.read().selectExpr(
             "sold_date", "category", "sales_count", "if(priced_sales > 0, gmv_eur, NULL) AS gmv_eur"
         )
 
-    def _recount(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        """The newest copy of each of these sales, with the category that its listing has now."""
-        copies = union_all([stored, arrived]).drop("category")
-        categories = self._listings.lookup(copies.select("listing_id")).select("listing_id", "category")
-        return lookup_join(latest_by(copies, ["transaction_id"], TRANSACTIONS.recency), categories, ["listing_id"])
+    def _affected_sales(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The newest copy of at least each sale that is in the batch or whose listing is, and how it `was_counted`."""
+        relisted = self._sales.copies(before=batch_id, around=self._listings.written(batch_id).select("listing_id"))
+        stored = self._sales.copies(before=batch_id, around=union_all([arrived, relisted]).select("transaction_id"))
+        newest = "max(struct(load_id, _version, listing_id, sold_date, amount_eur))"
+        return (
+            union_all([arrived, stored.select("*", "counted.sold_date", "counted.amount_eur")])
+            .groupBy("transaction_id")
+            .agg(F.expr(f"{newest} AS newest"), F.expr("max_by(counted, _version) AS was_counted"))
+            .selectExpr("transaction_id", "newest.*", "was_counted", "newest._version IS NULL AS is_new_copy")
+        )
 
 
-def _sale_totals(sales: DataFrame, weight: int) -> DataFrame:
-    return sales.selectExpr(
-        "sold_date",
-        "category",
-        f"{weight} AS sales_count",
-        f"if(amount_eur IS NULL, 0, {weight}) AS priced_sales",
-        f"{weight} * amount_eur AS gmv_eur",
+def _signed_changes(table: KeyedTable, version: int) -> DataFrame:
+    """The rows of an upsert that won, with a `weight` of 1, and the rows that they displaced, with -1."""
+    arrived = table.written(version)
+    best_first = Window.partitionBy(F.xxhash64(*table.key), *table.key).orderBy(*map(F.desc, table.order))
+    place, winning_version = F.row_number().over(best_first), F.first("_version").over(best_first)
+    return (
+        arrived.unionByName(table.copies(before=version, around=arrived.select(*table.key)))
+        .withColumns({"_place": place, "_winner": winning_version})
+        .where(f"_winner = {version} AND _place IN (1, 2)")
+        .selectExpr(*table.schema.names, "if(_place = 1, 1, -1) AS weight")
     )
 
 
-def _add_to_totals(
-    totals: ReplaceTable, keys: Sequence[str], size: str, changes: Sequence[DataFrame], batch_id: int
+def _adjust_totals(
+    totals: ReplaceTable, keys: Sequence[str], changes: DataFrame, differences: Mapping[str, str], batch_id: int
 ) -> None:
-    """Add signed changes to a table of sums, and remove the groups whose `size` has fallen to zero."""
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in totals.schema.names if name not in keys]
-    updated = union_all([totals.read(before=batch_id), *changes]).groupBy(*keys).agg(*sums)
-    totals.replace(updated.where(F.col(size) > 0), batch_id)
+    """Add each change's `differences` to a table of sums. A group goes when the first of those sums is zero."""
+    steps = changes.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in differences.items()))
+    sums = [F.sum(name).alias(name) for name in differences]
+    updated = union_all([totals.read(before=batch_id), steps]).groupBy(*keys).agg(*sums)
+    totals.replace(updated.where(F.col(next(iter(differences))) > 0), batch_id)

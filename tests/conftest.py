@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from marketlake.operators import joins
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import build_session
 from marketlake.storage.paths import StoragePath
@@ -76,6 +77,13 @@ def stop_before_publishing(monkeypatch):
     return endings.append
 
 
+@pytest.fixture(params=["keys broadcast", "too many keys to broadcast"])
+def either_lookup(request, monkeypatch):
+    """Runs the test once for each way in which stored rows are narrowed down to the keys of a batch."""
+    if request.param != "keys broadcast":
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings until the end of the test."""

@@ -59,6 +59,21 @@ def test_a_load_lands_once(spark, tmp_path, file_format):
     assert landing.read().orderBy("page_id").collect() == pages.collect()
 
 
+def test_a_damaged_landing_file_stops_its_load(spark, bronze, tmp_path):
+    folder = tmp_path / "landing" / "load_id=1" / "feed=events"
+    folder.mkdir(parents=True)
+    whole_line = json.dumps({"page_id": 1, "body": body([event("e1", "10:00")])})
+    (folder / "pages.jsonl").write_text(f"{whole_line}\n{whole_line[:40]}")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        bronze.ingest(Landing(spark, tmp_path / "landing", "json"))
+    assert bronze.watermark(EVENTS) == EVENTS.initial_watermark
+
+
+def test_pages_of_an_undeclared_feed_are_reported(bronze, land, caplog):
+    bronze.ingest(land(page(1, "reviews", 1, [{}])))
+    assert "undeclared feeds" in caplog.text and "reviews" in caplog.text
+
+
 def test_the_watermark_is_strict_and_carried_between_runs(spark, bronze, land):
     bronze.append_history(EVENTS, frame(spark, [event("e1", "10:00")] * 2, EVENTS.bronze_schema))
     offered = [event("on", "10:00"), event("after", "11:00"), event("after", "11:00"), {}, {}]

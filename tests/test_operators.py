@@ -14,7 +14,7 @@ from marketlake.operators.chains import reachable_nodes
 from marketlake.operators.components import connected_components
 from marketlake.operators.funnel import ordered_funnel
 from marketlake.operators.grains import aggregate_grains
-from marketlake.operators.joins import lookup_join
+from marketlake.operators.joins import lookup_join, narrow_to
 from marketlake.operators.latest import latest_by, latest_where
 from marketlake.operators.levels import daily_levels
 from marketlake.operators.ordering import number_rows
@@ -63,6 +63,14 @@ def test_lookup_join_matches_keys_of_different_widths_and_keeps_orphans(spark):
     assert_rows(lookup_join(facts, dimension, ["id"]), [(1, "one"), (1, "one"), (2, None), (None, None)])
 
 
+def test_narrowing_keeps_every_match_and_nothing_outside_the_span(spark, either_lookup):
+    times = [datetime(2026, 10, 25, hour, 30, 0, 1) for hour in range(6)]
+    rows = literal_frame(spark, list(enumerate(times)), "id int, at timestamp")
+    wanted = literal_frame(spark, [(times[1],), (times[1],), (times[3],), (None,)], "at timestamp")
+    assert sorted(row.id for row in narrow_to(rows, wanted).collect()) in ([1, 3], [1, 2, 3])
+    assert narrow_to(rows, wanted.limit(0)).isEmpty()
+
+
 def test_validity_intervals_end_at_the_next_version(spark, rng):
     versions = random_versions(rng)
     expected = [

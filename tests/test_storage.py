@@ -9,9 +9,10 @@ from pyspark.errors import AnalysisException
 
 from marketlake.session import literal_frame, run_concurrently
 from marketlake.storage import catalog
+from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.lock import AlreadyRunningError, exclusive_run
 from marketlake.storage.scratch import materialize, scratch_location
-from marketlake.storage.tables import AppendTable, KeyedTable, ReplaceTable
+from marketlake.storage.tables import AppendTable, ReplaceTable
 from marketlake.storage.versions import ConcurrentWriteError, VersionedFolder
 from tests.comparing import assert_rows
 
@@ -87,9 +88,17 @@ def test_a_keyed_table_behaves_like_a_dictionary_while_its_versions_fold(spark,
     assert [str(folder)[-1] for folder in table.obsolete()] == ["0", "1", "2"]
 
     wanted = literal_frame(spark, [(key,) for key in (1, 1, 2, 3, 99, None)], "id int")
-    assert_rows(table.lookup(wanted), [item for item in expected.items() if item[0] in (1, 2, 3)])
+    assert_rows(table.read(around=wanted), [item for item in expected.items() if item[0] in (1, 2, 3)])
     with pytest.raises(ValueError, match="looked up by"):
-        table.lookup(wanted.toDF("value"))
+        table.read(around=wanted.toDF("value"))
+
+
+def test_in_an_ordered_table_a_stale_row_never_wins(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, "id int, changed int", ["id"], order=["changed"], fold=3)
+    for rows in ([(1, 5), (1, 4), (2, 1)], [(1, 3), (2, 7)], [(2, 6)]):
+        table.upsert(literal_frame(spark, rows, table.schema))
+    assert_rows(table.read(before=3), [(1, 5), (2, 7)])
+    assert_rows(table.read(), [(1, 5), (2, 7)])
 
 
 def test_the_lock_admits_one_run_and_is_released_after_a_failure(spark, tmp_path):

@@ -23,20 +23,18 @@ from tests.made_up import at, event, frame, listing, page, sale, user
 
 
 @pytest.mark.parametrize(
-    "job_type, feeds, stopped_table, query",
+    "job_type, feeds, tables, query",
     [
-        (CurrentListings, [LISTINGS], "listings", queries.stream_current_state),
-        (PriceHistory, [LISTINGS], "intervals", queries.stream_price_history),
-        (HourlyEngagement, [EVENTS], "hours", queries.stream_hourly_engagement),
-        (HourlyEngagement, [EVENTS], "events", queries.stream_hourly_engagement),
-        (DailySalesByCategory, [TRANSACTIONS, LISTINGS], "totals", queries.stream_gmv_per_category),
-        (DailySalesByCategory, [TRANSACTIONS, LISTINGS], "sales", queries.stream_gmv_per_category),
+        (CurrentListings, [LISTINGS], ["listings"], queries.stream_current_state),
+        (PriceHistory, [LISTINGS], ["intervals"], queries.stream_price_history),
+        (HourlyEngagement, [EVENTS], ["tallies", "hours"], queries.stream_hourly_engagement),
+        (DailySalesByCategory, [TRANSACTIONS, LISTINGS], ["sales", "totals"], queries.stream_gmv_per_category),
     ],
 )
 def test_a_job_that_stops_within_a_batch_resumes_exactly(
-    spark, awkward_tables, tmp_path, stop_before_publishing, job_type, feeds, stopped_table, query
+    spark, awkward_tables, tmp_path, stop_before_publishing, either_lookup, job_type, feeds, tables, query
 ):
-    rng = random.Random(stopped_table)
+    rng = random.Random(job_type.__name__)
     for feed in feeds:
         rows = pq.read_table(RawTables(spark, awkward_tables).location(feed))
         order = rng.sample(range(len(rows)), len(rows))
@@ -49,9 +47,10 @@ def test_a_job_that_stops_within_a_batch_resumes_exactly(
         job.catch_up(*(file_stream(spark, tmp_path / feed.name, feed.bronze_schema, 1) for feed in feeds))
         return job.read()
 
-    stop_before_publishing(f"{stopped_table}/version=1")
-    with pytest.raises(StreamingQueryException, match="Stopped before"):
-        run()
+    for table in tables:
+        stop_before_publishing(f"{table}/version=1")
+        with pytest.raises(StreamingQueryException, match="Stopped before"):
+            run()
     assert_matches_sql(run(), awkward_tables, equivalent_sql(query))
 
 
@@ -98,6 +97,10 @@ def test_pages_are_appended_once_across_stops_and_idle_runs(spark, tmp_path, sto
     assert_rows(job.quarantine.read().select("page_id", "reason"), [(1, "missing_id"), (2, "unreadable_body")])
 
 
-def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path):
-    CurrentListings(spark, tmp_path).catch_up(replay(RawTables(spark, awkward_tables).feed(LISTINGS), batches=4))
-    assert len(list(tmp_path.glob("listings/version=*"))) == 4
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path, files):
+    RawTables(spark, awkward_tables).feed(LISTINGS).repartition(files).write.parquet(str(tmp_path / "feed"))
+    job = CurrentListings(spark, tmp_path / "job")
+    job.catch_up(replay(spark, tmp_path / "feed", LISTINGS.bronze_schema, batches=4))
+    assert len(list(tmp_path.glob("job/listings/version=*"))) == 4
+    assert_matches_sql(job.read(), awkward_tables, equivalent_sql(queries.stream_current_state))

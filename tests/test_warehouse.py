@@ -156,7 +156,7 @@ def test_the_gate_skips_what_depends_on_a_failure_and_leaves_no_trace(spark, war
     assert not any(spark.catalog.listTables(warehouse.namespaces[layer]) for layer in ("silver", "gold"))
 
 
-def test_successive_merges_equal_a_rebuild(spark, awkward_tables, tmp_path, stop_before_publishing):
+def test_successive_merges_equal_a_rebuild(spark, awkward_tables, tmp_path, stop_before_publishing, either_lookup):
     raw, fact = RawTables(spark, awkward_tables), MergedSalesFact(spark, tmp_path)
 
     def merge(through_load):
