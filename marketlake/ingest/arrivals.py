@@ -85,7 +85,7 @@ def lateness_profile(delivered: DataFrame, runs: DataFrame) -> DataFrame:
 def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
     """Per feed and candidate lookback: the records that no load would take, and the repeats that would come in.
 
-    All candidates are judged in the same pass, as one counter each. A feed's first load takes everything.
+    All candidates are tried in the same pass, as one counter each. A feed's first load takes everything.
     """
     record = ["feed", "record_id", "version"]
     offers = lookup_join(delivered, _cursors_per_load(delivered), ["feed", "load_id"]).selectExpr(

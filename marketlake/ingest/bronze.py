@@ -111,16 +111,16 @@ class Bronze:
         if load_id < reached:
             raise OutOfOrderLoadError(f"Load {load_id} comes after load {reached}; land it under a higher id")
 
-        with cached(self._judge(pages, load_id, lookback)) as records:
+        with cached(self._classify(pages, load_id, lookback)) as records:
             tallies = self._tally(records, pages)
             if undeclared := tallies.keys() - {feed.name for feed in FEEDS}:
                 log.warning("Load %s has pages of undeclared feeds, which are not loaded: %s", load_id, undeclared)
             stores = [
-                partial(self._store, feed, records, load_id, tallies[feed.name])
+                partial(self._store, feed, self._new_rows(feed, records, tallies), load_id, tallies[feed.name])
                 for feed in FEEDS
                 if feed.name in tallies
             ]
-            set_aside = partial(self.quarantine.append, faults(records), load_id)
+            set_aside = partial(self.quarantine.append, faults(records).hint("rebalance"), load_id)
             *outcomes, _ = run_concurrently(self.spark, [*stores, set_aside])
         lines = "\n".join(map(json.dumps, outcomes))
         self._log.publish(load_id, lambda draft: (draft / "outcomes.json").write_text(lines))
@@ -130,7 +130,7 @@ class Bronze:
         self._log.folder.make_folder()
         return self.spark.read.json(str(self._log.folder), LOAD_LOG_SCHEMA, recursiveFileLookup=True)
 
-    def _judge(self, pages: DataFrame, load_id: int, lookback: timedelta) -> DataFrame:
+    def _classify(self, pages: DataFrame, load_id: int, lookback: timedelta) -> DataFrame:
         """Each distinct record once and each fault as often as it occurs, with whether it `is_new`."""
         bounds = " ".join(
             f"WHEN '{feed.name}' THEN cursor > '{wire_text(utc(self.watermark(feed, load_id)) - lookback)}'"
@@ -155,12 +155,18 @@ class Bronze:
         )
         return {row.feed: row for row in counts.collect()}
 
-    def _store(self, feed: Feed, records: DataFrame, load_id: int, tally: Row) -> dict:
-        rows = accepted(records, feed).where("is_new").select(f"{feed.name}.*", F.lit(load_id).alias("load_id"))
+    @staticmethod
+    def _new_rows(feed: Feed, records: DataFrame, tallies: dict[str, Row]) -> DataFrame:
+        """A feed with a small share of the load is regrouped, or it would leave a tiny file for every partition."""
+        rows = accepted(records, feed).where("is_new").select(f"{feed.name}.*")
+        is_minor = tallies[feed.name].written < 0.1 * sum(tally.written + tally.skipped for tally in tallies.values())
+        return rows.hint("rebalance") if is_minor else rows
+
+    def _store(self, feed: Feed, rows: DataFrame, load_id: int, tally: Row) -> dict:
         start = self.position(feed, before=load_id) if feed.incremental else Position()
         position = start.advanced(tally.written, tally.newest_cursor)
         write = self.table(feed).append if feed.incremental else self.table(feed).replace
-        write(rows, load_id, position._asdict())
+        write(rows.withColumn("load_id", F.lit(load_id)), load_id, position._asdict())
         return {
             "feed": feed.name,
             "load_id": load_id,

@@ -23,6 +23,9 @@ from marketlake.storage.scratch import materialize
 # How much interest each kind of action shows. A user counts once per listing, by their strongest action.
 INTEREST = {"view": 1, "favorite": 3, "message": 4, "bid": 6}
 
+# A sum of doubles depends on the order of its rows, but a retried task has to rank listings the same way.
+_STEADY_SUM = "double(sum(CAST({} AS decimal(38,26))))"
+
 
 def recommend(
     events: DataFrame, listings: DataFrame, places: int = 10, half_life: timedelta = timedelta(days=1)
@@ -40,7 +43,9 @@ def recommend(
     interests = materialize(_interests(events, catalogue), "interests")
     ranked = _rank_by_attention(interests, on_offer, half_life)
     shelves = ranked.groupBy("shelf").agg(
-        F.min("position").alias("front"), F.max("position").alias("back"), F.sum("attention").alias("shelf_attention")
+        F.min("position").alias("front"),
+        F.max("position").alias("back"),
+        F.expr(_STEADY_SUM.format("attention")).alias("shelf_attention"),
     )
 
     known = union_all([interests, on_offer.selectExpr("seller_id AS user_id", "listing_id", "shelf", "status")])
@@ -57,7 +62,7 @@ def recommend(
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "position")
     return (
         candidates.join(known.where("status = 'active'"), ["user_id", "listing_id"], "left_anti")
-        .withColumn("score", F.expr("taste * double(attention) / double(shelf_attention)"))
+        .withColumn("score", F.expr("taste * attention / shelf_attention"))
         .select("user_id", F.row_number().over(best_first).alias("rank"), "listing_id", "score")
         .where(F.col("rank") <= places)
     )
@@ -79,13 +84,12 @@ def _rank_by_attention(interests: DataFrame, on_offer: DataFrame, half_life: tim
     """Active listings with their `attention`, numbered shelf by shelf. Being placed counts as a first view."""
     placed = on_offer.selectExpr("listing_id", "shelf", "1 AS interest", "created_at AS shown_at")
     signals = union_all([interests.where("status = 'active'"), placed])
-    # Summed as decimals: a sum of doubles depends on row order, and a retried task must sort the same way.
-    # Fading stops after 80 halvings, just short of what that type would round to zero.
+    # Fading stops after 80 halvings, just short of what the sum would take for zero.
     halvings = f"least((unix_seconds(now) - unix_seconds(shown_at)) / {half_life.total_seconds()}D, 80)"
     attention = (
         signals.withColumn("now", signals.agg(F.max("shown_at")).scalar())
         .groupBy("shelf", "listing_id")
-        .agg(F.expr(f"sum(CAST(interest * pow(0.5, {halvings}) AS decimal(38,26))) AS attention"))
+        .agg(F.expr(_STEADY_SUM.format(f"interest * pow(0.5, {halvings})")).alias("attention"))
     )
     return number_rows(attention, ["shelf", F.desc("attention"), "listing_id"])
 

@@ -16,6 +16,7 @@ from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 
 _DISTINCT_COUNT = re.compile(r"count\(DISTINCT (\w+)\)", re.IGNORECASE)
+_ROW_COUNT = re.compile(r"count\(\*\)|count_if\([^()]*\)", re.IGNORECASE)
 
 
 def aggregate_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Mapping[str, str]) -> DataFrame:
@@ -44,46 +45,44 @@ def aggregate_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggre
 def _aggregate_sets(
     rows: DataFrame, sets: list[list[str]], dimensions: list[str], aggregates: Mapping[str, str]
 ) -> DataFrame:
-    """Grouping sets, with a cheaper way to exact distinct counts.
+    distinct = {name: match[1] for name, sql in aggregates.items() if (match := _DISTINCT_COUNT.fullmatch(sql))}
+    plain = {name: sql for name, sql in aggregates.items() if _ROW_COUNT.fullmatch(sql)}
+    if distinct and len(sets) > 1 and len(distinct) + len(plain) == len(aggregates):
+        return _count_sets(rows, sets, dimensions, distinct, plain)
+    return rows.groupingSets(sets, *dimensions).agg(*map(F.expr, _aliased(aggregates)), F.grouping_id().alias("_set"))
+
+
+def _count_sets(
+    rows: DataFrame, sets: list[list[str]], dimensions: list[str], distinct: Mapping[str, str], plain: Mapping[str, str]
+) -> DataFrame:
+    """Grouping sets of row counts and exact distinct counts.
 
     Left to itself Spark shuffles each counted value once per set. Here it is shuffled at the finest grain only,
-    which also collapses hot values. All that is left of one value then goes to one task, which removes its
-    repeats at the coarser grains without a further shuffle.
+    which also collapses hot values. What is left of one value then goes to one task, which removes its repeats
+    at the coarser grains without a further shuffle. The row counts travel with the first counted column.
     """
-    matches = {name: _DISTINCT_COUNT.fullmatch(sql) for name, sql in aggregates.items()}
-    counted = {name: match[1] for name, match in matches.items() if match and len(sets) > 1}
-    others = {name: sql for name, sql in aggregates.items() if name not in counted}
-    values = [f"_value_{name}" for name in counted]
-    grouped = (
-        rows.selectExpr("*", *(f"{column} AS _value_{name}" for name, column in counted.items()))
-        .groupingSets([*sets, *([value, *dimensions] for value in values)], *values, *dimensions)
-        .agg(*map(F.expr, _aliased(others)), F.grouping_id().alias("_set"))
+    values = [f"_value_{name}" for name in distinct]
+    one_column_each = [
+        f"if(_column = {number}, {column}, NULL) AS _value_{name}"
+        for number, (name, column) in enumerate(distinct.items())
+    ]
+    counts = {"_rows": "count(*)", **plain}
+    finest = (
+        rows.selectExpr("*", f"explode(sequence(0, {len(distinct) - 1})) AS _column")
+        .groupBy("_column", *map(F.expr, one_column_each), *dimensions)
+        .agg(*(F.expr(f"if(_column = 0, {sql}, 0) AS {name}") for name, sql in counts.items()))
     )
-    if not counted:
-        return grouped
-
-    holds_value = f"_set < {_set_id(dimensions, [*values, *dimensions])}"
-    every_set = ", ".join(str(_set_id(kept, dimensions)) for kept in sets)
-    shard = f"if({holds_value}, xxhash64({', '.join(values)}), xxhash64({', '.join(dimensions)})) AS _shard"
-    own_set = f"_set & {_set_id([], dimensions)}"
+    every_set = F.lit([_set_id(kept, dimensions) for kept in sets])
+    masked = [F.expr(f"if(_set & {1 << bit} = 0, {name}, NULL) AS {name}") for bit, name in enumerate(dimensions[::-1])]
+    sums = [F.sum(name).alias(name) for name in counts]
     return (
-        grouped.selectExpr("*", shard)
-        .repartition("_shard")
-        .sortWithinPartitions("_shard")
-        .selectExpr("*", f"explode(if({holds_value}, array({every_set}), array({own_set}))) AS _target")
-        .selectExpr(
-            "_shard",
-            "_target AS _set",
-            *values,
-            *(f"if(_target & {1 << bit} = 0, {name}, NULL) AS {name}" for bit, name in enumerate(dimensions[::-1])),
-            *(f"if({holds_value}, NULL, {name}) AS {name}" for name in others),
-        )
-        .distinct()
+        finest.repartition(*values)
+        .sortWithinPartitions(F.xxhash64(*values))
+        .withColumn("_set", F.explode(every_set))
+        .groupBy(*values, "_set", *masked)
+        .agg(*sums)
         .groupBy("_set", *dimensions)
-        .agg(
-            *(F.max(name).alias(name) for name in others),
-            *(F.count(f"_value_{name}").alias(name) for name in counted),
-        )
+        .agg(*sums, *(F.count(f"_value_{name}").alias(name) for name in distinct))
     )
 
 

@@ -15,14 +15,14 @@ def _rank_sql(keys: Sequence[str], order: Sequence[str]) -> str:
     return f"row_number() OVER (PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {greatest_first})"
 
 
-def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], keep: int = 1) -> DataFrame:
-    """For each key, the `keep` whole rows that are greatest in `order`.
+def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For each key, the whole row that is greatest in `order`.
 
-    Spark applies this limit before the shuffle too, so a key with a third of all rows sends only `keep` rows
-    from each input partition. Rows that tie in `order` are taken to be copies; if they may differ, end `order`
-    with the columns in which they can.
+    Spark applies this limit before the shuffle too, so a key with a third of all rows sends only one row from
+    each input partition. Rows that tie in `order` are taken to be copies; if they may differ, end `order` with
+    the columns in which they can.
     """
-    return rows.selectExpr("*", f"{_rank_sql(keys, order)} AS _rank").where(f"_rank <= {keep}").drop("_rank")
+    return rows.selectExpr("*", f"{_rank_sql(keys, order)} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def latest_by_sql(source: str, keys: Sequence[str], order: Sequence[str]) -> str:

@@ -91,8 +91,8 @@ def snapshot_changes(
 class SnapshotTable(VersionedFolder):
     """Stored history with one version per extract.
 
-    A version holds all open rows and the rows that its extract closed. Closed rows are never written again,
-    so a run costs the size of an extract however long the history has become.
+    A version holds all open rows and the rows that its extract closed. Closed rows are never written again.
+    Of those, a run reads only the key and end of the deleted ones, in case a key returns.
     """
 
     def __init__(self, spark: SparkSession, location: Location, record: StructType, key: str, updated_at: str):

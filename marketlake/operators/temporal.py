@@ -62,28 +62,26 @@ def as_of_join(
 ) -> DataFrame:
     """Give each fact the columns of its key's latest version at or before the fact, or nulls if there is none.
 
-    A key may have one version per `version_time`. Each key's newest `short_history` versions are packed into
-    one row, which makes this a plain lookup that tolerates hot keys. Keys with more versions than that are
-    matched exactly by `_match_long_histories`; finding out whether there are any runs a job right away.
+    A key may have one version per `version_time`. A history of up to `short_history` versions is packed into
+    one row, which makes this a plain lookup that tolerates hot keys. Longer ones are matched, just as exactly,
+    by `_match_long_histories`. Finding out whether there are any runs a job right away.
     """
     payload = [version_time, *(column for column in versions.columns if column not in (key, version_time))]
-    packed = versions.select(key, F.struct(*payload).alias("_version"))
-    recent = (
-        latest_by(packed, [key], [f"_version.{version_time}"], keep=short_history)
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list("_version")).alias("_recent"))
-    )
-    joined = lookup_join(facts, recent, [key])
-    match = F.expr(f"try_element_at(filter(_recent, version -> version.{version_time} <= {fact_time}), -1)")
-
-    long_keys = versions.groupBy(key).count().where(F.col("count") > short_history).select(key)
-    if not long_keys.isEmpty():
+    packed = versions.where(F.isnotnull(key)).select(key, F.struct(*payload).alias("_version"))
+    long_keys = packed.groupBy(key).count().where(F.col("count") > short_history).select(key)
+    all_short = long_keys.isEmpty()
+
+    short = packed if all_short else lookup_join(packed, long_keys, [key], "left_anti")
+    histories = short.groupBy(key).agg(F.sort_array(F.collect_list("_version")).alias("_history"))
+    in_force = f"try_element_at(filter(_history, version -> version.{version_time} <= {fact_time}), -1)"
+    matched = lookup_join(facts, histories, [key]).select(*facts.columns, F.expr(in_force).alias("_match"))
+    if not all_short:
         moments = lookup_join(facts.select(key, fact_time), long_keys, [key], "left_semi").distinct()
         history = lookup_join(packed, long_keys, [key], "left_semi")
         history = history.withColumn(fact_time, F.col(f"_version.{version_time}"))
-        joined = lookup_join(joined, _match_long_histories(moments, history, key, fact_time), [key, fact_time])
-        match = F.coalesce("_version", match)
-    return joined.withColumn("_match", match).select(*facts.columns, "_match.*")
+        matched = lookup_join(matched, _match_long_histories(moments, history, key, fact_time), [key, fact_time])
+        matched = matched.withColumn("_match", F.coalesce("_match", "_version"))
+    return matched.select(*facts.columns, "_match.*")
 
 
 def _match_long_histories(moments: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:

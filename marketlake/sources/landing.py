@@ -25,6 +25,8 @@ class Landing:
 
     def land(self, pages: DataFrame) -> Landing:
         """Store pages load by load. A load that has landed before is left as it is."""
+        if landed := self.load_ids():
+            pages = pages.where(f"load_id NOT IN ({', '.join(map(str, landed))})")
         draft = self.folder.draft()
         pages.write.partitionBy("load_id", "feed").save(str(draft), self.file_format)
         for load_id in draft.numbered_children("load_id"):

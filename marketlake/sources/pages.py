@@ -67,7 +67,7 @@ def parse_item(feed: Feed) -> Column:
 
 
 def parse_records(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Parse and judge the items of several feeds in one pass.
+    """Parse and check the items of several feeds in one pass.
 
     The result has the columns of `split_items`, a struct named after each feed (null in the rows of other
     feeds), `record_id`, `cursor`, and the `reason` why the row cannot be loaded, which is null if it can.

@@ -57,10 +57,12 @@ def point_table(
     The name stays usable throughout, unless its columns or descriptions change and it has to be made anew.
     """
     if spark.catalog.tableExists(name):
-        stored = spark.table(name).schema
+        entry, stored = spark.catalog.getTable(name), spark.table(name).schema
+        if entry.tableType != "EXTERNAL":
+            raise ValueError(f"{name} is taken by a view, or by a managed table whose data would be at risk")
         comments = {field.name: field.metadata["comment"] for field in stored if "comment" in field.metadata}
         same_columns = _column_list(stored, comments) == _column_list(schema, columns or {})
-        if same_columns and spark.catalog.getTable(name).description == description:
+        if same_columns and entry.description == description:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
             return
         spark.sql(f"DROP TABLE {name}")

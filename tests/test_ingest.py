@@ -70,8 +70,8 @@ def test_a_damaged_landing_file_stops_its_load(spark, bronze, tmp_path):
 
 
 def test_pages_of_an_undeclared_feed_are_reported(bronze, land, caplog):
-    bronze.ingest(land(page(1, "reviews", 1, [{}])))
-    assert "undeclared feeds" in caplog.text and "reviews" in caplog.text
+    bronze.ingest(land(page(1, "ratings", 1, [{}])))
+    assert "undeclared feeds" in caplog.text and "ratings" in caplog.text
 
 
 def test_the_watermark_is_strict_and_carried_between_runs(spark, bronze, land):

@@ -178,7 +178,7 @@ AGGREGATES = {"users": "count(DISTINCT user)", "size": "count(*)", "middle": "me
 
 
 @pytest.mark.parametrize("size", [0, 200])
-@pytest.mark.parametrize("names", [list(AGGREGATES), ["users"], ["size"]])
+@pytest.mark.parametrize("names", [list(AGGREGATES), ["users", "size", "bs"], ["users"], ["size"]])
 def test_aggregate_grains_equals_one_aggregation_per_grain(spark, rng, size, names):
     rows = [tuple(map(rng.choice, ([None, 1, 2], [None, "x"], [None, skewed_key(rng)]))) for _ in range(size)]
     expected = []

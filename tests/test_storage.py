@@ -169,3 +169,11 @@ def test_a_name_follows_its_table_to_new_files_columns_and_descriptions(spark, w
         assert spark.table(name).orderBy("id").collect() == rows.collect()
         assert spark.catalog.getTable(name).description == description
         assert spark.catalog.listColumns(name)[0].description == description
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, tmp_path):
+    name = warehouse.name("gold", "numbers")
+    spark.range(2).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed table"):
+        catalog.point_table(spark, name, tmp_path, spark.range(1).toDF("other").schema, "Other numbers.")
+    assert spark.table(name).count() == 2
