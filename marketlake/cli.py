@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.catalogue import named_queries
+from marketlake.catalogue import Query, named_queries
 from marketlake.functions.times import utc
 from marketlake.ingest.bronze import NO_LOOKBACK, Bronze, OutOfOrderLoadError
 from marketlake.metrics.dashboard import tile_data
@@ -84,7 +84,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest and build for every load that has landed since the last refresh."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
     runs = spark.read.parquet(args.runs) if args.runs else None
-    loads = refresh(warehouse, _landing(spark, args), runs, args.lookback, args.audit_extracts)
+    loads = refresh(warehouse, _landing(spark, args), runs, args.lookback, args.audit_extracts, args.build_once)
     print(f"Refreshed loads: {', '.join(map(str, loads)) or 'none'}")
 
 
@@ -151,7 +151,14 @@ def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of raw tables."""
-    _deliver(named_queries()[args.name](spark, args.data), args)
+    query = named_queries()[args.name]
+    _deliver(query(spark, args.data, **{name: getattr(args, name) for name in _choices_of(query)}), args)
+
+
+def _choices_of(query: Query) -> dict[str, str | int | None]:
+    """A query's keyword arguments that can be typed as options, with their defaults."""
+    defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
+    return {name: default for name, default in defaults.items() if isinstance(default, str | int | None)}
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -218,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, warehouse, landing, lookback)
     refreshing.add_argument("--runs", help="Parquet table of load_id and started_at; default: first page's arrival")
     refreshing.add_argument("--audit-extracts", action="store_true", help="an incomplete extract closes no listings")
+    refreshing.add_argument("--build-once", action="store_true", help="rebuild gold only after the last new load")
 
     command("gate", _gate, warehouse)
     command("freshness", _freshness, warehouse, moment)
@@ -238,4 +246,7 @@ def _parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(query).splitlines()[0]
         named = queries.add_parser(name, parents=[result], help=purpose.replace("%", "%%"), description=purpose)
         named.add_argument("--data", required=True, help="folder of raw tables")
+        for choice, default in _choices_of(query).items():
+            kind = int if isinstance(default, int) else str
+            named.add_argument(f"--{choice.replace('_', '-')}", type=kind, default=default, help=f"default: {default}")
     return parser

@@ -88,7 +88,7 @@ def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
     All candidates are tried in the same pass, as one counter each. A feed's first load takes everything.
     """
     record = ["feed", "record_id", "version"]
-    offers = lookup_join(delivered, _cursors_per_load(delivered), ["feed", "load_id"]).selectExpr(
+    offers = lookup_join(delivered.distinct(), _cursors_per_load(delivered), ["feed", "load_id"]).selectExpr(
         *record, "load_id", "coalesce(unix_seconds(earlier_cursor) - unix_seconds(cursor), -1) AS seconds_behind"
     )
     taken = [F.expr(f"count_if(seconds_behind < {3600 * margin}) AS taken_{margin}") for margin in hours]
@@ -97,7 +97,7 @@ def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
                    sum(greatest(taken_{margin} - 1, 0)) AS repeats_loaded)"""
         for margin in hours
     )
-    per_record = offers.distinct().groupBy(*record).agg(*taken)
+    per_record = offers.groupBy(*record).agg(*taken)
     return per_record.groupBy("feed").agg(F.expr(f"array({effects}) AS effects")).selectExpr("feed", "inline(effects)")
 
 

@@ -44,6 +44,7 @@ class Position(NamedTuple):
     newest_cursor: str | None = None
 
     def advanced(self, rows: int, newest_cursor: str | None) -> Position:
+        """The position after more rows were added. The cursor never moves back."""
         return Position(self.table_rows + rows, max(filter(None, [self.newest_cursor, newest_cursor]), default=None))
 
 
@@ -57,10 +58,12 @@ class Bronze:
         self._log = VersionedFolder(spark, self.folder / "load_log")
 
     def table(self, feed: Feed) -> AppendTable | ReplaceTable:
+        """The feed's stored table."""
         kind = AppendTable if feed.incremental else ReplaceTable
         return kind(self.spark, self.folder / feed.name, feed.bronze_schema)
 
     def read(self, feed: Feed) -> DataFrame:
+        """The feed's rows as they were delivered."""
         return self.table(feed).read()
 
     def position(self, feed: Feed, before: int | None = None) -> Position:

@@ -142,20 +142,26 @@ def load_evolving(landing: Landing, tables: Sequence[EvolvingTable]) -> None:
 
 
 def _catch_up(table: EvolvingTable, landing: Landing) -> None:
+    def loadable(pages: DataFrame) -> DataFrame:
+        return parse_records(pages, [table.feed]).where("reason IS NULL")
+
     reached = table.latest()
-    for load_id in landing.load_ids():
-        if reached is None or load_id > reached:
-            items = parse_records(landing.read(load_id), [table.feed]).where("reason IS NULL")
-            if seen := _paths_and_kinds(items):
-                table.append_items(items, load_id, seen)
-
-
-def _paths_and_kinds(items: DataFrame) -> list[Row]:
-    census = field_census(items, FLATTEN_DEPTH).where("kind <> 'null'").select("path", "kind")
-    seen = census.take(MAX_FIELD_KINDS + 1)
-    if len(seen) > MAX_FIELD_KINDS:
-        raise ValueError(f"The load has more than {MAX_FIELD_KINDS} distinct fields, too many to make columns of")
-    return seen
+    pending = [load_id for load_id in landing.load_ids() if reached is None or load_id > reached]
+    if not pending:
+        return
+    novelties = _first_sightings(loadable(landing.read().where(F.col("load_id").between(pending[0], pending[-1]))))
+    for load_id in pending:
+        seen = [(row.path, row.kind) for row in novelties if row.load_id == load_id]
+        table.append_items(loadable(landing.read(load_id)), load_id, seen)
+
+
+def _first_sightings(items: DataFrame) -> list[Row]:
+    """Each path and kind of value with the first load that has it, which is the only one it can widen in."""
+    census = field_census(items, FLATTEN_DEPTH).where("kind <> 'null'")
+    sightings = census.groupBy("path", "kind").agg(F.min("load_id").alias("load_id")).take(MAX_FIELD_KINDS + 1)
+    if len(sightings) > MAX_FIELD_KINDS:
+        raise ValueError(f"The feed has more than {MAX_FIELD_KINDS} distinct fields, too many to make columns of")
+    return sightings
 
 
 def _common_type(one: str, other: str) -> str:

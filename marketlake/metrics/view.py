@@ -84,10 +84,12 @@ class MetricView:
         return {"total": [], **{name: [name] for name in self.dimensions}, "all": list(self.dimensions)}
 
     def to_dict(self) -> dict:
+        """The definition as plain values that JSON can hold."""
         return asdict(self)
 
     @classmethod
     def from_dict(cls, stored: Mapping) -> MetricView:
+        """The inverse of `to_dict`."""
         return cls(**{**stored, "joins": tuple(Join(**join) for join in stored["joins"])})
 
     def _rows(

@@ -34,6 +34,8 @@ class Verdict(NamedTuple):
 
 @dataclass(frozen=True)
 class GateReport:
+    """The outcome of a trial build."""
+
     verdicts: tuple[Verdict, ...]
 
     @property

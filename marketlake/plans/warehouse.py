@@ -84,6 +84,7 @@ class Warehouse:
 
     @cached_property
     def bronze(self) -> Bronze:
+        """The warehouse's own bronze tables."""
         return Bronze(self.spark, self.folder / BRONZE)
 
     @cached_property
@@ -100,6 +101,7 @@ class Warehouse:
 
     @cached_property
     def metrics(self) -> MetricStore:
+        """The published metric views, answered from gold."""
         return MetricStore(self.spark, self.folder / "metric_views", self)
 
     @cached_property

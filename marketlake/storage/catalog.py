@@ -20,6 +20,7 @@ STATISTICS_SCHEMA = (
 
 
 def create_namespace(spark: SparkSession, name: str, location: Location) -> None:
+    """Create a namespace, unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location)}")
 
 
@@ -91,6 +92,7 @@ def point_segments(spark: SparkSession, name: str, segments: Mapping[str, str],
 
 
 def table_location(spark: SparkSession, name: str) -> str:
+    """Where the catalog says that a table is stored; empty for a view."""
     return _details(spark, name).get("location", "")
 
 

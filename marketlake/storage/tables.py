@@ -44,6 +44,7 @@ class AppendTable(ParquetTable):
         return self._write(self._conform(rows), version, note)
 
     def read(self) -> DataFrame:
+        """Everything that has been appended."""
         return self._scan([self.folder] if self.folder.exists() else [])
 
     def location(self) -> StoragePath:

@@ -37,9 +37,11 @@ class VersionedFolder:
         return max(self.versions(before), default=None)
 
     def path(self, version: int) -> StoragePath:
+        """A version's folder, whether or not it has been published."""
         return self.folder / f"version={version}"
 
     def note(self, version: int) -> dict:
+        """What a version was published with."""
         return json.loads((self.path(version) / _NOTE).read_text())
 
     def obsolete(self) -> list[StoragePath]:

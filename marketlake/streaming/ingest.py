@@ -27,6 +27,7 @@ class PageIngestion(StreamingJob):
         self.quarantine = AppendTable(spark, self.folder / "quarantine", FAULT_SCHEMA)
 
     def table(self, feed: Feed) -> AppendTable:
+        """A feed's bronze rows, each with the page and place that it came from."""
         return AppendTable(self.spark, self.folder / feed.name, f"page_id bigint, item_no int, {feed.bronze_schema}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:

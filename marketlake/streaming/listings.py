@@ -32,6 +32,7 @@ class CurrentListings(StreamingJob):
         self._listings.upsert(batch.selectExpr(*LISTINGS.staged_columns), batch_id)
 
     def read(self) -> DataFrame:
+        """The newest state of every listing, as of the last batch."""
         return self._listings.read()
 
 
@@ -55,4 +56,5 @@ class PriceHistory(StreamingJob):
         self._intervals.upsert(intervals.where("NOT (was_stored AND valid_to <=> stored_until)"), batch_id)
 
     def read(self) -> DataFrame:
+        """One interval per listing version, as of the last batch."""
         return self._intervals.read().drop("load_id")

@@ -68,6 +68,7 @@ class HourlyEngagement(StreamingJob):
         _adjust_totals(self._hours, ["hour_start"], self._tallies.written(batch_id), differences, batch_id)
 
     def read(self) -> DataFrame:
+        """One row per hour that holds an event, as of the last batch."""
         return self._hours.read()
 
     def _changed_tallies(self, changes: DataFrame, batch_id: int) -> DataFrame:
@@ -138,6 +139,7 @@ class DailySalesByCategory(StreamingJob):
         _adjust_totals(self._totals, ["sold_date", "category"], moves, differences, batch_id)
 
     def read(self) -> DataFrame:
+        """One row per day and category that holds a sale, as of the last batch."""
         return self._totals.read().selectExpr(
             "sold_date", "category", "sales_count", "if(priced_sales > 0, gmv_eur, NULL) AS gmv_eur"
         )

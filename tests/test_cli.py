@@ -72,3 +72,9 @@ def test_a_stream_can_follow_what_ingest_has_loaded(spark, landing, tmp_path):
 def test_a_ready_made_query_runs_by_name(spark, small_tables, capsys):
     assert main(["query", "gmv_per_kyc", "--data", str(small_tables)]) == 0
     assert "not verified" in capsys.readouterr().out
+
+
+def test_a_querys_choices_are_options(spark, small_tables, tmp_path):
+    options = ["--cursor", f"{wire('11:00')}|e1", "--size", "1", "--output", str(tmp_path / "page")]
+    assert main(["query", "keyset_page", "--data", str(small_tables), *options]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "page")).select("event_id", "has_more"), [("e2", True)])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partialmethod
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS, USERS
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.sources.raw import RawTables
+from marketlake.storage.keyed import KeyedTable
 from marketlake.streaming import queries
 from marketlake.streaming.ingest import PageIngestion
 from marketlake.streaming.job import file_stream, replay
@@ -32,8 +34,10 @@ from tests.made_up import at, event, frame, listing, page, sale, user
     ],
 )
 def test_a_job_that_stops_within_a_batch_resumes_exactly(
-    spark, awkward_tables, tmp_path, stop_before_publishing, either_lookup, job_type, feeds, tables, query
+    spark, awkward_tables, tmp_path, monkeypatch, stop_before_publishing, either_lookup, job_type, feeds, tables, query
 ):
+    # The batch that is stopped is then also one in which stored versions are folded together.
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, fold=2))
     rng = random.Random(job_type.__name__)
     for feed in feeds:
         rows = pq.read_table(RawTables(spark, awkward_tables).location(feed))

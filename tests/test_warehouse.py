@@ -123,6 +123,16 @@ def test_an_audited_extract_that_landed_in_part_closes_nothing(warehouse, land):
     assert_rows(warehouse.model("listings_scd2").select("listing_id", "valid_to"), [("l1", None), ("l2", None)])
 
 
+def test_a_backlog_can_share_one_build_and_still_keep_its_history(warehouse, land):
+    first, second = listing("l1", "10:00"), listing("l1", "11:00", price_eur=8.0)
+    pages = [page(1, "listings", 1, [first]), page(2, "listings_full", 1, [first])]
+    pages += [page(3, "listings", 2, [second]), page(4, "listings_full", 2, [second])]
+    assert refresh(warehouse, land(*pages), build_once=True) == [1, 2]
+    assert warehouse.gold_table("dim_listings").versions() == [1]
+    assert_rows(warehouse.model("dim_listings").select("current_price_eur"), [(8,)])
+    assert_rows(warehouse.model("listings_scd2").select("price_eur", "valid_to"), [(10, at("11:00")), (8, None)])
+
+
 def test_only_one_refresh_runs_at_a_time(warehouse, land):
     with warehouse.exclusively(), pytest.raises(AlreadyRunningError):
         refresh(warehouse, land(page(1, "users", 1, [user("u1")])))
