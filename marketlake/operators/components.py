@@ -22,17 +22,27 @@ def connected_components(links: DataFrame, left: str, right: str, chunk_edges: i
     """Each `node` that is linked to another one, with the smallest node of its `component`.
 
     The number of passes grows with the logarithm of the graph, not with its longest path. Neighbours are only
-    ever reduced to a minimum, so a hub with a third of all links is no bottleneck. Between passes each task
-    also merges what it can see by itself, in chunks of about `chunk_edges` edges.
+    ever reduced to a minimum, so a hub with a third of all links is no bottleneck. Before each pass, every task
+    merges what it can see by itself, in chunks of about `chunk_edges` edges, and leaves are set aside to take
+    their parent's label at the end. Later passes thus work on an ever smaller graph.
     """
     edges = links.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
+    set_aside = []
     while True:
         edges = materialize(_merge_within_chunks(edges.distinct(), chunk_edges), "components")
-        if _is_star_forest(edges):
+        unsettled = _unsettled_nodes(edges)
+        if unsettled.isEmpty():
             break
-        edges = _small_star(_large_star(edges))
+        edges = materialize(lookup_join(edges, unsettled, ["node"]), "leaves")
+        set_aside.append(edges.where("unsettled IS NULL"))
+        edges = _small_star(_large_star(edges.where("unsettled")))
+
+    for leaves in reversed(set_aside):
+        labels = edges.selectExpr("node AS parent", "parent AS root")
+        labelled = lookup_join(leaves, labels, ["parent"]).selectExpr("node", "coalesce(root, parent) AS parent")
+        edges = materialize(edges.unionByName(labelled), "labels")
     roots = edges.selectExpr("parent AS node", "parent").distinct()
     return edges.unionByName(roots).withColumnRenamed("parent", "component")
 
@@ -51,10 +61,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has one parent and no children, which makes each parent a component's root."""
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have a parent and some other edge. Without any, every parent is a component's root."""
     ends = edges.selectExpr("stack(2, node, true, parent, false) AS (node, is_child)")
-    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS open")).where("open").isEmpty()
+    return ends.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")).where("unsettled")
 
 
 def _merge_within_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
