@@ -44,9 +44,12 @@ class Warehouse:
         self.spark = configure(spark)
         self.folder = StoragePath(spark, location).absolute()
         self.namespaces = {layer: prefix + layer for layer in (BRONZE, SILVER, GOLD)} | dict(namespaces or {})
-        # Dropping a namespace removes its folder, so namespaces get empty folders, apart from all data.
-        for namespace in set(self.namespaces.values()):
-            catalog.create_namespace(spark, namespace, self.folder / "namespaces" / namespace)
+        for layer, namespace in self.namespaces.items():
+            # Dropping a namespace removes its folder, so namespaces get empty folders, apart from all data.
+            home = f"namespaces/{namespace}"
+            owner, is_a_warehouse, _ = catalog.ensure_namespace(spark, namespace, self.folder / home).rpartition(home)
+            if is_a_warehouse and owner != f"{self.folder}/" and layer not in (namespaces or {}):
+                raise ValueError(f"The namespace {namespace} belongs to the warehouse at {owner}; use another prefix")
 
     @classmethod
     def existing(cls, spark: SparkSession, location: Location, prefix: str = "") -> Warehouse:

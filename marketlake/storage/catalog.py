@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from decimal import Decimal
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, DateType, StructType, TimestampType
@@ -19,9 +20,12 @@ STATISTICS_SCHEMA = (
 )
 
 
-def create_namespace(spark: SparkSession, name: str, location: Location) -> None:
-    """Create a namespace, unless it exists."""
+def ensure_namespace(spark: SparkSession, name: str, location: Location) -> str:
+    """Create a namespace unless it exists, and return the location that it has."""
+    if spark.catalog.databaseExists(name):
+        return unquote(spark.catalog.getDatabase(name).locationUri)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location)}")
+    return str(location)
 
 
 def create_view(spark: SparkSession, name: str, select: str, description: str, columns: Mapping[str, str]) -> None:

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: their input, their life cycle, and finding out what a batch really changes."""
+"""What the streaming jobs share: their input and their life cycle."""
 
 from __future__ import annotations
 
@@ -36,9 +36,13 @@ class StreamingJob(ABC):
 
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process new files every `interval`, such as "1 minute"; without one, stop when none are left."""
+        checkpoint = self.folder / "checkpoint"
+        if not checkpoint.exists() and self.folder.glob("*/version=*"):
+            # Batch ids would start over, and each batch would be taken for one that is already stored.
+            raise FileNotFoundError(f"{self.folder} holds tables but no checkpoint; start over in a new location")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.combine(*streams).writeStream.foreachBatch(self.apply_batch).trigger(**trigger)
-        return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+        return writer.start(checkpointLocation=str(checkpoint))
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process the files that have arrived since the last run, and wait until that is done."""
@@ -66,5 +70,6 @@ def replay(spark: SparkSession, location: Location, schema: str | StructType, ba
     files = len(folder.glob("*.parquet"))
     files_per_batch = math.ceil(files / batches)
     if files_per_batch > 1 and files_per_batch * (batches - 1) >= files:
+        # Rounding up has left nothing for the last batch.
         files_per_batch -= 1
     return file_stream(spark, folder, schema, files_per_batch)

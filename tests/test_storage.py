@@ -123,9 +123,9 @@ def test_one_of_many_simultaneous_contenders_gets_the_lock(spark, tmp_path):
 
 
 def test_a_living_run_keeps_the_lock_and_a_killed_one_loses_it(spark, tmp_path):
-    with exclusive_run(spark, tmp_path, timeout_seconds=1.5):
-        time.sleep(2)
-        with pytest.raises(AlreadyRunningError), exclusive_run(spark, tmp_path, timeout_seconds=1.5):
+    with exclusive_run(spark, tmp_path, timeout_seconds=4):
+        time.sleep(5)
+        with pytest.raises(AlreadyRunningError), exclusive_run(spark, tmp_path, timeout_seconds=4):
             pass
 
     # What a killed run leaves behind: a lease that was never released.

@@ -66,6 +66,14 @@ def test_a_correction_can_empty_an_hour(spark, tmp_path):
     assert_rows(job.read(), [(at("11:00"), 1, 0, 1, 0, 0)])
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, tmp_path):
+    job = CurrentListings(spark, tmp_path / "job")
+    job.apply_batch(frame(spark, [listing("l1", "10:00")], LISTINGS.bronze_schema), 0)
+    (tmp_path / "feed").mkdir()
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        job.catch_up(file_stream(spark, tmp_path / "feed", LISTINGS.bronze_schema))
+
+
 def test_a_sale_moves_when_its_listing_arrives_late(spark, tmp_path):
     job = DailySalesByCategory(spark, tmp_path)
     batches = [([sale("t1", "l1", "11:00", amount_eur=None)], [], None), ([], [listing("l1", "10:00")], "Cycling")]
@@ -82,6 +90,8 @@ def test_pages_are_appended_once_across_stops_and_idle_runs(spark, tmp_path, sto
         # The broken record and body are made up for the test.
         first = [page(1, "events", 1, [{}, event("e1", "10:00")]), page(2, "users", 1, "<h1>oops</h1>")]
         landing.land(frame(spark, first, PAGE_SCHEMA))
+        # The first wait can be ended by a look at the folder that began before the pages were there.
+        running.processAllAvailable()
         running.processAllAvailable()
     finally:
         running.stop()

@@ -83,6 +83,12 @@ def test_a_new_catalog_can_be_attached_to_the_stored_files(spark, built):
         assert_rows(attached.model(name), rows_of(built.model(name)))
 
 
+def test_two_warehouses_cannot_share_their_names(spark, built, tmp_path):
+    assert Warehouse(spark, built.folder, prefix="built_").model("dim_users").count() == 2
+    with pytest.raises(ValueError, match="another prefix"):
+        Warehouse(spark, tmp_path, prefix="built_")
+
+
 def test_refreshes_carry_each_load_through_to_the_metrics_despite_a_stop(
     warehouse, land, stop_before_publishing, tmp_path
 ):
