@@ -13,6 +13,9 @@ from marketlake.operators.latest import latest_by
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.tables import ParquetTable
 
+# Up to this size, reading a whole table takes less time than working out which rows to leave out.
+READ_WHOLE_BYTES = 32 * 1024 * 1024
+
 
 class KeyedTable(ParquetTable):
     """One row per non-null key: the greatest in `order`, and among equals the one written last.
@@ -72,7 +75,9 @@ class KeyedTable(ParquetTable):
         With `around`, a frame of any of the columns, rows that match none of its rows may be left out.
         """
         live = self.live_versions(before)
-        return narrow_to(self._stored(live), around) if live and around is not None else self._stored(live)
+        if around is None or sum(self.path(version).size() for version in live) <= READ_WHOLE_BYTES:
+            return self._stored(live)
+        return narrow_to(self._stored(live), around)
 
     def written(self, version: int) -> DataFrame:
         """The rows that one upsert brought in, with their `_version`."""

@@ -65,6 +65,10 @@ class StoragePath:
         # If another writer made the target meanwhile, Hadoop has moved this folder inside it.
         return not (target / self._path.getName()).exists()
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def modified_at(self) -> float:
         """The time of the last write, in seconds since the epoch."""
         return self._system.getFileStatus(self._path).getModificationTime() / 1000

@@ -58,18 +58,13 @@ def file_stream(
 
 
 def replay(spark: SparkSession, location: Location, schema: str | StructType, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of `batches` batches or slightly more, to backfill a streaming job.
+    """A stored Parquet table as a stream of about `batches` batches, to backfill a streaming job.
 
-    A folder with enough files is read where it lies. Anything else is first split up in scratch space.
+    A folder with a few files for every batch is read where it lies. Anything else is first split up in scratch space.
     """
-    folder = StoragePath(spark, location)
-    if len(folder.glob("*.parquet")) < batches:
+    folder, enough_files = StoragePath(spark, location), 3 * batches
+    if len(folder.glob("*.parquet")) < enough_files:
         table = spark.read.schema(schema).parquet(str(folder))
         folder = StoragePath(spark, scratch_location(spark, "replay"))
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(str(folder))
-    files = len(folder.glob("*.parquet"))
-    files_per_batch = math.ceil(files / batches)
-    if files_per_batch > 1 and files_per_batch * (batches - 1) >= files:
-        # Rounding up has left nothing for the last batch.
-        files_per_batch -= 1
-    return file_stream(spark, folder, schema, files_per_batch)
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / enough_files)).parquet(str(folder))
+    return file_stream(spark, folder, schema, math.ceil(len(folder.glob("*.parquet")) / batches))

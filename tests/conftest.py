@@ -9,6 +9,7 @@ import pytest
 from marketlake.operators import joins
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import build_session
+from marketlake.storage import keyed
 from marketlake.storage.paths import StoragePath
 from tests import made_up
 
@@ -82,7 +83,8 @@ def stop_before_publishing(monkeypatch):
 
 @pytest.fixture(params=["keys broadcast", "too many keys to broadcast"])
 def either_lookup(request, monkeypatch):
-    """Runs the test once for each way in which stored rows are narrowed down to the keys of a batch."""
+    """Runs the test once for each way in which a large table is narrowed down to the keys of a batch."""
+    monkeypatch.setattr(keyed, "READ_WHOLE_BYTES", 0)
     if request.param != "keys broadcast":
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 

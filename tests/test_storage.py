@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from marketlake.session import literal_frame, run_concurrently
-from marketlake.storage import catalog
+from marketlake.storage import catalog, keyed
 from marketlake.storage.keyed import KeyedTable
 from marketlake.storage.lock import AlreadyRunningError, exclusive_run
 from marketlake.storage.scratch import materialize, scratch_location
@@ -74,7 +74,8 @@ def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     assert folder.note(1) == {"by": "faster"}
 
 
-def test_a_keyed_table_behaves_like_a_dictionary_while_its_versions_fold(spark, tmp_path):
+def test_a_keyed_table_behaves_like_a_dictionary_while_its_versions_fold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "READ_WHOLE_BYTES", 0)
     rng, expected = random.Random(1), {}
     table = KeyedTable(spark, tmp_path, "id int, value string", ["id"], fold=2)
     for version in range(5):

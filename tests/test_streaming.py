@@ -111,7 +111,7 @@ def test_pages_are_appended_once_across_stops_and_idle_runs(spark, tmp_path, sto
     assert_rows(job.quarantine.read().select("page_id", "reason"), [(1, "missing_id"), (2, "unreadable_body")])
 
 
-@pytest.mark.parametrize("files", [1, 8])
+@pytest.mark.parametrize("files", [1, 12])
 def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path, files):
     RawTables(spark, awkward_tables).feed(LISTINGS).repartition(files).write.parquet(str(tmp_path / "feed"))
     job = CurrentListings(spark, tmp_path / "job")
