@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A Python worker holds several copies of a batch, outside the memory that Spark manages.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 # These are read once, when the session starts.
