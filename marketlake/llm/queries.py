@@ -70,7 +70,8 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary records, and give each one's place and checksum as read back from the files."""
     records = TokenRecords(spark, scratch_location(spark, "records")).write(read_table(spark, data_dir, "documents"))
-    return records.read().selectExpr("doc_id", "start", "length(tokens) DIV 4 AS n_tokens", "crc32(tokens) AS ids_crc32")
+    stored = records.read()
+    return stored.selectExpr("doc_id", "start", "length(tokens) DIV 4 AS n_tokens", "crc32(tokens) AS ids_crc32")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

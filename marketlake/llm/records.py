@@ -87,8 +87,8 @@ class TokenRecords:
     ) -> TokenRecords:
         """Store one record for each row, ending in `end_id`, by ascending `doc_id` over the numbered files.
 
-        The folder must be new. A null or empty text is `end_id` alone. Rows that share an id are all written, in
-        the order of their texts, and rows without one come last. By default Spark picks the number of files.
+        The folder must be new. A null or empty text is `end_id` alone. Rows that share an id are all written, by
+        a hash of their texts, and rows without one come last. By default Spark picks the number of files.
         """
         if self.folder.glob("*"):
             raise FileExistsError(f"{self.folder} is not empty")
@@ -110,9 +110,10 @@ class TokenRecords:
             for rows in batched(entries(iter(batches)), 10_000):
                 yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*rows)], _INDEX_COLUMNS)
 
-        order = [F.col("doc_id").asc_nulls_last(), F.col("text")]
-        in_ranges = docs.select("doc_id", "text").repartitionByRange(*([shards] if shards else []), *order)
-        index = encodable(in_ranges).sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
+        # Spark gathers a sample of the sort keys in one place to choose the ranges, so texts must not be among them.
+        order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
+        in_ranges = encodable(docs).repartitionByRange(*([shards] if shards else []), *order)
+        index = in_ranges.sortWithinPartitions(*order).mapInArrow(write_shard, _INDEX)
         index.write.parquet(str(self.folder / "index"))
 
         sizes, start = [], 0

@@ -7,6 +7,7 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.errors import PythonException
 
 from marketlake.llm.queries import token_records
@@ -48,7 +49,8 @@ def test_the_query_reads_back_what_the_tokenizer_gives(spark, sample_tables, tok
 
 
 def test_odd_rows_lie_in_id_order_and_can_be_read_in_any_order(spark, tmp_path, tokenizer, long_text):
-    rows = [*enumerate([*odd_texts(), long_text], -3), (50, "a tie"), (50, "a tie"), (50, "b tie"), (None, "nameless")]
+    ties = sorted(["a tie", "a tie", "b tie"], key=lambda text: xxhash.xxh64_intdigest(text, 42) ^ 1 << 63)
+    rows = [*enumerate([*odd_texts(), long_text], -3), *((50, text) for text in ties), (None, "nameless")]
     doc_ids, texts = map(list, zip(*rows))
     docs = with_clashing_columns(documents(spark, texts[::-1], doc_ids[::-1]))
     folder = tmp_path / "token files 100%"
