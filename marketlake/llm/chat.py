@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.llm.arrays import offsets_of, ranges, slices, strings, utf8
 from marketlake.llm.frames import lists, structs
+from marketlake.operators.joins import lookup_join
 
 _DIGEST = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
@@ -62,26 +63,25 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
 
     `turns` has `conv_id`, `turn`, `role` and `text`. A conversation is cut into rows of at most `part_turns`, by
     turn number, so that an endless one is spread over tasks; its texts in the order of `part` make up the whole.
+    A row that is its conversation's only one `is_whole`.
 
     A null role or text is empty. Turns without a number come last, ties go by role and text, and repeated rows
     are all formatted. Turns without a `conv_id` form one conversation. Other columns are ignored.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("bigint"),
-        "turn",
-        F.coalesce(F.expr(f"turn DIV {part_turns}"), F.lit(2**63 - 1)).alias("block"),
-        *(F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias(name) for name in ("role", "text")),
-    )
-    in_block = Window.partitionBy("conv_id", "block").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    block = f"struct(bigint(conv_id) AS conv_id, nvl(turn DIV {part_turns}, {2**63 - 1}) AS number) AS block"
+    spoken = (f"make_valid_utf8(nvl(string({name}), '')) AS {name}" for name in ("role", "text"))
+    rows = turns.selectExpr(block, "turn", *spoken)
+    in_block = Window.partitionBy("block").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
     assemble = F.arrow_udf(
         lambda parts: _assemble(parts, template), "formatted string, loss_spans array<struct<start: int, end: int>>"
     )
     return (
         rows.withColumn("place", F.row_number().over(in_block) - 1)
-        .groupBy("conv_id", "block", F.expr(f"place DIV {part_turns} AS overflow"))
+        .join(_blocks_of_long_conversations(rows, part_turns), "block", "left")
+        .groupBy("block", F.expr(f"place DIV {part_turns} AS overflow"), "is_long")
         .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
-        .select("conv_id", F.struct("block", "overflow").alias("part"), assemble("turns").alias("assembled"))
-        .select("conv_id", "part", "assembled.*")
+        .withColumn("assembled", assemble("turns"))
+        .selectExpr("block.conv_id", "(block.number, overflow) AS part", "is_long IS NULL AS is_whole", "assembled.*")
     )
 
 
@@ -105,8 +105,9 @@ def parse_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
 def chat_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Counts and SHA-256 digests of what each conversation's formatted text holds, to compare with its source.
 
-    `turns_sha256` is over role, line break, text and line break of each turn. A digest cannot be computed in
-    pieces, so a conversation's parts stream through one task, which holds only one of them at a time.
+    `turns_sha256` is over role, line break, text and line break of each turn. A whole conversation is digested
+    where it lies. A digest cannot be computed in pieces, so the parts of any other stream through one task, which
+    holds only one of them at a time.
     """
     schema = to_arrow_schema(StructType.fromDDL(_DIGEST))
 
@@ -126,12 +127,28 @@ def chat_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
         for rows in batched(conversations(batches), 10_000):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    spoken = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS spoken"
-    return (
-        parse_chats(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), template)
-        .selectExpr("conv_id", "size(turns) AS n_turns", spoken, "loss_text", "length(formatted) AS chars")
-        .mapInArrow(digest, _DIGEST)
+    def read_back(parts: DataFrame) -> DataFrame:
+        return parse_chats(parts, template).selectExpr(
+            "conv_id",
+            "bigint(size(turns)) AS n_turns",
+            r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '') AS spoken",
+            "loss_text",
+            "bigint(length(formatted)) AS chars",
+        )
+
+    in_parts = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole = read_back(formatted.where("is_whole")).selectExpr(
+        "conv_id", "n_turns", "sha2(spoken, 256)", "bigint(length(loss_text))", "sha2(loss_text, 256)", "chars"
     )
+    return read_back(in_parts).mapInArrow(digest, _DIGEST).union(whole)
+
+
+def _blocks_of_long_conversations(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Each `block` of the conversations that take more than one part. No text is read for this."""
+    blocks = rows.groupBy("block").count().withColumn("conversation", F.struct("block.conv_id"))
+    is_long = F.expr(f"count(*) > 1 OR max(count) > {part_turns} AS is_long")
+    long = blocks.groupBy("conversation").agg(is_long).where("is_long")
+    return lookup_join(blocks, long, ["conversation"], "inner").select("block", "is_long")
 
 
 def _assemble(parts: pa.ListArray, template: ChatTemplate) -> pa.Array:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 from hashlib import sha256
 
 import pytest
 
 from marketlake.llm.chat import ChatTemplate, chat_digests, format_chats, parse_chats
-from marketlake.llm.tables import SCHEMAS
+from marketlake.llm.tables import SCHEMAS, read_table
 from marketlake.session import literal_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import with_clashing_columns
 
 
@@ -54,6 +55,7 @@ def test_odd_and_endless_conversations_come_in_bounded_parts(spark, long_text):
     rows = [(conv_id, *turn) for conv_id, own in in_order.items() for turn in own]
     formatted = format_chats(with_clashing_columns(turns(spark, rows[::-1])), part_turns=8)
     assert parse_chats(formatted).selectExpr("max(size(turns))").first()[0] == 8
+    assert_rows(formatted.where("is_whole").select("conv_id"), [(None,)])
 
     def digests(own):
         spoken = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in own)
@@ -64,11 +66,18 @@ def test_odd_and_endless_conversations_come_in_bounded_parts(spark, long_text):
     assert_rows(chat_digests(formatted), [(conv_id, *digests(own)) for conv_id, own in in_order.items()])
 
 
+def test_the_texts_of_whole_conversations_are_shuffled_once(spark, sample_tables):
+    digests = chat_digests(format_chats(read_table(spark, sample_tables, "conversations"), part_turns=4))
+    assert digests.collect()
+    final_plan = physical_plan(digests).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[[^]]*text", final_plan)) == 1
+
+
 def test_no_turns_give_no_rows(spark):
     assert chat_digests(format_chats(turns(spark, []))).isEmpty()
 
 
-@pytest.mark.parametrize("markers", [("###", "#:", "#."), ("<a>", "[b]", "<c>"), ("<a", "<ab", "<c"), ("<a", "<b", "<\\")])
+@pytest.mark.parametrize("markers", ["### #: #.", "<a> [b] <c>", "<a <ab <c", "<a <b <\\"])
 def test_markers_that_escaping_could_not_protect_are_refused(markers):
     with pytest.raises(ValueError, match="marker"):
-        ChatTemplate(*markers)
+        ChatTemplate(*markers.split())
