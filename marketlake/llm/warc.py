@@ -107,9 +107,8 @@ def write_archives(records: DataFrame, location: Location) -> DataFrame:
             for batch in chain([first], batches):
                 members = (gzip.compress(record, 6, mtime=0) for record in batch["record"].to_pylist())
                 offsets, sizes = zip(*((stream.tell(), stream.write(member)) for member in members))
-                yield pa.record_batch(
-                    {"record_id": batch["record_id"], "archive": [archive] * len(batch), "offset": offsets, "size": sizes}
-                )
+                places = {"archive": [archive] * len(batch), "offset": offsets, "size": sizes}
+                yield pa.record_batch({"record_id": batch["record_id"], **places})
 
     rows = records.select(field("headers", "WARC-Record-ID").alias("record_id"), serialized().alias("record"))
     rows.mapInArrow(write, index_schema).write.parquet(str(folder / "index"))

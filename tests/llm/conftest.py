@@ -27,7 +27,9 @@ def odd_corpus(spark, tmp_path_factory) -> Path:
     return write_corpus(
         spark,
         tmp_path_factory.mktemp("odd-corpus"),
-        documents=[(7 * n - 20, text, [None, "en"][n % 2], [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)],
+        documents=[
+            (7 * n - 20, text, [None, "en"][n % 2], [None, "a", "b"][n % 3], None) for n, text in enumerate(texts)
+        ],
         labels=[(7 * n - 20, [None, 0, 1][n % 3], None) for n in range(len(texts) + 2)],
         benchmark=[(10, "TWO, words!"), (9, prose(1, 30)), (100, prose(1, 20)), (3, None), (4, "?!"), (5, "again")],
     )

@@ -65,7 +65,8 @@ def odd_texts() -> list[str | None]:
 def documents(spark: SparkSession, texts, ids=None, lang="en", source="web", partitions: int = 3) -> DataFrame:
     """A table of documents. `lang` and `source` are one value for all rows, or a list."""
     columns = [value if isinstance(value, list) else [value] * len(texts) for value in (lang, source)]
-    rows = zip(range(len(texts)) if ids is None else ids, texts, *columns, (text and len(text) or None for text in texts))
+    lengths = (len(text) if text else None for text in texts)
+    rows = zip(range(len(texts)) if ids is None else ids, texts, *columns, lengths)
     return literal_frame(spark, list(rows), SCHEMAS["documents"]).coalesce(partitions)
 
 

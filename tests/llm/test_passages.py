@@ -69,7 +69,7 @@ def test_covered_points_are_those_in_enough_intervals(intervals, times):
 @given(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=5, max_size=30), st.integers(1, 5))
 def test_window_similarity_is_that_of_the_sets(pairs, width):
     one, other = np.array(pairs).T
-    sets = [(set(one[start : start + width]), set(other[start : start + width])) for start in range(len(one) - width + 1)]
+    sets = [(set(one[end - width : end]), set(other[end - width : end])) for end in range(width, len(one) + 1)]
     assert window_similarity(one, other, width).tolist() == [len(a & b) / len(a | b) for a, b in sets]
 
 
@@ -125,4 +125,4 @@ def test_odd_rows(spark, long_text):
     docs = with_clashing_columns(documents(spark, [row[1] for row in rows], [row[0] for row in rows]))
     result = remove_repeated_passages(docs)
     assert result.columns == [*docs.columns, "n_removed", "removed", "source_ids"]
-    assert_rows(result.select("doc_id", "text", "n_removed"), [(n, kept or text, count) for n, text, kept, count in rows])
+    assert_rows(result["doc_id", "text", "n_removed"], [(n, kept or text, count) for n, text, kept, count in rows])

@@ -111,11 +111,13 @@ def test_odd_responses_get_metadata_and_text_where_there_is_any(spark, long_text
     )
     assert_rows(
         derived.where("record_type = 'conversion'").select("name", "block"),
-        [("encoded", "é"), *[("plain", "<b> stays\ufffd")] * 2, ("empty", ""), ("long", long_text), ("tampered", "new")],
+        [("encoded", "é"), *[("plain", "<b> stays\ufffd")] * 2, ("empty", "")]
+        + [("long", long_text), ("tampered", "new")],
     )
     sound = [(name, None, "true") for name in ("encoded", "plain", "plain", "empty", "long")]
+    digest_holds = F.get_json_object("block", "$.block_digest.holds")
     assert_rows(
-        derived.where("record_type = 'metadata'").select("name", "problem", F.get_json_object("block", "$.block_digest.holds")),
+        derived.where("record_type = 'metadata'").select("name", "problem", digest_holds),
         [*sound, ("image", "no text", "true"), ("broken", "damaged compression", "true")]
         + [("tampered", None, "false"), (None, "no HTTP response", None)],
     )
@@ -146,7 +148,8 @@ def test_a_damaged_archive_gives_its_sound_records_and_says_so(spark, tmp_path):
 
 def test_a_value_cannot_forge_a_field(spark):
     headers = header_lines({"WARC-Target-URI": F.lit("x\r\nWARC-Type: forged"), "Absent": F.lit(None)})
-    assert_rows(spark.range(1).select(headers, field(headers, "WARC-Type")), [("WARC-Target-URI: x%0D%0AWARC-Type: forged\r\n", None)])
+    written = spark.range(1).select(headers, field(headers, "WARC-Type"))
+    assert_rows(written, [("WARC-Target-URI: x%0D%0AWARC-Type: forged\r\n", None)])
 
 
 @pytest.mark.parametrize("unclosed", ["<!--", "<script>", "<a href='", "<a ", "<script ", "<?"])
@@ -155,7 +158,8 @@ def test_unclosed_markup_is_read_once(unclosed):
 
 
 def test_bad_addresses_and_references_do_not_stop_a_page():
-    page = read_markup(f"<base href=//other.example/x/><a href=y>&#{'9' * 5000};<a href='http://[bad'>", "https://example.org")
+    markup = f"<base href=//other.example/x/><a href=y>&#{'9' * 5000};<a href='http://[bad'>"
+    page = read_markup(markup, "https://example.org")
     assert page["text"] == "\ufffd" and page["links"] == [("a", "https://other.example/x/y"), ("a", "http://[bad")]
 
 
