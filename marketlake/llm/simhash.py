@@ -73,8 +73,8 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_rows: int
     """Links (`one`, `other`) that connect exactly the values of `fingerprint` that chains of close pairs do.
 
     Equal fingerprints enter the tables once, and a bucket yields fewer links than it has members. A bucket of more
-    than `bucket_rows` goes to no single task: its members agree on its mask, so it is covered again on the other
-    bits, until all parts are small. That loses no pair and soon ends, because each pass halves the free bits.
+    than about `bucket_rows` goes to no single task: its members agree on its mask, so it is covered again on the
+    other bits, until all parts are small. That loses no pair and soon ends, because each pass halves the free bits.
     """
     finer_masks = F.arrow_udf(
         lambda masks: pa.array([covering_masks(radius, mask) for mask in masks.to_pylist()], pa.list_(pa.int64())),
@@ -83,16 +83,12 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 4, bucket_rows: int
     pending = fingerprints.select("fingerprint").distinct()
     pending = pending.withColumn("masks", F.lit(covering_masks(radius)).cast("array<bigint>"))
     bucket, settled = ["mask", "bucket"], []
+    # Spread by hand, because adaptive execution sizes tasks without knowing that each row is about to multiply.
+    tasks = int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
-        # Spread by hand, because adaptive execution sizes tasks without knowing that each row is about to multiply.
-        entries = (
-            pending.repartition(int(pending.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
-            .select("fingerprint", F.explode("masks").alias("mask"))
-            .withColumn("bucket", F.expr("fingerprint & mask"))
-        )
-        sizes = entries.groupBy(*bucket).count()
-        crowded = materialize(sizes.where(F.col("count") > max(bucket_rows, 2**radius)).drop("count"), "crowded")
-        if crowded.isEmpty():
+        entries = _table_entries(pending.repartition(tasks, "fingerprint"))
+        crowded = materialize(_crowded_buckets(pending, bucket_rows, radius), "crowded")
+        if not crowded.count():
             return _link_within_buckets(union_all([*settled, entries]), radius)
         settled.append(entries.join(crowded, bucket, "left_anti"))
         members = entries.join(crowded.withColumn("masks", finer_masks("mask")), bucket)
@@ -127,6 +123,19 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return once.join(survivors, "row_key", "left_semi").select("row.*")
 
 
+def _table_entries(pending: DataFrame) -> DataFrame:
+    entries = pending.select("fingerprint", F.explode("masks").alias("mask"))
+    return entries.withColumn("bucket", F.expr("fingerprint & mask"))
+
+
+def _crowded_buckets(pending: DataFrame, bucket_rows: int, radius: int) -> DataFrame:
+    """The buckets worth splitting. Their sizes are estimated, which decides where pairs are compared, not whether."""
+    weight = max(1, bucket_rows // 64)
+    probes = _table_entries(pending.where(F.pmod(F.xxhash64("fingerprint"), F.lit(weight)) == 0))
+    sizes = probes.where(64 - F.bit_count("mask") > radius).groupBy("mask", "bucket").count()
+    return sizes.where(F.col("count") * weight > bucket_rows).drop("count")
+
+
 def _link_within_buckets(entries: DataFrame, radius: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches, ["mask", "bucket"]):
