@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import Words, byte_set, ranges, shingle_hashes
@@ -56,10 +56,10 @@ def find_contamination(
         .join(prefixes, "shingle")
         .where("length <= n_words AND position - offset BETWEEN context_start AND n_words - length")
         .where("slice(context, greatest(position - offset - context_start, 0) + 1, length) = words")
-        .selectExpr("row", "position - offset AS start", "position - offset + length AS end", "window")
+        .selectExpr("row", "position - offset AS start", "position - offset + length AS end", "items")
     )
     return (
-        probed.join(_hits(materialize(occurrences, "occurrences"), windows), "row", "left")
+        probed.join(_hits(occurrences), "row", "left")
         .selectExpr("row_key.doc_id", "n_words", "nvl(n_hit, 0) AS n_hit", "nvl(items, array()) AS items", "row_key")
         .withColumn("contaminated", (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= min_percent * F.col("n_words")))
     )
@@ -81,7 +81,7 @@ class _Screen:
 
     @classmethod
     def of(cls, shingles: DataFrame) -> _Screen:
-        count, sizes = shingles.agg(F.count("*"), F.collect_set("size")).first()
+        count, sizes = shingles.agg(F.approx_count_distinct("shingle"), F.collect_set("size")).first()
         cells = np.zeros(min(2 << count.bit_length(), _MAX_SCREEN_CELLS), np.int64)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(shingle, {shift}) & 63))" for shift in _SCREEN_SHIFTS)
         filled = shingles.groupBy(F.col("shingle").bitwiseAND(len(cells) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
@@ -107,7 +107,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> DataFrame:
-    """Each item's distinct windows: their `words`, a digest `window` of those, and their `shingles` of one `size`."""
+    """Each distinct window: its `words`, its `shingles` of one `size`, and the `items` that hold it."""
 
     def cut(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -126,16 +126,15 @@ def _windows(benchmark: DataFrame, window_words: int, shingle_words: int) -> Dat
     return (
         benchmark.select(F.col("item_id").cast("string"), windows.alias("windows"))
         .select("item_id", F.inline("windows"))
-        .withColumn("window", F.unhex(F.sha2(F.array_join("words", " "), 256)))
-        .distinct()
+        .groupBy("words", "size", "shingles")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
 
 
 def _prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     """Each distinct window with its `shingle` that is rarest in the whole corpus, and that shingle's `offset`."""
-    distinct = windows.drop("item_id").distinct()
-    members = distinct.select("window", "size", F.posexplode("shingles").alias("offset", "shingle"))
-    screen = _Screen.of(members.select("shingle", "size").distinct())
+    members = windows.select("words", "size", "items", F.posexplode("shingles").alias("offset", "shingle"))
+    screen = _Screen.of(members)
 
     def screened(texts: pa.Array) -> pa.Array:
         words = _words(texts)
@@ -144,13 +143,11 @@ def _prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
 
     in_corpus = docs.select(per_text(screened, "array<bigint>").alias("shingles"))
     frequencies = in_corpus.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
-    rarest = (
+    return (
         members.join(frequencies, "shingle", "left")
-        .groupBy("window")
+        .groupBy("words", "size", "items")
         .agg(F.expr("min(struct(nvl(count, 0), shingle, offset)) AS rarest"))
-    )
-    return distinct.join(rarest, "window").selectExpr(
-        "window", "words", "size(words) AS length", "size", "rarest.shingle", "rarest.offset"
+        .selectExpr("words", "size(words) AS length", "size", "items", "rarest.shingle", "rarest.offset")
     )
 
 
@@ -174,16 +171,13 @@ def _probes(screen: _Screen, window_words: int, shingle_words: int) -> Column:
     return per_text(probe, f"n_words bigint, probes array<struct<{fields}>>")
 
 
-def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
+def _hits(occurrences: DataFrame) -> DataFrame:
     """For each `row` with occurrences, the number of words that they cover and the items that they belong to."""
-    earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    uncovered = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
-    covered = occurrences.select("row", uncovered.alias("words")).groupBy("row").agg(F.sum("words").alias("n_hit"))
-    items = (
-        occurrences.select("row", "window")
-        .distinct()
-        .join(windows.select("window", "item_id"), "window")
-        .groupBy("row")
-        .agg(F.array_sort(F.collect_set("item_id")).alias("items"))
-    )
-    return covered.join(items, "row")
+    covered = """aggregate(
+        sort_array(collect_set(struct(start, end))),
+        struct(0L AS words, 0L AS end),
+        (seen, span) -> struct(seen.words + greatest(span.end - greatest(span.start, seen.end), 0) AS words,
+                               greatest(seen.end, span.end) AS end)
+    ).words AS n_hit"""
+    items = "sort_array(array_distinct(flatten(collect_set(items)))) AS items"
+    return occurrences.groupBy("row").agg(F.expr(covered), F.expr(items))
