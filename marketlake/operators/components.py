@@ -6,6 +6,7 @@ a `node` to a smaller `parent`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +25,18 @@ def connected_components(links: DataFrame, left: str, right: str, chunk_edges: i
     The number of passes grows with the logarithm of the graph, not with its longest path. Neighbours are only
     ever reduced to a minimum, so a hub with a third of all links is no bottleneck. Before each pass, every task
     merges what it can see by itself, in chunks of about `chunk_edges` edges, and leaves are set aside to take
-    their parent's label at the end. Later passes thus work on an ever smaller graph.
+    their parent's label at the end. Later passes thus work on an ever smaller graph, until one chunk holds it.
     """
     edges = links.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
     set_aside = []
     while True:
-        edges = materialize(_merge_within_chunks(edges.distinct(), chunk_edges), "components")
+        edges = materialize(edges.distinct(), "edges")
+        chunks = max(1, math.ceil(edges.count() / chunk_edges))
+        edges = materialize(_merge_within_chunks(edges.coalesce(chunks), chunk_edges), "components")
         unsettled = _unsettled_nodes(edges)
-        if unsettled.isEmpty():
+        if chunks == 1 or unsettled.isEmpty():
             break
         edges = materialize(lookup_join(edges, unsettled, ["node"]), "leaves")
         set_aside.append(edges.where("unsettled IS NULL"))
