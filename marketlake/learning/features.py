@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Each step of L-BFGS is one pass over the examples, and needs memory only in proportion to the number of slots.
+SOLVER_SETTINGS = {"standardization": False, "aggregationDepth": 3, "tol": 1e-3}
 
 ATTRIBUTES = ("category", "subcategory", "brand", "condition", "city")
 
@@ -17,42 +21,57 @@ _ATTRIBUTE_TERMS = "array({})".format(
 _TITLE_TERMS = r"array_distinct(regexp_extract_all(lower(coalesce(title, '')), r'[\p{L}\p{N}]+', 0))"
 
 
+def with_terms(listings: DataFrame) -> DataFrame:
+    """Add `attribute_terms` and `title_terms`, unless they are there. Stored with them, a title is split only once."""
+    if "title_terms" in listings.columns:
+        return listings
+    return listings.selectExpr("*", f"{_ATTRIBUTE_TERMS} AS attribute_terms", f"{_TITLE_TERMS} AS title_terms")
+
+
 @dataclass(frozen=True)
 class ListingEncoder:
-    """One feature per frequent attribute value and title word. Anything rare or unseen adds nothing."""
+    """Hashes every attribute value and title word, however rare, so there is no vocabulary to outgrow.
 
-    vocabulary: tuple[str, ...]
+    A term takes two of the `slots`. Terms that share one of them can thus still be told apart by the other.
+    """
+
+    slots: int
 
     @classmethod
-    def fit(cls, listings: DataFrame, size: int = 1000, min_listings: int = 3) -> ListingEncoder:
-        """Learn the `size` most frequent terms. At this size a regression is solved in a single pass."""
-        frequent = (
-            listings.selectExpr(f"explode(concat({_ATTRIBUTE_TERMS}, {_TITLE_TERMS})) AS term")
-            .groupBy("term")
-            .count()
-            .where(F.col("count") >= min_listings)
-            .orderBy(F.desc("count"), "term")
-            .take(size)
+    def fit(cls, listings: DataFrame, slots_per_term: int = 16, max_slots: int = 1 << 22) -> ListingEncoder:
+        """Make room for the terms that occur. Past `max_slots`, which bounds a model's size, more of them share."""
+        terms = with_terms(listings).selectExpr("explode(concat(attribute_terms, title_terms)) AS term")
+        distinct = terms.agg(F.approx_count_distinct("term")).first()[0]
+        return cls(min(1 << (slots_per_term * distinct).bit_length(), max_slots))
+
+    def encode(self, listings: DataFrame) -> DataFrame:
+        """Add the ascending `attribute_slots` and `title_slots` of each row, unless they are there."""
+        if "title_slots" in listings.columns:
+            return listings
+
+        def slots_of(terms: str) -> Column:
+            both = f"array(pmod(hash(term), {self.slots}), int(pmod(xxhash64(term), {self.slots})))"
+            return F.expr(f"sort_array(array_distinct(flatten(transform({terms}, term -> {both}))))")
+
+        slots = {"attribute_slots": slots_of("attribute_terms"), "title_slots": slots_of("title_terms")}
+        return with_terms(listings).withColumns(slots)
+
+    def description(self) -> Column:
+        """An encoded row's attributes and title. The title has unit length, however many keywords it holds."""
+        words = F.size("title_slots")
+        return self._attributes_and(F.col("title_slots"), F.array_repeat(F.pow(words, -0.5), words), self.slots)
+
+    def attributes_with(self, number: Column) -> Column:
+        """An encoded row's attributes, followed by one numeric feature."""
+        return self._attributes_and(F.array(F.lit(0)), F.array(number), 1)
+
+    def _attributes_and(self, indices: Column, values: Column, size: int) -> Column:
+        parts = F.struct(
+            F.lit(0).alias("type"),
+            F.lit(self.slots + size).alias("size"),
+            F.concat("attribute_slots", F.transform(indices, lambda index: index + self.slots)).alias("indices"),
+            F.concat(F.array_repeat(F.lit(0.5**0.5), F.size("attribute_slots")), values).alias("values"),
         )
-        return cls(tuple(row.term for row in frequent))
-
-    def encode(self, listings: DataFrame, *numbers: str, use_title: bool = True) -> DataFrame:
-        """Add the vector `features`, ending in the given numeric columns.
-
-        Title words are scaled to unit length, so that a title stuffed with keywords does not outweigh the rest.
-        """
-        terms = listings.selectExpr("*", f"{_ATTRIBUTE_TERMS} AS _attribute_terms", f"{_TITLE_TERMS} AS _title_terms")
-        encoded = _count_terms(terms, [term for term in self.vocabulary if "=" in term], "_attribute")
-        parts = ["_attribute_counts"]
-        if use_title:
-            encoded = _count_terms(encoded, [term for term in self.vocabulary if "=" not in term], "_title")
-            encoded = Normalizer(inputCol="_title_counts", outputCol="_title_words").transform(encoded)
-            parts.append("_title_words")
-        assembled = VectorAssembler(inputCols=[*parts, *numbers], outputCol="features").transform(encoded)
-        return assembled.select(*listings.columns, "features")
-
-
-def _count_terms(rows: DataFrame, vocabulary: list[str], stem: str) -> DataFrame:
-    # A vocabulary may not be empty; the empty text is no term and stays zero.
-    counter = CountVectorizerModel.from_vocabulary(vocabulary or [""], f"{stem}_terms", f"{stem}_counts")
-    return counter.transform(rows)
+        # JSON is the one built-in way from arrays to a sparse vector. VectorAssembler would give every slot a name.
+        text = F.to_json(F.struct(parts.alias("vector")))
+        return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

@@ -8,7 +8,8 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.learning.features import ListingEncoder
+from marketlake.learning.features import SOLVER_SETTINGS, ListingEncoder
+from marketlake.storage.scratch import cached
 
 
 @dataclass(frozen=True)
@@ -25,15 +26,19 @@ class PriceModel:
     highest: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, price: str, shrinkage: float = 1.0) -> PriceModel:
+    def fit(
+        cls, examples: DataFrame, price: str, shrinkage: float = 1.0, encoder: ListingEncoder | None = None
+    ) -> PriceModel:
         """Learn from the rows with a positive `price`. A feature needs about `shrinkage` rows to be half believed."""
-        priced = examples.where(F.col(price) > 0).withColumn("label", F.log(price))
+        priced = examples.where(F.col(price) > 0)
         count, lowest, highest = priced.agg(F.count("*"), F.min(price), F.max(price)).first()
-        encoder = ListingEncoder.fit(examples)
+        encoder = encoder or ListingEncoder.fit(priced)
         regression = None
         if lowest != highest:
-            trainer = LinearRegression(regParam=shrinkage / count, standardization=False, aggregationDepth=3)
-            regression = trainer.fit(encoder.encode(priced))
+            trainer = LinearRegression(solver="l-bfgs", regParam=shrinkage / count, **SOLVER_SETTINGS)
+            labelled = encoder.encode(priced).select(encoder.description(), F.log(price)).toDF("features", "label")
+            with cached(labelled.hint("rebalance")) as vectors:
+                regression = trainer.fit(vectors)
         return cls(encoder, regression, float(lowest or 1), float(highest or 1))
 
     def predict(self, listings: DataFrame) -> DataFrame:
@@ -41,5 +46,5 @@ class PriceModel:
         if self.regression is None:
             return listings.withColumn("predicted_eur", F.lit(self.lowest))
         bounded = F.least(F.greatest(F.exp("prediction"), F.lit(self.lowest)), F.lit(self.highest))
-        scored = self.regression.transform(self.encoder.encode(listings))
-        return scored.select(*listings.columns, bounded.alias("predicted_eur"))
+        described = self.encoder.encode(listings).withColumn("features", self.encoder.description())
+        return self.regression.transform(described).select(*listings.columns, bounded.alias("predicted_eur"))

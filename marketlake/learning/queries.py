@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import utc
-from marketlake.learning.features import ATTRIBUTES
+from marketlake.learning.features import ATTRIBUTES, with_terms
 from marketlake.learning.pricing import PriceModel
 from marketlake.learning.recommending import recommend
 from marketlake.learning.selling import SaleChanceModel, first_week_outcomes
@@ -20,7 +20,8 @@ def sale_price_model(spark: SparkSession, data_dir: str, train_before: str = "20
     models = Models.open(spark, data_dir)
     sales = models.model("transactions").select("transaction_id", "listing_id", "amount_eur", "created_at")
     items = models.model("listings_current").select("listing_id", "title", *ATTRIBUTES)
-    sold = materialize(lookup_join(sales.where("amount_eur > 0"), items, ["listing_id"], "inner"), "sold-items")
+    sold = lookup_join(sales.where("amount_eur > 0"), items, ["listing_id"], "inner")
+    sold = materialize(with_terms(sold).drop("title", *ATTRIBUTES), "sold-items")
     is_earlier = F.col("created_at") < F.lit(utc(train_before))
     model = PriceModel.fit(sold.where(is_earlier), "amount_eur")
     return model.predict(sold.where(~is_earlier)).select("transaction_id", "listing_id", "amount_eur", "predicted_eur")
@@ -37,7 +38,8 @@ def sale_probability_model(
 
     Training ends a week before the range begins, so that every training outcome was known by then.
     """
-    listings = materialize(first_week_outcomes(Models.open(spark, data_dir).model("stg_listings")), "first-weeks")
+    listings = first_week_outcomes(Models.open(spark, data_dir).model("stg_listings"))
+    listings = materialize(with_terms(listings).drop("title", *ATTRIBUTES), "first-weeks")
     model = SaleChanceModel.fit(listings.where(F.col("created_at") < F.lit(utc(train_before))))
     later = listings.where(F.to_date("created_at").between(first_day, last_day))
     return model.predict(later).select("listing_id", "sold_in_week", "probability")

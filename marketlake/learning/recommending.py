@@ -6,17 +6,19 @@ it, by how much attention the listing is drawing now. A listing's score is the p
 Within a category every user ranks the listings alike. The best places are therefore exactly among each
 category's first few listings, plus as many as the user must skip there, and no user is scored against the
 whole catalogue.
+
+Attention is kept as its logarithm to the base 2, so that it goes on fading however old a signal is.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
-from marketlake.operators.ordering import number_rows
+from marketlake.operators.ordering import expand_ranges, number_rows
 from marketlake.session import union_all
 from marketlake.storage.scratch import materialize
 
@@ -32,8 +34,7 @@ def recommend(
 ) -> DataFrame:
     """For each user with some history, the best-scoring active listings, ranked from 1.
 
-    Listings that the user has acted on or is selling are skipped. Attention halves with every `half_life`,
-    counted back from the newest action or listing.
+    Listings that the user has acted on or is selling are skipped. Attention halves with every `half_life`.
     """
     catalogue = listings.selectExpr(
         "listing_id", "seller_id", "status", "created_at", "coalesce(lower(trim(category)), '') AS shelf"
@@ -42,11 +43,8 @@ def recommend(
     on_offer = catalogue.where("status = 'active'")
     interests = materialize(_interests(events, catalogue), "interests")
     ranked = _rank_by_attention(interests, on_offer, half_life)
-    shelves = ranked.groupBy("shelf").agg(
-        F.min("position").alias("front"),
-        F.max("position").alias("back"),
-        F.expr(_STEADY_SUM.format("attention")).alias("shelf_attention"),
-    )
+    shelves = _add_up(ranked, "shelf", F.min("position").alias("front"), F.max("position").alias("back"))
+    shelves = shelves.withColumnRenamed("log_attention", "log_shelf_attention")
 
     known = union_all([interests, on_offer.selectExpr("seller_id AS user_id", "listing_id", "shelf", "status")])
     tastes = (
@@ -55,14 +53,15 @@ def recommend(
         .where("interest > 0")
         .withColumn("taste", F.col("interest") / F.sum("interest").over(Window.partitionBy("user_id")))
     )
-    wanted = _positions(
+    wanted = expand_ranges(
         lookup_join(tastes, shelves, ["shelf"], "inner"), "front", f"least(front + to_skip + {places - 1}, back)"
     )
     candidates = lookup_join(wanted, ranked.drop("shelf"), ["position"], "inner")
-    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "position")
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("log_score"), "position")
     return (
         candidates.join(known.where("status = 'active'"), ["user_id", "listing_id"], "left_anti")
-        .withColumn("score", F.expr("taste * attention / shelf_attention"))
+        .withColumn("log_score", F.expr("log2(taste) + (log_attention - log_shelf_attention)"))
+        .withColumn("score", F.expr("pow(2, log_score)"))
         .select("user_id", F.row_number().over(best_first).alias("rank"), "listing_id", "score")
         .where(F.col("rank") <= places)
     )
@@ -81,21 +80,16 @@ def _interests(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def _rank_by_attention(interests: DataFrame, on_offer: DataFrame, half_life: timedelta) -> DataFrame:
-    """Active listings with their `attention`, numbered shelf by shelf. Being placed counts as a first view."""
+    """Active listings with their `log_attention`, numbered shelf by shelf. Being placed counts as a first view."""
     placed = on_offer.selectExpr("listing_id", "shelf", "1 AS interest", "created_at AS shown_at")
-    signals = union_all([interests.where("status = 'active'"), placed])
-    # Fading stops after 80 halvings, just short of what the sum would take for zero.
-    halvings = f"least((unix_seconds(now) - unix_seconds(shown_at)) / {half_life.total_seconds()}D, 80)"
-    attention = (
-        signals.withColumn("now", signals.agg(F.max("shown_at")).scalar())
-        .groupBy("shelf", "listing_id")
-        .agg(F.expr(_STEADY_SUM.format(f"interest * pow(0.5, {halvings})")).alias("attention"))
-    )
-    return number_rows(attention, ["shelf", F.desc("attention"), "listing_id"])
+    strength = f"log2(interest) + unix_seconds(shown_at) / {half_life.total_seconds()}D AS log_attention"
+    signals = union_all([interests.where("status = 'active'"), placed]).selectExpr("listing_id", "shelf", strength)
+    attention = materialize(_add_up(signals, "listing_id", F.max("shelf").alias("shelf")), "attention")
+    return number_rows(attention, ["shelf", F.desc("log_attention"), "listing_id"])
 
 
-def _positions(rows: DataFrame, first: str, last: str, block: int = 10_000) -> DataFrame:
-    """Repeat each row for every `position` in a range, in blocks so that a crawler's range is no huge array."""
-    blocks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {block}L)) AS block_start")
-    block_end = f"least(block_start + {block - 1}, {last})"
-    return blocks.selectExpr("*", f"explode(sequence(block_start, {block_end})) AS position")
+def _add_up(rows: DataFrame, key: str, *others: Column) -> DataFrame:
+    """Each key's total `log_attention`. Terms are taken relative to its greatest, so the sum never fades to zero."""
+    peaks = rows.groupBy(key).agg(F.max("log_attention").alias("peak"))
+    total = f"max(peak) + log2({_STEADY_SUM.format('pow(2, log_attention - peak)')}) AS log_attention"
+    return lookup_join(rows, peaks, [key]).groupBy(key).agg(F.expr(total), *others)

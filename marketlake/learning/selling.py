@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.learning.features import ATTRIBUTES
+from marketlake.learning.features import ATTRIBUTES, SOLVER_SETTINGS, ListingEncoder
 from marketlake.learning.pricing import PriceModel
 from marketlake.storage.scratch import cached
 
@@ -44,35 +45,37 @@ class SaleChanceModel:
     """
 
     usual_price: PriceModel
-    regression: GeneralizedLinearRegressionModel | None
+    regression: LogisticRegressionModel | None
     base_rate: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, shrinkage: float = 20.0) -> SaleChanceModel:
+    def fit(
+        cls, examples: DataFrame, shrinkage: float = 20.0, encoder: ListingEncoder | None = None
+    ) -> SaleChanceModel:
         """Learn from rows of `first_week_outcomes`. One outcome says little, so features are shrunk firmly."""
         count, sold = examples.agg(F.count("*"), F.count_if("sold_in_week")).first()
-        usual_price = PriceModel.fit(examples, "price_eur")
-        regression = None
-        if 0 < sold < count:
-            # Reweighted least squares takes a handful of passes. Its penalty is relative to the outcomes' variance.
-            penalty = shrinkage * count / (sold * (count - sold))
-            trainer = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=0.01, aggregationDepth=3)
-            labelled = _encode(examples, usual_price).selectExpr("features", "double(sold_in_week) AS label")
-            with cached(labelled):
-                regression = trainer.fit(labelled)
+        encoder, regression = encoder or ListingEncoder.fit(examples), None
+        encoded = encoder.encode(examples).select("attribute_slots", "title_slots", "price_eur", "sold_in_week")
+        with cached(encoded):
+            usual_price = PriceModel.fit(encoded, "price_eur", encoder=encoder)
+            if 0 < sold < count:
+                trainer = LogisticRegression(regParam=shrinkage / count, probabilityCol="chances", **SOLVER_SETTINGS)
+                labelled = _with_features(encoded, usual_price).selectExpr("features", "double(sold_in_week) AS label")
+                with cached(labelled.hint("rebalance")) as vectors:
+                    regression = trainer.fit(vectors)
         return cls(usual_price, regression, (sold + 1) / (count + 2))
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add `probability`, strictly between 0 and 1."""
         if self.regression is None:
             return listings.withColumn("probability", F.lit(self.base_rate))
-        bounded = F.least(F.greatest("prediction", F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
-        scored = self.regression.transform(_encode(listings, self.usual_price))
+        bounded = F.least(F.greatest(vector_to_array("chances")[1], F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+        scored = self.regression.transform(_with_features(listings, self.usual_price))
         return scored.select(*listings.columns, bounded.alias("probability"))
 
 
-def _encode(listings: DataFrame, usual_price: PriceModel) -> DataFrame:
+def _with_features(listings: DataFrame, usual_price: PriceModel) -> DataFrame:
     # Counted in steps of a quarter, so that the shared penalty hardly holds this feature back.
     ratio = f"least(greatest(price_eur / predicted_eur, {1 / _WIDEST_MARKUP}), {_WIDEST_MARKUP})"
-    marked_up = usual_price.predict(listings).withColumn("markup", F.expr(f"if(price_eur > 0, log(1.25, {ratio}), 0)"))
-    return usual_price.encoder.encode(marked_up, "markup", use_title=False)
+    markup, encoder = F.expr(f"if(price_eur > 0, log(1.25, {ratio}), 0)"), usual_price.encoder
+    return usual_price.predict(encoder.encode(listings)).withColumn("features", encoder.attributes_with(markup))

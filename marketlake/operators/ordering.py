@@ -1,4 +1,4 @@
-"""Numbering rows in a total order without passing them through one task."""
+"""Positions in a total order, without passing the rows through one task."""
 
 from __future__ import annotations
 
@@ -32,3 +32,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "pos
     return ranges.join(literal_frame(rows.sparkSession, offsets, "_range int, _offset bigint"), "_range").select(
         *rows.columns, F.expr("_serial + _offset").alias(name)
     )
+
+
+def expand_ranges(rows: DataFrame, first: str, last: str, block: int = 1000) -> DataFrame:
+    """Repeat each row for every `position` from `first` to `last`, both given as SQL.
+
+    Ranges are cut into blocks that are dealt out over all tasks, so one very long range is no task's burden.
+    """
+    blocks = rows.selectExpr("*", f"explode(sequence({first}, {last}, {block}L)) AS _block")
+    # The number of tasks is stated, because adaptive execution cannot know that each row is about to multiply.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positions = f"explode(sequence(_block, least(_block + {block - 1}, {last}))) AS position"
+    return blocks.repartition(tasks, *blocks.columns).selectExpr("* EXCEPT (_block)", positions)

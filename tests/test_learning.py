@@ -10,15 +10,17 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.learning.features import ATTRIBUTES
+from marketlake.learning.pricing import PriceModel
 from marketlake.learning.queries import listing_recommendations, sale_price_model, sale_probability_model
 from marketlake.learning.recommending import INTEREST, recommend
 from marketlake.learning.selling import first_week_outcomes
 from marketlake.models.lazy import Models
 from marketlake.serving.extracts import state_at
-from marketlake.sources.feeds import LISTINGS
+from marketlake.sources.feeds import EVENTS, LISTINGS
 from marketlake.sources.raw import RawTables
 from tests.comparing import assert_rows, rows_of
-from tests.made_up import awkward_rows, frame, listing, write_tables
+from tests.made_up import awkward_rows, event, frame, listing, write_tables
 
 
 def log_loss(outcomes, probabilities) -> float:
@@ -59,6 +61,15 @@ def test_sale_chances_rank_listings_and_beat_the_base_rate(spark, samples, scale
     assert gain >= (0.03 if len(scored) >= 4000 else 0)
 
 
+def test_every_one_of_thousands_of_brands_is_learnt(spark):
+    blank = [f"string(NULL) AS {name}" for name in ("title", *ATTRIBUTES) if name != "brand"]
+    columns = ["concat('brand ', id % 3000) AS brand", "exp(1 + id % 3000 / 500) AS price", *blank]
+    examples = spark.range(0, 24_000, 1, 2).selectExpr(*columns)
+    predicted = PriceModel.fit(examples, "price").predict(examples.distinct()).toPandas()
+    assert predicted.predicted_eur.nunique() == 3000
+    assert np.abs(np.log(predicted.predicted_eur / predicted.price)).quantile(0.99) < 0.6
+
+
 def test_an_outcome_uses_the_first_version_and_a_week_to_the_second(spark):
     rows = [
         listing("on time", "09:00", price_eur=30.0),
@@ -150,3 +161,12 @@ def test_recommendations_foresee_the_next_day_better_than_popularity(spark, samp
     personal, popular = hits(listings), hits(listings.withColumn("category", F.lit("all")))
     print(f"{personal} recommended listings were visited, against {popular} popular ones")
     assert personal > 1.25 * popular
+
+
+def test_signals_go_on_fading_however_old_they_are(spark):
+    placed = {"seen": 2026, "a": 2015, "b": 2020, "c": 2025, "d": 2026}
+    listings = [listing(name, "10:00", created_at=f"{year}-09-01T00:00:00Z") for name, year in placed.items()]
+    rows = {LISTINGS: listings, EVENTS: [event("e1", "10:00", listing_id="seen")]}
+    models = Models(lambda feed: frame(spark, rows[feed], feed.bronze_schema))
+    found = recommend(models.model("events"), models.model("listings_current"))
+    assert_rows(found.select("rank", "listing_id"), enumerate("dcba", 1))
