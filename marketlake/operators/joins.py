@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # What a field takes in a broadcast hash table on top of its text, generously.
 _BYTES_PER_FIELD = 64
 
+# A Bloom filter is a table of at most this many 64-bit cells. With ten million keys, one in a hundred others passes.
+_BLOOM_CELLS = 1 << 21
+
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in a shape that lets adaptive execution split hot keys, null included, over many tasks.
@@ -21,28 +25,45 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     to the join keys forces that shuffle, and speeds up the sort. There is no broadcast hint: Spark broadcasts
     the dimension only while its size is below `spark.sql.autoBroadcastJoinThreshold`.
     """
-    # Hashed as text, so that keys of different integer widths still agree.
-    key_hash = f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys)}) AS _key_hash"
-    return (
-        facts.selectExpr("*", key_hash)
-        .join(dimension.selectExpr("*", key_hash), ["_key_hash", *keys], how)
-        .drop("_key_hash")
-    )
+    return _hashed(facts, keys).join(_hashed(dimension, keys), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All rows that match a row of `wanted` on its columns, and as few others as is possible without a shuffle.
+    """Exactly the rows that match a row of `wanted` on its columns. The others go before anything is shuffled.
 
-    The span of `wanted`'s first column becomes a scan filter, which for times, and for ids that grow with time,
-    skips most of a long history. `wanted` is also measured. Within `MAX_BROADCAST_BYTES` it is broadcast and
-    only the matches remain; beyond that the whole span does. Measuring runs a job right away.
+    `wanted` is measured, which runs a job right away. Its first column becomes a scan filter: dates one by one,
+    so that one late row opens one more day, and anything else by its span. The distinct keys are broadcast if
+    they fit in `MAX_BROADCAST_BYTES`. Otherwise a Bloom filter of them is, and only what passes it is joined.
     """
-    first = wanted.schema[0]
+    first, wanted = wanted.schema[0], wanted.dropna()
+    is_date = isinstance(first.dataType, DateType)
+    ends = f"collect_set({first.name})" if is_date else f"array(min({first.name}), max({first.name}))"
     row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + octet_length(string({column}))" for column in wanted.columns)
-    *span, size = wanted.selectExpr(
-        f"string(min({first.name}))", f"string(max({first.name}))", f"coalesce(sum({row_bytes}), 0)"
-    ).first()
-    in_span = rows.where(F.col(first.name).between(*(F.lit(end).cast(first.dataType) for end in span)))
-    if size > MAX_BROADCAST_BYTES:
-        return in_span
-    return in_span.join(F.broadcast(wanted.dropna()), wanted.columns, "left_semi").select(*rows.columns)
+    # Both are upper bounds on the bytes of the distinct keys; the estimate of their number is good to a few percent.
+    size = f"least(sum({row_bytes}), 1.5 * max({row_bytes}) * approx_count_distinct(xxhash64(*)))"
+    ends, size = wanted.selectExpr(f"CAST({ends} AS array<string>)", f"coalesce({size}, 0)").first()
+
+    column, values = F.col(first.name), [F.lit(end).cast(first.dataType) for end in ends]
+    near = rows.where(column.isin(values) if is_date else column.between(*values))
+    if size <= MAX_BROADCAST_BYTES:
+        matches = near.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    else:
+        matches = lookup_join(screen(near, wanted), wanted.distinct(), wanted.columns, "left_semi")
+    return matches.select(*rows.columns)
+
+
+def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that match a row of `wanted` on its columns, and few others. `rows` is not shuffled.
+
+    They are those that pass a Bloom filter of bounded size, in which a key sets four bits of one cell.
+    """
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_key_hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    place = [f"_key_hash & {_BLOOM_CELLS - 1} AS _cell", f"{bits} AS _bits"]
+    cells = _hashed(wanted, wanted.columns).selectExpr(*place).groupBy("_cell").agg(F.bit_or("_bits").alias("_set"))
+    probes = _hashed(rows, wanted.columns).selectExpr("*", *place)
+    return probes.join(F.broadcast(cells), "_cell").where("_bits & _set = _bits").select(*rows.columns)
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Hashed as text, so that keys of different integer widths still agree.
+    return rows.selectExpr("*", f"xxhash64({', '.join(f'CAST({key} AS string)' for key in keys)}) AS _key_hash")

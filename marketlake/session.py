@@ -29,10 +29,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Listing the day folders of a few months takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A Python worker holds several copies of a batch, outside the memory that Spark manages.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+# The stored bytes that one batch of a stream takes in, however long the backlog is.
+BATCH_BYTES = 1 << 30
+
 # These are read once, when the session starts.
 STARTUP_SETTINGS = {
     "spark.sql.cbo.enabled": "true",

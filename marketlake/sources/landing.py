@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import BATCH_BYTES
 from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.storage.paths import Location, StoragePath
 
@@ -43,10 +44,10 @@ class Landing:
         reader = self.spark.read.options(mode="FAILFAST", basePath=str(self.folder))
         return reader.load(str(source), self.file_format, PAGE_SCHEMA)
 
-    def stream(self, files_per_batch: int = 1000) -> DataFrame:
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The pages as a stream, which may start before anything has landed."""
         self.folder.make_folder()
-        reader = self.spark.readStream.options(mode="FAILFAST", maxFilesPerTrigger=files_per_batch)
+        reader = self.spark.readStream.options(mode="FAILFAST", maxBytesPerTrigger=batch_bytes)
         return reader.load(str(self.folder), self.file_format, PAGE_SCHEMA)
 
     def _load_folder(self, load_id: int) -> StoragePath:

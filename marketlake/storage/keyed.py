@@ -6,16 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from marketlake.operators.joins import narrow_to
 from marketlake.operators.latest import latest_by
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.tables import ParquetTable
 
-# Up to this size, reading a whole table takes less time than working out which rows to leave out.
-READ_WHOLE_BYTES = 32 * 1024 * 1024
-
 
 class KeyedTable(ParquetTable):
     """One row per non-null key: the greatest in `order`, and among equals the one written last.
@@ -23,6 +20,9 @@ class KeyedTable(ParquetTable):
     A version holds only the rows of its upsert, which therefore costs its own size. To keep reads short,
     versions carry like the digits of a counter: every `fold`-th one takes in the others of its group. After n
     upserts a row has been rewritten about log(n) times, to the base `fold`.
+
+    Files are sorted by the key. If that begins with a date, each day has its own folder, and a lookup opens only
+    the days that it names.
     """
 
     def __init__(
@@ -37,6 +37,8 @@ class KeyedTable(ParquetTable):
         if fold < 2:
             raise ValueError("Versions are folded at least two at a time")
         super().__init__(spark, location, schema)
+        if isinstance(self.schema[key[0]].dataType, DateType):
+            self.partitioned_by = key[0]
         self.key = list(key)
         self.order = [*order, "_version"]
         self.fold = fold
@@ -54,15 +56,15 @@ class KeyedTable(ParquetTable):
             kept, group = max(0, kept - (self.fold - 1)), group * self.fold
         rows = self._conform(rows).withColumn("_version", F.lit(version).cast("bigint"))
         if live[kept:]:
-            rows = self._resolve(self._stored(live[kept:]).unionByName(rows)).sortWithinPartitions(self.key[0])
+            rows = self._resolve(self._stored(live[kept:]).unionByName(rows)).repartitionByRange(*self.key)
         elif len(self.order) > 1:
             rows = self._resolve(rows)
-        return self._write(rows, version, {"live": [*live[:kept], version], "upserts": upserts})
+        return self._write(rows, version, {"live": [*live[:kept], version], "upserts": upserts}, sorted_by=self.key[:2])
 
     def read(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
         """The table now, or as it was before a version.
 
-        With `around`, a frame of key columns, rows that match none of its rows may be left out.
+        With `around`, a frame of key columns, only the rows that match one of its rows.
         """
         if around is not None and not set(around.columns) <= set(self.key):
             raise ValueError(f"Rows are looked up by {self.key}, not by {around.columns}")
@@ -72,12 +74,10 @@ class KeyedTable(ParquetTable):
     def copies(self, before: int | None = None, around: DataFrame | None = None) -> DataFrame:
         """The stored rows with their `_version`, displaced ones included: a few for each key.
 
-        With `around`, a frame of any of the columns, rows that match none of its rows may be left out.
+        With `around`, a frame of any of the columns, only the rows that match one of its rows.
         """
         live = self.live_versions(before)
-        if around is None or sum(self.path(version).size() for version in live) <= READ_WHOLE_BYTES:
-            return self._stored(live)
-        return narrow_to(self._stored(live), around)
+        return narrow_to(self._stored(live), around) if live and around is not None else self._stored(live)
 
     def written(self, version: int) -> DataFrame:
         """The rows that one upsert brought in, with their `_version`."""
@@ -92,8 +92,7 @@ class KeyedTable(ParquetTable):
         return [*super().obsolete(), *(self.path(version) for version in self.versions() if version not in needed)]
 
     def _note_before(self, version: int | None) -> dict:
-        latest = self.latest(version)
-        return {"live": [], "upserts": 0} if latest is None else self.note(latest)
+        return self.latest_note(version) or {"live": [], "upserts": 0}
 
     def _stored(self, versions: Sequence[int]) -> DataFrame:
         return self._scan([self.path(version) for version in versions], self._stored_schema)

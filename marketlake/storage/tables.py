@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from marketlake.session import literal_frame
+from marketlake.session import literal_frame, union_all
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import VersionedFolder
 
@@ -15,15 +16,25 @@ from marketlake.storage.versions import VersionedFolder
 class ParquetTable(VersionedFolder):
     """Versions that hold Parquet files of one declared schema. Without versions the table is empty.
 
+    With `partitioned_by`, a version has a folder for each value of that column, and a filter on it opens no others.
     The state before the newest version never counts as obsolete, because a repeated batch starts from it.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, schema: str | StructType):
+    def __init__(
+        self, spark: SparkSession, location: Location, schema: str | StructType, partitioned_by: str | None = None
+    ):
         super().__init__(spark, location)
         self.schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+        self.partitioned_by = partitioned_by
 
-    def _write(self, rows: DataFrame, version: int | None, note: dict | None) -> int:
-        return self.publish(version, lambda draft: rows.write.parquet(str(draft)), note)
+    def _write(self, rows: DataFrame, version: int | None, note: dict | None, sorted_by: Sequence[str] = ()) -> int:
+        if self.partitioned_by:
+            # A small partition then makes one file, and a large one is still written by many tasks.
+            rows = rows.hint("rebalance", self.partitioned_by)
+        if sorted_by:
+            rows = rows.sortWithinPartitions(*sorted_by)
+        writer = rows.write
+        return self.publish(version, lambda draft: writer.parquet(str(draft), partitionBy=self.partitioned_by), note)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns in order; a missing column or an incompatible type is an error."""
@@ -33,7 +44,10 @@ class ParquetTable(VersionedFolder):
         schema = schema or self.schema
         if not locations:
             return literal_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*map(str, locations), recursiveFileLookup=True)
+        reader = self.spark.read.schema(schema)
+        if self.partitioned_by:
+            return union_all(reader.parquet(str(location)).select(*schema.names) for location in locations)
+        return reader.parquet(*map(str, locations), recursiveFileLookup=True)
 
 
 class AppendTable(ParquetTable):
@@ -70,3 +84,21 @@ class ReplaceTable(ParquetTable):
 
     def obsolete(self) -> list[StoragePath]:
         return [*super().obsolete(), *map(self.path, self.versions()[:-2])]
+
+
+class LogTable(VersionedFolder):
+    """A few rows for each run, kept as JSON lines so that adding them takes no Spark job."""
+
+    def __init__(self, spark: SparkSession, location: Location, schema: str):
+        super().__init__(spark, location)
+        self.schema = schema
+
+    def record(self, rows: Sequence[dict], version: int | None = None, note: dict | None = None) -> int:
+        """Add rows, unless this version has been added before."""
+        lines = "\n".join(map(json.dumps, rows))
+        return self.publish(version, lambda draft: (draft / "rows.json").write_text(lines), note)
+
+    def read(self) -> DataFrame:
+        """The rows of all versions."""
+        self.folder.make_folder()
+        return self.spark.read.json(str(self.folder), self.schema, recursiveFileLookup=True)

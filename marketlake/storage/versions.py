@@ -44,6 +44,11 @@ class VersionedFolder:
         """What a version was published with."""
         return json.loads((self.path(version) / _NOTE).read_text())
 
+    def latest_note(self, before: int | None = None) -> dict:
+        """The note of the `latest` version; empty if there is none."""
+        version = self.latest(before)
+        return {} if version is None else self.note(version)
+
     def obsolete(self) -> list[StoragePath]:
         """The folders that no new reader needs, provided that nothing is being written. They are only listed."""
         return self.folder.drafts()

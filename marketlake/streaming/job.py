@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from marketlake.session import configure, union_all
+from marketlake.session import BATCH_BYTES, configure, union_all
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import scratch_location
 
@@ -50,21 +50,30 @@ class StreamingJob(ABC):
 
 
 def file_stream(
-    spark: SparkSession, location: Location, schema: str | StructType, files_per_batch: int = 1000
+    spark: SparkSession, location: Location, schema: str | StructType, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere below a location, such as a bronze table, as a stream."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that arrive anywhere below a location, such as a bronze table, as a stream.
+
+    A batch takes files of at most `batch_bytes` together, or one larger file.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(str(location), recursiveFileLookup=True)
 
 
-def replay(spark: SparkSession, location: Location, schema: str | StructType, batches: int = 3) -> DataFrame:
-    """A stored Parquet table as a stream of about `batches` batches, to backfill a streaming job.
+def replay(
+    spark: SparkSession, location: Location, schema: str | StructType, batches: int = 3, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A stored Parquet table as a stream, to backfill a job: about `batches` batches, or more of `batch_bytes` each.
 
     A folder with a few files for every batch is read where it lies. Anything else is first split up in scratch space.
     """
-    folder, enough_files = StoragePath(spark, location), 3 * batches
+    folder = StoragePath(spark, location)
+    enough_files = 3 * max(batches, math.ceil(folder.size() / batch_bytes))
     if len(folder.glob("*.parquet")) < enough_files:
         table = spark.read.schema(schema).parquet(str(folder))
         folder = StoragePath(spark, scratch_location(spark, "replay"))
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / enough_files)).parquet(str(folder))
-    return file_stream(spark, folder, schema, math.ceil(len(folder.glob("*.parquet")) / batches))
+    # Half a file is added, or files of about equal size would just not fit in their share.
+    files = len(folder.glob("*.parquet"))
+    share = (math.ceil(files / batches) + 0.5) / files
+    return file_stream(spark, folder, schema, min(batch_bytes, math.ceil(share * folder.size())))

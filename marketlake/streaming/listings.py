@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import narrow_to
 from marketlake.operators.latest import latest_by
 from marketlake.operators.temporal import validity_intervals
 from marketlake.session import union_all
@@ -44,17 +45,32 @@ class PriceHistory(StreamingJob):
         self._intervals = KeyedTable(spark, self.folder / "intervals", _INTERVAL_SCHEMA, ["listing_id", "valid_from"])
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Link the versions of the batch's listings anew, and write those that are new or end at another time."""
+        """Link the batch's versions with their stored neighbours, and write those that are new or end otherwise."""
         arrived = batch.selectExpr(*LISTINGS.staged_columns).withColumn("was_stored", F.lit(False))
-        stored = (
-            self._intervals.read(before=batch_id, around=batch.select("listing_id"))
-            .withColumnsRenamed({"valid_from": "updated_at", "valid_to": "stored_until"})
-            .withColumn("was_stored", F.lit(True))
-        )
-        versions = latest_by(union_all([arrived, stored]), ["listing_id", "updated_at"], ["load_id", "was_stored"])
-        intervals = validity_intervals(versions, ["listing_id"], "updated_at")
+        stored = self._neighbours(arrived, batch_id).withColumn("was_stored", F.lit(True))
+        order = ["load_id", "was_stored", "_version"]
+        versions = latest_by(union_all([arrived, stored]), ["listing_id", "updated_at"], order)
+        intervals = validity_intervals(versions, ["listing_id"], "updated_at").where("load_id IS NOT NULL")
         self._intervals.upsert(intervals.where("NOT (was_stored AND valid_to <=> stored_until)"), batch_id)
 
     def read(self) -> DataFrame:
         """One interval per listing version, as of the last batch."""
         return self._intervals.read().drop("load_id")
+
+    def _neighbours(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """The stored versions that an arrival can replace or follow, and as rows without a load, their successors.
+
+        Those are a listing's versions on the days of its arrivals and the last one of every other day, so the
+        history of a busy listing is not linked anew in every batch that names it.
+        """
+        days = arrived.selectExpr("listing_id", "to_date(updated_at) AS day")
+        history = self._intervals.copies(before=batch_id, around=arrived.select("listing_id")).selectExpr(
+            "* EXCEPT (valid_from, valid_to)",
+            "valid_from AS updated_at",
+            "valid_to AS stored_until",
+            "to_date(valid_from) AS day",
+        )
+        day_ends = latest_by(history, ["listing_id", "day"], ["updated_at", "_version"])
+        successors = day_ends.selectExpr("listing_id", "stored_until AS updated_at").dropna()
+        firsts = history.groupBy("listing_id").agg(F.min("updated_at").alias("updated_at"))
+        return union_all([narrow_to(history, days), day_ends, successors, firsts])

@@ -41,8 +41,8 @@ class HourlyEngagement(StreamingJob):
         self._tallies = KeyedTable(
             spark,
             self.folder / "tallies",
-            "hour_start timestamp, kind string, value string, events bigint, earlier_events bigint",
-            key=["hour_start", "kind", "value"],
+            "day date, hour_start timestamp, kind string, value string, events bigint, earlier_events bigint",
+            key=["day", "hour_start", "kind", "value"],
         )
         self._hours = ReplaceTable(
             spark,
@@ -74,7 +74,7 @@ class HourlyEngagement(StreamingJob):
     def _changed_tallies(self, changes: DataFrame, batch_id: int) -> DataFrame:
         key = self._tallies.key
         tallied = "stack(3, 'user', user_id, 'listing', listing_id, 'type', coalesce(event_type, '')) AS (kind, value)"
-        moves = changes.selectExpr("hour_start", tallied, "weight").where("value IS NOT NULL")
+        moves = changes.selectExpr("to_date(hour_start) AS day", "hour_start", tallied, "weight").dropna()
         return (
             union_all([moves, self._tallies.copies(before=batch_id, around=moves.select(*key))])
             .groupBy(*key)

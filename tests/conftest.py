@@ -9,7 +9,8 @@ import pytest
 from marketlake.operators import joins
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import build_session
-from marketlake.storage import keyed
+from marketlake.sources.landing import Landing
+from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.storage.paths import StoragePath
 from tests import made_up
 
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
             "spark.buffer.pageSize": "2m",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
@@ -36,6 +38,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -64,6 +68,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse", prefix=f"test_{uuid.uuid4().hex[:8]}_")
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Lands pages in the test's landing folder, and returns that."""
+    return lambda *pages: Landing(spark, tmp_path / "landing").land(made_up.frame(spark, list(pages), PAGE_SCHEMA))
+
+
 @pytest.fixture
 def stop_before_publishing(monkeypatch):
     """Makes the job fail, once, when it is about to publish the folder whose location ends in the given text."""
@@ -83,8 +93,7 @@ def stop_before_publishing(monkeypatch):
 
 @pytest.fixture(params=["keys broadcast", "too many keys to broadcast"])
 def either_lookup(request, monkeypatch):
-    """Runs the test once for each way in which a large table is narrowed down to the keys of a batch."""
-    monkeypatch.setattr(keyed, "READ_WHOLE_BYTES", 0)
+    """Runs the test once for each way in which a table is narrowed down to the keys of a batch."""
     if request.param != "keys broadcast":
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 

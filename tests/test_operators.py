@@ -63,11 +63,11 @@ def test_lookup_join_matches_keys_of_different_widths_and_keeps_orphans(spark):
     assert_rows(lookup_join(facts, dimension, ["id"]), [(1, "one"), (1, "one"), (2, None), (None, None)])
 
 
-def test_narrowing_keeps_every_match_and_nothing_outside_the_span(spark, either_lookup):
+def test_narrowing_keeps_exactly_the_matches(spark, either_lookup):
     times = [datetime(2026, 10, 25, hour, 30, 0, 1) for hour in range(6)]
     rows = literal_frame(spark, list(enumerate(times)), "id int, at timestamp")
     wanted = literal_frame(spark, [(times[1],), (times[1],), (times[3],), (None,)], "at timestamp")
-    assert sorted(row.id for row in narrow_to(rows, wanted).collect()) in ([1, 3], [1, 2, 3])
+    assert sorted(row.id for row in narrow_to(rows, wanted).collect()) == [1, 3]
     assert narrow_to(rows, wanted.limit(0)).isEmpty()
 
 

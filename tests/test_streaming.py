@@ -8,8 +8,11 @@ from functools import partialmethod
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from marketlake.catalogue import equivalent_sql
+from marketlake.plans.merge import MergedSalesFact
+from marketlake.session import union_all
 from marketlake.sources.feeds import EVENTS, LISTINGS, TRANSACTIONS, USERS
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import PAGE_SCHEMA
@@ -22,6 +25,7 @@ from marketlake.streaming.listings import CurrentListings, PriceHistory
 from marketlake.streaming.totals import DailySalesByCategory, HourlyEngagement
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.made_up import at, event, frame, listing, page, sale, user
+from tests.observing import observed
 
 
 @pytest.mark.parametrize(
@@ -118,3 +122,56 @@ def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path, file
     job.catch_up(replay(spark, tmp_path / "feed", LISTINGS.bronze_schema, batches=4))
     assert len(list(tmp_path.glob("job/listings/version=*"))) == 4
     assert_matches_sql(job.read(), awkward_tables, equivalent_sql(queries.stream_current_state))
+
+
+def test_a_large_replay_comes_in_more_batches_instead_of_larger_ones(spark, tmp_path):
+    spark.range(0, 6000, 1, 18).write.parquet(str(tmp_path / "feed"))
+    limit, sizes = 4 * max(file.stat().st_size for file in tmp_path.glob("feed/*.parquet")), []
+    stream = replay(spark, tmp_path / "feed", "id bigint", batches=2, batch_bytes=limit)
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert (len(sizes), sum(sizes)) == (5, 6000)
+
+
+def feeds_of(numbers, load_id: int) -> dict:
+    """One record of each feed for every `id`, which says how many half hours before the newest one it happened."""
+    time = "date_format(timestamp_seconds(1790000000 - 1800 * id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")"
+    values = {"text": "format_string('x%05d', 50000 - id)", "money": f"{load_id}D", "time": time}
+    numbers = numbers.withColumn("load_id", F.lit(load_id).cast("bigint"))
+    return {
+        feed: numbers.selectExpr(*(f"{values[kind]} AS {name}" for name, kind in feed.fields.items()), "load_id")
+        for feed in (EVENTS, LISTINGS, TRANSACTIONS)
+    }
+
+
+def engagement_step(spark, folder, batches):
+    HourlyEngagement(spark, folder).apply_batch(batches[-1][EVENTS], len(batches))
+
+
+def one_listings_history_step(spark, folder, batches):
+    PriceHistory(spark, folder).apply_batch(batches[-1][LISTINGS].withColumn("listing_id", F.lit("l1")), len(batches))
+
+
+def daily_sales_step(spark, folder, batches):
+    job = DailySalesByCategory(spark, folder)
+    job.apply_batch(job.combine(batches[-1][TRANSACTIONS], batches[-1][LISTINGS]), len(batches))
+
+
+def merge_step(spark, folder, batches):
+    feeds = (union_all(batch[feed] for batch in batches) for feed in (TRANSACTIONS, LISTINGS))
+    MergedSalesFact(spark, folder).merge(*feeds, through_load=len(batches))
+
+
+@pytest.mark.parametrize("step", [engagement_step, one_listings_history_step, daily_sales_step, merge_step])
+def test_a_batch_with_a_late_row_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, step):
+    shuffled = []
+    for stored in (300, 3000):
+        history = feeds_of(spark.range(0, stored, 1, 2), load_id=1)
+        batch = feeds_of(spark.range(-20, 0, 1, 1).union(spark.range(stored - 1, stored, 1, 1)), load_id=2)
+        step(spark, tmp_path / f"job-{stored}", [history])
+        with observed(spark, tmp_path / f"log-{stored}") as work:
+            step(spark, tmp_path / f"job-{stored}", [history, batch])
+        shuffled.append(work.shuffled_rows)
+    # A listing's history adds a few rows for each of its days, and nothing else may grow.
+    days_added = (3000 - 300) / 48
+    assert 0 < shuffled[1] <= shuffled[0] + (8 * days_added if step is one_listings_history_step else 10)
