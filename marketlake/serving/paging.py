@@ -1,14 +1,23 @@
-"""Cursor-linked pages. Records are ordered by time and id, and a cursor is the two joined by a vertical bar."""
+"""Cursor-linked pages.
+
+Records are ordered by their feed's paging time and their id. A cursor is the two joined by a vertical bar, and an
+`opaque` cursor is that text in URL-safe Base64.
+"""
 
 from __future__ import annotations
 
+import base64
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.literals import sql_text
 from marketlake.functions.times import format_wire_time, wire_text
+from marketlake.operators.joins import lookup_join
 from marketlake.operators.latest import latest_by
 from marketlake.operators.ordering import number_rows
-from marketlake.session import literal_frame, union_all
+from marketlake.session import union_all
 from marketlake.sources.feeds import TIME, Feed
 from marketlake.storage.paths import Location
 from marketlake.storage.scratch import materialize
@@ -17,19 +26,23 @@ from marketlake.storage.versions import VersionedFolder
 MAX_PAGE_SIZE = 500
 
 # The most deliveries whose ids are looked up in one step of the search for a page.
-_LONGEST_STRIDE = 64_000
+_LONGEST_STRIDE = 16_000
+
+Position = tuple[str, str]
 
 
-def page_after(bronze: DataFrame, feed: Feed, cursor: str | None, size: int = MAX_PAGE_SIZE) -> DataFrame:
+def page_after(
+    bronze: DataFrame, feed: Feed, cursor: str | None, size: int = MAX_PAGE_SIZE, opaque: bool = False
+) -> DataFrame:
     """The first `size` current records strictly after a cursor, or from the start, with `item_no` from 1.
 
-    Every row also has the page's `has_more` and `next_cursor`.
+    Every row also has the page's `has_more` and `next_cursor`. A cursor or size that is not valid is a `ValueError`.
     """
     _require_page_size(size)
-    time, identifier = feed.cursor_column, feed.id_column
-    records = _next_records(bronze, feed, _parse_cursor(cursor), size + 1)
+    time, identifier = feed.paging_column, feed.id_column
+    records = _next_records(bronze, feed, _parse_cursor(cursor, opaque), size + 1)
     head = records.selectExpr(*feed.staged_columns).drop("load_id").orderBy(time, identifier).limit(size + 1)
-    entry = F.struct(time, identifier, _cursor(feed).alias("cursor"), F.struct("*").alias("record"))
+    entry = F.struct(time, identifier, _cursor(feed, opaque).alias("cursor"), F.struct("*").alias("record"))
     return (
         head.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr(
@@ -41,58 +54,74 @@ def page_after(bronze: DataFrame, feed: Feed, cursor: str | None, size: int = MA
     )
 
 
-def _next_records(bronze: DataFrame, feed: Feed, position: tuple[str, str], wanted: int) -> DataFrame:
+def _next_records(bronze: DataFrame, feed: Feed, position: Position, wanted: int) -> DataFrame:
     """The current records that directly follow a position: at least `wanted` of them, or all that are left.
 
     The feed is neither sorted nor deduplicated as a whole. Each task offers its first few deliveries, and only
     their ids are resolved. If too many were copies, or were moved away by a correction, the search goes on.
     """
-    order = [feed.cursor_column, feed.id_column]
-    found, stride = [], 2 * wanted
-    while wanted > 0:
-        nearest = bronze.where(_after(feed, position)).select(*order).orderBy(*order).take(stride)
-        end = tuple(nearest[-1]) if nearest else position
-        identifiers = literal_frame(bronze.sparkSession, [row[1:] for row in nearest], f"{feed.id_column} string")
-        current = latest_by(bronze.join(identifiers, feed.id_column, "left_semi"), [feed.id_column], feed.recency)
-        found.append(materialize(current.where(_after(feed, position) & ~_after(feed, end)), "page"))
+    order = [feed.paging_column, feed.id_column]
+    found, stride = [bronze.limit(0)], 2 * wanted
+    while wanted > 0 and (nearest := bronze.where(_after(feed, position)).select(*order).orderBy(*order).take(stride)):
+        found.append(materialize(_current_among(bronze, feed, position, nearest), "page"))
         if len(nearest) < stride:
             break
-        position, wanted, stride = end, wanted - found[-1].count(), min(4 * stride, _LONGEST_STRIDE)
+        position, wanted, stride = nearest[-1], wanted - found[-1].count(), min(4 * stride, _LONGEST_STRIDE)
     return union_all(found)
 
 
-def _after(feed: Feed, position: tuple[str, str]) -> Column:
-    time, identifier = F.col(feed.cursor_column), F.col(feed.id_column)
+def _current_among(bronze: DataFrame, feed: Feed, start: Position, nearest: Sequence[Position]) -> DataFrame:
+    """Those of the `nearest` deliveries that no other copy outranks.
+
+    Whole rows are read only between their times. Of the rest of the feed, only the ids and ranks are.
+    """
+    end = nearest[-1]
+    inside = F.col(feed.paging_column).between(start[0], end[0]) & _after(feed, start) & ~_after(feed, end)
+    identifiers = ", ".join(sorted({sql_text(identifier) for _, identifier in nearest}))
+    rivals = bronze.where(f"{feed.id_column} IN ({identifiers})").select(feed.id_column, *feed.recency)
+    contenders = union_all([bronze.where(inside).withColumn("_is_whole", F.lit(True)), rivals])
+    return latest_by(contenders, [feed.id_column], [*feed.recency, "_is_whole"]).where("_is_whole").drop("_is_whole")
+
+
+def _after(feed: Feed, position: Position) -> Column:
+    time, identifier = F.col(feed.paging_column), F.col(feed.id_column)
     return (time > position[0]) | ((time == position[0]) & (identifier > position[1]))
 
 
-def _parse_cursor(cursor: str | None) -> tuple[str, str]:
+def _parse_cursor(cursor: str | None, opaque: bool) -> Position:
     if cursor is None:
         return "", ""
-    time, bar, identifier = cursor.partition("|")
+    text = base64.b64decode(cursor, "-_", validate=True).decode() if opaque else cursor
+    time, bar, identifier = text.partition("|")
     if not bar:
         raise ValueError(f"{cursor!r} is no cursor; expected TIME|ID")
     return wire_text(time), identifier
 
 
-def cut_into_pages(records: DataFrame, feed: Feed, size: int = MAX_PAGE_SIZE) -> DataFrame:
-    """All typed records, one per id, as rows of `page_no`, `items` in wire form, `next_cursor` and `has_more`."""
+def cut_into_pages(
+    records: DataFrame, feed: Feed, size: int = MAX_PAGE_SIZE, opaque: bool = False, per: Sequence[str] = ()
+) -> DataFrame:
+    """All typed records, one per id, as rows of `page_no`, `items` in wire form, `next_cursor` and `has_more`.
+
+    With `per`, each group of those columns, which may not be null, gets its own chain of pages.
+    """
     _require_page_size(size)
-    numbered = number_rows(records, [feed.cursor_column, feed.id_column])
+    numbered = number_rows(records, [*per, feed.paging_column, feed.id_column])
+    span = F.struct(F.min("position").alias("first"), F.max("position").alias("last")).alias("span")
+    if per:
+        numbered = lookup_join(numbered, materialize(numbered.groupBy(*per).agg(span), "spans"), per)
+    else:
+        numbered = numbered.withColumn("span", numbered.agg(span).scalar())
+
     item = F.struct(
         *(format_wire_time(name).alias(name) if kind == TIME else F.col(name) for name, kind in feed.fields.items())
     )
-    entry = F.struct("position", _cursor(feed).alias("cursor"), item.alias("item"))
-    pages = numbered.groupBy(F.expr(f"(position - 1) div {size} + 1 AS page_no")).agg(
-        F.sort_array(F.collect_list(entry)).alias("entries")
-    )
-    last = F.element_at("entries", -1)
-    return pages.withColumn("has_more", last["position"] < numbered.agg(F.max("position")).scalar()).select(
-        "page_no",
-        F.col("entries.item").alias("items"),
-        F.when(F.col("has_more"), last["cursor"]).alias("next_cursor"),
-        "has_more",
+    entry = F.struct("position", _cursor(feed, opaque).alias("cursor"), item.alias("item"))
+    pages = numbered.groupBy(*per, F.expr(f"(position - span.first) div {size} + 1 AS page_no")).agg(
+        F.sort_array(F.collect_list(entry)).alias("entries"), F.expr("bool_and(position < span.last) AS has_more")
     )
+    next_cursor = "if(has_more, element_at(entries, -1).cursor, NULL) AS next_cursor"
+    return pages.selectExpr(*per, "page_no", "entries.item AS items", next_cursor, "has_more")
 
 
 class PageExport(VersionedFolder):
@@ -113,8 +142,9 @@ class PageExport(VersionedFolder):
         return self.spark.read.json(str(self.path(self.latest())), schema)
 
 
-def _cursor(feed: Feed) -> Column:
-    return F.concat(format_wire_time(feed.cursor_column), F.lit("|"), feed.id_column)
+def _cursor(feed: Feed, opaque: bool) -> Column:
+    text = F.concat(format_wire_time(feed.paging_column), F.lit("|"), feed.id_column)
+    return F.translate(F.base64(text.cast("binary")), "+/\r\n", "-_") if opaque else text
 
 
 def _require_page_size(size: int) -> None:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models.lazy import Models
+from marketlake.operators.latest import latest_by
 from marketlake.serving.extracts import active_listings_at, changes_after, sales_from_listings, state_at, time_slice
-from marketlake.serving.paging import MAX_PAGE_SIZE, PageExport, page_after
-from marketlake.sources.feeds import EVENTS, LISTINGS
+from marketlake.serving.paging import MAX_PAGE_SIZE, PageExport, cut_into_pages, page_after
+from marketlake.sources.feeds import EVENTS, LISTINGS, LISTINGS_FULL
 from marketlake.sources.raw import RawTables
 from marketlake.storage.scratch import scratch_location
 from marketlake.storage.tables import ReplaceTable
@@ -64,6 +67,23 @@ def export_feed_pages(spark: SparkSession, data_dir: str, target: str | None = N
     )
 
 
+def page_full_extract(spark: SparkSession, data_dir: str, size: int = MAX_PAGE_SIZE) -> DataFrame:
+    """Cut each kept full extract into pages in order of placement, and give each listing's page and place."""
+    extracts = RawTables(spark, data_dir).extracts().selectExpr("extracted_at", *LISTINGS_FULL.staged_columns)
+    listings = latest_by(extracts, ["extracted_at", "listing_id"], LISTINGS_FULL.recency)
+    outline = replace(LISTINGS_FULL, fields={name: LISTINGS_FULL.fields[name] for name in ("listing_id", "created_at")})
+    pages = cut_into_pages(listings.select("extracted_at", *outline.fields), outline, size, True, ["extracted_at"])
+    return pages.selectExpr("*", "posexplode(items) AS (place, item)").selectExpr(
+        "extracted_at",
+        "item.listing_id",
+        "timestamp(item.created_at) AS created_at",
+        "page_no",
+        "place + 1 AS item_no",
+        "has_more",
+        "next_cursor",
+    )
+
+
 def derive_sales_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sale and platform fee that each sold listing implies."""
     return sales_from_listings(Models.open(spark, data_dir).model("listings_current"))

@@ -49,8 +49,15 @@ class Feed:
     @property
     def recency(self) -> list[str]:
         """Among the rows of one id, the greatest in these columns is the current one."""
+        if not self.incremental:
+            return [self.cursor_column]
         return [self.cursor_column, "load_id"] if self.versioned else ["load_id"]
 
+    @property
+    def paging_column(self) -> str:
+        """The time by which pages are ordered. For a full extract it is one that no change moves."""
+        return self.cursor_column if self.incremental else "created_at"
+
     @property
     def wire_types(self) -> dict[str, str]:
         """The Spark type of each field as it is delivered."""

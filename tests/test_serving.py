@@ -1,17 +1,18 @@
 from __future__ import annotations
 
+import base64
 import json
 
 import pytest
 
 from marketlake.models.lazy import Models
 from marketlake.serving.extracts import changes_after, time_slice
-from marketlake.serving.paging import PageExport, page_after
+from marketlake.serving.paging import PageExport, cut_into_pages, page_after
 from marketlake.serving.queries import active_extract
-from marketlake.sources.feeds import EVENTS, LISTINGS, USERS
+from marketlake.sources.feeds import EVENTS, LISTINGS, LISTINGS_FULL, USERS
 from marketlake.sources.raw import RawTables
 from tests.comparing import assert_rows
-from tests.made_up import event, frame, wire
+from tests.made_up import event, frame, listing, wire
 
 
 def test_a_slice_excludes_its_start_and_goes_by_the_corrected_time(spark):
@@ -46,6 +47,25 @@ def test_following_cursors_gives_every_record_once_even_if_all_share_a_second(sp
     assert (served, cursor) == (identifiers, None)
 
 
+def test_a_full_extract_is_paged_in_order_of_placement_with_opaque_cursors(spark):
+    placed = {"z": "08:00", "a" * 90 + "?>~": "09:00", "b'${x}": "09:00", "é": "09:00", "c": "09:30"}
+    rows = [listing(name, f"1{9 - place}:00", placed=time) for place, (name, time) in enumerate(placed.items())]
+    bronze = frame(spark, rows * 2, LISTINGS_FULL.bronze_schema)
+    served, cursors = [], [None]
+    for _ in range(3):
+        items = sorted(page_after(bronze, LISTINGS_FULL, cursors[-1], size=2, opaque=True).collect())
+        served += [item.listing_id for item in items]
+        cursors.append(items[0].next_cursor)
+    assert served == list(placed)
+    assert cursors[1] == base64.urlsafe_b64encode(f"{wire('09:00')}|{served[1]}".encode()).decode()
+
+    typed = bronze.distinct().selectExpr(*LISTINGS_FULL.staged_columns)
+    assert_rows(cut_into_pages(typed, LISTINGS_FULL, 2, True)["page_no", "next_cursor"], enumerate(cursors[1:], 1))
+    for cursor in ("not base64", "bm8gYmFy", "_w=="):
+        with pytest.raises(ValueError):
+            page_after(bronze, LISTINGS_FULL, cursor, opaque=True)
+
+
 def test_a_page_is_filled_past_a_flood_of_copies_and_records_that_moved(spark):
     rows = [event("flood", "10:00")] * 50
     for number in range(30):
