@@ -32,9 +32,11 @@ def named_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """One self-contained statement over the raw tables, or None for a query whose result is an estimate."""
     file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    statement = file.read_text()
+    return with_common_tables(file.read_text()) if file.is_file() else None
+
+
+def with_common_tables(statement: str) -> str:
+    """A statement, preceded by the definitions of the common tables that it reads."""
     used = _common_tables_in(statement)
     if not used:
         return statement

@@ -14,12 +14,13 @@ from marketlake.catalogue import Query, named_queries
 from marketlake.functions.times import utc
 from marketlake.ingest.bronze import NO_LOOKBACK, Bronze, OutOfOrderLoadError
 from marketlake.metrics.dashboard import tile_data
-from marketlake.metrics.definitions import METRIC_VIEWS
 from marketlake.metrics.view import UnknownNameError
 from marketlake.plans.build import build_warehouse
-from marketlake.plans.gate import run_gate
+from marketlake.plans.gate import GateReport, run_gate
+from marketlake.plans.history import APPLIED
 from marketlake.plans.refresh import refresh
 from marketlake.plans.register import FAILED, attach, register_bronze, sync_bronze
+from marketlake.plans.release import release
 from marketlake.plans.warehouse import Warehouse
 from marketlake.quality.freshness import freshness_at
 from marketlake.session import build_session
@@ -71,32 +72,47 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> int:
     return CHECK_FAILED if any(registration.status == FAILED for registration in registrations) else SUCCEEDED
 
 
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Join the small files that loads leave in bronze into a few for each date."""
+    bronze = Bronze(spark, args.bronze)
+    if not bronze.folder.exists():
+        raise FileNotFoundError(f"Nothing has been loaded at {args.bronze}")
+    for feed, dates in bronze.compact().items():
+        print(f"{feed}: {len(dates)} dates rewritten")
+
+
+def _build(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build silver, the snapshot, gold and the metric views from bronze, and show the assertions' outcomes."""
     warehouse = _warehouse(spark, args)
     with warehouse.exclusively():
-        outcomes = build_warehouse(warehouse, args.at)
-        warehouse.metrics.publish(METRIC_VIEWS)
+        known = warehouse.extract_outcomes.versions()
+        outcomes = build_warehouse(warehouse, args.at, _runs(spark, args))
     _deliver(outcomes.orderBy("status", "model", "column_name", "rule"), args)
+    return _report_extracts(warehouse, known)
 
 
-def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     """Ingest and build for every load that has landed since the last refresh."""
     warehouse = Warehouse(spark, args.warehouse, args.prefix)
-    runs = spark.read.parquet(args.runs) if args.runs else None
-    loads = refresh(warehouse, _landing(spark, args), runs, args.lookback, args.audit_extracts, args.build_once)
+    known = warehouse.extract_outcomes.versions()
+    loads = refresh(warehouse, _landing(spark, args), _runs(spark, args), args.lookback, args.build_once)
     print(f"Refreshed loads: {', '.join(map(str, loads)) or 'none'}")
+    return _report_extracts(warehouse, known)
 
 
 def _gate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Build and test all models in a throwaway namespace; fails unless they may be released."""
     warehouse = _warehouse(spark, args)
     sync_bronze(warehouse)
-    report = run_gate(warehouse)
-    for model, status, failed_assertions, _ in report.verdicts:
-        print(f"{model}: {status}" + (f" {failed_assertions} of its assertions" if failed_assertions else ""))
-    print("May be released" if report.releasable else "May not be released")
-    return SUCCEEDED if report.releasable else CHECK_FAILED
+    return _report_verdicts(run_gate(warehouse), "May be released")
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Set aside the records that break an assertion, and publish silver and gold from the rest if they pass."""
+    warehouse = _warehouse(spark, args)
+    with warehouse.exclusively():
+        sync_bronze(warehouse)
+        return _report_verdicts(release(warehouse), "Released")
 
 
 def _freshness(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -155,6 +171,27 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data, **{name: getattr(args, name) for name in _choices_of(query)}), args)
 
 
+def _report_extracts(warehouse: Warehouse, known: Sequence[int]) -> int:
+    """Name the full extracts that this run refused or found incomplete; any of them fails the check."""
+    outcomes = warehouse.extract_outcomes
+    notes = [outcomes.note(version) for version in outcomes.versions()[len(known) :]]
+    flawed = [note for note in notes if note["outcome"] != APPLIED]
+    for note in flawed:
+        print("The full extract of load {load_id} is {outcome}: {reason}".format(**note))
+    return CHECK_FAILED if flawed else SUCCEEDED
+
+
+def _report_verdicts(report: GateReport, if_passed: str) -> int:
+    for model, status, failed_assertions, _ in report.verdicts:
+        print(f"{model}: {status}" + (f" {failed_assertions} of its assertions" if failed_assertions else ""))
+    print(if_passed if report.releasable else "May not be released")
+    return SUCCEEDED if report.releasable else CHECK_FAILED
+
+
+def _runs(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.runs) if args.runs else None
+
+
 def _choices_of(query: Query) -> dict[str, str | int | None]:
     """A query's keyword arguments that can be typed as options, with their defaults."""
     defaults = {name: parameter.default for name, parameter in inspect.signature(query).parameters.items()}
@@ -193,8 +230,8 @@ def _assignment(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    warehouse, bronze, landing, lookback, moment, streamed, result = (
-        argparse.ArgumentParser(add_help=False) for _ in range(7)
+    warehouse, bronze, landing, lookback, runs, moment, streamed, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(8)
     )
     warehouse.add_argument("--warehouse", required=True, help="location of the warehouse")
     warehouse.add_argument("--prefix", default="", help="put before the namespace names bronze, silver and gold")
@@ -204,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
     lookback.add_argument(
         "--lookback", type=_hours, default=NO_LOOKBACK, metavar="HOURS", help="also take records this far behind"
     )
+    runs.add_argument("--runs", help="Parquet table of load_id and started_at; default: a load's first arrival")
     moment.add_argument("--at", type=utc, default=datetime.now(timezone.utc), help="ISO time of the run; default now")
     streamed.add_argument("--target", required=True, help="location of the job's tables and checkpoint")
     streamed.add_argument("--every", help='keep running at this interval, such as "1 minute"; default: catch up')
@@ -220,14 +258,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, landing, bronze, lookback, result)
     command("register", _register, warehouse)
-    command("build", _build, warehouse, moment, result)
+    command("compact", _compact, bronze)
+    command("build", _build, warehouse, runs, moment, result)
 
-    refreshing = command("refresh", _refresh, warehouse, landing, lookback)
-    refreshing.add_argument("--runs", help="Parquet table of load_id and started_at; default: first page's arrival")
-    refreshing.add_argument("--audit-extracts", action="store_true", help="an incomplete extract closes no listings")
+    refreshing = command("refresh", _refresh, warehouse, landing, lookback, runs)
     refreshing.add_argument("--build-once", action="store_true", help="rebuild gold only after the last new load")
 
     command("gate", _gate, warehouse)
+    command("release", _release, warehouse)
     command("freshness", _freshness, warehouse, moment)
 
     metric = command("metric", _metric, warehouse, result)

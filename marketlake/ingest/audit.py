@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.chains import reachable_nodes
+from marketlake.operators.joins import narrow_to
 from marketlake.operators.latest import latest_by
 from marketlake.session import union_all
 from marketlake.sources.pages import open_pages
-from marketlake.storage.scratch import materialize
+from marketlake.storage.scratch import cached, materialize
 
 
 def audit_polls(pages: DataFrame) -> DataFrame:
@@ -19,10 +20,7 @@ def audit_polls(pages: DataFrame) -> DataFrame:
     missing or was visited before; `resume_cursor` is the cursor to ask for again. Readable pages that the walk
     never meets are `pages_stranded`. Of several readable answers to one request, the lowest page id counts.
     """
-    readable = open_pages(pages).where("items IS NOT NULL")
-    readable = readable.select("poll_id", "page_id", "request_cursor", "next_cursor", F.size("items").alias("items"))
-    answers = materialize(latest_by(readable, ["poll_id", "request_cursor"], ["-page_id"]), "poll-pages")
-
+    answers = materialize(_answers(pages), "poll-pages")
     targets = answers.selectExpr("poll_id", "request_cursor AS next_cursor", "page_id AS successor")
     steps = answers.join(targets, ["poll_id", "next_cursor"], "left").withColumnRenamed("page_id", "node")
     longest = answers.groupBy("poll_id").count().agg(F.max("count")).first()[0] or 0
@@ -55,3 +53,22 @@ def audit_polls(pages: DataFrame) -> DataFrame:
             F.expr("max(broke_at) AS resume_cursor"),
         )
     )
+
+
+def all_polls_complete(pages: DataFrame) -> bool:
+    """Whether `audit_polls` calls every poll complete.
+
+    A walk can only break or loop at a cursor that is asked for more often than it is answered. One count finds
+    those, and only their polls are walked.
+    """
+    links = "stack(2, request_cursor, -1, next_cursor, int(next_cursor IS NOT NULL)) AS (cursor, asked)"
+    starts = pages.select("poll_id").distinct().withColumn("asked", F.lit(1))
+    balances = union_all([_answers(pages).selectExpr("poll_id", links), starts]).groupBy("poll_id", "cursor")
+    with cached(balances.agg(F.sum("asked").alias("open")).where("open > 0").select("poll_id")) as doubtful:
+        return doubtful.isEmpty() or audit_polls(narrow_to(pages, doubtful)).where("NOT complete").isEmpty()
+
+
+def _answers(pages: DataFrame) -> DataFrame:
+    readable = open_pages(pages).where("items IS NOT NULL")
+    readable = readable.select("poll_id", "page_id", "request_cursor", "next_cursor", F.size("items").alias("items"))
+    return latest_by(readable, ["poll_id", "request_cursor"], ["-page_id"])

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 from datetime import timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import utc, wire_text
+from marketlake.ingest.audit import all_polls_complete
+from marketlake.ingest.evolution import Inference, inferred_values
+from marketlake.ingest.tables import ExtractTable, IncrementalTable, Position
 from marketlake.operators.latest import latest_by
 from marketlake.session import run_concurrently, union_all
-from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, Feed
+from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, LISTINGS_FULL, Feed
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
+from marketlake.storage import catalog
+from marketlake.storage.lock import exclusive_run
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import cached
-from marketlake.storage.tables import AppendTable, ReplaceTable
-from marketlake.storage.versions import VersionedFolder
+from marketlake.storage.tables import AppendTable, LogTable
 
 LOAD_LOG_SCHEMA = (
     "feed string, load_id bigint, rejected bigint, skipped bigint, written bigint, "
@@ -37,72 +40,71 @@ class OutOfOrderLoadError(ValueError):
     """A load turned up after a later one had been applied."""
 
 
-class Position(NamedTuple):
-    """How far a table had come with a version. It is stored inside that version, so the two always agree."""
-
-    table_rows: int = 0
-    newest_cursor: str | None = None
-
-    def advanced(self, rows: int, newest_cursor: str | None) -> Position:
-        """The position after more rows were added. The cursor never moves back."""
-        return Position(self.table_rows + rows, max(filter(None, [self.newest_cursor, newest_cursor]), default=None))
-
-
 class Bronze:
     """The bronze tables under one location. A load is one version of each table, numbered by its load id."""
 
-    def __init__(self, spark: SparkSession, location: Location):
+    def __init__(self, spark: SparkSession, location: Location, inference: Inference = Inference()):
         self.spark = spark
         self.folder = StoragePath(spark, location).absolute()
+        self.inference = inference
         self.quarantine = AppendTable(spark, self.folder / "quarantine", FAULT_SCHEMA)
-        self._log = VersionedFolder(spark, self.folder / "load_log")
+        self._log = LogTable(spark, self.folder / "load_log", LOAD_LOG_SCHEMA)
 
-    def table(self, feed: Feed) -> AppendTable | ReplaceTable:
+    def table(self, feed: Feed) -> IncrementalTable | ExtractTable:
         """The feed's stored table."""
-        kind = AppendTable if feed.incremental else ReplaceTable
-        return kind(self.spark, self.folder / feed.name, feed.bronze_schema)
+        return (IncrementalTable if feed.incremental else ExtractTable)(self.spark, self.folder, feed)
 
     def read(self, feed: Feed) -> DataFrame:
-        """The feed's rows as they were delivered."""
+        """The declared columns of the feed's rows, as they were delivered. Its `table` has the others too."""
         return self.table(feed).read()
 
     def position(self, feed: Feed, before: int | None = None) -> Position:
-        """The feed's position now, or before a load. This reads one note and none of the data."""
-        table = self.table(feed)
-        version = table.latest(before)
-        return Position() if version is None else Position(**table.note(version))
+        """The feed's rows and newest cursor now, or before a load."""
+        return self.table(feed).position(before)
 
     def watermark(self, feed: Feed, before: int | None = None) -> str | None:
         """The greatest stored cursor of an incremental feed, or its initial watermark while it is empty."""
         return (self.position(feed, before).newest_cursor or feed.initial_watermark) if feed.incremental else None
 
-    def append_history(self, feed: Feed, rows: DataFrame) -> None:
+    def exclusively(self) -> AbstractContextManager[None]:
+        """A context in which no other job loads, compacts or builds on these tables."""
+        return exclusive_run(self.spark, self.folder / "lock")
+
+    def append_history(self, feed: Feed, rows: DataFrame, folder_per_load: bool = False) -> None:
         """Append rows that already carry load ids, leaving out the loads that the table has reached."""
-        table = self.table(feed)
-        if (reached := table.latest()) is not None:
-            rows = rows.where(F.col("load_id") > reached)
-        count, newest_cursor, last_load = rows.agg(F.count("*"), F.max(feed.cursor_column), F.max("load_id")).first()
-        if count:
-            table.append(rows, last_load, self.position(feed).advanced(count, newest_cursor)._asdict())
+        self.table(feed).take_over(rows, folder_per_load)
+        self._update_names(feed)
 
-    def seed(self, history: Callable[[Feed], DataFrame]) -> Bronze:
+    def seed(self, history: Callable[[Feed], DataFrame], folder_per_load: bool = False) -> Bronze:
         """Take over the four incremental feeds from elsewhere, with `append_history`."""
-        run_concurrently(self.spark, [partial(self.append_history, feed, history(feed)) for feed in INCREMENTAL_FEEDS])
+        appends = [partial(self.append_history, feed, history(feed), folder_per_load) for feed in INCREMENTAL_FEEDS]
+        run_concurrently(self.spark, appends)
         return self
 
-    def ingest(self, landing: Landing, lookback: timedelta = NO_LOOKBACK) -> list[int]:
-        """Apply the landed loads that have not been completed, oldest first, and return their ids."""
-        pending = sorted(set(landing.load_ids()) - set(self._log.versions()))
-        for load_id in pending:
-            self.load(landing.read(load_id), load_id, lookback)
+    def name(self, feed: Feed, name: str) -> None:
+        """Give a feed's table a name in the catalog. Every later load and compaction keeps that name up to date."""
+        if not (marker := self.folder / "names" / feed.name / name).exists():
+            marker.write_text("")
+        self.table(feed).name_as(name)
+
+    def ingest(self, landing: Landing, lookback: timedelta = NO_LOOKBACK, through_load: int | None = None) -> list[int]:
+        """Apply the landed loads that have not been completed, or those up to a given one, and return their ids."""
+        landed = {load_id for load_id in landing.load_ids() if through_load is None or load_id <= through_load}
+        if landed <= set(self._log.versions()):
+            return []
+        with self.exclusively():
+            pending = sorted(landed - set(self._log.versions()))
+            for load_id in pending:
+                self.load(landing.read(load_id), load_id, lookback)
         return pending
 
     def load(self, pages: DataFrame, load_id: int, lookback: timedelta = NO_LOOKBACK) -> None:
-        """Apply the pages of one load.
+        """Apply the pages of one load. The caller holds the lock.
 
         Records that are equal in id and cursor count once. An incremental feed takes those strictly after its
         watermark minus `lookback`; silver absorbs the repeats that a lookback lets in. The full extract is
-        replaced, and whatever cannot be loaded goes to the quarantine.
+        replaced, and notes whether all of its pages landed. Tables gain columns for undeclared and retyped fields,
+        and whatever cannot be loaded goes to the quarantine.
 
         Watermarks come from earlier loads only. A load that stopped halfway therefore decides exactly as it
         did the first time, and writes just the tables that it had not reached.
@@ -115,23 +117,37 @@ class Bronze:
             raise OutOfOrderLoadError(f"Load {load_id} comes after load {reached}; land it under a higher id")
 
         with cached(self._classify(pages, load_id, lookback)) as records:
-            tallies = self._tally(records, pages)
+            audit = partial(all_polls_complete, pages.where(F.col("feed") == LISTINGS_FULL.name))
+            counts = [partial(self._tally, records, pages), partial(self.inference.census, records.where("is_new"))]
+            complete, tallies, leaves = run_concurrently(self.spark, [audit, *counts])
             if undeclared := tallies.keys() - {feed.name for feed in FEEDS}:
                 log.warning("Load %s has pages of undeclared feeds, which are not loaded: %s", load_id, undeclared)
-            stores = [
-                partial(self._store, feed, self._new_rows(feed, records, tallies), load_id, tallies[feed.name])
-                for feed in FEEDS
-                if feed.name in tallies
-            ]
+            arrival = min((tally.arrival for tally in tallies.values() if tally.arrival is not None), default=None)
+
+            def store(feed: Feed) -> dict:
+                facts = {} if feed.incremental else {"complete": complete, "arrival_micros": arrival}
+                return self._store(feed, records, load_id, tallies[feed.name], leaves[feed.name], facts)
+
+            feeds = [feed for feed in FEEDS if feed.name in tallies]
             set_aside = partial(self.quarantine.append, faults(records).hint("rebalance"), load_id)
-            *outcomes, _ = run_concurrently(self.spark, [*stores, set_aside])
-        lines = "\n".join(map(json.dumps, outcomes))
-        self._log.publish(load_id, lambda draft: (draft / "outcomes.json").write_text(lines))
+            *outcomes, _ = run_concurrently(self.spark, [*(partial(store, feed) for feed in feeds), set_aside])
+        run_concurrently(self.spark, [partial(self._update_names, feed) for feed in feeds])
+        self._log.record(outcomes, load_id)
+
+    def compact(self, rows_per_file: int = 5_000_000) -> dict[str, list[str]]:
+        """Join the small files that loads leave into a few for each date, and return each feed's rewritten dates."""
+
+        def compact(feed: Feed) -> tuple[str, list[str]]:
+            dates = self.table(feed).compact(rows_per_file)
+            self._update_names(feed)
+            return feed.name, dates
+
+        with self.exclusively():
+            return dict(run_concurrently(self.spark, [partial(compact, feed) for feed in INCREMENTAL_FEEDS]))
 
     def load_log(self) -> DataFrame:
         """What each completed load did to each feed for which it had a page."""
-        self._log.folder.make_folder()
-        return self.spark.read.json(str(self._log.folder), LOAD_LOG_SCHEMA, recursiveFileLookup=True)
+        return self._log.read()
 
     def _classify(self, pages: DataFrame, load_id: int, lookback: timedelta) -> DataFrame:
         """Each distinct record once and each fault as often as it occurs, with whether it `is_new`."""
@@ -139,7 +155,8 @@ class Bronze:
             f"WHEN '{feed.name}' THEN cursor > '{wire_text(utc(self.watermark(feed, load_id)) - lookback)}'"
             for feed in INCREMENTAL_FEEDS
         )
-        records = parse_records(pages).selectExpr(
+        records = parse_records(pages).withColumn("undeclared", self.inference.undeclared_values())
+        records = records.selectExpr(
             "* EXCEPT (raw_text)",
             "if(reason IS NULL, NULL, raw_text) AS raw_text",
             "if(reason IS NULL, NULL, struct(page_id, item_no)) AS fault_at",
@@ -150,26 +167,23 @@ class Bronze:
     @staticmethod
     def _tally(records: DataFrame, pages: DataFrame) -> dict[str, Row]:
         """One row of counts per feed. The pages take part so that a feed without a single item has its row."""
-        counts = union_all([records, pages.select("feed")]).groupBy("feed").agg(
+        counts = union_all([records, pages.select("feed", "fetched_at")]).groupBy("feed").agg(
             F.expr("count_if(reason IS NOT NULL AND item_no > 0) AS rejected"),
             F.expr("count_if(reason IS NULL AND NOT is_new) AS skipped"),
             F.expr("count_if(reason IS NULL AND is_new) AS written"),
             F.expr("max(if(reason IS NULL AND is_new, cursor, NULL)) AS newest_cursor"),
+            F.expr("unix_micros(min(fetched_at)) AS arrival"),
         )
         return {row.feed: row for row in counts.collect()}
 
-    @staticmethod
-    def _new_rows(feed: Feed, records: DataFrame, tallies: dict[str, Row]) -> DataFrame:
-        """A feed with a small share of the load is regrouped, or it would leave a tiny file for every partition."""
-        rows = accepted(records, feed).where("is_new").select(f"{feed.name}.*")
-        is_minor = tallies[feed.name].written < 0.1 * sum(tally.written + tally.skipped for tally in tallies.values())
-        return rows.hint("rebalance") if is_minor else rows
-
-    def _store(self, feed: Feed, rows: DataFrame, load_id: int, tally: Row) -> dict:
-        start = self.position(feed, before=load_id) if feed.incremental else Position()
+    def _store(self, feed: Feed, records: DataFrame, load_id: int, tally: Row, leaves: list[str], facts: dict) -> dict:
+        table = self.table(feed)
+        start = table.position(before=load_id) if feed.incremental else Position()
         position = start.advanced(tally.written, tally.newest_cursor)
-        write = self.table(feed).append if feed.incremental else self.table(feed).replace
-        write(rows.withColumn("load_id", F.lit(load_id)), load_id, position._asdict())
+        columns = self.inference.extend(feed, table.inferred_columns(before=load_id), leaves, load_id)
+        stamp = [F.lit(load_id).cast("bigint").alias("load_id")] if feed.incremental else []
+        rows = accepted(records, feed).where("is_new").select(f"{feed.name}.*", *stamp, *inferred_values(columns))
+        table.store(rows.drop("_unparsed"), load_id, position, columns, **facts)
         return {
             "feed": feed.name,
             "load_id": load_id,
@@ -179,3 +193,10 @@ class Bronze:
             "table_rows": position.table_rows,
             "watermark": self.watermark(feed),
         }
+
+    def _update_names(self, feed: Feed) -> None:
+        """A name that this catalog does not have, or that has come to stand for other files, is left alone."""
+        for marker in (self.folder / "names" / feed.name).glob("*"):
+            name = marker.rpartition("/")[2]
+            if catalog.table_location(self.spark, name).startswith(f"{self.folder}/"):
+                self.table(feed).name_as(name)

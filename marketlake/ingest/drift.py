@@ -10,8 +10,10 @@ from marketlake.sources.pages import split_items
 
 JSON_OBJECT = "map<string,variant>"
 
-_VALUE_KIND = """
-    CASE regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)
+
+def value_kind(variant: str) -> str:
+    """SQL for the JSON type of a variant, except that whole numbers are `integer`."""
+    return f"""CASE regexp_extract(schema_of_variant({variant}), '^[A-Z]+', 0)
         WHEN 'STRING' THEN 'string'
         WHEN 'BOOLEAN' THEN 'boolean'
         WHEN 'BIGINT' THEN 'integer'
@@ -20,38 +22,20 @@ _VALUE_KIND = """
         WHEN 'ARRAY' THEN 'array'
         WHEN 'OBJECT' THEN 'object'
         ELSE 'null'
-    END
-"""
-
-
-def field_census(items: DataFrame, depth: int = 1) -> DataFrame:
-    """How many items of each feed and load hold a value of each `kind` at each `path` of field names.
-
-    Objects are opened down to `depth`. Kinds are the JSON types, except that whole numbers are `integer`.
-    """
-    fields = items.selectExpr(
-        "feed", "load_id", f"explode(try_cast(try_parse_json(raw_text) AS {JSON_OBJECT})) AS (name, value)"
-    ).selectExpr("feed", "load_id", "array(name) AS path", "value")
-    for _ in range(depth - 1):
-        fields = fields.selectExpr("*", f"explode_outer(try_cast(value AS {JSON_OBJECT})) AS (name, child)").selectExpr(
-            "feed",
-            "load_id",
-            "if(name IS NULL, path, array_append(path, name)) AS path",
-            "if(name IS NULL, value, child) AS value",
-        )
-    return fields.groupBy("feed", "load_id", "path", F.expr(_VALUE_KIND).alias("kind")).agg(
-        F.count("*").alias("item_count")
-    )
+    END"""
 
 
 def drift_report(pages: DataFrame) -> DataFrame:
     """Per feed, top-level field and JSON type: how often and in which loads it came, and if it is `declared`."""
     declared = " ".join(f"WHEN '{feed.name}' THEN field IN {tuple(feed.fields)}" for feed in FEEDS)
+    fields = f"explode(try_cast(try_parse_json(raw_text) AS {JSON_OBJECT})) AS (field, value)"
     return (
-        field_census(split_items(pages).where("item_no > 0"))
-        .groupBy("feed", F.expr("path[0] AS field"), F.expr("if(kind = 'integer', 'number', kind) AS json_type"))
+        split_items(pages)
+        .where("item_no > 0")
+        .selectExpr("feed", "load_id", fields)
+        .groupBy("feed", "field", F.expr(f"replace({value_kind('value')}, 'integer', 'number') AS json_type"))
         .agg(
-            F.sum("item_count").alias("item_count"),
+            F.count("*").alias("item_count"),
             F.min("load_id").alias("first_load_id"),
             F.max("load_id").alias("last_load_id"),
         )

@@ -1,36 +1,33 @@
-"""Bronze tables that widen by themselves when the API sends fields that nobody declared.
+"""Columns for what the API sends beyond a feed's declaration.
 
 - A new field becomes a column of the type that its values have.
 - A nested object is flattened: `shipping.cost_eur` becomes `shipping__cost_eur`.
-- A field that changes type widens its column, from whole numbers to doubles and from anything to text.
+- A field that changes type, declared or not, gets a second column such as `price_eur__string`.
 
-Stored files are never rewritten. Each version notes the columns it was written with, and is cast on reading.
+Columns are only ever added, so stored files are never rewritten and one scan reads them all. `widened` shows the
+columns of one field as one again: whole numbers widen to doubles, and anything else to text.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import partial
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.ingest.drift import JSON_OBJECT, field_census
-from marketlake.session import literal_frame, run_concurrently, union_all
-from marketlake.sources.feeds import Feed
-from marketlake.sources.landing import Landing
-from marketlake.sources.pages import parse_records
-from marketlake.storage.paths import Location
-from marketlake.storage.versions import VersionedFolder
+from marketlake.ingest.drift import JSON_OBJECT, value_kind
+from marketlake.session import literal_frame
+from marketlake.sources.feeds import FEEDS, Feed
 
-# Objects nested deeper than this are kept whole, as JSON text.
-FLATTEN_DEPTH = 3
+OTHER_FIELDS = "other_fields"
 
-# A feed that uses data as field names would make a table without end. Past this many it is refused, not cut.
-MAX_FIELD_KINDS = 10_000
+_RESERVED_NAMES = {"load_id", "cursor_date", "segment", OTHER_FIELDS}
 
+# The type of column that each kind of value gets, and the kinds that a declared column takes as they are.
 _COLUMN_TYPES = {
     "boolean": "boolean",
     "integer": "bigint",
@@ -39,161 +36,163 @@ _COLUMN_TYPES = {
     "array": "array<string>",
     "object": "string",
 }
+_FITTING_KINDS = {"double": "'integer', 'number'", "boolean": "'boolean'"}
 
 
-@dataclass(frozen=True)
-class StoredColumn:
-    """A column, the JSON path that fills it, and the loads that added it and last widened it, if any did."""
+class StoredColumn(NamedTuple):
+    """A column and the load that added it. It holds one `leaf`: a kind of value, a colon, and a JSON list of names."""
 
     name: str
-    path: list[str]
     data_type: str
+    leaf: str
     added_by_load: int | None = None
-    widened_by_load: int | None = None
-
-
-def widen(columns: Sequence[StoredColumn], seen: Iterable[tuple[list[str], str]], load_id: int) -> list[StoredColumn]:
-    """The columns that also hold every path and kind of value that was `seen` in a load."""
-    by_path = {tuple(column.path): column for column in columns}
-    for path, kind in sorted(seen):
-        needed = _COLUMN_TYPES[kind]
-        column = by_path.get(tuple(path))
-        if column is None:
-            name = _free_name(path, {"load_id", *(other.name for other in by_path.values())})
-            column = StoredColumn(name, path, needed, added_by_load=load_id)
-        elif (common := _common_type(column.data_type, needed)) != column.data_type:
-            is_new = column.added_by_load == load_id
-            column = replace(column, data_type=common, widened_by_load=None if is_new else load_id)
-        by_path[tuple(path)] = column
-    return list(by_path.values())
-
-
-class EvolvingTable(VersionedFolder):
-    """An append-only feed table that starts with the declared fields. Versions are numbered by load id."""
-
-    def __init__(self, spark: SparkSession, location: Location, feed: Feed):
-        super().__init__(spark, location)
-        self.feed = feed
-
-    def columns(self) -> list[StoredColumn]:
-        """The table's columns, apart from `load_id`."""
-        if (version := self.latest()) is not None:
-            return self._columns_of(version)
-        return [StoredColumn(name, [name], data_type) for name, data_type in self.feed.wire_types.items()]
-
-    def seed(self, history: DataFrame) -> None:
-        """Start an empty table with bronze rows of the declared schema."""
-        last_load = history.agg(F.max("load_id")).first()[0]
-        if last_load is not None and self.latest() is None:
-            self._append(history, last_load, self.columns())
-
-    def append_items(self, items: DataFrame, load_id: int, seen: Iterable[tuple[list[str], str]]) -> None:
-        """Append the JSON in `raw_text`, after widening the table for the paths and kinds `seen` in it."""
-        columns = widen(self.columns(), seen, load_id)
-        parsed = items.selectExpr(f"CAST(parse_json(raw_text) AS {JSON_OBJECT}) AS item")
-        self._append(parsed.select(*map(_extract, columns), F.expr(f"{load_id}L AS load_id")), load_id, columns)
-
-    def read(self) -> DataFrame:
-        """All rows with today's columns. There is one scan for each shape that the table has had."""
-        columns, versions = self.columns(), self.versions()
-        parts = [literal_frame(self.spark, [], _schema(columns))]
-        while versions:
-            shape = self._columns_of(versions[-1])
-            start = versions.index(self.note(versions[-1])["shape_since"])
-            stored = self.spark.read.schema(_schema(shape)).parquet(*(str(self.path(v)) for v in versions[start:]))
-            parts.append(stored.select(*map(_upcast, shape, columns), "load_id"))
-            versions = versions[:start]
-        return union_all(parts)
-
-    def describe(self) -> DataFrame:
-        """One row per column: its type and origin, and in how many of the stored rows it has a value."""
-        columns = self.columns()
-        counts = self.read().agg(F.count("*").alias("load_id"), *(F.count(c.name).alias(c.name) for c in columns))
-        filled = counts.unpivot(F.col("load_id").alias("table rows"), [c.name for c in columns], "name", "filled_rows")
-        declared = literal_frame(
-            self.spark,
-            [(c.name, c.data_type, c.added_by_load, c.widened_by_load) for c in columns],
-            "name string, data_type string, added_by_load bigint, widened_by_load bigint",
-        )
-        return declared.join(filled, "name").selectExpr(
-            f"'{self.feed.name}' AS feed",
-            "name AS column_name",
-            *declared.columns[1:],
-            "filled_rows",
-            "`table rows` AS table_rows",
-        )
-
-    def _columns_of(self, version: int) -> list[StoredColumn]:
-        return [StoredColumn(**column) for column in self.note(version)["columns"]]
-
-    def _append(self, rows: DataFrame, load_id: int, columns: list[StoredColumn]) -> None:
-        previous = self.latest()
-        unchanged = previous is not None and columns == self._columns_of(previous)
-        note = {
-            "columns": list(map(asdict, columns)),
-            "shape_since": self.note(previous)["shape_since"] if unchanged else load_id,
-        }
-        self.publish(load_id, lambda draft: rows.write.parquet(str(draft)), note)
-
-
-def load_evolving(landing: Landing, tables: Sequence[EvolvingTable]) -> None:
-    """Append the loadable records of every landed load that a table has not reached. No watermark applies."""
-    run_concurrently(landing.spark, [partial(_catch_up, table, landing) for table in tables])
-
-
-def _catch_up(table: EvolvingTable, landing: Landing) -> None:
-    def loadable(pages: DataFrame) -> DataFrame:
-        return parse_records(pages, [table.feed]).where("reason IS NULL")
-
-    reached = table.latest()
-    pending = [load_id for load_id in landing.load_ids() if reached is None or load_id > reached]
-    if not pending:
-        return
-    novelties = _first_sightings(loadable(landing.read().where(F.col("load_id").between(pending[0], pending[-1]))))
-    for load_id in pending:
-        seen = [(row.path, row.kind) for row in novelties if row.load_id == load_id]
-        table.append_items(loadable(landing.read(load_id)), load_id, seen)
-
-
-def _first_sightings(items: DataFrame) -> list[Row]:
-    """Each path and kind of value with the first load that has it, which is the only one it can widen in."""
-    census = field_census(items, FLATTEN_DEPTH).where("kind <> 'null'")
-    sightings = census.groupBy("path", "kind").agg(F.min("load_id").alias("load_id")).take(MAX_FIELD_KINDS + 1)
-    if len(sightings) > MAX_FIELD_KINDS:
-        raise ValueError(f"The feed has more than {MAX_FIELD_KINDS} distinct fields, too many to make columns of")
-    return sightings
-
-
-def _common_type(one: str, other: str) -> str:
-    if one == other:
-        return one
-    return "double" if {one, other} == {"bigint", "double"} else "string"
-
-
-def _free_name(path: Sequence[str], taken: set[str]) -> str:
+
+    @property
+    def path(self) -> tuple[str, ...]:
+        """The names that lead to the field."""
+        return _path_of(self.leaf)
+
+
+@dataclass(frozen=True)
+class Inference:
+    """How far undeclared fields become columns. No value is lost to either bound.
+
+    Objects below `depth` stay whole, as JSON text. Once a table has `max_columns` inferred columns, as it will if
+    a feed uses data for field names, further fields go into the one map column `other_fields`.
+    """
+
+    depth: int = 3
+    max_columns: int = 500
+
+    def undeclared_values(self) -> Column:
+        """For a row of `parse_records`, each leaf that its feed's columns cannot hold with its value as text."""
+        fits = " ".join(f"WHEN '{feed.name}' THEN {_fits_declaration(feed)}" for feed in FEEDS)
+        # An item that names a field twice is no variant, and is kept whole.
+        item = f"nvl(try_cast(try_parse_json(raw_text) AS {JSON_OBJECT}), map('item', CAST(raw_text AS variant)))"
+        leaves = f"""transform(filter(map_entries({item}), field -> NOT CASE feed {fits} END),
+                               field -> struct(array(field.key) AS path, field.value AS value))"""
+        children = f"map_entries(try_cast(leaf.value AS {JSON_OBJECT}))"
+        child = "child -> struct(array_append(leaf.path, child.key) AS path, child.value AS value)"
+        for _ in range(self.depth - 1):
+            opened = f"if(size({children}) > 0, transform({children}, {child}), array(leaf))"
+            leaves = f"flatten(transform({leaves}, leaf -> {opened}))"
+        entry = f"leaf -> struct(concat({value_kind('leaf.value')}, ':', to_json(leaf.path)), string(leaf.value))"
+        values = f"map_from_entries(transform(filter({leaves}, leaf -> string(leaf.value) IS NOT NULL), {entry}))"
+
+        declared = " ".join(f"WHEN '{feed.name}' THEN array{tuple(feed.fields)}" for feed in FEEDS)
+        has_others = f"size(array_except(json_object_keys(raw_text), CASE feed {declared} END)) > 0"
+        return F.expr(f"if(reason IS NULL AND (is_retyped OR {has_others}), {values}, NULL)")
+
+    def census(self, records: DataFrame) -> dict[str, list[str]]:
+        """Each feed's leaves in the column `undeclared`, commonest first: enough to fill its table, and one more."""
+        counted = records.select("feed", F.explode(F.map_keys("undeclared")).alias("leaf")).groupBy("feed", "leaf")
+        place = F.row_number().over(Window.partitionBy("feed").orderBy(F.desc("count"), "leaf"))
+        ranked = counted.count().select(place.alias("place"), "feed", "leaf").where(f"place <= {self.max_columns + 1}")
+        leaves = {feed.name: [] for feed in FEEDS}
+        for _, feed, leaf in sorted(ranked.collect()):
+            leaves[feed].append(leaf)
+        return leaves
+
+    def extend(
+        self, feed: Feed, inferred: Sequence[StoredColumn], leaves: Iterable[str], load_id: int
+    ) -> list[StoredColumn]:
+        """The inferred columns that also hold the leaves of a load."""
+        columns = [*_declared(feed), *inferred]
+        for leaf in leaves:
+            if any(column.leaf == leaf or column.name == OTHER_FIELDS for column in columns):
+                continue
+            if len(columns) < len(feed.fields) + self.max_columns:
+                data_type = _COLUMN_TYPES[leaf.partition(":")[0]]
+                columns.append(StoredColumn(_free_name(leaf, columns), data_type, leaf, load_id))
+            else:
+                columns.append(StoredColumn(OTHER_FIELDS, "map<string,string>", "other:[]", load_id))
+        return columns[len(feed.fields) :]
+
+
+def inferred_values(inferred: Sequence[StoredColumn]) -> list[Column]:
+    """The inferred columns of a record, from its map `undeclared`."""
+
+    def value(column: StoredColumn) -> Column:
+        if column.name == OTHER_FIELDS:
+            others = F.map_filter("undeclared", lambda leaf, _: ~leaf.isin([other.leaf for other in inferred]))
+            return F.when(F.size(others) > 0, others)
+        text = F.col("undeclared")[column.leaf]
+        return F.from_json(text, column.data_type) if column.leaf.startswith("array") else text.cast(column.data_type)
+
+    return [value(column).alias(column.name) for column in inferred]
+
+
+def widened(stored: DataFrame, feed: Feed, inferred: Sequence[StoredColumn]) -> DataFrame:
+    """Stored rows with one column for each field, of a type that holds every value it has had."""
+
+    def as_one(columns: list[StoredColumn]) -> Column:
+        data_type = _common_type(columns)
+        values = [
+            F.to_json(name) if own == "array<string>" != data_type else F.col(name).cast(data_type)
+            for name, own, *_ in columns
+        ]
+        return F.coalesce(*values).alias(columns[0].name)
+
+    return stored.select(*map(as_one, _by_field(feed, inferred)), *(["load_id"] if feed.incremental else []))
+
+
+def describe_fields(stored: DataFrame, feed: Feed, inferred: Sequence[StoredColumn]) -> DataFrame:
+    """One row per `widened` column: its type, the loads that added and last widened it, and its filled rows."""
+    fields = []
+    for columns in _by_field(feed, inferred):
+        data_type, first = _common_type(columns), columns[0]
+        decisive = next(column for end, column in enumerate(columns, 1) if _common_type(columns[:end]) == data_type)
+        widened_by = None if decisive.added_by_load == first.added_by_load else decisive.added_by_load
+        fields.append((feed.name, first.name, data_type, first.added_by_load, widened_by))
+    schema = "feed string, column_name string, data_type string, added_by_load bigint, widened_by_load bigint"
+    described, names = literal_frame(stored.sparkSession, fields, schema), [name for _, name, *_ in fields]
+
+    counts = widened(stored, feed, inferred).agg(F.count("*"), *map(F.count, names)).toDF("_rows", *names)
+    filled = counts.unpivot("_rows", names, "column_name", "filled_rows")
+    return described.join(filled, "column_name").selectExpr(*described.columns, "filled_rows", "_rows AS table_rows")
+
+
+def _declared(feed: Feed) -> list[StoredColumn]:
+    return [StoredColumn(name, data_type, f'declared:["{name}"]') for name, data_type in feed.wire_types.items()]
+
+
+def _fits_declaration(feed: Feed) -> str:
+    """SQL for whether a declared column takes `field`. One of text takes any value, as its JSON."""
+    cases = (
+        f"WHEN '{name}' THEN "
+        + ("true" if data_type == "string" else f"{value_kind('field.value')} IN ({_FITTING_KINDS[data_type]})")
+        for name, data_type in feed.wire_types.items()
+    )
+    return f"CASE field.key {' '.join(cases)} ELSE false END"
+
+
+def _by_field(feed: Feed, inferred: Sequence[StoredColumn]) -> list[list[StoredColumn]]:
+    fields: dict[tuple[str, ...], list[StoredColumn]] = {}
+    for column in [*_declared(feed), *inferred]:
+        fields.setdefault(column.path, []).append(column)
+    return list(fields.values())
+
+
+def _common_type(columns: Sequence[StoredColumn]) -> str:
+    types = {column.data_type for column in columns}
+    if len(types) == 1:
+        return types.pop()
+    return "double" if types == {"bigint", "double"} else "string"
+
+
+def _path_of(leaf: str) -> tuple[str, ...]:
+    return tuple(json.loads(leaf.partition(":")[2]))
+
+
+def _free_name(leaf: str, columns: Sequence[StoredColumn]) -> str:
     """A plain lower-case name; fields that differ only in case or punctuation are told apart by a number."""
+    path = _path_of(leaf)
     stem = "__".join(re.sub(r"[^a-z0-9]+", "_", part.lower()) for part in path)
     stem = stem if stem[:1].isalpha() else f"field_{stem}"
-    name, number = stem, 1
+    if namesake := next((column for column in columns if column.path == path), None):
+        stem = f"{namesake.name}__{leaf.partition(':')[0]}"
+    taken, name, number = _RESERVED_NAMES | {column.name for column in columns}, stem, 1
     while name in taken:
         number += 1
         name = f"{stem}_{number}"
     return name
-
-
-def _schema(columns: Sequence[StoredColumn]) -> str:
-    return ", ".join([*(f"`{column.name}` {column.data_type}" for column in columns), "load_id bigint"])
-
-
-def _extract(column: StoredColumn) -> Column:
-    value = F.col("item")[column.path[0]]
-    for name in column.path[1:]:
-        value = value.try_cast(JSON_OBJECT)[name]
-    # Only an object can fail this cast, and its fields have columns of their own.
-    return value.try_cast(column.data_type).alias(column.name)
-
-
-def _upcast(stored: StoredColumn, wanted: StoredColumn) -> Column:
-    if stored.data_type.startswith("array") and wanted.data_type == "string":
-        return F.to_json(stored.name).alias(stored.name)
-    return F.col(stored.name).cast(wanted.data_type)

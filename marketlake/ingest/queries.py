@@ -13,10 +13,9 @@ from marketlake.ingest.arrivals import deliveries, lateness_profile, lookback_ef
 from marketlake.ingest.audit import audit_polls
 from marketlake.ingest.bronze import Bronze
 from marketlake.ingest.drift import drift_report
-from marketlake.ingest.evolution import EvolvingTable, load_evolving
 from marketlake.ingest.quarantine import Quarantine
 from marketlake.session import run_concurrently, union_all
-from marketlake.sources.feeds import INCREMENTAL_FEEDS, LISTINGS, LISTINGS_FULL, TRANSACTIONS
+from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, LISTINGS, LISTINGS_FULL, TRANSACTIONS, Feed
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import parse_item, split_items, typed_fields
 from marketlake.sources.raw import RawTables
@@ -25,11 +24,7 @@ from marketlake.storage.scratch import scratch_location
 
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start bronze from the feed tables, load the fetched pages into it, and return the log of those loads."""
-    raw = RawTables(spark, data_dir)
-    bronze = Bronze(spark, scratch_location(spark, "bronze"))
-    landing, _ = run_concurrently(spark, [partial(_landed, raw.pages()), partial(bronze.seed, raw.feed)])
-    bronze.ingest(landing)
-    return bronze.load_log()
+    return _loaded(RawTables(spark, data_dir)).load_log()
 
 
 def append_load(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=6)) -> DataFrame:
@@ -67,13 +62,27 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the fetched pages into self-widening copies of the feed tables, and describe the resulting columns."""
-    raw = RawTables(spark, data_dir)
-    tables = [EvolvingTable(spark, scratch_location(spark, feed.name), feed) for feed in INCREMENTAL_FEEDS]
-    seeds = [partial(table.seed, raw.feed(table.feed)) for table in tables]
-    landing, *_ = run_concurrently(spark, [partial(_landed, raw.pages()), *seeds])
-    load_evolving(landing, tables)
-    return union_all(table.describe() for table in tables)
+    """Load the fetched pages of all five feeds into bronze, and describe the columns that its tables end up with."""
+    bronze = _loaded(RawTables(spark, data_dir))
+    return union_all(bronze.table(feed).describe() for feed in FEEDS)
+
+
+def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feeds in separate files per load, compact them by date, and summarise each date and its files."""
+    bronze = Bronze(spark, scratch_location(spark, "bronze"))
+    bronze.seed(RawTables(spark, data_dir).feed, folder_per_load=True).compact()
+
+    def dates(feed: Feed) -> DataFrame:
+        rows = bronze.read(feed).withColumn("file", F.input_file_name())
+        return rows.groupBy(F.lit(feed.name).alias("feed"), F.to_date(feed.cursor_column).alias("cursor_date")).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(feed.id_column).alias("distinct_ids"),
+            F.count_distinct("load_id").alias("loads"),
+            F.max(F.to_timestamp(feed.cursor_column)).alias("newest_at"),
+            F.count_distinct("file").alias("file_count"),
+        )
+
+    return union_all(map(dates, INCREMENTAL_FEEDS))
 
 
 def incremental_load(spark: SparkSession, data_dir: str, lookback: timedelta = timedelta(hours=6)) -> DataFrame:
@@ -92,5 +101,12 @@ def lookback_tradeoff(spark: SparkSession, data_dir: str, hours: Sequence[int] =
     return lookback_effects(deliveries(RawTables(spark, data_dir).feed), hours)
 
 
+def _loaded(raw: RawTables) -> Bronze:
+    bronze = Bronze(raw.spark, scratch_location(raw.spark, "bronze"))
+    landing, _ = run_concurrently(raw.spark, [partial(_landed, raw.pages()), partial(bronze.seed, raw.feed)])
+    bronze.ingest(landing)
+    return bronze
+
+
 def _landed(pages: DataFrame) -> Landing:
     return Landing(pages.sparkSession, scratch_location(pages.sparkSession, "landing")).land(pages)

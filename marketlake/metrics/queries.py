@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.metrics import dashboard
 from marketlake.metrics.definitions import ENGAGEMENT, LISTING_STOCK, METRIC_VIEWS, SALES
+from marketlake.metrics.sql_views import DATASETS, measures_by, publish_sql_views
+from marketlake.models.gold import GOLD_INPUTS
 from marketlake.models.lazy import Models
 from marketlake.plans.build import build_gold
 from marketlake.plans.scratch import scratch_warehouse
+from marketlake.plans.warehouse import GOLD, Warehouse
+from marketlake.session import union_all
 from marketlake.sources.raw import RawTables
 
 
@@ -42,12 +46,27 @@ def metric_dimension_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold, publish the metric views over it, and give the total of every published measure."""
-    warehouse = scratch_warehouse(RawTables(spark, data_dir), ["listings_current", "users", "transactions", "events"])
-    build_gold(warehouse)
+    warehouse = _with_gold(spark, data_dir)
     warehouse.metrics.publish(METRIC_VIEWS)
     return warehouse.metrics.totals()
 
 
+def sql_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build gold, publish the metric views and dashboard datasets in the catalog, and read them all with SQL."""
+    gold = _with_gold(spark, data_dir).namespaces[GOLD]
+    publish_sql_views(spark, gold)
+
+    def figures(name: str, rows: DataFrame) -> DataFrame:
+        label, *measures = ["NULL", *rows.columns] if name == "kpi_totals" else rows.columns
+        doubles = (f"double({measure}) AS {measure}" for measure in measures)
+        labelled = rows.selectExpr(f"'{name}' AS view_name", f"string({label}) AS label", *doubles)
+        return labelled.unpivot(["view_name", "label"], measures, "measure", "value")
+
+    answers = {f"mv_{view.name}": measures_by(spark, f"{gold}.mv_{view.name}", "category") for view in METRIC_VIEWS}
+    answers |= {name: spark.sql(f"SELECT * FROM {gold}.{name}") for name in DATASETS}
+    return union_all(figures(name, rows) for name, rows in answers.items())
+
+
 def kpi_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures in one row: sales value, sales, fees, median hours to sell and conversion."""
     return dashboard.headline_figures(Models.open(spark, data_dir))
@@ -81,3 +100,9 @@ def gmv_per_kyc(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of all nine dashboard tiles."""
     return dashboard.tile_data(Models.open(spark, data_dir))
+
+
+def _with_gold(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = scratch_warehouse(RawTables(spark, data_dir), GOLD_INPUTS)
+    build_gold(warehouse)
+    return warehouse

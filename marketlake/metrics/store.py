@@ -31,9 +31,7 @@ class MetricStore:
 
     def views(self) -> dict[str, MetricView]:
         """The published views by name."""
-        version = self._definitions.latest()
-        stored = {} if version is None else self._definitions.note(version)
-        return {name: MetricView.from_dict(definition) for name, definition in stored.items()}
+        return {name: MetricView.from_dict(stored) for name, stored in self._definitions.latest_note().items()}
 
     def query(
         self, view: str, dimensions: Sequence[str] = (), measures: Sequence[str] = (), where: Filters | None = None

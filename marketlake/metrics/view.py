@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -99,8 +99,7 @@ class MetricView:
         require_known(f"dimension of {self.name}", [*dimensions, *where], self.dimensions)
         require_known(f"measure of {self.name}", measures, self.measures)
         expressions = [*(self.dimensions[name] for name in [*dimensions, *where]), *map(self.measures.get, measures)]
-        # Every word counts as a column that may be used; one too many costs a join at worst.
-        words = set(re.findall(r"\w+", " ".join(expressions).lower()))
+        words = words_in(expressions)
         joins = [join for join in self.joins if join.name.lower() in words]
 
         rows = models.model(self.source, words | {join.foreign_key for join in joins})
@@ -114,6 +113,11 @@ class MetricView:
         return rows.selectExpr("*", *(f"{self.dimensions[name]} AS {_slot(name)}" for name in dimensions))
 
 
+def words_in(expressions: Iterable[str]) -> set[str]:
+    """Every name that SQL expressions may use as a column, in lower case. One too many costs a join at worst."""
+    return set(re.findall(r"\w+", " ".join(expressions).lower()))
+
+
 def require_known(kind: str, names: Collection[str], known: Collection[str]) -> None:
     """Raise `UnknownNameError` for the first of `names` that is not known."""
     for name in names:

@@ -16,6 +16,10 @@ from marketlake.functions.times import whole_hours
 from marketlake.operators.joins import lookup_join
 from marketlake.session import union_all
 
+# The columns that each fact takes from its listing.
+SALE_ATTRIBUTES = ("category", "subcategory", "brand", "city")
+EVENT_ATTRIBUTES = ("category", "brand", "city")
+
 
 def listing_dimension(listings: DataFrame) -> DataFrame:
     """Current listings with their time on the market, which ends at the last change rather than now."""
@@ -61,9 +65,8 @@ def own_sale_columns(sales: DataFrame) -> DataFrame:
 def sales_fact(sales: DataFrame, listings: DataFrame) -> DataFrame:
     """Sales with their listing's attributes and the hours it took to sell."""
     own = own_sale_columns(sales)
-    attributes = ["category", "subcategory", "brand", "city"]
-    return lookup_join(own, listings.select("listing_id", "created_at", *attributes), ["listing_id"]).select(
-        *own.columns, *attributes, whole_hours("created_at", "sold_at").alias("hours_to_sell")
+    return lookup_join(own, listings.select("listing_id", "created_at", *SALE_ATTRIBUTES), ["listing_id"]).select(
+        *own.columns, *SALE_ATTRIBUTES, whole_hours("created_at", "sold_at").alias("hours_to_sell")
     )
 
 
@@ -75,9 +78,8 @@ def own_event_columns(events: DataFrame) -> DataFrame:
 def event_fact(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Events with their listing's attributes."""
     own = own_event_columns(events)
-    attributes = ["category", "brand", "city"]
-    return lookup_join(own, listings.select("listing_id", *attributes), ["listing_id"]).select(
-        *own.columns, *attributes
+    return lookup_join(own, listings.select("listing_id", *EVENT_ATTRIBUTES), ["listing_id"]).select(
+        *own.columns, *EVENT_ATTRIBUTES
     )
 
 
@@ -86,7 +88,7 @@ class GoldTable:
     """A table that `build` makes from the silver models named in `reads`.
 
     `own_columns` gives the same rows from the first of those models alone, with only the columns that need no
-    join. Files are sorted by `clustered_by`, so that filters on it can skip most of each file.
+    join. Each value of `partitioned_by` has its own folder, so a question about one day opens no other.
     """
 
     name: str
@@ -94,7 +96,7 @@ class GoldTable:
     reads: tuple[str, ...]
     build: Callable[..., DataFrame]
     own_columns: Callable[[DataFrame], DataFrame] | None = None
-    clustered_by: str | None = None
+    partitioned_by: str | None = None
 
 
 DIM_LISTINGS = GoldTable(
@@ -118,7 +120,7 @@ FCT_TRANSACTIONS = GoldTable(
     reads=("transactions", "listings_current"),
     build=sales_fact,
     own_columns=own_sale_columns,
-    clustered_by="sold_date",
+    partitioned_by="sold_date",
 )
 
 FCT_EVENTS = GoldTable(
@@ -127,7 +129,9 @@ FCT_EVENTS = GoldTable(
     reads=("events", "listings_current"),
     build=event_fact,
     own_columns=own_event_columns,
-    clustered_by="event_date",
+    partitioned_by="event_date",
 )
 
 GOLD_TABLES = {table.name: table for table in (DIM_LISTINGS, DIM_USERS, FCT_TRANSACTIONS, FCT_EVENTS)}
+
+GOLD_INPUTS = tuple(dict.fromkeys(model for table in GOLD_TABLES.values() for model in table.reads))

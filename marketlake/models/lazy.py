@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.models.gold import GOLD_TABLES
 from marketlake.models.silver import SILVER_VIEWS
+from marketlake.session import run_concurrently
 from marketlake.sources.feeds import Feed
 from marketlake.sources.raw import RawTables
+from marketlake.storage.scratch import materialize
 
 
 class ModelSource(Protocol):
@@ -21,11 +23,12 @@ class ModelSource(Protocol):
 
 
 class Models:
-    """Lazy DataFrames over the bronze rows that `bronze` gives for each feed."""
+    """Lazy DataFrames over the bronze rows that `bronze` gives for each feed, and over any models that are `built`."""
 
-    def __init__(self, bronze: Callable[[Feed], DataFrame]):
+    def __init__(self, bronze: Callable[[Feed], DataFrame], built: Mapping[str, DataFrame] | None = None):
         self._bronze = bronze
-        self._frames: dict[str, DataFrame] = {}
+        self._built = dict(built or {})
+        self._frames = dict(self._built)
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Models:
@@ -41,11 +44,22 @@ class Models:
             self._frames[name] = self._define(name)
         whole = self._frames[name]
         table = GOLD_TABLES.get(name)
-        if needed is None or table is None or table.own_columns is None:
+        if needed is None or name in self._built or table is None or table.own_columns is None:
             return whole
         own = table.own_columns(self.model(table.reads[0]))
         return own if needed.isdisjoint(set(whole.columns) - set(own.columns)) else whole
 
+    def using(self, built: Mapping[str, DataFrame]) -> Models:
+        """The same models, with the given rows in place of some. All that read those follow."""
+        return Models(self._bronze, self._built | dict(built))
+
+    def storing(self, names: Sequence[str]) -> Models:
+        """The same models, with the named ones computed now and kept in scratch space for all that read them."""
+        if not names:
+            return self
+        writes = [lambda name=name: materialize(self.model(name), name) for name in names]
+        return self.using(dict(zip(names, run_concurrently(self.model(names[0]).sparkSession, writes))))
+
     def _define(self, name: str) -> DataFrame:
         if table := GOLD_TABLES.get(name):
             return table.build(*map(self.model, table.reads))

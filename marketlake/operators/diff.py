@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def column_differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """One row per column other than the unique `key`, from a single join and one row of counters per task.
+def column_differences(pairs: DataFrame) -> DataFrame:
+    """One row per field of the structs `old` and `new`, which are null where a row is absent, in a single pass.
 
     `rows_added`, `rows_removed` and `rows_kept` describe the table. Among the kept rows a null was `filled`,
     a value was `cleared` to null, or a value `changed` to another.
     """
-    old, new = (rows.select(key, F.struct("*").alias(side)) for rows, side in ((before, "old"), (after, "new")))
     counters = ", ".join(
         f"""struct(
             '{column}' AS column_name,
@@ -20,16 +18,12 @@ def column_differences(before: DataFrame, after: DataFrame, key: str) -> DataFra
             count_if(new IS NOT NULL AND new.{column} IS NULL AND old.{column} IS NOT NULL) AS cleared,
             count_if(old.{column} <> new.{column}) AS changed
         )"""
-        for column in after.columns
-        if column != key
+        for column in pairs.schema["new"].dataType.names
     )
-    return (
-        old.join(new, key, "full")
-        .selectExpr(
-            f"array({counters}) AS counters",
-            "count_if(old IS NULL) AS rows_added",
-            "count_if(new IS NULL) AS rows_removed",
-            "count_if(old IS NOT NULL AND new IS NOT NULL) AS rows_kept",
-        )
-        .selectExpr("inline(counters)", "* EXCEPT (counters)")
+    totals = pairs.selectExpr(
+        f"array({counters}) AS counters",
+        "count_if(old IS NULL) AS rows_added",
+        "count_if(new IS NULL) AS rows_removed",
+        "count_if(old IS NOT NULL AND new IS NOT NULL) AS rows_kept",
     )
+    return totals.selectExpr("inline(counters)", "* EXCEPT (counters)")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from marketlake.functions.times import from_micros, to_micros, utc
+from marketlake.operators.joins import screen
 from marketlake.session import literal_frame, union_all
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.versions import VersionedFolder
@@ -24,6 +26,17 @@ class RefusedExtractError(ValueError):
     """The extract would corrupt the history, and has not been applied."""
 
 
+class Fold(NamedTuple):
+    """An extract's `keys`, the rows that it `inserted`, `changed` and `closed`, and the rows there are after it."""
+
+    keys: int = 0
+    inserted: int = 0
+    changed: int = 0
+    closed: int = 0
+    open_rows: int = 0
+    history_rows: int = 0
+
+
 def snapshot_changes(
     open_rows: DataFrame,
     deleted_rows: DataFrame,
@@ -35,6 +48,8 @@ def snapshot_changes(
 ) -> DataFrame:
     """The rows that are open after an extract and those that it closes, told apart by `row_state`.
 
+    Each row also says whether its key is `in_extract`.
+
     - A key without an open row gets one, from its `updated_at` but not before it was last deleted.
     - A newer `updated_at` supersedes the open row at that time, but not before the row's own start.
     - An equal or older `updated_at` changes nothing, even if other columns differ.
@@ -82,9 +97,9 @@ def snapshot_changes(
         struct({opened} AS record, seen_from AS valid_from, NULL AS valid_to, '{OPEN}' AS row_state)
     )"""
     return (
-        compared.selectExpr(f"inline({outcomes})")
+        compared.selectExpr(f"inline({outcomes})", "seen IS NOT NULL AS in_extract")
         .where("record IS NOT NULL")
-        .select("record.*", "valid_from", "valid_to", "row_state")
+        .select("record.*", "valid_from", "valid_to", "row_state", "in_extract")
     )
 
 
@@ -92,7 +107,7 @@ class SnapshotTable(VersionedFolder):
     """Stored history with one version per extract.
 
     A version holds all open rows and the rows that its extract closed. Closed rows are never written again.
-    Of those, a run reads only the key and end of the deleted ones, in case a key returns.
+    Of those, a run looks up only the deletions of the keys that it is about to open.
     """
 
     def __init__(self, spark: SparkSession, location: Location, record: StructType, key: str, updated_at: str):
@@ -103,7 +118,7 @@ class SnapshotTable(VersionedFolder):
         times = [StructField(name, TimestampType()) for name in ("extracted_at", "valid_from", "valid_to")]
         self.schema = StructType([*record, *times]).toNullable()
 
-    def apply(self, extract: DataFrame, extracted_at: datetime, close_missing: bool = True) -> None:
+    def apply(self, extract: DataFrame, extracted_at: datetime, close_missing: bool = True) -> Fold:
         """Fold in an extract by the rules of `snapshot_changes`, unless one of that time has been applied.
 
         An extract is refused if it is empty (it would close everything), if it holds differing rows for a
@@ -112,26 +127,29 @@ class SnapshotTable(VersionedFolder):
         version = to_micros(extracted_at)
         applied = self.versions()
         if version in applied:
-            return
+            return Fold(**self.note(version))
         if applied and version < applied[-1]:
             raise RefusedExtractError(f"The history already reaches to {from_micros(applied[-1])}")
         if extract.isEmpty():
             raise RefusedExtractError("The extract is empty")
-        changes = snapshot_changes(
-            self.read(OPEN),
-            self.read(DELETED),
-            extract.select(*self.record.names),
-            self.key,
-            self.updated_at,
-            extracted_at,
-            close_missing,
-        )
+
+        extract, open_rows, deleted = extract.select(*self.record.names), self.read(OPEN), self.read(DELETED)
+        if self.segments(DELETED):
+            deleted = screen(deleted, extract.select(self.key).join(open_rows, self.key, "left_anti"))
+        changes = snapshot_changes(open_rows, deleted, extract, self.key, self.updated_at, extracted_at, close_missing)
+        note = {}
         try:
-            self.publish(version, lambda draft: changes.write.parquet(str(draft), partitionBy="row_state"))
+            self.publish(version, lambda draft: note.update(self._write(changes, draft)._asdict()), note)
         except Exception as error:
             if refusal := _REFUSAL.search(str(error)):
                 raise RefusedExtractError(refusal[1]) from error
             raise
+        return Fold(**note)
+
+    def last_fold(self) -> Fold:
+        """What the newest extract did."""
+        newest = self.latest()
+        return Fold() if newest is None else Fold(**self.note(newest))
 
     def segments(self, *states: str) -> dict[str, str]:
         """The named folders of the history, or of its rows in the given states. Only the `open` one ever moves."""
@@ -154,3 +172,12 @@ class SnapshotTable(VersionedFolder):
         if not locations:
             return literal_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*locations)
+
+    def _write(self, changes: DataFrame, draft: StoragePath) -> Fold:
+        counts, before = Observation(), self.last_fold()
+        states = [F.count_if(F.col("row_state") == state).alias(state) for state in (OPEN, SUPERSEDED, DELETED)]
+        counted = changes.observe(counts, F.expr(f"count_if(in_extract AND row_state = '{OPEN}') AS keys"), *states)
+        counted.drop("in_extract").write.parquet(str(draft), partitionBy="row_state")
+        keys, open_rows, changed, closed = (counts.get[name] for name in ("keys", OPEN, SUPERSEDED, DELETED))
+        inserted = open_rows - before.open_rows + closed
+        return Fold(keys, inserted, changed, closed, open_rows, before.history_rows + inserted + changed)

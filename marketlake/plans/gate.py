@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from marketlake.models.gold import GOLD_TABLES
+from marketlake.models.gold import GOLD_INPUTS, GOLD_TABLES
 from marketlake.plans.build import build_gold
-from marketlake.plans.register import publish_silver
+from marketlake.plans.register import publish_stored_silver
 from marketlake.plans.warehouse import BRONZE, GOLD, SILVER, Warehouse
 from marketlake.quality.assertions import ASSERTIONS
 from marketlake.quality.rules import Rule, evaluate
-from marketlake.session import union_all
+from marketlake.session import run_concurrently, union_all
+from marketlake.storage.paths import Location
 from marketlake.storage.scratch import scratch_location
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
@@ -47,25 +50,38 @@ class GateReport:
 def run_gate(warehouse: Warehouse, rules: Sequence[Rule] = ASSERTIONS) -> GateReport:
     """Build and test gold, and the silver models that it reads, from the warehouse's registered bronze.
 
-    Everything goes into one namespace that is made for this run and dropped after it. The warehouse's own
-    silver and gold are neither read nor changed.
+    The warehouse's own silver and gold are neither read nor changed.
     """
-    spark, namespace = warehouse.spark, f"trial_{uuid.uuid4().hex[:12]}"
+    with trial_of(warehouse, scratch_location(warehouse.spark, "trial")) as trial:
+        models = trial.over_bronze()
+        writes = [partial(models.model(name).write.parquet, str(trial.folder / SILVER / name)) for name in GOLD_INPUTS]
+        run_concurrently(trial.spark, writes)
+        return build_and_test(trial, GOLD_INPUTS, rules)
+
+
+@contextmanager
+def trial_of(warehouse: Warehouse, location: Location) -> Iterator[Warehouse]:
+    """A warehouse over the same bronze, whose silver and gold share one namespace that is dropped afterwards."""
+    namespace = f"trial_{uuid.uuid4().hex[:12]}"
     namespaces = {BRONZE: warehouse.namespaces[BRONZE], SILVER: namespace, GOLD: namespace}
-    trial = Warehouse(spark, scratch_location(spark, "trial"), namespaces=namespaces)
+    trial = Warehouse(warehouse.spark, location, namespaces=namespaces)
     try:
-        silver = list(dict.fromkeys(model for table in GOLD_TABLES.values() for model in table.reads))
-        publish_silver(trial, silver)
-        verdicts = _test(trial, silver, rules)
-
-        sound = {verdict.model for verdict in verdicts if verdict.status == PASSED}
-        gold = [name for name, table in GOLD_TABLES.items() if sound.issuperset(table.reads)]
-        if gold:
-            build_gold(trial, gold)
-            verdicts += _test(trial, gold, rules)
-        return GateReport((*verdicts, *(Verdict(name, SKIPPED) for name in GOLD_TABLES if name not in gold)))
+        yield trial
     finally:
-        spark.sql(f"DROP DATABASE {namespace} CASCADE")
+        warehouse.spark.sql(f"DROP DATABASE {namespace} CASCADE")
+
+
+def build_and_test(trial: Warehouse, silver: Sequence[str], rules: Sequence[Rule]) -> GateReport:
+    """Test the silver models that a trial has stored, then build and test the gold tables that read only sound ones."""
+    run_concurrently(trial.spark, [partial(publish_stored_silver, trial, name, trial.folder) for name in silver])
+    verdicts = _test(trial, silver, rules)
+
+    sound = {verdict.model for verdict in verdicts if verdict.status == PASSED}
+    gold = [name for name, table in GOLD_TABLES.items() if sound.issuperset(table.reads)]
+    if gold:
+        build_gold(trial, gold, silver=trial)
+        verdicts += _test(trial, gold, rules)
+    return GateReport((*verdicts, *(Verdict(name, SKIPPED) for name in GOLD_TABLES if name not in gold)))
 
 
 def _test(trial: Warehouse, models: Sequence[str], rules: Sequence[Rule]) -> list[Verdict]:

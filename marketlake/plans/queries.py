@@ -6,17 +6,20 @@ import logging
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.money import TOTAL, total_or_zero
 from marketlake.metrics.definitions import ENGAGEMENT, LISTING_STOCK, SALES
+from marketlake.models.gold import GOLD_TABLES
 from marketlake.models.silver import STG_LISTINGS_FULL
 from marketlake.plans.build import build_warehouse
 from marketlake.plans.gate import VERDICT_SCHEMA, run_gate
+from marketlake.plans.history import catch_up_snapshot, start_times
 from marketlake.plans.merge import MergedSalesFact
 from marketlake.plans.refresh import refresh
 from marketlake.plans.register import publish_silver, register_bronze, require_registered, sync_bronze
+from marketlake.plans.release import RELEASED, quarantined, release
 from marketlake.plans.scratch import scratch_warehouse
 from marketlake.plans.warehouse import BRONZE, MODEL_LAYERS, Warehouse
 from marketlake.session import literal_frame, run_concurrently, union_all
@@ -24,6 +27,7 @@ from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, LISTINGS, LISTING
 from marketlake.sources.landing import Landing
 from marketlake.sources.raw import RawTables
 from marketlake.storage.scratch import scratch_location
+from marketlake.storage.tables import AppendTable
 
 log = logging.getLogger(__name__)
 
@@ -38,18 +42,24 @@ def register_bronze_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for registration in registrations:
         log.info("%s: %s (%s)", *registration)
     require_registered(registrations)
+    return _bronze_summary(warehouse)
 
-    def summary(feed: Feed) -> DataFrame:
-        table = spark.table(warehouse.name(BRONZE, feed.name))
-        return table.selectExpr(
-            f"'{feed.name}' AS table_name",
-            "count(*) AS row_count",
-            f"{len(table.columns)}L AS column_count",
-            f"count(DISTINCT {feed.id_column}) AS distinct_ids",
-            f"max(timestamp({feed.cursor_column})) AS newest_at",
-        )
 
-    return union_all(map(summary, FEEDS))
+def bronze_names_follow_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register bronze once, after the first fetched load, and summarise each table by name after every load."""
+    raw = RawTables(spark, data_dir)
+    warehouse = scratch_warehouse(raw)
+    landing = Landing(spark, scratch_location(spark, "landing"))
+    run_concurrently(spark, [partial(warehouse.bronze.seed, raw.feed), partial(landing.land, raw.pages())])
+
+    schema = "load_id bigint, table_name string, row_count bigint, distinct_ids bigint, newest_at timestamp"
+    readings = AppendTable(spark, scratch_location(spark, "readings"), schema)
+    for place, load_id in enumerate(landing.load_ids()):
+        warehouse.bronze.ingest(landing, through_load=load_id)
+        if place == 0:
+            require_registered(register_bronze(warehouse))
+        readings.append(_bronze_summary(warehouse).withColumn("load_id", F.lit(load_id)))
+    return readings.read()
 
 
 def replace_full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +82,17 @@ def listings_scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshot.read()
 
 
+def snapshot_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all fetched full extracts, then fold them into the listing history, and list what became of each."""
+    raw = RawTables(spark, data_dir)
+    warehouse = scratch_warehouse(raw)
+    pages = raw.pages().where(F.col("feed") == LISTINGS_FULL.name)
+    warehouse.bronze.ingest(Landing(spark, scratch_location(spark, "landing")).land(pages))
+    with warehouse.exclusively():
+        catch_up_snapshot(warehouse, start_times(raw.runs(), warehouse.waiting_extracts()))
+    return warehouse.extract_outcomes.read().drop("reason")
+
+
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a whole warehouse as of the newest extract, and list each model with its rows and money total."""
     raw = RawTables(spark, data_dir)
@@ -82,14 +103,9 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     def summary(name: str, layer: str) -> DataFrame:
         model = warehouse.model(name)
         is_view = spark.catalog.getTable(warehouse.name(layer, name)).tableType == "VIEW"
-        money = [column for column in ("price_eur", "current_price_eur", "amount_eur") if column in model.columns]
-        return model.selectExpr(
-            f"'{name}' AS model",
-            f"'{layer}' AS layer",
-            f"'{'view' if is_view else 'table'}' AS kind",
-            "count(*) AS row_count",
-            f"CAST({f'sum({money[0]})' if money else 'NULL'} AS {TOTAL}) AS total_eur",
-        )
+        labels = {"model": name, "layer": layer, "kind": "view" if is_view else "table"}
+        labelled = (F.lit(label).alias(column) for column, label in labels.items())
+        return model.select(*labelled, F.count("*").alias("row_count"), _money_total(model))
 
     return union_all(summary(name, layer) for name, layer in MODEL_LAYERS.items())
 
@@ -128,6 +144,23 @@ def isolated_build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_frame(spark, report.verdicts, VERDICT_SCHEMA)
 
 
+def audited_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a warehouse that passes every assertion, and total each gold table's released and quarantined records."""
+    warehouse = _over_raw_feeds(RawTables(spark, data_dir))
+    with warehouse.exclusively():
+        report = release(warehouse)
+    if not report.releasable:
+        raise RuntimeError(f"Assertions fail although the offending records were set aside: {report.verdicts}")
+
+    def totals(name: str) -> DataFrame:
+        published = warehouse.model(name).withColumnRenamed("current_price_eur", "price_eur")
+        records = union_all([published.withColumn("outcome", F.lit(RELEASED)), quarantined(warehouse, name)])
+        figures = [F.count("*").alias("records"), _money_total(records)]
+        return records.groupBy(F.lit(name).alias("model"), "outcome").agg(*figures)
+
+    return union_all(map(totals, GOLD_TABLES))
+
+
 def merge_fct_transactions(spark: SparkSession, data_dir: str, stored_until: str = "2026-09-26T00:00:00Z") -> DataFrame:
     """Store the sales fact as of an earlier run, merge the later loads in, and show what that did to each sale."""
     raw = RawTables(spark, data_dir)
@@ -143,3 +176,23 @@ def _over_raw_feeds(raw: RawTables) -> Warehouse:
     warehouse = scratch_warehouse(raw)
     require_registered(register_bronze(warehouse, {feed: raw.location(feed) for feed in INCREMENTAL_FEEDS}))
     return warehouse
+
+
+def _bronze_summary(warehouse: Warehouse) -> DataFrame:
+    def summary(feed: Feed) -> DataFrame:
+        table = warehouse.spark.table(warehouse.name(BRONZE, feed.name))
+        return table.selectExpr(
+            f"'{feed.name}' AS table_name",
+            "count(*) AS row_count",
+            f"{len(table.columns)}L AS column_count",
+            f"count(DISTINCT {feed.id_column}) AS distinct_ids",
+            f"max(timestamp({feed.cursor_column})) AS newest_at",
+        )
+
+    return union_all(map(summary, FEEDS))
+
+
+def _money_total(model: DataFrame) -> Column:
+    """The sum of a model's asking prices or sale amounts; null if it has neither."""
+    money = [column for column in ("price_eur", "current_price_eur", "amount_eur") if column in model.columns]
+    return F.sum(money[0] if money else F.lit(None)).cast(TOTAL).alias("total_eur")

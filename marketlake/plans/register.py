@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
+from marketlake.metrics.definitions import METRIC_VIEWS
+from marketlake.metrics.sql_views import publish_sql_views
 from marketlake.models.descriptions import describe_columns
 from marketlake.models.gold import GOLD_TABLES
 from marketlake.models.silver import SILVER_VIEWS, SilverView
 from marketlake.operators.snapshot import OPEN
 from marketlake.plans.warehouse import BRONZE, GOLD, SILVER, SNAPSHOT, Warehouse
+from marketlake.session import run_concurrently
 from marketlake.sources.feeds import FEEDS, Feed
 from marketlake.storage import catalog
 from marketlake.storage.paths import Location, StoragePath
@@ -31,22 +36,25 @@ class Registration(NamedTuple):
 def register_bronze(warehouse: Warehouse, locations: Mapping[Feed, Location] | None = None) -> list[Registration]:
     """Expose bronze folders as tables without copying them: by default the warehouse's own five.
 
-    A table that has its name already is left as it is, and one table's failure does not stop the others.
+    The names of its own tables show every later load without being registered again. A table that has its name
+    already is left as it is, and one table's failure does not stop the others.
     """
-    if locations is None:
-        locations = {feed: warehouse.bronze.table(feed).location() for feed in FEEDS}
+    locations = dict.fromkeys(FEEDS) if locations is None else locations
     return [_register_feed(warehouse, feed, location) for feed, location in locations.items()]
 
 
-def _register_feed(warehouse: Warehouse, feed: Feed, location: Location) -> Registration:
-    spark, name = warehouse.spark, warehouse.name(BRONZE, feed.name)
+def _register_feed(warehouse: Warehouse, feed: Feed, location: Location | None) -> Registration:
+    spark, name, table = warehouse.spark, warehouse.name(BRONZE, feed.name), warehouse.bronze.table(feed)
     try:
         if spark.catalog.tableExists(name):
             return Registration(feed.name, ALREADY_REGISTERED, catalog.table_location(spark, name))
-        folder = StoragePath(spark, location).absolute()
-        if not folder.exists():
+        folder = table.location() if location is None else StoragePath(spark, location).absolute()
+        if str(folder) == str(table.location()):
+            warehouse.bronze.name(feed, name)
+        elif folder.exists():
+            catalog.register_table(spark, name, folder, table.schema, feed.description)
+        else:
             return Registration(feed.name, FAILED, f"{folder} does not exist")
-        catalog.register_table(spark, name, folder, warehouse.bronze.table(feed).schema, feed.description)
     except (PySparkException, Py4JJavaError) as error:
         return Registration(feed.name, FAILED, str(error))
     return Registration(feed.name, REGISTERED, str(folder))
@@ -59,18 +67,19 @@ def require_registered(registrations: Iterable[Registration]) -> None:
 
 
 def sync_bronze(warehouse: Warehouse, feeds: Iterable[Feed] = FEEDS) -> None:
-    """Make the bronze names show the newest loads. A feed that was never loaded reads as empty.
+    """Make the bronze names show the newest loads, also those of other sessions. A feed without any reads as empty.
 
     A name that stands for files elsewhere keeps doing so for as long as the warehouse has none of its own.
     """
-    spark = warehouse.spark
-    for feed in feeds:
-        table, name = warehouse.bronze.table(feed), warehouse.name(BRONZE, feed.name)
-        if table.latest() is None and spark.catalog.tableExists(name):
-            spark.catalog.refreshTable(name)
+
+    def sync(feed: Feed) -> None:
+        name = warehouse.name(BRONZE, feed.name)
+        if warehouse.bronze.table(feed).latest() is None and warehouse.spark.catalog.tableExists(name):
+            warehouse.spark.catalog.refreshTable(name)
         else:
-            table.location().make_folder()
-            catalog.point_table(spark, name, table.location(), table.schema, feed.description)
+            warehouse.bronze.name(feed, name)
+
+    run_concurrently(warehouse.spark, [partial(sync, feed) for feed in feeds])
 
 
 def publish_silver(warehouse: Warehouse, names: Iterable[str] = SILVER_VIEWS) -> None:
@@ -81,6 +90,14 @@ def publish_silver(warehouse: Warehouse, names: Iterable[str] = SILVER_VIEWS) ->
         catalog.create_view(warehouse.spark, name, view.select(source), view.description, columns)
 
 
+def publish_stored_silver(warehouse: Warehouse, name: str, folder: StoragePath) -> None:
+    """Make a silver view show the rows that a trial build stored below `folder`, instead of deriving them."""
+    spark, view, table = warehouse.spark, SILVER_VIEWS[name], warehouse.name(SILVER, f"stored_{name}")
+    columns = describe_columns(view.columns)
+    catalog.point_table(spark, table, folder / SILVER / name, warehouse.schema_of(name), view.description, columns)
+    catalog.create_view(spark, warehouse.name(SILVER, name), f"SELECT * FROM {table}", view.description, columns)
+
+
 def publish_snapshot(warehouse: Warehouse) -> None:
     """Make the snapshot's name show the history as it is stored now."""
     snapshot, name = warehouse.snapshot, warehouse.name(SILVER, SNAPSHOT)
@@ -91,11 +108,40 @@ def publish_snapshot(warehouse: Warehouse) -> None:
     catalog.point_segments(warehouse.spark, name, snapshot.segments(), moving=OPEN)
 
 
-def publish_gold(warehouse: Warehouse, name: str) -> None:
-    """Make a gold table's name show its newest stored version."""
-    table, description = warehouse.gold_table(name), GOLD_TABLES[name].description
-    qualified, columns = warehouse.name(GOLD, name), describe_columns(table.schema.names)
-    catalog.point_table(warehouse.spark, qualified, table.location(), table.schema, description, columns)
+def publish_gold(warehouse: Warehouse, name: str, folder: StoragePath | None = None) -> None:
+    """Make a gold table's name show its newest stored version, or that of the release in `folder`."""
+    table, description = warehouse.gold_table(name, folder), GOLD_TABLES[name].description
+    schema = StructType(sorted(table.schema, key=lambda field: field.name == table.partitioned_by))
+    qualified, columns, by_date = warehouse.name(GOLD, name), describe_columns(schema.names), bool(table.partitioned_by)
+    catalog.point_table(warehouse.spark, qualified, table.location(), schema, description, columns, by_date)
+
+
+def publish_metrics(warehouse: Warehouse) -> None:
+    """Store the metric views' definitions, and show them and the dashboard's datasets as views beside gold."""
+    warehouse.metrics.publish(METRIC_VIEWS)
+    publish_sql_views(warehouse.spark, warehouse.namespaces[GOLD])
+
+
+def publish_release(warehouse: Warehouse, version: int) -> None:
+    """Make the silver and gold names show an audited release."""
+    folder = warehouse.releases.path(version)
+    for name in warehouse.releases.note(version)[SILVER]:
+        publish_stored_silver(warehouse, name, folder)
+    for name in GOLD_TABLES:
+        publish_gold(warehouse, name, folder)
+
+
+def current_release(warehouse: Warehouse) -> int | None:
+    """The newest audited release, unless an ordinary build has come after it."""
+    version = warehouse.releases.latest()
+    if version is None or warehouse.releases.note(version)["after_builds"] != gold_versions(warehouse):
+        return None
+    return version
+
+
+def gold_versions(warehouse: Warehouse) -> dict[str, int | None]:
+    """The newest version that ordinary builds have made of each gold table."""
+    return {name: warehouse.gold_table(name).latest() for name in GOLD_TABLES}
 
 
 def attach(warehouse: Warehouse) -> Warehouse:
@@ -103,7 +149,11 @@ def attach(warehouse: Warehouse) -> Warehouse:
     sync_bronze(warehouse)
     publish_silver(warehouse)
     publish_snapshot(warehouse)
-    for name in GOLD_TABLES:
-        if warehouse.gold_table(name).latest() is not None:
+    for name, version in gold_versions(warehouse).items():
+        if version is not None:
             publish_gold(warehouse, name)
+    if (release := current_release(warehouse)) is not None:
+        publish_release(warehouse, release)
+    if warehouse.metrics.views():
+        publish_sql_views(warehouse.spark, warehouse.namespaces[GOLD])
     return warehouse

@@ -7,6 +7,7 @@ from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlake.ingest.bronze import Bronze
 from marketlake.metrics.store import MetricStore
@@ -15,12 +16,12 @@ from marketlake.models.lazy import Models
 from marketlake.models.silver import SILVER_VIEWS, STG_LISTINGS_FULL
 from marketlake.operators.snapshot import SnapshotTable
 from marketlake.session import configure, literal_frame
-from marketlake.sources.feeds import FEEDS
+from marketlake.sources.feeds import FEEDS, LISTINGS_FULL, Feed
 from marketlake.storage import catalog
 from marketlake.storage.keyed import KeyedTable
-from marketlake.storage.lock import exclusive_run
 from marketlake.storage.paths import Location, StoragePath
-from marketlake.storage.tables import ReplaceTable
+from marketlake.storage.tables import LogTable, ReplaceTable
+from marketlake.storage.versions import VersionedFolder
 
 BRONZE, SILVER, GOLD = "bronze", "silver", "gold"
 
@@ -29,6 +30,13 @@ SNAPSHOT = "listings_scd2"
 MODEL_LAYERS = {**dict.fromkeys([*SILVER_VIEWS, SNAPSHOT], SILVER), **dict.fromkeys(GOLD_TABLES, GOLD)}
 
 _OUTCOME_SCHEMA = "run_at timestamp, model string, column_name string, rule string, failures bigint, status string"
+_EXTRACT_OUTCOME_SCHEMA = (
+    "load_id bigint, extracted_at timestamp, outcome string, listings bigint, inserted bigint, changed bigint, "
+    "closed bigint, open_rows bigint, history_rows bigint, reason string"
+)
+
+# A model's schema follows from the declarations alone, so it is worked out once.
+_SCHEMAS: dict[str, StructType] = {}
 
 
 class Warehouse:
@@ -64,11 +72,34 @@ class Warehouse:
 
     def model(self, name: str, needed: Set[str] | None = None) -> DataFrame:
         """A silver or gold model, read through its catalog name. Spark itself prunes what is not `needed`."""
-        return self.spark.table(self.name(MODEL_LAYERS[name], name))
+        rows = self.spark.table(self.name(MODEL_LAYERS[name], name))
+        # The catalog has a partition column last.
+        return rows.select(*self.schema_of(name).names) if name in GOLD_TABLES else rows
+
+    def schema_of(self, name: str) -> StructType:
+        """The columns of a silver view or gold table, whether or not it has been built."""
+        if name not in _SCHEMAS:
+            _SCHEMAS[name] = Models(lambda feed: literal_frame(self.spark, [], feed.bronze_schema)).model(name).schema
+        return _SCHEMAS[name]
+
+    def over_bronze(self, through_load: int | None = None) -> Models:
+        """The models computed from the registered bronze tables, or from their loads up to a given one."""
+
+        def registered(feed: Feed) -> DataFrame:
+            rows = self.spark.table(self.name(BRONZE, feed.name))
+            return rows.where(f"load_id <= {through_load}") if feed.incremental and through_load is not None else rows
 
-    def gold_table(self, name: str) -> ReplaceTable:
-        """The stored versions of a gold table."""
-        return ReplaceTable(self.spark, self.folder / GOLD / name, self._shapes.model(name).schema)
+        return Models(registered)
+
+    def gold_table(self, name: str, folder: StoragePath | None = None) -> ReplaceTable:
+        """The stored versions of a gold table: the warehouse's own, or those of a release in `folder`."""
+        location = (folder or self.folder) / GOLD / name
+        return ReplaceTable(self.spark, location, self.schema_of(name), GOLD_TABLES[name].partitioned_by)
+
+    def waiting_extracts(self) -> list[int]:
+        """The loads whose full extract has been neither folded into the snapshot nor refused, oldest first."""
+        handled = self.extract_outcomes.latest_note().get("load_id")
+        return [load for load in self.bronze.table(LISTINGS_FULL).versions() if handled is None or load > handled]
 
     def obsolete(self) -> list[StoragePath]:
         """Replaced versions and abandoned drafts, for a retention job to remove. Ask while holding the lock."""
@@ -78,12 +109,16 @@ class Warehouse:
             self.snapshot,
             *map(self.gold_table, GOLD_TABLES),
             self.assertion_outcomes,
+            self.releases,
         ]
-        return [folder for table in tables for folder in table.obsolete()]
+        folders = [folder for table in tables for folder in table.obsolete()]
+        folders += map(self.releases.path, self.releases.versions()[:-2])
+        waiting = {str(self.bronze.table(LISTINGS_FULL).path(load)) for load in self.waiting_extracts()}
+        return [folder for folder in folders if str(folder) not in waiting]
 
     def exclusively(self) -> AbstractContextManager[None]:
         """A context in which no other job changes this warehouse."""
-        return exclusive_run(self.spark, self.folder / "lock")
+        return self.bronze.exclusively()
 
     @cached_property
     def bronze(self) -> Bronze:
@@ -93,7 +128,7 @@ class Warehouse:
     @cached_property
     def snapshot(self) -> SnapshotTable:
         """The listing history that the full extracts have been folded into."""
-        record = self._shapes.model(STG_LISTINGS_FULL.name).schema
+        record = self.schema_of(STG_LISTINGS_FULL.name)
         return SnapshotTable(self.spark, self.folder / SILVER / SNAPSHOT, record, "listing_id", "updated_at")
 
     @cached_property
@@ -108,6 +143,11 @@ class Warehouse:
         return MetricStore(self.spark, self.folder / "metric_views", self)
 
     @cached_property
-    def _shapes(self) -> Models:
-        """The models over no rows at all, which gives their schemas."""
-        return Models(lambda feed: literal_frame(self.spark, [], feed.bronze_schema))
+    def extract_outcomes(self) -> LogTable:
+        """What became of each full extract that was offered to the snapshot."""
+        return LogTable(self.spark, self.folder / "extract_outcomes", _EXTRACT_OUTCOME_SCHEMA)
+
+    @cached_property
+    def releases(self) -> VersionedFolder:
+        """The audited releases, each with its own silver, gold and quarantine."""
+        return VersionedFolder(self.spark, self.folder / "releases")

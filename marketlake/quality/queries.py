@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.models.gold import GOLD_TABLES
+from marketlake.models.gold import GOLD_INPUTS
 from marketlake.models.lazy import Models
 from marketlake.operators.diff import column_differences
 from marketlake.quality.assertions import ASSERTIONS, PRIMARY_KEYS
 from marketlake.quality.extracts import ExtractTimeline
 from marketlake.quality.freshness import freshness_at, freshness_per_run
+from marketlake.quality.revisions import gold_revisions
 from marketlake.quality.rules import AcceptedValues, NotNull, Relationship, evaluate, missing_values, repeated_values
 from marketlake.quality.sales import sale_discrepancies
 from marketlake.session import union_all
@@ -22,7 +23,7 @@ from marketlake.sources.raw import RawTables
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every declared assertion on the silver and gold models, with its number of failures."""
-    return evaluate(Models.open(spark, data_dir), ASSERTIONS)
+    return evaluate(Models.open(spark, data_dir).storing(GOLD_INPUTS), ASSERTIONS)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +105,8 @@ def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_change_report(spark: SparkSession, data_dir: str, since: str = "2026-09-26T00:00:00Z") -> DataFrame:
     """What the runs after a moment did to each gold column, which shows how far published rows get revised."""
     raw = RawTables(spark, data_dir)
-    was_loaded = F.col("load_id") <= F.lit(raw.last_load(since))
-    then, now = Models(lambda feed: raw.feed(feed).where(was_loaded)), Models(raw.feed)
-
-    def differences(name: str) -> DataFrame:
-        counts = column_differences(then.model(name), now.model(name), PRIMARY_KEYS[name])
-        return counts.select(F.lit(name).alias("model"), "*")
-
-    return union_all(map(differences, GOLD_TABLES))
+    revisions = gold_revisions(raw.staged, raw.last_load(since)).items()
+    return union_all(column_differences(pairs).select(F.lit(name).alias("model"), "*") for name, pairs in revisions)
 
 
 def _labelled(rows: DataFrame, model: str, column: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 A page is parsed in two steps: the envelope, whose items stay JSON text, and then each item with its
 feed's schema. One bad record therefore cannot spoil its page, and its text is at hand for the quarantine.
+That text is the item as Spark writes it again, so `1.10` reads `1.1`; the landed page keeps the original.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def parse_records(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Parse and check the items of several feeds in one pass.
 
     The result has the columns of `split_items`, a struct named after each feed (null in the rows of other
-    feeds), `record_id`, `cursor`, and the `reason` why the row cannot be loaded, which is null if it can.
+    feeds), `record_id`, `cursor`, and the `reason` why the row cannot be loaded, which is null if it can. A record
+    `is_retyped` if a declared field has a value of another type; that field is null in the struct.
     """
     items = split_items(pages.where(F.col("feed").isin([feed.name for feed in feeds])))
     records = {
@@ -84,10 +86,9 @@ def parse_records(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         .when(record_id.isNull(), "missing_id")
         .when(cursor.isNull(), "missing_cursor")
         .when(parse_wire_time(cursor).isNull(), "bad_cursor")
-        .when(unparsed.isNotNull(), "wrong_field_type")
     )
     return _evaluate_once(items, **records).withColumns(
-        {"record_id": record_id, "cursor": cursor, "reason": reason}
+        {"record_id": record_id, "cursor": cursor, "reason": reason, "is_retyped": unparsed.isNotNull()}
     )
 
 

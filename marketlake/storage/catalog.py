@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Set
 from decimal import Decimal
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, DateType, StructType, TimestampType
 
+from marketlake.functions.literals import sql_text
 from marketlake.functions.times import to_micros
 from marketlake.session import literal_frame
-from marketlake.storage.paths import Location
+from marketlake.storage.paths import Location, StoragePath
 
 STATISTICS_SCHEMA = (
     "column_name string, row_count bigint, null_count bigint, "
@@ -24,14 +26,25 @@ def ensure_namespace(spark: SparkSession, name: str, location: Location) -> str:
     """Create a namespace unless it exists, and return the location that it has."""
     if spark.catalog.databaseExists(name):
         return unquote(spark.catalog.getDatabase(name).locationUri)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {_quote(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(location)}")
     return str(location)
 
 
-def create_view(spark: SparkSession, name: str, select: str, description: str, columns: Mapping[str, str]) -> None:
+def create_view(
+    spark: SparkSession,
+    name: str,
+    select: str,
+    description: str,
+    columns: Mapping[str, str] | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> None:
     """Create or replace a view. `columns` describes each column of the statement, in order."""
-    described = ", ".join(f"{column} COMMENT {_quote(text)}" for column, text in columns.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {name} ({described}) COMMENT {_quote(description)} AS {select}")
+    clauses = [f"COMMENT {sql_text(description)}"]
+    if columns:
+        clauses.insert(0, f"({', '.join(f'{column} COMMENT {sql_text(text)}' for column, text in columns.items())})")
+    if properties:
+        clauses.append(f"TBLPROPERTIES ({', '.join(' = '.join(map(sql_text, pair)) for pair in properties.items())})")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} {' '.join(clauses)} AS {select}")
 
 
 def register_table(
@@ -41,12 +54,20 @@ def register_table(
     schema: StructType,
     description: str,
     columns: Mapping[str, str] | None = None,
+    in_partitions: bool = False,
 ) -> None:
-    """Give the Parquet files at or below a location a name, unless the name is taken. Nothing is copied."""
+    """Give the Parquet files at or below a location a name, unless the name is taken. Nothing is copied.
+
+    With `in_partitions`, the last column comes from the names of the folders. Spark finds those when it reads, so
+    the table can still move to a new location in one step.
+    """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema, columns or {})}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION {_quote(location)} COMMENT {_quote(description)}"
+        f"OPTIONS (recursiveFileLookup '{not in_partitions}') "
+        f"LOCATION {sql_text(location)} COMMENT {sql_text(description)}"
     )
+    if in_partitions and (comment := (columns or {}).get(schema.names[-1])):
+        spark.sql(f"ALTER TABLE {name} ALTER COLUMN `{schema.names[-1]}` COMMENT {sql_text(comment)}")
 
 
 def point_table(
@@ -56,22 +77,81 @@ def point_table(
     schema: StructType,
     description: str,
     columns: Mapping[str, str] | None = None,
+    in_partitions: bool = False,
 ) -> None:
     """Make a name stand for the files at a new location.
 
-    The name stays usable throughout, unless its columns or descriptions change and it has to be made anew.
+    The name stays usable throughout, also when it gains columns. For any other change it has to be made anew.
+    """
+    if _extend_to(spark, name, schema, description, columns or {}):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        register_table(spark, name, location, schema, description, columns, in_partitions)
+
+
+def point_partitions(
+    spark: SparkSession,
+    name: str,
+    location: Location,
+    schema: StructType,
+    description: str,
+    partitioned_by: Mapping[str, str],
+    folders: Mapping[tuple[str, ...], str],
+) -> None:
+    """Make a name stand for exactly the given folders, each under its values of the `partitioned_by` columns.
+
+    Folders are added in one step. If some have to go, a whole new table takes over the name, because adding and
+    dropping them one after the other would show rows twice or not at all.
     """
-    if spark.catalog.tableExists(name):
-        entry, stored = spark.catalog.getTable(name), spark.table(name).schema
-        if entry.tableType != "EXTERNAL":
-            raise ValueError(f"{name} is taken by a view, or by a managed table whose data would be at risk")
-        comments = {field.name: field.metadata["comment"] for field in stored if "comment" in field.metadata}
-        same_columns = _column_list(stored, comments) == _column_list(schema, columns or {})
-        if same_columns and entry.description == description:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(location)}")
+
+    def add(table: str, partitions: Set[tuple[str, ...]]) -> None:
+        clauses = []
+        for values in sorted(partitions):
+            spec = ", ".join(f"{column} = {sql_text(value)}" for column, value in zip(partitioned_by, values))
+            clauses.append(f"PARTITION ({spec}) LOCATION {sql_text(folders[values])}")
+        if clauses:
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
+
+    if _extend_to(spark, name, schema, description, {}, list(partitioned_by)):
+        specs = (row.partition.split("/") for row in spark.sql(f"SHOW PARTITIONS {name}").collect())
+        known = {tuple(part.partition("=")[2] for part in spec) for spec in specs}
+        if known <= folders.keys():
+            add(name, folders.keys() - known)
             return
-        spark.sql(f"DROP TABLE {name}")
-    register_table(spark, name, location, schema, description, columns)
+    successor = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(
+        f"CREATE TABLE {successor} ({_column_list(schema, {})}) USING parquet "
+        f"PARTITIONED BY ({', '.join(map(' '.join, partitioned_by.items()))}) "
+        f"LOCATION {sql_text(location)} COMMENT {sql_text(description)}"
+    )
+    add(successor, folders.keys())
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+
+
+def _extend_to(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    description: str,
+    columns: Mapping[str, str],
+    partitioned_by: list[str] | None = None,
+) -> bool:
+    """Add the columns that a table lacks at its end, and tell whether it is then defined as wanted."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = _details(spark, name)
+    if details["type"] != "EXTERNAL":
+        raise ValueError(f"{name} is taken by a view, or by a managed table whose data would be at risk")
+    count = len(details["columns"]) - len(details.get("partition_columns", []))
+    stored = [tuple(row) for row in spark.sql(f"DESCRIBE {name}").collect()[:count]]
+    wanted = [(field.name, field.dataType.simpleString(), columns.get(field.name)) for field in schema.fields[:count]]
+    if (stored, details.get("comment"), details.get("partition_columns")) != (wanted, description, partitioned_by):
+        return False
+    if added := schema.fields[count:]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(StructType(added), columns)})")
+    return True
 
 
 def register_segmented_table(
@@ -81,7 +161,7 @@ def register_segmented_table(
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(schema, columns)}) USING parquet "
         "PARTITIONED BY (segment string COMMENT 'The stored folder that holds the row.') "
-        f"LOCATION {_quote(location)} COMMENT {_quote(description)}"
+        f"LOCATION {sql_text(location)} COMMENT {sql_text(description)}"
     )
 
 
@@ -89,15 +169,17 @@ def point_segments(spark: SparkSession, name: str, segments: Mapping[str, str],
     """Add the folders that the table does not have yet, and let the segment `moving` follow its folder."""
     known = {row.partition.removeprefix("segment=") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
     if new := sorted(segments.keys() - known):
-        added = (f"PARTITION (segment = {_quote(segment)}) LOCATION {_quote(segments[segment])}" for segment in new)
+        added = (f"PARTITION (segment = {sql_text(segment)}) LOCATION {sql_text(segments[segment])}" for segment in new)
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(added)}")
     if moving in known:
-        spark.sql(f"ALTER TABLE {name} PARTITION (segment = {_quote(moving)}) SET LOCATION {_quote(segments[moving])}")
+        folder = sql_text(segments[moving])
+        spark.sql(f"ALTER TABLE {name} PARTITION (segment = {sql_text(moving)}) SET LOCATION {folder}")
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Where the catalog says that a table is stored; empty for a view."""
-    return _details(spark, name).get("location", "")
+    """Where the catalog says that a table is stored; empty for a view or an unknown name."""
+    location = spark.catalog.tableExists(name) and _details(spark, name).get("location")
+    return str(StoragePath(spark, location).absolute()) if location else ""
 
 
 def analyze(spark: SparkSession, name: str) -> None:
@@ -133,10 +215,6 @@ def _as_number(text: str, data_type: DataType) -> Decimal | None:
 def _column_list(schema: StructType, descriptions: Mapping[str, str]) -> str:
     definitions = []
     for field in schema:
-        comment = f" COMMENT {_quote(descriptions[field.name])}" if field.name in descriptions else ""
+        comment = f" COMMENT {sql_text(descriptions[field.name])}" if field.name in descriptions else ""
         definitions.append(f"`{field.name}` {field.dataType.simpleString()}{comment}")
     return ", ".join(definitions)
-
-
-def _quote(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"

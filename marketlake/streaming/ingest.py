@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.session import run_concurrently
 from marketlake.sources.feeds import INCREMENTAL_FEEDS, Feed
@@ -19,7 +20,8 @@ class PageIngestion(StreamingJob):
     """From a stream of pages to one table per incremental feed, and a quarantine.
 
     Every loadable item is kept, with the page it came from: the checkpoint takes the place of a watermark, and
-    silver removes the repeats. The full extract is ignored, because it only means something as a whole.
+    silver removes the repeats. The full extract is ignored, because it only means something as a whole. These
+    tables have the declared columns only, so a record whose value does not fit one is set aside with its text.
     """
 
     def __init__(self, spark: SparkSession, location: Location):
@@ -31,7 +33,8 @@ class PageIngestion(StreamingJob):
         return AppendTable(self.spark, self.folder / feed.name, f"page_id bigint, item_no int, {feed.bronze_schema}")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_records(batch, INCREMENTAL_FEEDS)) as records:
+        reason = F.expr("coalesce(reason, if(is_retyped, 'wrong_field_type', NULL))")
+        with cached(parse_records(batch, INCREMENTAL_FEEDS).withColumn("reason", reason)) as records:
 
             def append(feed: Feed) -> None:
                 rows = accepted(records, feed).select("page_id", "item_no", "load_id", f"{feed.name}.*")

@@ -57,6 +57,14 @@ def test_the_exit_status_tells_a_scheduler_what_happened(refreshed, capsys, comm
     assert printed in capsys.readouterr().out
 
 
+def test_a_refused_extract_is_reported_and_fails_the_run(land, tmp_path, capsys):
+    landing = land(page(1, "listings_full", 1, []))
+    options = ["--warehouse", str(tmp_path / "warehouse"), "--prefix", "refusing_", "--landing", str(landing.folder)]
+    assert main(["refresh", *options]) == 1
+    assert "load 1 is refused: The extract is empty" in capsys.readouterr().out
+    assert main(["refresh", *options]) == 0
+
+
 def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
     assert main(["gate", "--warehouse", str(tmp_path / "typo")]) == 2
     assert not (tmp_path / "typo").exists()
@@ -65,6 +73,7 @@ def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
 def test_a_stream_can_follow_what_ingest_has_loaded(spark, landing, tmp_path):
     bronze, result = ["--bronze", str(tmp_path / "bronze")], str(tmp_path / "result")
     assert main(["ingest", *landing, *bronze]) == 0
+    assert main(["compact", *bronze]) == 0
     assert main(["maintain", "daily-sales", *bronze, "--target", str(tmp_path / "job"), "--output", result]) == 0
     assert_rows(spark.read.parquet(result).drop("sold_date"), [("Cycling", 2, 10)])
 

@@ -1,3 +1,5 @@
+"""Bronze keeps whatever fields arrive. The odd records here are made up for the tests."""
+
 from __future__ import annotations
 
 import json
@@ -5,93 +7,105 @@ from collections import Counter
 
 import pytest
 
-from marketlake.ingest import evolution
-from marketlake.ingest.evolution import EvolvingTable, load_evolving, widen
+from marketlake.catalogue import with_common_tables
+from marketlake.ingest.bronze import Bronze
+from marketlake.ingest.evolution import Inference
 from marketlake.ingest.queries import bronze_schema_evolution
-from marketlake.sources.feeds import EVENTS, INCREMENTAL_FEEDS
-from marketlake.sources.landing import Landing
-from marketlake.sources.pages import PAGE_SCHEMA, parse_records
+from marketlake.sources.feeds import EVENTS, FEEDS, INCREMENTAL_FEEDS, LISTINGS, LISTINGS_FULL
 from marketlake.sources.raw import RawTables
-from tests.comparing import assert_rows, files_under
-from tests.made_up import event, frame, page
+from tests.comparing import assert_rows, duckdb_over, files_under
+from tests.made_up import event, frame, listing, page
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return EvolvingTable(spark, tmp_path / "events", EVENTS)
+def bronze(spark, tmp_path):
+    return Bronze(spark, tmp_path / "bronze", Inference(max_columns=20))
 
 
 @pytest.fixture
-def load(spark, tmp_path, table):
-    def land_and_load(load_id, *items):
-        pages = frame(spark, [page(load_id, "events", load_id, list(items))], PAGE_SCHEMA)
-        load_evolving(Landing(spark, tmp_path / "landing").land(pages), [table])
-
-    return land_and_load
+def load(bronze, land):
+    return lambda load_id, *items, feed="events": bronze.ingest(land(page(load_id, feed, load_id, list(items))))
 
 
-def test_new_nested_and_retyped_fields_widen_the_table_without_rewriting_it(spark, tmp_path, table, load):
-    table.seed(frame(spark, [event("old", "09:00")], EVENTS.bronze_schema))
+def test_new_nested_and_retyped_fields_widen_the_table_without_rewriting_it(spark, tmp_path, bronze, load):
+    bronze.append_history(EVENTS, frame(spark, [event("old", "09:00")], EVENTS.bronze_schema))
     ship = {"eur": 4.25, "to": {"zip": "1", "at": {"n": 1}}}
     load(2, event("a", "10:00", photos=3, weight=1, tags=["x", "y"], ship=ship))
-    stored = files_under(tmp_path / "events")
+    stored = files_under(tmp_path / "bronze" / "events")
     load(3, event("b", "11:00", photos="9+", weight=1.5, tags="none", ship=True), {"photos": "no id, not loaded"})
+    load(4, event("c", "12:00", weight=2))
 
-    assert stored.items() <= files_under(tmp_path / "events").items()
+    table = bronze.table(EVENTS)
+    assert stored.items() <= files_under(tmp_path / "bronze" / "events").items()
+    names = ["event_id", "photos", "weight", "tags", "ship__eur", "ship__to__zip", "ship__to__at", "ship"]
     assert_rows(
-        table.read()["event_id", "photos", "weight", "tags", "ship__eur", "ship__to__zip", "ship__to__at", "ship"],
+        table.read_widened().select(*names),
         [
             ("old", None, None, None, None, None, None, None),
             ("a", "3", 1.0, '["x","y"]', 4.25, "1", '{"n":1}', None),
             ("b", "9+", 1.5, "none", None, None, None, True),
+            ("c", None, 2.0, None, None, None, None, None),
         ],
     )
     assert_rows(
-        table.describe().where("column_name IN ('event_id', 'photos', 'ship')").drop("feed"),
+        table.describe().where("column_name IN ('event_id', 'photos', 'weight', 'ship')").drop("feed"),
         [
-            ("event_id", "string", None, None, 3, 3),
-            ("photos", "string", 2, 3, 2, 3),
-            ("ship", "boolean", 3, None, 1, 3),
+            ("event_id", "string", None, None, 4, 4),
+            ("photos", "string", 2, 3, 2, 4),
+            ("weight", "double", 2, 3, 3, 4),
+            ("ship", "boolean", 3, None, 1, 4),
         ],
     )
+    assert bronze.read(EVENTS).columns == [*EVENTS.fields, "load_id"]
+
 
+@pytest.mark.parametrize("feed", [LISTINGS, LISTINGS_FULL], ids=lambda feed: feed.name)
+def test_a_declared_field_that_changes_type_widens_and_every_item_is_accounted_for(bronze, load, feed):
+    prices = {"number": 12.5, "text": "ask", "object": {"from": 5}}
+    items = [listing(name, "10:00", price_eur=price) for name, price in prices.items()]
+    load(1, *items, items[0], {"price_eur": "no id"}, feed=feed.name)
 
-def test_awkward_field_names_get_columns_of_their_own(table, load):
-    names = ["Size", "size", "size_2", "a.b", "`; drop", "", "1st", "É", "select", "LOAD_ID"]
+    widened = bronze.table(feed).read_widened().where("status = 'active'")["listing_id", "price_eur", "price_eur__from"]
+    assert_rows(widened, [("number", "12.5", None), ("text", "ask", None), ("object", None, 5)])
+    assert_rows(bronze.read(feed)["listing_id", "price_eur"], [("number", 12.5), ("text", None), ("object", None)])
+    assert_rows(bronze.load_log()["rejected", "skipped", "written"], [(1, 0, 3)])
+    assert_rows(bronze.quarantine.read()["item_no", "reason"], [(5, "missing_id")])
+
+
+def test_awkward_field_names_get_columns_of_their_own(bronze, load):
+    names = ["Size", "size", "size_2", "a.b", "`; drop", "", "1st", "É", "select", "LOAD_ID", "cursor_date", '"${x}']
     load(1, event("e1", "10:00", **{name: f"value of {name}" for name in names}))
-    load(1, event("landed twice", "10:00"))
-    (row,) = table.read().collect()
-    assert {column.path[0]: row[column.name] for column in table.columns() if column.added_by_load} == {
-        name: f"value of {name}" for name in names
-    }
+    (row,) = bronze.table(EVENTS).read_widened().collect()
+    stored = {column.path[0]: row[column.name] for column in bronze.table(EVENTS).inferred_columns()}
+    assert stored == {name: f"value of {name}" for name in names}
     assert row.load_id == 1
 
 
-def test_types_only_ever_widen():
-    columns = []
-    for load_id, (kind, expected) in enumerate([("integer", "bigint"), ("number", "double"), ("integer", "double")]):
-        columns = widen(columns, [(["x"], kind)], load_id)
-        assert [column.data_type for column in columns] == [expected]
-
+def test_data_used_as_field_names_is_loaded_into_a_bounded_number_of_columns(bronze, load):
+    seen = [{f"u{number}": number for number in range(start, start + 101)} for start in range(0, 10_100, 101)]
+    load(1, *(event(f"e{place}", "10:00", seen_by=users) for place, users in enumerate(seen)))
 
-def test_data_used_as_field_names_is_refused(table, load, monkeypatch):
-    monkeypatch.setattr(evolution, "MAX_FIELD_KINDS", 20)
-    with pytest.raises(ValueError, match="too many"):
-        load(1, event("e1", "10:00", seen_by={f"u{number}": True for number in range(30)}))
-    assert table.versions() == []
+    (*columns, _), stored = bronze.table(EVENTS).inferred_columns(), {}
+    for row in bronze.table(EVENTS).read_widened().collect():
+        stored |= {json.loads(leaf.partition(":")[2])[1]: int(value) for leaf, value in row.other_fields.items()}
+        stored |= {column.path[1]: row[column.name] for column in columns if row[column.name] is not None}
+    assert stored == {f"u{number}": number for number in range(10_100)}
+    assert len(columns) == 20
 
 
 @pytest.mark.parametrize("tables", ["awkward_tables", "empty_tables"])
-def test_every_delivered_value_ends_up_in_a_column(spark, request, tables):
+def test_every_loaded_value_of_all_five_feeds_ends_up_in_a_column(spark, request, tables):
     folder = request.getfixturevalue(tables)
     raw = RawTables(spark, folder)
 
     def leaves(value) -> int:
         return sum(map(leaves, value.values())) if isinstance(value, dict) and value else int(value is not None)
 
-    expected = Counter()
+    expected = Counter(dict.fromkeys((feed.name for feed in FEEDS), 0))
     for feed in INCREMENTAL_FEEDS:
         expected[feed.name] += sum(leaves(row.asDict()) for row in raw.feed(feed).drop("load_id").collect())
-    for record in parse_records(raw.pages(), INCREMENTAL_FEEDS).where("reason IS NULL").collect():
-        expected[record.feed] += leaves(json.loads(record.raw_text))
+    loaded = "SELECT feed, item FROM offered_records WHERE watermark IS NULL OR cursor_at > watermark"
+    with duckdb_over(folder) as connection:
+        for feed, item in connection.execute(with_common_tables(loaded)).fetchall():
+            expected[feed] += leaves(json.loads(item))
     assert_rows(bronze_schema_evolution(spark, folder).groupBy("feed").sum("filled_rows"), expected.items())

@@ -7,12 +7,13 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from marketlake.ingest.audit import audit_polls
+from marketlake.ingest.audit import all_polls_complete, audit_polls
 from marketlake.ingest.bronze import Bronze, OutOfOrderLoadError
 from marketlake.ingest.quarantine import Quarantine
 from marketlake.sources.feeds import EVENTS, LISTINGS, LISTINGS_FULL, USERS
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import PAGE_SCHEMA, open_pages, parse_records
+from marketlake.storage.lock import AlreadyRunningError
 from tests.comparing import assert_rows, files_under, physical_plan
 from tests.made_up import at, body, event, frame, listing, page, user, wire
 
@@ -22,11 +23,6 @@ def bronze(spark, tmp_path):
     return Bronze(spark, tmp_path / "bronze")
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    return lambda *pages: Landing(spark, tmp_path / "landing").land(frame(spark, list(pages), PAGE_SCHEMA))
-
-
 def test_only_a_whole_json_object_with_an_items_array_is_readable(spark):
     whole = body([event("e1", "10:00"), event("e2", "10:00")])
     unreadable = [None, "", "null", whole[:-1], whole[:150]]
@@ -41,8 +37,9 @@ def test_each_bad_record_gets_the_first_reason_that_applies(spark):
     good = listing("l1", "10:00", price_eur=12, unknown={"nested": [1]})
     items = [good, {}, {**good, "updated_at": None}, {**good, "updated_at": ""}, {**good, "price_eur": "ask"}, good]
     records = parse_records(frame(spark, [page(1, "listings", 1, items)], PAGE_SCHEMA))
-    reasons = [None, "missing_id", "missing_cursor", "bad_cursor", "wrong_field_type", None]
+    reasons = [None, "missing_id", "missing_cursor", "bad_cursor", None, None]
     assert_rows(records.select("item_no", "reason"), enumerate(reasons, 1))
+    assert_rows(records.where("is_retyped").select("item_no"), [(5,)])
 
 
 def test_filtering_records_does_not_parse_them_again(land):
@@ -122,6 +119,11 @@ def test_a_stopped_load_neither_loses_nor_doubles_rows(bronze, land, stop_before
     assert files_under(tmp_path) == before
 
 
+def test_only_one_ingest_runs_at_a_time(bronze, land):
+    with bronze.exclusively(), pytest.raises(AlreadyRunningError):
+        bronze.ingest(land(page(1, "users", 1, [user("u1")])))
+
+
 def test_a_load_that_lands_after_a_later_one_is_refused(bronze, land):
     bronze.ingest(land(page(1, "users", 5, [])))
     with pytest.raises(OutOfOrderLoadError, match="Load 4"):
@@ -168,3 +170,20 @@ def test_polls_are_complete_broken_looping_or_headless(spark):
             (4, 1, 0, 0, 1, False, None),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    "chain, complete",
+    [
+        ([(None, "a"), ("a", None)], True),
+        ([(None, "a"), ("a", None), ("stray", "a")], True),
+        ([(None, "a"), ("a", "a")], False),
+        ([("a", None)], False),
+    ],
+)
+def test_the_quick_audit_agrees_with_the_walk(spark, chain, complete):
+    pages = [
+        page(place, "events", 1, [], poll_id=1, request_cursor=asked, next_cursor=following)
+        for place, (asked, following) in enumerate(chain)
+    ]
+    assert all_polls_complete(frame(spark, pages, PAGE_SCHEMA)) == complete

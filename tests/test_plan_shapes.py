@@ -11,9 +11,12 @@ from marketlake.metrics.queries import gmv_per_category
 from marketlake.models.gold import event_fact
 from marketlake.models.lazy import Models
 from marketlake.operators.latest import latest_by
+from marketlake.operators.ordering import expand_ranges
 from marketlake.operators.temporal import as_of_join, validity_intervals
-from marketlake.serving.queries import changed_since, event_time_slice, listing_state_as_of
+from marketlake.quality.queries import gold_change_report
+from marketlake.serving.queries import changed_since, event_time_slice, keyset_page, listing_state_as_of
 from tests.comparing import physical_plan
+from tests.observing import observed
 
 ROWS = 60_000
 
@@ -64,6 +67,27 @@ def test_an_as_of_join_copes_with_a_key_that_is_hot_on_both_sides(spark, as_if_l
     assert largest_task_share(as_of_join(facts, versions, "listing_id", "occurred_at", "changed_at")) < 0.1
 
 
+def test_the_candidates_of_a_crawler_are_made_in_many_tasks(spark, as_if_large):
+    crawler = spark.range(1).selectExpr("'u1' AS user_id", "1L AS front", f"{ROWS}L AS back")
+    assert largest_task_share(expand_ranges(crawler, "front", "back")) < 0.15
+
+
+def test_a_page_reads_whole_rows_only_between_its_times(spark, sample_tables, tmp_path):
+    with observed(spark, tmp_path / "log") as work:
+        keyset_page(spark, sample_tables, size=5).collect()
+    wide = [scan for scan in work.scans("event_feed") if "session_id" in scan["ReadSchema"]]
+    assert wide and all("LessThanOrEqual(occurred_at," in scan["PushedFilters"] for scan in wide)
+    assert all("GreaterThanOrEqual(occurred_at," in scan["PushedFilters"] for scan in wide)
+    rivals = [scan for scan in work.scans("event_feed") if "<event_id:string,load_id:bigint>" in scan["ReadSchema"]]
+    assert rivals and all("In(event_id" in scan["PushedFilters"] for scan in rivals)
+
+
+def test_the_change_report_reads_the_listing_feed_once(spark, small_tables, tmp_path):
+    with observed(spark, tmp_path / "log") as work:
+        gold_change_report(spark, small_tables).collect()
+    assert len(work.scans("listing_feed")) == 1
+
+
 @pytest.mark.parametrize("model", ["listings_current", "stg_listings", "users", "transactions", "events"])
 def test_copies_collapse_before_the_only_shuffle(spark, small_tables, model):
     after_shuffle, before_shuffle = physical_plan(Models.open(spark, small_tables).model(model)).split("Exchange")
@@ -79,8 +103,7 @@ def test_copies_collapse_before_the_only_shuffle(spark, small_tables, model):
         (event_time_slice, "LessThanOrEqual(occurred_at,2026-09-27T12:00:00Z)"),
     ],
 )
-def test_time_bounds_reach_the_parquet_scan(spark, small_tables, settings, query, pushed):
-    settings({"spark.sql.maxMetadataStringLength": "1000"})
+def test_time_bounds_reach_the_parquet_scan(spark, small_tables, query, pushed):
     assert pushed in physical_plan(query(spark, small_tables))
 
 

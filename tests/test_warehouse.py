@@ -1,30 +1,33 @@
-"""The jobs that keep a stored warehouse: register, build, refresh, gate and merge."""
+"""The jobs that keep a stored warehouse: register, build, refresh, gate, release and merge."""
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
+from datetime import datetime
+
 import pytest
 
-from marketlake.models.gold import GOLD_TABLES
+from marketlake.metrics.definitions import METRIC_VIEWS
+from marketlake.metrics.sql_views import measures_by
+from marketlake.models.gold import DIM_LISTINGS, GOLD_TABLES
 from marketlake.models.lazy import Models
 from marketlake.plans.build import build_warehouse
 from marketlake.plans.gate import run_gate
 from marketlake.plans.merge import MergedSalesFact
 from marketlake.plans.refresh import refresh
 from marketlake.plans.register import attach, register_bronze
+from marketlake.plans.release import quarantined, release
 from marketlake.plans.warehouse import MODEL_LAYERS, Warehouse
+from marketlake.quality.assertions import ASSERTIONS
+from marketlake.quality.rules import Unique, evaluate
 from marketlake.sources.feeds import EVENTS, INCREMENTAL_FEEDS, LISTINGS, LISTINGS_FULL, TRANSACTIONS, USERS
-from marketlake.sources.landing import Landing
-from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.sources.raw import RawTables
 from marketlake.storage.catalog import stored_statistics
 from marketlake.storage.lock import AlreadyRunningError
-from tests.comparing import assert_rows, files_under, rows_of
+from tests.comparing import assert_rows, files_under, physical_plan, rows_of
 from tests.made_up import at, event, frame, listing, page, sale, user, wire, write_tables
-
-
-@pytest.fixture
-def land(spark, tmp_path):
-    return lambda *pages: Landing(spark, tmp_path / "landing").land(frame(spark, list(pages), PAGE_SCHEMA))
+from tests.observing import observed
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +111,7 @@ def test_refreshes_carry_each_load_through_to_the_metrics_despite_a_stop(
     assert refresh(warehouse, landing) == [2]
     answer = warehouse.metrics.query("sales", ["category"], ["sales_count", "avg_hours_to_sell"])
     assert_rows(answer, [("Cycling", 1, 2)])
+    assert_rows(warehouse.spark.table(warehouse.name("gold", "gmv_per_category")), [("Cycling", 10, 1)])
     assert warehouse.bronze.read(LISTINGS).count() == 3
     assert warehouse.assertion_outcomes.read().count() == 2 * 29
     history = warehouse.model("listings_scd2").selectExpr("listing_id", "valid_to IS NULL")
@@ -122,11 +126,60 @@ def test_refreshes_carry_each_load_through_to_the_metrics_despite_a_stop(
     assert files_under(tmp_path) == before
 
 
-def test_an_audited_extract_that_landed_in_part_closes_nothing(warehouse, land):
-    on_offer = [listing("l1", "10:00"), listing("l2", "10:00")]
-    landing = land(page(1, "listings_full", 1, on_offer), page(2, "listings_full", 2, on_offer[:1], next_cursor="lost"))
-    refresh(warehouse, landing, audit_extracts=True)
-    assert_rows(warehouse.model("listings_scd2").select("listing_id", "valid_to"), [("l1", None), ("l2", None)])
+def test_a_build_reads_each_feed_once(spark, built, tmp_path):
+    with observed(spark, tmp_path / "log") as work:
+        build_warehouse(built, wire("15:00"))
+    for feed in INCREMENTAL_FEEDS:
+        # The price history's only assertion looks for null ids, which Parquet's statistics answer.
+        scans = [scan for scan in work.scans(f"/bronze/{feed.name}]") if "IsNull" not in scan["PushedFilters"]]
+        assert len(scans) == 1
+
+
+def test_a_question_about_one_day_opens_only_that_day(spark, built):
+    by_library = built.metrics.query("engagement", ["category"], where={"event_date": "2026-09-01"})
+    by_sql = spark.sql("SELECT sum(amount_eur) FROM built_gold.mv_sales WHERE sold_date = '2026-09-01'")
+    assert re.search(r"PartitionFilters: \[[^]]*event_date", physical_plan(by_library))
+    assert re.search(r"PartitionFilters: \[[^]]*sold_date", physical_plan(by_sql))
+    assert "Join" not in physical_plan(by_sql)
+
+
+def test_sql_alone_gives_the_measures_of_the_metric_views(spark, built):
+    for view in METRIC_VIEWS:
+        by_sql = measures_by(spark, f"built_gold.mv_{view.name}", *view.dimensions)
+        assert_rows(by_sql.select(*view.dimensions, *view.measures), rows_of(view.query(built, list(view.dimensions))))
+    assert_rows(spark.sql("SELECT * FROM built_gold.gmv_per_kyc"), [("verified", 89.5), ("not verified", 50)])
+
+
+def test_extracts_that_were_ingested_ahead_are_folded_in_one_by_one(warehouse, land, stop_before_publishing):
+    first, cheaper, other = listing("l1", "10:00"), listing("l1", "11:00", price_eur=8.0), listing("l2", "10:00")
+    landing = land(
+        page(1, "listings_full", 1, [first, other]),
+        page(2, "listings_full", 2, []),
+        page(3, "listings_full", 3, [cheaper], next_cursor="lost"),
+        page(4, "listings_full", 4, [cheaper]),
+    )
+    warehouse.bronze.ingest(landing)
+    assert warehouse.obsolete() == []
+
+    stop_before_publishing("extract_outcomes/version=3")
+    with pytest.raises(InterruptedError):
+        refresh(warehouse, landing, build_once=True)
+    assert refresh(warehouse, landing, build_once=True) == [3, 4]
+    run = {load_id: datetime(2026, 10, 4, load_id) for load_id in range(1, 5)}
+    assert_rows(
+        warehouse.model("listings_scd2").select("listing_id", "price_eur", "extracted_at", "valid_to"),
+        [("l1", 10, run[1], at("11:00")), ("l1", 8, run[3], None), ("l2", 10, run[1], run[4])],
+    )
+    assert_rows(
+        warehouse.extract_outcomes.read().drop("reason"),
+        [
+            (1, run[1], "applied", 2, 2, 0, 0, 2, 2),
+            (2, run[2], "refused", 0, 0, 0, 0, 2, 2),
+            (3, run[3], "incomplete", 1, 0, 1, 0, 2, 3),
+            (4, run[4], "applied", 1, 0, 0, 1, 1, 3),
+        ],
+    )
+    assert any(str(folder).endswith("listings_full/version=1") for folder in warehouse.obsolete())
 
 
 def test_a_backlog_can_share_one_build_and_still_keep_its_history(warehouse, land):
@@ -172,6 +225,42 @@ def test_the_gate_skips_what_depends_on_a_failure_and_leaves_no_trace(spark, war
     assert not any(spark.catalog.listTables(warehouse.namespaces[layer]) for layer in ("silver", "gold"))
 
 
+def test_the_gate_builds_nothing_on_a_table_that_it_has_not_tested(spark, warehouse, tmp_path, monkeypatch):
+    doubled = replace(DIM_LISTINGS, build=lambda listings: DIM_LISTINGS.build(listings.union(listings)))
+    monkeypatch.setitem(GOLD_TABLES, DIM_LISTINGS.name, doubled)
+    rows = {"user_feed": [user("u1")], "listing_feed": [listing("l1", "10:00")], "event_feed": [event("e1", "10:30")]}
+    raw = RawTables(spark, write_tables(tmp_path / "raw", **rows))
+    register_bronze(warehouse, {feed: raw.location(feed) for feed in INCREMENTAL_FEEDS})
+
+    verdicts = {verdict.model: (verdict.status, verdict.row_count) for verdict in run_gate(warehouse).verdicts}
+    assert (verdicts["dim_listings"], verdicts["fct_events"]) == (("failed", 2), ("passed", 1))
+
+
+def test_a_release_publishes_sound_records_or_nothing(spark, warehouse, small_tables, tmp_path):
+    register_bronze(warehouse, {feed: RawTables(spark, small_tables).location(feed) for feed in INCREMENTAL_FEEDS})
+    namespaces = spark.sql("SHOW DATABASES").count()
+
+    def assert_released(named: Warehouse) -> None:
+        assert_rows(named.model("listings_current").select("listing_id"), [("l1",), ("l2",)])
+        assert_rows(named.model("fct_events").select("event_id"), [("e1",), ("e2",)])
+        assert_rows(spark.table(named.name("gold", "gmv_per_category")), [("Cycling", 89.5, 1)])
+
+    assert release(warehouse).releasable
+    assert_released(warehouse)
+    assert_rows(evaluate(warehouse, ASSERTIONS).select("status"), [("pass",)] * 29)
+    assert_rows(quarantined(warehouse, "dim_listings")["listing_id", "outcome"], [("l3", "relationships")])
+    assert_rows(quarantined(warehouse, "events")["event_id", "outcome"], [("e3", "accepted_values")])
+
+    before = files_under(tmp_path)
+    assert release(warehouse).releasable
+    assert files_under(tmp_path) == before
+
+    assert not release(warehouse, [*ASSERTIONS, Unique("listings_current", "seller_id")]).releasable
+    assert_released(warehouse)
+    assert spark.sql("SHOW DATABASES").count() == namespaces
+    assert_released(attach(Warehouse(spark, warehouse.folder, prefix="reopened_")))
+
+
 def test_successive_merges_equal_a_rebuild(spark, awkward_tables, tmp_path, stop_before_publishing, either_lookup):
     raw, fact = RawTables(spark, awkward_tables), MergedSalesFact(spark, tmp_path)
 
