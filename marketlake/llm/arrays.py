@@ -13,6 +13,10 @@ import xxhash
 # Texts are worked on in slices of about this size, which bounds a task's memory. A longer text is its own slice.
 SLICE_BYTES = 1 << 20
 
+# 2^64 divided by the golden ratio, and the masks that keep the first 0 to 8 bytes of a little-endian number.
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 def byte_set(pattern: bytes) -> np.ndarray:
     """For each of the 256 bytes, whether a character class matches it."""
@@ -95,7 +99,7 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     padded = np.concatenate([word_hashes, np.zeros(size, np.uint64)])
     combined = word_hashes
     for step in range(1, size):
-        combined = combined * np.uint64(0x9E3779B97F4A7C15) + padded[step : step + len(word_hashes)]
+        combined = combined * _ODD_MULTIPLIER + padded[step : step + len(word_hashes)]
     return mix(combined)
 
 
@@ -131,8 +135,17 @@ class Words:
         return strings(self.data[self._inside], offsets_of(self.ends - self.starts))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        encoded = pc.dictionary_encode(self.array().cast(pa.large_binary()))
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes.take(encoded.indices.to_numpy())
+        """A 64-bit hash of each word: eight bytes at a time for all words at once, and one by one for long ones."""
+        lengths, padded = self.ends - self.starts, np.append(self.data, np.zeros(8, np.uint8))
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+
+        def absorb(hashes: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return mix(hashes * _ODD_MULTIPLIER + (eight_from[starts] & _LOW_BYTES.take(left, mode="clip")))
+
+        hashes, unfinished = absorb(lengths.view(np.uint64), self.starts, lengths), np.flatnonzero(lengths > 8)
+        for done in (8, 16, 24):
+            hashes[unfinished] = absorb(hashes[unfinished], self.starts[unfinished] + done, lengths[unfinished] - done)
+            unfinished = unfinished[lengths[unfinished] > done + 8]
+        for word in unfinished:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
+        return hashes
