@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketlake.llm.tokens import Encoder, encodable, ship_tokenizer
+from marketlake.llm.tokens import encodable, encoder_of, ship_tokenizer
 
 _SEQUENCE = (
     "n_tokens bigint, tokens binary, "
@@ -57,11 +57,11 @@ def pack_sequences(
     """
     if capacity < 1 or not 0 <= min_fill <= 1:
         raise ValueError("The capacity must be positive, and min_fill from 0 to 1")
-    definition = ship_tokenizer(docs.sparkSession, tokenizer)
+    shipped = ship_tokenizer(docs.sparkSession, tokenizer)
     schema = to_arrow_schema(StructType.fromDDL(_SEQUENCE))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = harmonic_bins(Encoder(definition.value).documents(batches, end_id), capacity, min_fill)
+        bins = harmonic_bins(encoder_of(shipped).documents(batches, end_id), capacity, min_fill)
         for some in batched(bins, max(1, _TOKENS_PER_BATCH // capacity)):
             yield pa.RecordBatch.from_pylist([_sequence(pieces, capacity, pad_id) for pieces in some], schema)
 

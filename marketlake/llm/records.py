@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.files import create_file, open_file
-from marketlake.llm.tokens import Encoder, encodable, ship_tokenizer
+from marketlake.llm.tokens import encodable, encoder_of, ship_tokenizer
 from marketlake.session import literal_frame
 from marketlake.storage.paths import Location, StoragePath
 
@@ -93,12 +93,12 @@ class TokenRecords:
         if self.folder.glob("*"):
             raise FileExistsError(f"{self.folder} is not empty")
         (self.folder / "data").make_folder()
-        folder, definition = str(self.folder), ship_tokenizer(self.spark, tokenizer)
+        folder, shipped = str(self.folder), ship_tokenizer(self.spark, tokenizer)
 
         def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             if (first := next(batches, None)) is None:
                 return
-            encoder, shard, offset, start = Encoder(definition.value), TaskContext.get().partitionId(), 0, 0
+            encoder, shard, offset, start = encoder_of(shipped), TaskContext.get().partitionId(), 0, 0
             id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) < 2**16 else 4
             with create_file(_shard_file(folder, shard)) as stream:
                 for doc_id, ids in encoder.documents(chain([first], batches), end_id):

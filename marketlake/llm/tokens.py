@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
@@ -21,10 +22,10 @@ from marketlake.llm.frames import text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# What a task may spend on remembering the ids of words, and what a word takes beside its letters and ids.
+# What a worker may spend on remembering the ids of words, and what a word takes beside its letters and ids.
 _MEMORY_BYTES, _ENTRY_BYTES = 80 << 20, 130
 
-_PRINTABLE = byte_set(rb"[\x21-\x7E]")
+_PRINTABLE, _ASCII_LETTER = byte_set(rb"[\x21-\x7E]"), byte_set(rb"[A-Za-z]")
 # The first bytes of U+00C0 to U+07FF, among which there is no white space.
 _STARTS_TWO_BYTE_LETTER = byte_set(rb"[\xC3-\xDF]")
 
@@ -32,7 +33,14 @@ _STARTS_TWO_BYTE_LETTER = byte_set(rb"[\xC3-\xDF]")
 def ship_tokenizer(spark: SparkSession, path: str | os.PathLike | None = None) -> Broadcast:
     """Send a tokenizer file to the executors; by default `DEFAULT_VOCABULARY` in the folder `TOKENIZER_DIR`."""
     path = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
-    return spark.sparkContext.broadcast(path.read_bytes())
+    return spark.sparkContext.broadcast({"definition": path.read_bytes()})
+
+
+def encoder_of(shipped: Broadcast) -> Encoder:
+    """This worker's encoder. It is kept with the broadcast, so the words it knows serve the worker's next tasks."""
+    if "encoder" not in shipped.value:
+        shipped.value["encoder"] = Encoder(shipped.value["definition"])
+    return shipped.value["encoder"]
 
 
 def encodable(docs: DataFrame) -> DataFrame:
@@ -41,10 +49,11 @@ def encodable(docs: DataFrame) -> DataFrame:
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, for one task.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A plain byte-level tokenizer never joins a visible character with white space after it. Its texts are cut at
-    such places and each distinct word is encoded once, which is several times faster. Others get whole texts.
+    A plain byte-level tokenizer never joins a visible character with white space after it, nor a letter with a
+    full stop or comma. Its texts are cut at such places and each distinct word is encoded once, which is several
+    times faster. Others get whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -59,7 +68,7 @@ class Encoder:
             and tokenizer.pre_tokenizer.use_regex
             and not tokenizer.pre_tokenizer.add_prefix_space
             and not any(
-                token.rstrip or token.content.split() != [token.content]
+                token.rstrip or re.search(r"[\s.,]", token.content)
                 for token in tokenizer.get_added_tokens_decoder().values()
             )
         )
@@ -82,6 +91,8 @@ class Encoder:
         if self._by_word:
             spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
             is_cut[spaces[_PRINTABLE[data[spaces - 1]] | _STARTS_TWO_BYTE_LETTER[data[spaces - 2]]]] = True
+            stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[stops[_ASCII_LETTER[data[stops - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = pc.dictionary_encode(strings(data, cuts))

@@ -14,7 +14,7 @@ from marketlake.llm import tokens
 from marketlake.llm.tokens import Encoder
 from tests.llm.corpus import odd_texts
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZé×ж1.'日🙂", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZé×ж1.,'日🙂", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
