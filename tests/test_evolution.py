@@ -104,7 +104,10 @@ def test_every_loaded_value_of_all_five_feeds_ends_up_in_a_column(spark, request
     expected = Counter(dict.fromkeys((feed.name for feed in FEEDS), 0))
     for feed in INCREMENTAL_FEEDS:
         expected[feed.name] += sum(leaves(row.asDict()) for row in raw.feed(feed).drop("load_id").collect())
-    loaded = "SELECT feed, item FROM offered_records WHERE watermark IS NULL OR cursor_at > watermark"
+    loaded = """
+        SELECT feed, item FROM offered_records
+        WHERE coalesce(cursor_at > watermark, load_id = (SELECT max(load_id) FROM feed_pages WHERE feed LIKE '%full'))
+    """
     with duckdb_over(folder) as connection:
         for feed, item in connection.execute(with_common_tables(loaded)).fetchall():
             expected[feed] += leaves(json.loads(item))
