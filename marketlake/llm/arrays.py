@@ -94,6 +94,12 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def eight_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The first eight bytes of each run of `data` as one number, with zeros for those that a short run lacks."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    return eight_from[np.minimum(starts, len(data))] & _LOW_BYTES.take(lengths, mode="clip")
+
+
 def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     """For each word, a hash of the `size` words from it on. Callers skip the shingles that run past a text's end."""
     padded = np.concatenate([word_hashes, np.zeros(size, np.uint64)])
@@ -136,11 +142,10 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word: eight bytes at a time for all words at once, and one by one for long ones."""
-        lengths, padded = self.ends - self.starts, np.append(self.data, np.zeros(8, np.uint8))
-        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        lengths = self.ends - self.starts
 
         def absorb(hashes: np.ndarray, starts: np.ndarray, left: np.ndarray) -> np.ndarray:
-            return mix(hashes * _ODD_MULTIPLIER + (eight_from[starts] & _LOW_BYTES.take(left, mode="clip")))
+            return mix(hashes * _ODD_MULTIPLIER + eight_bytes(self.data, starts, left))
 
         hashes, unfinished = absorb(lengths.view(np.uint64), self.starts, lengths), np.flatnonzero(lengths > 8)
         for done in (8, 16, 24):

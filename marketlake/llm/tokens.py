@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,15 +16,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from marketlake.llm.arrays import byte_set, offsets_of, ranges, slices, strings, utf8
+from marketlake.llm.arrays import byte_set, eight_bytes, mix, offsets_of, ranges, slices, strings, utf8
 from marketlake.llm.frames import text_or_empty
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# What a worker may spend on remembering the ids of words, and what a word takes beside its letters and ids.
-_MEMORY_BYTES, _ENTRY_BYTES = 80 << 20, 130
+# A worker remembers the ids of words in this many slots of 32 bytes, and in a pool of this many ids: 96 MB in all.
+_SLOTS, _POOL_IDS = 1 << 21, 1 << 23
+# A slot's key is a word's own bytes and its length, so longer words are not remembered.
+_KEY_BYTES = 23
 
 _PRINTABLE, _ASCII_LETTER = byte_set(rb"[\x21-\x7E]"), byte_set(rb"[A-Za-z]")
 # The first bytes of U+00C0 to U+07FF, among which there is no white space.
@@ -52,8 +56,8 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`.
 
     A plain byte-level tokenizer never joins a visible character with white space after it, nor a letter with a
-    full stop or comma. Its texts are cut at such places and each distinct word is encoded once, which is several
-    times faster. Others get whole texts.
+    full stop or comma. Its texts are cut into words at such places, and only the words that it has not seen lately
+    go to the tokenizer, which is many times faster. Others get whole texts.
     """
 
     def __init__(self, definition: bytes):
@@ -62,18 +66,8 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self.vocabulary_size = tokenizer.get_vocab_size()
-        self._by_word = (
-            tokenizer.normalizer is None
-            and isinstance(tokenizer.pre_tokenizer, ByteLevel)
-            and tokenizer.pre_tokenizer.use_regex
-            and not tokenizer.pre_tokenizer.add_prefix_space
-            and not any(
-                token.rstrip or re.search(r"[\s.,]", token.content)
-                for token in tokenizer.get_added_tokens_decoder().values()
-            )
-        )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._token_bytes = _token_bytes(tokenizer) if _is_plain_byte_level(tokenizer) else None
+        self._forget(room=0)
 
     def documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[int | None, np.ndarray]]:
         """Each row's `doc_id` with the ids of its `text`, followed by `end_id`."""
@@ -85,33 +79,86 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts as unsigned 32-bit integers, and the offsets between the texts."""
+        if self._token_bytes is None:
+            return self._ask_tokenizer(texts)
         data, text_offsets = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut = _word_starts(data)
         is_cut[text_offsets] = True
-        if self._by_word:
-            spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-            is_cut[spaces[_PRINTABLE[data[spaces - 1]] | _STARTS_TWO_BYTE_LETTER[data[spaces - 2]]]] = True
-            stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-            is_cut[stops[_ASCII_LETTER[data[stops - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
-
-        words = pc.dictionary_encode(strings(data, cuts))
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        order = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(packed), np.uint32)[ranges(offsets_of(sizes)[order], sizes[order])]
-        return ids, offsets_of(sizes[order])[np.searchsorted(cuts, text_offsets)]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        packed = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
+        starts, sizes = self._places_in_pool(data, cuts)
+        return self._pool[ranges(starts, sizes)], offsets_of(sizes)[np.searchsorted(cuts, text_offsets)]
+
+    def _places_in_pool(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word start, and their number. A new word takes over the slot of an older one."""
+        if self._used + len(data) > len(self._pool):
+            self._forget(room=len(data))
+        lengths = np.diff(cuts)
+        keys = [eight_bytes(data, cuts[:-1] + skip, lengths - skip) for skip in (0, 8, 16)]
+        keys[2] |= np.where(lengths > _KEY_BYTES, 255, lengths).view(np.uint64) << 56
+        slots = (mix(mix(keys[2] + mix(keys[1])) + keys[0]) & _SLOTS - 1).view(np.int64)
+        *held, places = self._slots.take(slots, axis=0).T
+
+        new = np.flatnonzero((lengths > _KEY_BYTES) | np.any(list(map(np.not_equal, held, keys)), axis=0))
+        words = pc.dictionary_encode(strings(data, cuts).take(new))
+        offsets = self._add_to_pool(words.dictionary)
+        places[new] = (offsets[:-1] << 32 | np.diff(offsets))[words.indices.to_numpy()]
+        self._slots[slots[new]] = np.column_stack([column[new] for column in (*keys, places)])
+        return (places >> 32).view(np.int64), (places & 2**32 - 1).view(np.int64)
+
+    def _add_to_pool(self, words: pa.Array) -> np.ndarray:
+        """The offsets of the words' ids. Words are encoded in runs, and told apart by the bytes of their tokens."""
+        data, offsets = utf8(words)
+        starts_run = ~_word_starts(data)[offsets]
+        starts_run[::200] = True
+        ids, _ = self._ask_tokenizer(strings(data, offsets[starts_run]))
+        first, self._used = self._used, self._used + len(ids)
+        self._pool[first : self._used] = ids
+        return first + np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _ask_tokenizer(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = array("I"), [0]
         # Few at a time, because an encoding is far larger than its ids.
-        for start in range(0, len(missing), 1000):
-            places = missing[start : start + 1000]
-            encodings = self._tokenizer.encode_batch_fast([words[place] for place in places], add_special_tokens=False)
-            for place, encoding in zip(places, encodings):
-                packed[place] = self._known[words[place]] = array("I", encoding.ids).tobytes()
-                self._known_bytes += _ENTRY_BYTES + len(words[place]) + len(packed[place])
-        return packed
+        for some in batched(texts.to_pylist(), 16):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids.extend(encoding.ids)
+                offsets.append(len(ids))
+        return np.array(ids, np.uint32), np.array(offsets)
+
+    def _forget(self, room: int) -> None:
+        self._slots = np.zeros((_SLOTS, 4), np.uint64)
+        self._pool, self._used = np.zeros(max(_POOL_IDS, room), np.uint32), 0
+
+
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    """Whether texts are split by the usual pattern, and their tokens spell out exactly their bytes."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    return (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and isinstance(model, BPE)
+        and splitter.use_regex
+        and not (splitter.add_prefix_space or model.dropout)
+        and not (model.continuing_subword_prefix or model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+        and not any(
+            token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", token.content)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
+    )
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """The bytes of text that each id stands for. A byte-level vocabulary spells each byte as one character."""
+    sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    sizes |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end, whether a text may be cut before it without changing its ids."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
+    is_cut[spaces[_PRINTABLE[data[spaces - 1]] | _STARTS_TWO_BYTE_LETTER[data[spaces - 2]]]] = True
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[stops[_ASCII_LETTER[data[stops - 1]]]] = True
+    return is_cut

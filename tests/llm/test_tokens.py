@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 
 from marketlake.llm import tokens
 from marketlake.llm.tokens import Encoder
-from tests.llm.corpus import odd_texts
+from tests.llm.corpus import odd_texts, texts_in
 
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000aZé×ж1.,'日🙂", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS += ["\0", "z" * 22]
 
 
 @pytest.fixture(scope="module")
@@ -35,8 +36,16 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, tokenizer,
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_any_tokenizer_works_and_so_does_a_full_memory(name, monkeypatch):
-    monkeypatch.setattr(tokens, "_MEMORY_BYTES", 0)
+    monkeypatch.setattr(tokens, "_SLOTS", 4)
+    monkeypatch.setattr(tokens, "_POOL_IDS", 1000)
     path = Path(os.environ["TOKENIZER_DIR"], name)
     encoder, plain = Encoder(path.read_bytes()), Tokenizer.from_file(str(path))
     for text in filter(None, odd_texts()):
         assert encoded(encoder, [text]) == [plain.encode(text, add_special_tokens=False).ids]
+
+
+def test_the_sample_corpus_gets_the_ids_of_the_tokenizer(encoder, tokenizer, samples):
+    texts = [text or "" for text in texts_in(samples / "sf0.001").values()]
+    expected = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoded(encoder, texts[::2]) == expected[::2]
+    assert encoded(encoder, texts) == expected
