@@ -6,6 +6,8 @@ return the columns they were given. Any column may be null, rows may repeat, and
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from marketlake.llm.packing import pack_sequences
 from marketlake.llm.quality_rules import drop_low_quality
 from marketlake.llm.simhash import drop_near_duplicates
 from marketlake.llm.tables import read_table
-from marketlake.session import configure
+from marketlake.session import build_session, configure
 from marketlake.storage.scratch import materialize
 
 
@@ -65,3 +67,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
