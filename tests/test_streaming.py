@@ -134,8 +134,8 @@ def test_a_large_replay_comes_in_more_batches_instead_of_larger_ones(spark, tmp_
 
 
 def feeds_of(numbers, load_id: int) -> dict:
-    """One record of each feed for every `id`, which says how many half hours before the newest one it happened."""
-    time = "date_format(timestamp_seconds(1790000000 - 1800 * id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")"
+    """One record of each feed for every `id`, which says how many minutes before the newest one it happened."""
+    time = "date_format(timestamp_seconds(1790000000 - 60 * id), \"yyyy-MM-dd'T'HH:mm:ss'Z'\")"
     values = {"text": "format_string('x%05d', 50000 - id)", "money": f"{load_id}D", "time": time}
     numbers = numbers.withColumn("load_id", F.lit(load_id).cast("bigint"))
     return {
@@ -165,13 +165,13 @@ def merge_step(spark, folder, batches):
 @pytest.mark.parametrize("step", [engagement_step, one_listings_history_step, daily_sales_step, merge_step])
 def test_a_batch_with_a_late_row_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, step):
     shuffled = []
-    for stored in (300, 3000):
+    for stored in (1500, 15_000):
         history = feeds_of(spark.range(0, stored, 1, 2), load_id=1)
         batch = feeds_of(spark.range(-20, 0, 1, 1).union(spark.range(stored - 1, stored, 1, 1)), load_id=2)
         step(spark, tmp_path / f"job-{stored}", [history])
         with observed(spark, tmp_path / f"log-{stored}") as work:
             step(spark, tmp_path / f"job-{stored}", [history, batch])
         shuffled.append(work.shuffled_rows)
-    # A listing's history adds a few rows for each of its days, and nothing else may grow.
-    days_added = (3000 - 300) / 48
-    assert 0 < shuffled[1] <= shuffled[0] + (8 * days_added if step is one_listings_history_step else 10)
+    # Only what is kept for each hour or day of the calendar may grow: the totals, and the ends of a listing's days.
+    hours_added = (15_000 - 1500) / 60
+    assert 0 < shuffled[1] <= shuffled[0] + hours_added
