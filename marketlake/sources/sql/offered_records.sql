@@ -6,4 +6,9 @@ SELECT *,
                               ELSE TIMESTAMP '2026-08-15' END),
            max(cursor_at) OVER (PARTITION BY feed ORDER BY load_id RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
        ) END AS watermark
-FROM (SELECT DISTINCT ON (feed, load_id, own_id, cursor_at) * FROM page_items WHERE reason IS NULL) offered
+FROM (
+    SELECT DISTINCT ON (feed, load_id, own_id, cursor_at) *
+    FROM page_items
+    WHERE reason IS NULL
+    ORDER BY feed, load_id, own_id, cursor_at, page_id DESC, item_no DESC
+) offered

@@ -34,7 +34,8 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 def assert_rows(frame: DataFrame, expected) -> None:
     """The frame holds exactly the expected rows, in any order."""
-    assert Counter(rows_of(frame)) == Counter(expected)
+    found, wanted = Counter(rows_of(frame)), Counter(expected)
+    assert found == wanted, f"unexpected {list(found - wanted)[:5]}, missing {list(wanted - found)[:5]}"
 
 
 def physical_plan(frame: DataFrame) -> str:

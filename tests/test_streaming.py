@@ -154,18 +154,21 @@ def one_listings_history_step(spark, folder, batches):
 
 def daily_sales_step(spark, folder, batches):
     job = DailySalesByCategory(spark, folder)
-    job.apply_batch(job.combine(batches[-1][TRANSACTIONS], batches[-1][LISTINGS]), len(batches))
+    listings = batches[-1][LISTINGS].withColumn("category", F.lit("Cycling"))
+    job.apply_batch(job.combine(batches[-1][TRANSACTIONS], listings), len(batches))
 
 
 def merge_step(spark, folder, batches):
-    feeds = (union_all(batch[feed] for batch in batches) for feed in (TRANSACTIONS, LISTINGS))
-    MergedSalesFact(spark, folder).merge(*feeds, through_load=len(batches))
+    def staged(feed):
+        return union_all(batch[feed] for batch in batches).selectExpr(*feed.staged_columns)
+
+    MergedSalesFact(spark, folder).merge(staged(TRANSACTIONS), staged(LISTINGS), through_load=len(batches))
 
 
 @pytest.mark.parametrize("step", [engagement_step, one_listings_history_step, daily_sales_step, merge_step])
 def test_a_batch_with_a_late_row_shuffles_no_more_when_the_history_is_ten_times_as_long(spark, tmp_path, step):
     shuffled = []
-    for stored in (1500, 15_000):
+    for stored in (1440, 14_400):
         history = feeds_of(spark.range(0, stored, 1, 2), load_id=1)
         batch = feeds_of(spark.range(-20, 0, 1, 1).union(spark.range(stored - 1, stored, 1, 1)), load_id=2)
         step(spark, tmp_path / f"job-{stored}", [history])
@@ -173,5 +176,5 @@ def test_a_batch_with_a_late_row_shuffles_no_more_when_the_history_is_ten_times_
             step(spark, tmp_path / f"job-{stored}", [history, batch])
         shuffled.append(work.shuffled_rows)
     # Only what is kept for each hour or day of the calendar may grow: the totals, and the ends of a listing's days.
-    hours_added = (15_000 - 1500) / 60
+    hours_added = (14_400 - 1440) / 60
     assert 0 < shuffled[1] <= shuffled[0] + hours_added
