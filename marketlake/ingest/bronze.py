@@ -87,6 +87,10 @@ class Bronze:
             marker.write_text("")
         self.table(feed).name_as(name)
 
+    def is_named(self, name: str) -> bool:
+        """Whether a name in the catalog stands for one of these tables."""
+        return catalog.table_location(self.spark, name).startswith(f"{self.folder}/")
+
     def ingest(self, landing: Landing, lookback: timedelta = NO_LOOKBACK, through_load: int | None = None) -> list[int]:
         """Apply the landed loads that have not been completed, or those up to a given one, and return their ids."""
         landed = {load_id for load_id in landing.load_ids() if through_load is None or load_id <= through_load}
@@ -197,6 +201,5 @@ class Bronze:
     def _update_names(self, feed: Feed) -> None:
         """A name that this catalog does not have, or that has come to stand for other files, is left alone."""
         for marker in (self.folder / "names" / feed.name).glob("*"):
-            name = marker.rpartition("/")[2]
-            if catalog.table_location(self.spark, name).startswith(f"{self.folder}/"):
+            if self.is_named(name := marker.rpartition("/")[2]):
                 self.table(feed).name_as(name)

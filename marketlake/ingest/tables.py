@@ -53,7 +53,7 @@ class FeedTable(ParquetTable, ABC):
 
     def position(self, before: int | None = None) -> Position:
         """The position now, or before a load. This reads one note and none of the data."""
-        return Position(**self.latest_note(before).get("position", {}))
+        return Position(**{name: value for name, value in self.latest_note(before).items() if name in Position._fields})
 
     def inferred_columns(self, before: int | None = None) -> list[StoredColumn]:
         """The columns beyond the declared ones, now or before a load."""
@@ -75,7 +75,7 @@ class FeedTable(ParquetTable, ABC):
 
     def store(self, rows: DataFrame, load_id: int, position: Position, columns: list[StoredColumn], **facts) -> None:
         """Write a load whose rows have the declared and the given inferred columns. `facts` go into its note."""
-        self._write(rows, load_id, {"position": position._asdict(), "columns": columns, **facts})
+        self._write(rows, load_id, {**position._asdict(), "columns": columns, **facts})
 
     def name_as(self, name: str) -> None:
         """Make a name in the catalog show the table as it is now, inferred columns included."""
@@ -123,9 +123,11 @@ class IncrementalTable(AppendTable, FeedTable):
         if (reached := self.latest()) is not None:
             history = history.where(F.col("load_id") > reached)
         count, newest, last_load = history.agg(F.count("*"), F.max(self.feed.cursor_column), F.max("load_id")).first()
-        note = {"position": self.position().advanced(count, newest)._asdict()}
+        note = self.position().advanced(count, newest)._asdict()
         if count and folder_per_load:
-            self._write_in_folders(self._conform(history).withColumn("load", F.col("load_id")), "load", last_load, note)
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            in_ranges = self._conform(history).repartitionByRange(tasks, "load_id", self.feed.id_column)
+            self._write_in_folders(in_ranges.withColumn("load", F.col("load_id")), "load", last_load, note)
         elif count:
             self.append(history, last_load, note)
 
@@ -137,15 +139,15 @@ class IncrementalTable(AppendTable, FeedTable):
         """
         if not (loads := self._uncompacted()):
             return []
-        sources, days = [self.path(load) for load in loads], self._compacted_days()
-        arrived = dict(self._dated(self._scan(sources)).groupBy(CURSOR_DATE).count().collect())
-        sources += [folder for day, folder in self._compacted_folders().items() if day in arrived]
+        new_rows, days = self._scan([self.path(load) for load in loads], self.stored_schema()), self._compacted_days()
+        arrived = dict(self._dated(new_rows).groupBy(CURSOR_DATE).count().collect())
+        earlier = [folder for day, folder in self._compacted_folders().items() if day in arrived]
         for day, rows in arrived.items():
             days[day] = {"version": loads[-1], "rows": rows + days.get(day, {"rows": 0})["rows"]}
 
         files = {day: math.ceil(days[day]["rows"] / rows_per_file) for day in arrived}
         writer = (
-            self._dated(self._scan(sources, self.stored_schema()))
+            self._dated(new_rows.union(self._scan(earlier, self.stored_schema())))
             .withColumn("_serial", F.monotonically_increasing_id())
             .join(literal_frame(self.spark, list(files.items()), f"{CURSOR_DATE} string, _files int"), CURSOR_DATE)
             .repartition(max(1, sum(files.values())), CURSOR_DATE, F.expr("pmod(hash(_serial), _files)"))
@@ -172,10 +174,11 @@ class IncrementalTable(AppendTable, FeedTable):
         return [*super().obsolete(), *self._compactions.obsolete(), *replaced]
 
     def _write(self, rows: DataFrame, version: int | None, note: dict | None) -> int:
-        return self._write_in_folders(self._dated(rows), CURSOR_DATE, version, note or {})
+        by_date = self._dated(rows).hint("rebalance", CURSOR_DATE)
+        return self._write_in_folders(by_date, CURSOR_DATE, version, note or {})
 
     def _write_in_folders(self, rows: DataFrame, column: str, version: int | None, note: dict) -> int:
-        writer = rows.hint("rebalance", column).write.partitionBy(column)
+        writer = rows.write.partitionBy(column)
         return self.publish(version, lambda draft: writer.parquet(str(draft)), self.latest_note(version) | note)
 
     def _dated(self, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 # What a field takes in a broadcast hash table on top of its text, generously.
 _BYTES_PER_FIELD = 64
 
-# A Bloom filter is a table of at most this many 64-bit cells. With ten million keys, one in a hundred others passes.
+# A Bloom filter is a table of at most this many 64-bit cells, some 130 MB as a broadcast. With ten million keys in it,
+# one in a hundred others passes.
 _BLOOM_CELLS = 1 << 21
 
 

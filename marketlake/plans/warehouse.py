@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Set
 from contextlib import AbstractContextManager
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -83,8 +83,12 @@ class Warehouse:
         return _SCHEMAS[name]
 
     def over_bronze(self, through_load: int | None = None) -> Models:
-        """The models computed from the registered bronze tables, or from their loads up to a given one."""
+        """The models computed from the registered bronze tables, or from their loads up to a given one.
 
+        Each name is looked up once, so a load that goes on meanwhile is free to change it.
+        """
+
+        @cache
         def registered(feed: Feed) -> DataFrame:
             rows = self.spark.table(self.name(BRONZE, feed.name))
             return rows.where(f"load_id <= {through_load}") if feed.incremental and through_load is not None else rows
