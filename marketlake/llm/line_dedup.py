@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.frames import keyed, row_key, text_or_empty, unpacked
+from marketlake.operators.joins import lookup_join
 from marketlake.session import union_all
 from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import materialize, scratch_location
@@ -176,10 +177,8 @@ def _keep_owned_lines(docs: DataFrame, lines: DataFrame, owners: DataFrame) -> D
         .groupBy("row_key")
         .agg(F.collect_set("line_no").alias("dropped"))
     )
-    rows = (
-        keyed(docs)
-        .join(dropped, "row_key", "left")
-        .selectExpr("row", "coalesce(dropped, array()) AS dropped", r"split(coalesce(row.text, ''), '\n') AS lines")
+    rows = lookup_join(keyed(docs), dropped, ["row_key"]).selectExpr(
+        "row", "coalesce(dropped, array()) AS dropped", r"split(coalesce(row.text, ''), '\n') AS lines"
     )
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     return unpacked(

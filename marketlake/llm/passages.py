@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.arrays import Words, mix, ranges, run_numbers, shingle_hashes, slices, strings, whole_groups
 from marketlake.llm.compact_windows import compact_windows, covered, touching, window_digests, window_similarity
 from marketlake.llm.frames import keyed, lists, materialize_and_release, row_key, structs, text_or_empty, unpacked
+from marketlake.operators.joins import lookup_join
 
 # Sources are fetched in blocks of this many words, so a popular one is cut up once for all who ask.
 _BLOCK_WORDS = 64
@@ -91,7 +92,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     )
     cut = F.arrow_udf(_cut, "text string, removed array<struct<start: bigint, end: bigint>>").asNondeterministic()
     affected_text = F.expr("if(spans IS NULL, '', row.text)")
-    rows = keyed(docs).join(spans, "row_key", "left")
+    rows = lookup_join(keyed(docs), spans, ["row_key"])
     return unpacked(
         rows.withColumn("cut", cut(affected_text, F.expr("nvl(spans, array())"))),
         text=F.expr("if(spans IS NULL, row.text, cut.text)"),
