@@ -63,6 +63,12 @@ class LineIndex:
         """The live runs of each level, as folders below the index."""
         return self._state()["levels"]
 
+    def obsolete(self) -> list[StoragePath]:
+        """Absorbed runs and abandoned drafts, for a retention job. Only the newest batch can then be repeated."""
+        needed = (f"version={self._batches.latest()}/own", *(run for runs in self.levels() for run in runs))
+        absorbed = [run for run in self._batches.folder.glob("version=*/{own,compacted}") if not run.endswith(needed)]
+        return [*self._batches.obsolete(), *(StoragePath(self.spark, run) for run in absorbed)]
+
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes of `lines` that are in no run, each with its smallest `doc_id`."""
         # Grouped before it is bucketed, so a line that is everywhere leaves each task once.
@@ -90,8 +96,7 @@ class LineIndex:
         self._batches.publish(batch, write, self._state() | {"levels": levels if levels[-1] else levels[:-1]})
 
     def _state(self) -> dict:
-        latest = self._batches.latest()
-        return self._empty if latest is None else self._batches.note(latest)
+        return self._batches.latest_note() or self._empty
 
     def _bucketed(self, hashes: DataFrame) -> DataFrame:
         return hashes.repartition(self._state()["buckets"], *_HASH)
