@@ -40,6 +40,8 @@ class LineIndex:
     ):
         if fanout < 2:
             raise ValueError("Runs are compacted at least two at a time")
+        # Without this, Spark does not trust the order within a bucket and sorts every run again for every batch.
+        spark.conf.set("spark.sql.legacy.bucketedTableScan.outputOrdering", "true")
         self.spark, self.fanout = spark, fanout
         self._batches = VersionedFolder(spark, location)
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))

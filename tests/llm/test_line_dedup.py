@@ -59,4 +59,5 @@ def test_batches_build_levelled_sorted_runs_and_survive_a_stop(spark, tmp_path,
     plan = physical_plan(index.unseen(lines))
     join_and_run = plan[plan.index("SortMergeJoin") :].splitlines()
     assert "LeftAnti" in join_and_run[0] and "Bucketed: true" in join_and_run[-1]
-    assert not any("Exchange" in line for line in join_and_run[-3:])
+    run_side = [line for line in join_and_run[1:] if not line.lstrip().startswith(":")]
+    assert not any("Exchange" in line or "Sort" in line for line in run_side)
