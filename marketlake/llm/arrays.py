@@ -66,6 +66,12 @@ def codes(values: pa.Array | np.ndarray) -> np.ndarray:
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
 
 
+def among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each value is one of the others. For short arrays this is several times faster than `np.isin`."""
+    others = np.sort(others)
+    return others.searchsorted(values) < others.searchsorted(values, "right")
+
+
 def run_numbers(*columns: np.ndarray) -> np.ndarray:
     """Numbers the runs of consecutive rows that are equal in all columns, from 0."""
     return offsets_of(np.any([column[1:] != column[:-1] for column in columns], axis=0))[: len(columns[0])]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,12 @@ def lists(values: pa.Array, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def tuples(struct_lists: pa.Array) -> list[list[tuple]]:
+    """Lists of structs as lists of tuples, with a null list as an empty one."""
+    rows = zip(*(field.to_pylist() for field in struct_lists.flatten().flatten()))
+    return [list(islice(rows, length or 0)) for length in struct_lists.value_lengths().to_pylist()]
+
+
 def row_key(also: Sequence[str] = ()) -> Column:
     """What tells rows apart even where ids are null or repeated: the id, and a hash of the text and of `also`."""
     others = [F.to_json(F.struct(*also))] if also else []

@@ -23,9 +23,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import Words, mix, ranges, run_numbers, shingle_hashes, slices, strings, whole_groups
+from marketlake.llm.arrays import Words, among, mix, ranges, run_numbers, shingle_hashes, slices, strings, whole_groups
 from marketlake.llm.compact_windows import compact_windows, covered, touching, window_digests, window_similarity
-from marketlake.llm.frames import keyed, lists, materialize_and_release, row_key, structs, text_or_empty, unpacked
+from marketlake.llm.frames import (
+    keyed,
+    lists,
+    materialize_and_release,
+    row_key,
+    structs,
+    text_or_empty,
+    tuples,
+    unpacked,
+)
 from marketlake.operators.joins import lookup_join
 
 # Sources are fetched in blocks of this many words, so a popular one is cut up once for all who ask.
@@ -227,11 +236,10 @@ def _verify(cases: DataFrame, rule: PassageRule) -> DataFrame:
 
 def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, np.ndarray]]:
     """For each case, rows of (source_id, start, end) and of (digest, start, end)."""
-    candidates = cases["candidates"].to_pylist()
-    excerpts = []
-    for own_candidates, blocks in zip(candidates, cases["blocks"].to_pylist()):
-        words_of = {(block["source_id"], block["block"]): block["words"] for block in blocks or []}
-        for source_id, shift, first, last in map(dict.values, own_candidates):
+    candidates, excerpts = tuples(cases["candidates"]), []
+    for own_candidates, blocks in zip(candidates, tuples(cases["blocks"])):
+        words_of = {(source_id, block): words for source_id, block, words in blocks}
+        for source_id, shift, first, last in own_candidates:
             if source_id is not None:
                 since, until = max(first + shift, 0), last + shift + rule.min_words - 1
                 numbers = range(since // _BLOCK_WORDS, until // _BLOCK_WORDS + 1)
@@ -241,15 +249,19 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
     for own, own_candidates in zip(_shingles_of(cases["text"], rule), candidates):
         digests, spans = window_digests(own, rule.width), []
         is_familiar, is_copy = np.zeros((2, len(digests)), bool)
-        for source_id, shift, first, last in map(dict.values, own_candidates):
+        for source_id, shift, first, last in own_candidates:
             starts = slice(first, last + 1)
             if source_id is None:
                 is_familiar[starts] = True
                 continue
             source, lead = next(sources), first + shift - max(first + shift, 0) // _BLOCK_WORDS * _BLOCK_WORDS
-            is_exact = np.isin(digests[starts], window_digests(source, rule.width))
+            stretch = own[first : last + rule.width]
+            (shared,) = among(stretch, source).nonzero()
+            if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
+                continue
+            is_exact = among(digests[starts], window_digests(source, rule.width))
             is_copy[starts] |= is_exact
-            found = _similar_spans(own[first : last + rule.width], source, lead, is_exact, rule)
+            found = _similar_spans(stretch, source, lead, shared, is_exact, rule)
             spans += [(source_id, first + start, first + end) for start, end in found]
 
         left = np.flatnonzero(is_familiar & ~is_copy)
@@ -258,15 +270,12 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
 
 
 def _similar_spans(
-    own: np.ndarray, source: np.ndarray, lead: int, is_exact: np.ndarray, rule: PassageRule
+    own: np.ndarray, source: np.ndarray, lead: int, shared: np.ndarray, is_exact: np.ndarray, rule: PassageRule
 ) -> Iterator[tuple[int, int]]:
     """The word spans of `own` whose passages are copies, or similar to those `lead` further on in `source`.
 
-    A span is trimmed to its first and last shared shingle, so that words which merely border a copy stay.
+    A span is trimmed to its first and last `shared` shingle, so that words which merely border a copy stay.
     """
-    shared = np.flatnonzero(np.isin(own, source))
-    if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
-        return
     is_similar = is_exact.copy()
     since, until = max(-lead, 0), min(len(own), len(source) - lead)
     if until - since >= rule.width and not is_exact.all():
