@@ -44,7 +44,9 @@ def test_batches_build_levelled_sorted_runs_and_survive_a_stop(spark, tmp_path,
         assert index.dedup(batch(number), number).first()["n_dropped"] == (number > 0)
         sizes.append([len(runs) for runs in index.levels()])
     assert sizes == [[1], [0, 1], [1, 1], [0, 0, 1]]
-    assert {str(run).rpartition("=")[2] for run in index.obsolete()} == {"0/own", "1/own", "1/compacted", "2/own"}
+    stopped, *absorbed = map(str, index.obsolete())
+    assert "_draft-" in stopped
+    assert {run.rpartition("=")[2] for run in absorbed} == {"0/own", "1/own", "1/compacted", "2/own"}
 
     files = [pq.read_table(file) for file in (tmp_path / "it's here" / index.levels()[2][0]).glob("*.parquet")]
     assert len(files) <= 2 and sum(map(len, files)) == 4
