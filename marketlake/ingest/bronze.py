@@ -16,7 +16,7 @@ from marketlake.ingest.audit import all_polls_complete
 from marketlake.ingest.evolution import Inference, inferred_values
 from marketlake.ingest.tables import ExtractTable, IncrementalTable, Position
 from marketlake.operators.latest import latest_by
-from marketlake.session import run_concurrently, union_all
+from marketlake.session import meanwhile, run_concurrently, union_all
 from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, LISTINGS_FULL, Feed
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
@@ -120,16 +120,16 @@ class Bronze:
         if load_id < reached:
             raise OutOfOrderLoadError(f"Load {load_id} comes after load {reached}; land it under a higher id")
 
-        with cached(self._classify(pages, load_id, lookback)) as records:
-            audit = partial(all_polls_complete, pages.where(F.col("feed") == LISTINGS_FULL.name))
+        audit = partial(all_polls_complete, pages.where(F.col("feed") == LISTINGS_FULL.name))
+        with meanwhile(self.spark, audit) as complete, cached(self._classify(pages, load_id, lookback)) as records:
             counts = [partial(self._tally, records, pages), partial(self.inference.census, records.where("is_new"))]
-            complete, tallies, leaves = run_concurrently(self.spark, [audit, *counts])
+            tallies, leaves = run_concurrently(self.spark, counts)
             if undeclared := tallies.keys() - {feed.name for feed in FEEDS}:
                 log.warning("Load %s has pages of undeclared feeds, which are not loaded: %s", load_id, undeclared)
             arrival = min((tally.arrival for tally in tallies.values() if tally.arrival is not None), default=None)
 
             def store(feed: Feed) -> dict:
-                facts = {} if feed.incremental else {"complete": complete, "arrival_micros": arrival}
+                facts = {} if feed.incremental else {"complete": complete.result(), "arrival_micros": arrival}
                 return self._store(feed, records, load_id, tallies[feed.name], leaves[feed.name], facts)
 
             feeds = [feed for feed in FEEDS if feed.name in tallies]

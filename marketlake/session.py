@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 import pyarrow as pa
@@ -29,6 +30,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A small table can still have many day folders to write, which idle cores should share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing the day folders of a few months takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A Python worker holds several copies of a batch, outside the memory that Spark manages.
@@ -72,6 +75,13 @@ def run_concurrently(spark: SparkSession, tasks: Iterable[Callable[[], object]])
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, task: Callable[[], object]) -> Iterator[Future]:
+    """Run a task beside a block of code, which can wait for its result. The block ends only when the task has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(task))
+
+
 def literal_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows of settings as a relation whose size the optimizer knows. A time without a zone is UTC."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

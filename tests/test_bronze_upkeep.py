@@ -47,10 +47,12 @@ def test_compaction_keeps_every_row_and_rewrites_only_changed_dates(spark, wareh
             assert_rows(rows.select("event_id", "load_id"), expected)
             assert len(rows.inputFiles()) == files
 
+    small_files = bronze.read(EVENTS).inputFiles()
+    assert {file.split("/")[-2] for file in small_files} == {"load=1", "load=2", "load=3"}
     stop_before_publishing("compacted/events/version=3")
     with pytest.raises(InterruptedError):
         bronze.compact()
-    assert_whole(files=3)
+    assert_whole(files=len(small_files))
     assert bronze.compact()["events"] == ["2026-09-01", "2026-09-02"]
     assert_whole(files=2)
     assert bronze.watermark(EVENTS) == watermark
