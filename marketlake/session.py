@@ -30,8 +30,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The default INT96 encoding has no min/max statistics, so time filters could not skip anything.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A small table can still have many day folders to write, which idle cores should share.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Listing the day folders of a few months takes less time than starting a job to do it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # A Python worker holds several copies of a batch, outside the memory that Spark manages.
