@@ -6,12 +6,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.learning.features import ATTRIBUTES, SOLVER_SETTINGS, ListingEncoder
 from marketlake.learning.pricing import PriceModel
-from marketlake.storage.scratch import cached
+from marketlake.storage.scratch import cached, scratch_location
 
 # No listing is certain to sell, or not to.
 _LEAST_DOUBT = 0.001
@@ -62,7 +62,7 @@ class SaleChanceModel:
                 trainer = LogisticRegression(regParam=shrinkage / count, probabilityCol="chances", **SOLVER_SETTINGS)
                 labelled = _with_features(encoded, usual_price).selectExpr("features", "double(sold_in_week) AS label")
                 with cached(labelled.hint("rebalance")) as vectors:
-                    regression = trainer.fit(vectors)
+                    regression = _without_summary(vectors.sparkSession, trainer.fit(vectors))
         return cls(usual_price, regression, (sold + 1) / (count + 2))
 
     def predict(self, listings: DataFrame) -> DataFrame:
@@ -74,6 +74,17 @@ class SaleChanceModel:
         return scored.select(*listings.columns, bounded.alias("probability"))
 
 
+def _without_summary(spark: SparkSession, fitted: LogisticRegressionModel) -> LogisticRegressionModel:
+    """The model as it is saved, which is only its coefficients and settings.
+
+    A fresh one holds the session in its training summary, and a session in which any job has observed a metric can
+    no longer be sent to the tasks that predict.
+    """
+    location = scratch_location(spark, "sale-chance")
+    fitted.write().session(spark).save(location)
+    return LogisticRegressionModel.read().session(spark).load(location)
+
+
 def _with_features(listings: DataFrame, usual_price: PriceModel) -> DataFrame:
     # Counted in steps of a quarter, so that the shared penalty hardly holds this feature back.
     ratio = f"least(greatest(price_eur / predicted_eur, {1 / _WIDEST_MARKUP}), {_WIDEST_MARKUP})"
