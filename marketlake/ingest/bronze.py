@@ -19,7 +19,7 @@ from marketlake.operators.latest import latest_by
 from marketlake.session import meanwhile, run_concurrently, union_all
 from marketlake.sources.feeds import FEEDS, INCREMENTAL_FEEDS, LISTINGS_FULL, Feed
 from marketlake.sources.landing import Landing
-from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
+from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records, without_accepted_texts
 from marketlake.storage import catalog
 from marketlake.storage.lock import exclusive_run
 from marketlake.storage.paths import Location, StoragePath
@@ -160,9 +160,8 @@ class Bronze:
             for feed in INCREMENTAL_FEEDS
         )
         records = parse_records(pages).withColumn("undeclared", self.inference.undeclared_values())
-        records = records.selectExpr(
-            "* EXCEPT (raw_text)",
-            "if(reason IS NULL, NULL, raw_text) AS raw_text",
+        records = without_accepted_texts(records).selectExpr(
+            "*",
             "if(reason IS NULL, NULL, struct(page_id, item_no)) AS fault_at",
             f"CASE feed {bounds} ELSE true END AS is_new",
         )

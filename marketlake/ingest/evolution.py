@@ -25,7 +25,7 @@ from marketlake.sources.feeds import FEEDS, Feed
 
 OTHER_FIELDS = "other_fields"
 
-_RESERVED_NAMES = {"load_id", "cursor_date", "segment", OTHER_FIELDS}
+_RESERVED_NAMES = {"load_id", "page_id", "item_no", "cursor_date", "segment", OTHER_FIELDS}
 
 # The type of column that each kind of value gets, and the kinds that a declared column takes as they are.
 _COLUMN_TYPES = {

@@ -92,6 +92,11 @@ def parse_records(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     )
 
 
+def without_accepted_texts(records: DataFrame) -> DataFrame:
+    """The rows of `parse_records` with `raw_text` only where the quarantine needs it, which makes them far smaller."""
+    return records.withColumn("raw_text", F.expr("if(reason IS NULL, NULL, raw_text)"))
+
+
 def accepted(records: DataFrame, feed: Feed) -> DataFrame:
     """The rows of `parse_records` that belong to a feed and can be loaded."""
     return records.where(f"feed = '{feed.name}' AND reason IS NULL")

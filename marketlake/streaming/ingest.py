@@ -5,40 +5,62 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from marketlake.ingest.evolution import Inference, StoredColumn, inferred_values
+from marketlake.ingest.tables import FeedTable
 from marketlake.session import run_concurrently
 from marketlake.sources.feeds import INCREMENTAL_FEEDS, Feed
-from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records
-from marketlake.storage.paths import Location
+from marketlake.sources.pages import FAULT_SCHEMA, accepted, faults, parse_records, without_accepted_texts
+from marketlake.storage.paths import Location, StoragePath
 from marketlake.storage.scratch import cached
 from marketlake.storage.tables import AppendTable
 from marketlake.streaming.job import StreamingJob
 
 
+class StreamedTable(AppendTable, FeedTable):
+    """A feed's rows, which `read` gives with the page and place that each came from. A batch counts as a load."""
+
+    def __init__(self, spark: SparkSession, bronze: StoragePath, feed: Feed):
+        super().__init__(spark, bronze, feed)
+        self.schema = StructType.fromDDL(f"page_id bigint, item_no int, {feed.bronze_schema}")
+
+    def live_folders(self) -> list[StoragePath]:
+        return [self.folder] if self.folder.exists() else []
+
+    def append_records(self, records: DataFrame, batch_id: int, columns: list[StoredColumn]) -> None:
+        """Add this feed's loadable records with the given inferred columns, unless the batch has been added before."""
+        fields = (f"{self.feed.name}.{name}" for name in self.feed.fields)
+        rows = accepted(records, self.feed).select("page_id", "item_no", *fields, "load_id", *inferred_values(columns))
+        self._write(rows, batch_id, {"columns": columns})
+
+
 class PageIngestion(StreamingJob):
     """From a stream of pages to one table per incremental feed, and a quarantine.
 
     Every loadable item is kept, with the page it came from: the checkpoint takes the place of a watermark, and
-    silver removes the repeats. The full extract is ignored, because it only means something as a whole. These
-    tables have the declared columns only, so a record whose value does not fit one is set aside with its text.
+    silver removes the repeats. The full extract is ignored, because it only means something as a whole. As in a
+    scheduled load, tables gain columns for undeclared and retyped fields, which their `read_widened` shows.
     """
 
-    def __init__(self, spark: SparkSession, location: Location):
+    def __init__(self, spark: SparkSession, location: Location, inference: Inference = Inference()):
         super().__init__(spark, location)
+        self.inference = inference
         self.quarantine = AppendTable(spark, self.folder / "quarantine", FAULT_SCHEMA)
 
-    def table(self, feed: Feed) -> AppendTable:
-        """A feed's bronze rows, each with the page and place that it came from."""
-        return AppendTable(self.spark, self.folder / feed.name, f"page_id bigint, item_no int, {feed.bronze_schema}")
+    def table(self, feed: Feed) -> StreamedTable:
+        """The feed's stored table."""
+        return StreamedTable(self.spark, self.folder, feed)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        reason = F.expr("coalesce(reason, if(is_retyped, 'wrong_field_type', NULL))")
-        with cached(parse_records(batch, INCREMENTAL_FEEDS).withColumn("reason", reason)) as records:
+        parsed = parse_records(batch, INCREMENTAL_FEEDS).withColumn("undeclared", self.inference.undeclared_values())
+        with cached(without_accepted_texts(parsed)) as records:
+            leaves = self.inference.census(records)
 
             def append(feed: Feed) -> None:
-                rows = accepted(records, feed).select("page_id", "item_no", "load_id", f"{feed.name}.*")
-                self.table(feed).append(rows, batch_id)
+                table = self.table(feed)
+                known = table.inferred_columns(before=batch_id)
+                table.append_records(records, batch_id, self.inference.extend(feed, known, leaves[feed.name], batch_id))
 
             set_aside = partial(self.quarantine.append, faults(records), batch_id)
             run_concurrently(self.spark, [*(partial(append, feed) for feed in INCREMENTAL_FEEDS), set_aside])

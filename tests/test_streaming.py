@@ -115,6 +115,28 @@ def test_pages_are_appended_once_across_stops_and_idle_runs(spark, tmp_path, sto
     assert_rows(job.quarantine.read().select("page_id", "reason"), [(1, "missing_id"), (2, "unreadable_body")])
 
 
+def test_streamed_pages_keep_new_and_retyped_fields_across_a_stop(spark, tmp_path, land, stop_before_publishing):
+    job = PageIngestion(spark, tmp_path / "bronze")
+    # The odd fields are made up for the test. One has the name of a column that the table adds itself.
+    first = [listing("l1", "10:00", photos=3, shipping={"cost_eur": 4.25}, page_id="own")]
+    second = [listing("l2", "11:00", photos="9+", price_eur="free"), listing("l3", "11:00")]
+    job.catch_up(land(page(1, "listings", 1, first)).stream())
+    landing = land(page(2, "listings", 2, second))
+    stop_before_publishing("listings/version=1")
+    with pytest.raises(StreamingQueryException, match="Stopped before"):
+        job.catch_up(landing.stream())
+    job.catch_up(landing.stream())
+    job.catch_up(land(page(3, "users", 3, [user("u1")])).stream())
+
+    table = job.table(LISTINGS)
+    assert_rows(
+        table.read_widened().select("listing_id", "price_eur", "photos", "shipping__cost_eur", "page_id_2"),
+        [("l1", "10.0", "3", 4.25, "own"), ("l2", "free", "9+", None, None), ("l3", "10.0", None, None, None)],
+    )
+    assert_rows(table.read().select("page_id", "item_no", "price_eur"), [(1, 1, 10.0), (2, 1, None), (2, 2, 10.0)])
+    assert job.quarantine.read().isEmpty()
+
+
 @pytest.mark.parametrize("files", [1, 12])
 def test_a_replay_comes_in_several_batches(spark, awkward_tables, tmp_path, files):
     RawTables(spark, awkward_tables).feed(LISTINGS).repartition(files).write.parquet(str(tmp_path / "feed"))
