@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.sources.feeds import FEEDS
-from marketlake.sources.pages import split_items
+from marketlake.sources.pages import open_pages
 
 JSON_OBJECT = "map<string,variant>"
 
@@ -28,10 +28,15 @@ def value_kind(variant: str) -> str:
 def drift_report(pages: DataFrame) -> DataFrame:
     """Per feed, top-level field and JSON type: how often and in which loads it came, and if it is `declared`."""
     declared = " ".join(f"WHEN '{feed.name}' THEN field IN {tuple(feed.fields)}" for feed in FEEDS)
-    fields = f"explode(try_cast(try_parse_json(raw_text) AS {JSON_OBJECT})) AS (field, value)"
+    # Items are taken from the body, because their rewritten text has a number like 1e999 as a string. That text
+    # serves only a body that is no variant as a whole, as when one of its items names a field twice.
+    from_body = "try_variant_get(try_parse_json(body), '$.items', 'array<variant>')"
+    items = f"explode(coalesce({from_body}, transform(items, item -> try_parse_json(item)))) AS item"
+    fields = f"explode(try_cast(item AS {JSON_OBJECT})) AS (field, value)"
     return (
-        split_items(pages)
-        .where("item_no > 0")
+        open_pages(pages)
+        .where("items IS NOT NULL")
+        .selectExpr("feed", "load_id", items)
         .selectExpr("feed", "load_id", fields)
         .groupBy("feed", "field", F.expr(f"replace({value_kind('value')}, 'integer', 'number') AS json_type"))
         .agg(

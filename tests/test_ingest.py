@@ -9,6 +9,7 @@ import pytest
 
 from marketlake.ingest.audit import all_polls_complete, audit_polls
 from marketlake.ingest.bronze import Bronze, OutOfOrderLoadError
+from marketlake.ingest.drift import drift_report
 from marketlake.ingest.quarantine import Quarantine
 from marketlake.sources.feeds import EVENTS, LISTINGS, LISTINGS_FULL, USERS
 from marketlake.sources.landing import Landing
@@ -187,3 +188,14 @@ def test_the_quick_audit_agrees_with_the_walk(spark, chain, complete):
         for place, (asked, following) in enumerate(chain)
     ]
     assert all_polls_complete(frame(spark, pages, PAGE_SCHEMA)) == complete
+
+
+def test_drift_goes_by_the_delivered_text_and_survives_an_item_that_repeats_a_field(spark):
+    bodies = [
+        '{"items": [{"size": 1e999}, {"size": 1.10}, {"size": "Infinity"}, null, 7]}',
+        '{"items": [{"twice": 1, "twice": 2}, {"size": true}]}',
+        '{"items": [{"size": []}]} and more',
+    ]
+    pages = frame(spark, [page(number, "events", 1, text) for number, text in enumerate(bodies, 1)], PAGE_SCHEMA)
+    sizes = drift_report(pages).where("field = 'size'").select("json_type", "item_count")
+    assert_rows(sizes, [("number", 2), ("string", 1), ("boolean", 1)])
