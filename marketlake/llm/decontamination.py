@@ -67,8 +67,10 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that `find_contamination` does not call contaminated, unchanged."""
+    # A verdict needs no item ids. Without them, a window that most items share is as small a row as any other.
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
     # Stored, so that Spark sees how few they are and can leave the texts where they lie.
-    unwanted = find_contamination(docs, benchmark, **options).where("contaminated").select("row_key")
+    unwanted = find_contamination(docs, unnamed, **options).where("contaminated").select("row_key")
     return without(docs, materialize(unwanted, "contaminated"))
 
 
