@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
@@ -53,15 +53,14 @@ def tuples(struct_lists: pa.Array) -> list[list[tuple]]:
     return [list(islice(rows, length or 0)) for length in struct_lists.value_lengths().to_pylist()]
 
 
-def row_key(also: Sequence[str] = ()) -> Column:
-    """What tells rows apart even where ids are null or repeated: the id, and a hash of the text and of `also`."""
-    others = [F.to_json(F.struct(*also))] if also else []
-    return F.struct("doc_id", F.xxhash64(text_or_empty(), *others).alias("content")).alias("row_key")
+def row_key() -> Column:
+    """What tells rows apart even where ids are null or repeated: the id, and a hash of the text."""
+    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("content")).alias("row_key")
 
 
-def keyed(docs: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def keyed(docs: DataFrame) -> DataFrame:
     """Each row packed into the struct `row`, where none of its names can clash, beside its `row_key`."""
-    return docs.select(F.struct("*").alias("row"), row_key(also))
+    return docs.select(F.struct("*").alias("row"), row_key())
 
 
 def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
@@ -71,6 +70,6 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*columns, *(result.alias(name) for name, result in results.items()))
 
 
-def without(docs: DataFrame, unwanted: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, whose `row_key` is not in `unwanted`."""
-    return keyed(docs, also).join(unwanted.select("row_key"), "row_key", "left_anti").select("row.*")
+    return keyed(docs).join(unwanted.select("row_key"), "row_key", "left_anti").select("row.*")

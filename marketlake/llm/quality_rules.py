@@ -1,6 +1,6 @@
 """Quality rules whose thresholds follow what is usual for each language and source.
 
-Texts are measured once. Each signal is summarised per group in a sketch of logarithmic buckets (Masson et al.,
+Each signal that is measured on a text is summarised per group in a sketch of logarithmic buckets (Masson et al.,
 "DDSketch", VLDB 2019), whose quartiles place the thresholds. Sketches merge by adding counts, so those of several
 crawls can be combined, small groups can borrow from larger ones, and no result depends on how rows are partitioned.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import NOT_SPACE, STARTS_CODE_POINT, Words, byte_set, codes
-from marketlake.llm.frames import per_text, row_key, structs, without
+from marketlake.llm.frames import per_text, structs
 from marketlake.storage.scratch import materialize
 
 GROUP = ("lang", "source")
@@ -52,16 +52,16 @@ SIGNALS = (
 )
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: Column) -> DataFrame:
     """The counts of each row's text, and `base_failed`: under 50 words, or over half of them in repeated triples.
 
     Words are split at ASCII white space. `n_dup_lines` counts lines with a word that equal an earlier line, and
-    `n_repeat_words` the words inside any three-word window that occurs more than once.
+    `n_repeat_words` the words inside any three-word window that occurs more than once. `carried` columns come along.
     """
     counts = per_text(_count, ", ".join(f"{name} bigint" for name in _COUNTS))
     return (
-        docs.select("doc_id", *GROUP, row_key(GROUP), counts.alias("counts"))
-        .select("doc_id", *GROUP, "row_key", "counts.*")
+        docs.select("doc_id", *GROUP, *carried, counts.alias("counts"))
+        .selectExpr("* EXCEPT (counts)", "counts.*")
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     )
 
@@ -154,9 +154,14 @@ def assess_quality(
     return judge(measured, thresholds(sketch(measured, signals), signals, reach, min_documents), signals)
 
 
-def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
-    """The rows that `assess_quality` keeps, unchanged."""
-    return without(docs, assess_quality(docs, **options).where("NOT kept"), GROUP)
+def drop_low_quality(docs: DataFrame, signals: Sequence[Signal] = SIGNALS, **options) -> DataFrame:
+    """The rows that `assess_quality` keeps, unchanged. `options` are those of `thresholds`.
+
+    Texts are measured a second time and judged where they lie. Joining them to stored verdicts would shuffle the
+    whole corpus, whereas the thresholds grow only with the number of sources.
+    """
+    limits = thresholds(sketch(measure(docs), signals), signals, **options)
+    return judge(measure(docs, F.struct("*").alias("row")), limits, signals).where("kept").select("row.*")
 
 
 def _count(texts: pa.Array) -> pa.Array:
