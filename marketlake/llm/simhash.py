@@ -117,10 +117,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One unchanged row of each of the `near_duplicate_groups`: that with the smallest id, once."""
-    survivors = near_duplicate_groups(docs, **options).where("is_first").select("row_key")
-    repeats = Window.partitionBy("row_key").orderBy(F.col("row").dropFields("text").cast("string"))
-    once = keyed(docs).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
-    return once.join(survivors, "row_key", "left_semi").select("row.*")
+    # With a struct for a key, Spark does not see that the window and the join can share one shuffle of the texts.
+    key = F.to_json("row_key").alias("key")
+    survivors = near_duplicate_groups(docs, **options).where("is_first").select(key)
+    repeats = Window.partitionBy("key").orderBy(F.col("row").dropFields("text").cast("string"))
+    once = keyed(docs).select("row", key).withColumn("copy", F.row_number().over(repeats)).where("copy = 1")
+    return once.join(survivors, "key", "left_semi").select("row.*")
 
 
 def _table_entries(pending: DataFrame) -> DataFrame:

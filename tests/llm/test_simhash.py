@@ -10,7 +10,7 @@ import xxhash
 from marketlake.llm.queries import simhash_near_dedup
 from marketlake.llm.simhash import covering_masks, drop_near_duplicates, fingerprint, link_fingerprints
 from marketlake.session import literal_frame
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of
 from tests.llm.corpus import ascii_lower, documents, prose, texts_in, with_clashing_columns, words_of
 
 
@@ -81,3 +81,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(4, text), (4, other), (None, nameless), (8, " ")])
+
+
+def test_dropping_shuffles_the_texts_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kept = drop_near_duplicates(documents(spark, [prose(seed % 3, 60) for seed in range(6)]))
+    after_window, _, _ = physical_plan(kept).partition("Window [row_number()")
+    assert "LeftSemi" in after_window and "Exchange" not in after_window
+    assert_rows(kept.select("doc_id"), [(0,), (1,), (2,)])
