@@ -7,10 +7,11 @@
 3. An interval join of a document's echoes finds the stretches where enough hash functions name the same source.
 4. The source's words there are fetched, and the similarity of the two passages is computed exactly.
 
-The first holder of a signature may share only a phrase, and so hide the true source. Passages whose signatures
-were all held before, but which no holder has, are therefore also matched with each other by a hash of their own.
-With that, no exact repeat is missed; a near one at the threshold is found with a chance of 97% at the shortest
-length, and more beyond.
+The first holder of a signature may share only a phrase, or be an older version, and so hide the true source. Passages
+whose signatures were all held before, but which no holder has, are therefore also matched with each other by a hash
+of their own. With that, no exact repeat is missed. Passages that repeat no first holder even nearly are looked up
+among all other holders, by the exact `passage_search`. What is left to chance for a near repeat is whether enough
+of its signatures were held before at all.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import Words, among, mix, ranges, run_numbers, shingle_hashes, slices, strings, whole_groups
@@ -35,20 +36,23 @@ from marketlake.llm.frames import (
     tuples,
     unpacked,
 )
-from marketlake.operators.joins import lookup_join
+from marketlake.llm.passage_search import PIECE_STARTS, earlier_matches
+from marketlake.operators.joins import lookup_join, narrow_to
 
 # Sources are fetched in blocks of this many words, so a popular one is cut up once for all who ask.
 _BLOCK_WORDS = 64
 # Intervals of different groups are laid this far apart on one line, so that one sweep joins within all groups.
 _GROUP_STRIDE = 1 << 33
+# Other documents hold `min_hashes` of a passage's signatures; earlier ones do; earlier ones hold all of them.
+_SHARED, _ECHOED, _FAMILIAR = range(3)
 
 
 @dataclass(frozen=True)
 class PassageRule:
     """Passages of `min_words` repeat each other if their sets of word shingles have this Jaccard `similarity`.
 
-    Words are split at ASCII white space and compared as they are. Candidates must agree in `min_hashes` of
-    `hashes` min-hashes.
+    Words are split at ASCII white space and compared as they are. A passage is looked up if earlier documents hold
+    `min_hashes` of its `hashes` min-hashes.
     """
 
     min_words: int = 50
@@ -75,8 +79,13 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), text_or_empty(), row_key())
     candidates = materialize_and_release(_candidates(_echoes(texts, rule), rule), "candidates")
-    cases = texts.join(_evidence(texts, candidates, rule), "doc_id")
-    verdicts = materialize_and_release(_verify(cases, rule), "verdicts")
+    verdicts = _verdicts(texts, candidates, rule)
+
+    pieces = verdicts.select("doc_id", "verdict", F.inline("pieces"))
+    pieces = pieces.withColumn("piece", F.xxhash64("verdict", "start")).drop("verdict")
+    matches = materialize_and_release(_widened(earlier_matches(pieces, rule.width, rule.similarity), rule), "found")
+    involved = matches.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
+    searched = _verdicts(narrow_to(texts, involved), matches, rule)
 
     leftovers = verdicts.select("row_key", "doc_id", F.inline("leftovers"))
     earliest = leftovers.groupBy("digest").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
@@ -85,7 +94,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
         .where("source_id < doc_id")
         .select("doc_id", "source_id", "start", "end", "row_key")
     )
-    return verdicts.select("doc_id", F.inline("spans"), "row_key").unionByName(hidden).distinct()
+    spans = verdicts.unionByName(searched).select("doc_id", F.inline("spans"), "row_key")
+    return spans.unionByName(hidden).distinct()
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -112,7 +122,7 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
 
 def _echoes(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows that share a signature with its first holder, and how far that one's centre is shifted."""
+    """The windows whose signature several documents hold, and how far its first holder's centre is shifted."""
 
     def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,17 +147,15 @@ def _echoes(texts: DataFrame, rule: PassageRule) -> DataFrame:
         .where("holder.doc_id < last_id")
         .selectExpr("signature", "holder.doc_id AS source_id", "holder.centre AS source_centre")
     )
-    return (
-        windows.join(materialize_and_release(holders, "holders"), "signature")
-        .where("doc_id <> source_id OR centre <> source_centre")
-        .selectExpr("doc_id", "source_id", "source_centre - centre AS shift", "centre", "first", "last", "signature")
+    return windows.join(materialize_and_release(holders, "holders"), "signature").selectExpr(
+        "doc_id", "source_id", "source_centre - centre AS shift", "centre", "first", "last", "signature"
     )
 
 
 def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
     """Intervals of passage starts to compare with a `source_id` at a `shift`.
 
-    Rows without a source give the starts at which every hash function has an echo, of whatever source.
+    Rows without a source give the starts that are `_SHARED`, `_ECHOED` or `_FAMILIAR`, which stands in their `shift`.
     """
 
     def intervals(rows: dict, groups: np.ndarray, first: np.ndarray, last: np.ndarray, *key: str) -> pa.RecordBatch:
@@ -167,11 +175,19 @@ def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
             by_document, by_pair = (
                 [groups * _GROUP_STRIDE + rows[end] for end in ("first", "last")] for groups in (documents, pairs)
             )
-            familiar = covered(*by_document, rule.hashes)
-            yield intervals(rows, documents, *familiar, "doc_id")
+            is_echo = rows["doc_id"] != rows["source_id"]
+            echoed = [ends[is_echo] for ends in by_document]
+            familiar = covered(*echoed, rule.hashes)
+            for kind, starts in (
+                (_SHARED, covered(*by_document, rule.min_hashes)),
+                (_ECHOED, covered(*echoed, rule.min_hashes)),
+                (_FAMILIAR, familiar),
+            ):
+                found = intervals(rows, documents, *starts, "doc_id")
+                yield found.set_column(2, "shift", pa.array(np.full(len(found), kind)))
 
             wanted = touching(*by_pair, covered(*by_pair, rule.min_hashes)) | touching(*by_document, familiar)
-            wanted &= rows["doc_id"] != rows["source_id"]
+            wanted &= is_echo
             line, centres = alignments[wanted] * _GROUP_STRIDE, rows["centre"][wanted]
             around = covered(line + np.maximum(centres - rule.width + 1, 0), line + centres)
             yield intervals(rows, alignments, *around, "doc_id", "source_id", "shift")
@@ -185,6 +201,22 @@ def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
+def _widened(matches: DataFrame, rule: PassageRule) -> DataFrame:
+    """Matches as candidates: with the starts of all overlapping passages, and merged where they then meet."""
+    alignment = ["doc_id", "source_id", "shift"]
+    in_order = Window.partitionBy(*alignment).orderBy("first", "last")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reach = rule.width - 1
+    return (
+        matches.selectExpr(*alignment, f"greatest(first - {reach}, 0) AS first", f"last + {reach} AS last")
+        .withColumn("is_apart", F.col("first") > reached + 1)
+        .withColumn("run", F.count_if("is_apart").over(in_order))
+        .groupBy(*alignment, "run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .drop("run")
+    )
+
+
 def _evidence(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
     """Each document's `candidates`, and the `blocks` of source words they need. Both grow with its length only."""
     first_word, last_word = "greatest(first + shift, 0)", f"last + shift + {rule.min_words - 1}"
@@ -210,32 +242,39 @@ def _evidence(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> Dat
     return candidates.groupBy("doc_id").agg(listed).join(fetched, "doc_id", "left")
 
 
-def _verify(cases: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each case's verified `spans`, and as `leftovers` its familiar passages that no source turned out to have."""
+def _verdicts(texts: DataFrame, candidates: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each text's verified `spans`, and as `leftovers` its familiar passages that no source turned out to have.
+
+    `pieces` has the passages that may yet repeat or be repeated, without exact copies, for which their source stands.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["text"]):
-                spans, leftovers = zip(*_compare(batch[rows], rule))
+                spans, leftovers, pieces = zip(*_compare(batch[rows], rule))
                 yield pa.record_batch(
                     {
                         "row_key": batch["row_key"][rows],
                         "doc_id": batch["doc_id"][rows],
                         "spans": _span_lists(spans, "source_id"),
                         "leftovers": _span_lists(leftovers, "digest"),
+                        "pieces": _piece_lists(pieces),
                     }
                 )
 
-    return cases.mapInArrow(
+    cases = texts.join(_evidence(texts, candidates, rule), "doc_id")
+    verdicts = cases.mapInArrow(
         verify,
         f"row_key {cases.schema['row_key'].dataType.simpleString()}, doc_id bigint, "
         "spans array<struct<source_id: bigint, start: bigint, end: bigint>>, "
-        "leftovers array<struct<digest: bigint, start: bigint, end: bigint>>",
+        "leftovers array<struct<digest: bigint, start: bigint, end: bigint>>, "
+        "pieces array<struct<start: bigint, open: bigint, shingles: array<bigint>>>",
     )
+    return materialize_and_release(verdicts.withColumn("verdict", F.monotonically_increasing_id()), "verdicts")
 
 
-def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, np.ndarray]]:
-    """For each case, rows of (source_id, start, end) and of (digest, start, end)."""
+def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, np.ndarray, list]]:
+    """For each case, rows of (source_id, start, end), of (digest, start, end) and of (start, open, shingles)."""
     candidates, excerpts = tuples(cases["candidates"]), []
     for own_candidates, blocks in zip(candidates, tuples(cases["blocks"])):
         words_of = {(source_id, block): words for source_id, block, words in blocks}
@@ -248,11 +287,11 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
 
     for own, own_candidates in zip(_shingles_of(cases["text"], rule), candidates):
         digests, spans = window_digests(own, rule.width), []
-        is_familiar, is_copy = np.zeros((2, len(digests)), bool)
+        is_copy, is_settled, *is_kind = np.zeros((5, len(digests)), bool)
         for source_id, shift, first, last in own_candidates:
             starts = slice(first, last + 1)
             if source_id is None:
-                is_familiar[starts] = True
+                is_kind[shift][starts] = True
                 continue
             source, lead = next(sources), first + shift - max(first + shift, 0) // _BLOCK_WORDS * _BLOCK_WORDS
             stretch = own[first : last + rule.width]
@@ -261,20 +300,37 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
                 continue
             is_exact = among(digests[starts], window_digests(source, rule.width))
             is_copy[starts] |= is_exact
-            found = _similar_spans(stretch, source, lead, shared, is_exact, rule)
-            spans += [(source_id, first + start, first + end) for start, end in found]
+            for start, end, similar in _similar_spans(stretch, source, lead, shared, is_exact, rule):
+                spans.append((source_id, first + start, first + end))
+                is_settled[first + similar] = True
 
-        left = np.flatnonzero(is_familiar & ~is_copy)
+        # A passage that is removed whole needs no other source.
+        _, span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 3).T
+        for first, last in zip(*covered(span_starts, span_ends - 1)):
+            is_settled[first : last + 2 - rule.min_words] = True
+        pieces = list(_pieces(own, is_kind[_SHARED] & ~is_copy, is_kind[_ECHOED] & ~is_settled, rule))
+
+        left = np.flatnonzero(is_kind[_FAMILIAR] & ~is_copy)
         _, heads, sizes = np.unique(run_numbers(digests[left], left - np.arange(len(left))), True, return_counts=True)
-        yield spans, np.column_stack([digests[left[heads]], left[heads], left[heads] + sizes - 1 + rule.min_words])
+        leftovers = np.column_stack([digests[left[heads]], left[heads], left[heads] + sizes - 1 + rule.min_words])
+        yield spans, leftovers, pieces
+
+
+def _pieces(shingles: np.ndarray, is_wanted: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
+    """Short runs of wanted passages: the first start of each, the bits of its open starts, and its shingles."""
+    for first, end in np.flatnonzero(np.diff(is_wanted, prepend=False, append=False)).reshape(-1, 2):
+        for start in range(first, end, PIECE_STARTS):
+            stop = min(start + PIECE_STARTS, end)
+            yield start, (1 << np.flatnonzero(is_open[start:stop])).sum(), shingles[start : stop + rule.width - 1]
 
 
 def _similar_spans(
     own: np.ndarray, source: np.ndarray, lead: int, shared: np.ndarray, is_exact: np.ndarray, rule: PassageRule
-) -> Iterator[tuple[int, int]]:
+) -> Iterator[tuple[int, int, np.ndarray]]:
     """The word spans of `own` whose passages are copies, or similar to those `lead` further on in `source`.
 
     A span is trimmed to its first and last `shared` shingle, so that words which merely border a copy stay.
+    With it come the starts of its passages.
     """
     is_similar = is_exact.copy()
     since, until = max(-lead, 0), min(len(own), len(source) - lead)
@@ -285,7 +341,7 @@ def _similar_spans(
     for first, last in zip(*covered(starts, starts + rule.width - 1)):
         inside = shared[np.searchsorted(shared, first) : np.searchsorted(shared, last, "right")]
         if len(inside) and inside[-1] - inside[0] + 1 >= rule.width:
-            yield inside[0], inside[-1] + rule.shingle_words
+            yield inside[0], inside[-1] + rule.shingle_words, starts[(starts >= first) & (starts <= last)]
 
 
 def _shingles_of(texts: pa.Array, rule: PassageRule) -> Iterator[np.ndarray]:
@@ -301,6 +357,13 @@ def _span_lists(per_case: tuple, label: str) -> pa.Array:
     return lists(structs(**{label: labels}, start=starts, end=ends), list(map(len, per_case)))
 
 
+def _piece_lists(per_case: tuple) -> pa.Array:
+    pieces = [piece for own in per_case for piece in own]
+    starts, bits = np.array([piece[:2] for piece in pieces], np.int64).reshape(-1, 2).T.copy()
+    shingles = pa.array([piece[2].view(np.int64) for piece in pieces], pa.list_(pa.int64()))
+    return lists(structs(start=starts, open=bits, shingles=shingles), list(map(len, per_case)))
+
+
 def _cut(texts, spans):
     """Texts without the words of their spans, and those spans merged."""
     results = []

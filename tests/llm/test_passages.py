@@ -109,6 +109,35 @@ def test_near_copies_at_the_threshold_are_nearly_always_found(spark):
     assert not any(removed[number] for number in [*range(120), *range(220, 240)])
 
 
+def with_edits(text: str, *places: int) -> str:
+    return " ".join(f"EDIT{place}" if place in places else word for place, word in enumerate(text.split()))
+
+
+def near_repeats(texts: list[str]) -> set[int]:
+    """Which texts of one passage each are similar to an earlier one, by comparing all pairs."""
+    sets = [{tuple(words[start : start + 5]) for start in range(46)} for words in map(str.split, texts)]
+    return {n for n, own in enumerate(sets) if any(len(own & other) / len(own | other) >= 0.8 for other in sets[:n])}
+
+
+@pytest.mark.parametrize("hidden_by", ["older versions", "common phrases"])
+def test_near_copies_are_found_when_others_held_their_signatures_first(spark, hidden_by):
+    # Made up for the test: copies that drift by a word at a time, or whose phrases all occur in earlier texts.
+    texts = []
+    for seed in range(200):
+        passage = prose(seed, 50)
+        if hidden_by == "older versions":
+            texts += [with_edits(passage, *[8, 18, 28, 38][:edits]) for edits in range(5)]
+        else:
+            phrases = [" ".join(passage.split()[start : start + 20]) for start in (0, 15, 30)]
+            texts += [f"{phrase} {prose(1000 + 3 * seed + n, 30)}" for n, phrase in enumerate(phrases)]
+            texts += [passage, with_edits(passage, 25)]
+    expected = near_repeats(texts)
+    rows = remove_repeated_passages(documents(spark, texts)).where("n_removed > 0").collect()
+    assert all(row["doc_id"] in expected and row["source_ids"] == [row["doc_id"] - 1] for row in rows)
+    assert all(row["n_removed"] == 50 for row in rows)
+    assert len(rows) >= 0.95 * len(expected) > 0
+
+
 def test_odd_rows(spark, long_text):
     passage, shorter = prose(1, 50), prose(2, 49)
     rows = [
