@@ -53,6 +53,10 @@ class PassageRule:
 
     Words are split at ASCII white space and compared as they are. A passage is looked up if earlier documents hold
     `min_hashes` of its `hashes` min-hashes.
+
+    A repeat's length runs from the first to the last word that lies in a shared shingle or equals the word aligned
+    with it. So a changed first or last word does not count, and neither do the few words between an end and an
+    insertion or deletion that leaves them no shingle of their own.
     """
 
     min_words: int = 50
@@ -283,9 +287,9 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
                 since, until = max(first + shift, 0), last + shift + rule.min_words - 1
                 numbers = range(since // _BLOCK_WORDS, until // _BLOCK_WORDS + 1)
                 excerpts.append(b" ".join(words_of.get((source_id, number), b"") for number in numbers))
-    sources = _shingles_of(pa.array(excerpts, pa.large_binary()), rule)
+    sources = _hashes_of(pa.array(excerpts, pa.large_binary()), rule)
 
-    for own, own_candidates in zip(_shingles_of(cases["text"], rule), candidates):
+    for (words, own), own_candidates in zip(_hashes_of(cases["text"], rule), candidates):
         digests, spans = window_digests(own, rule.width), []
         is_copy, is_settled, *is_kind = np.zeros((5, len(digests)), bool)
         for source_id, shift, first, last in own_candidates:
@@ -293,14 +297,17 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
             if source_id is None:
                 is_kind[shift][starts] = True
                 continue
-            source, lead = next(sources), first + shift - max(first + shift, 0) // _BLOCK_WORDS * _BLOCK_WORDS
+            source_words, source = next(sources)
+            lead = first + shift - max(first + shift, 0) // _BLOCK_WORDS * _BLOCK_WORDS
             stretch = own[first : last + rule.width]
             (shared,) = among(stretch, source).nonzero()
-            if not len(shared) or shared[-1] - shared[0] + 1 < rule.width:
+            fewest_distinct = max(rule.width - len(stretch) + len(set(stretch.tolist())), 1)
+            if len(stretch) < rule.width or len(shared) / fewest_distinct < rule.similarity:
                 continue
             is_exact = among(digests[starts], window_digests(source, rule.width))
             is_copy[starts] |= is_exact
-            for start, end, similar in _similar_spans(stretch, source, lead, shared, is_exact, rule):
+            equal = _aligned_equal(words[first : last + rule.min_words], source_words, lead)
+            for start, end, similar in _similar_spans(stretch, source, lead, shared, equal, is_exact, rule):
                 spans.append((source_id, first + start, first + end))
                 is_settled[first + similar] = True
 
@@ -324,13 +331,26 @@ def _pieces(shingles: np.ndarray, is_wanted: np.ndarray, is_open: np.ndarray, ru
             yield start, (1 << np.flatnonzero(is_open[start:stop])).sum(), shingles[start : stop + rule.width - 1]
 
 
+def _aligned_equal(own: np.ndarray, source: np.ndarray, lead: int) -> np.ndarray:
+    """The places at which `own` equals what lies `lead` further on in `source`."""
+    places = np.arange(max(-lead, 0), min(len(own), len(source) - lead))
+    return places[own[places] == source[places + lead]]
+
+
 def _similar_spans(
-    own: np.ndarray, source: np.ndarray, lead: int, shared: np.ndarray, is_exact: np.ndarray, rule: PassageRule
+    own: np.ndarray,
+    source: np.ndarray,
+    lead: int,
+    shared: np.ndarray,
+    equal: np.ndarray,
+    is_exact: np.ndarray,
+    rule: PassageRule,
 ) -> Iterator[tuple[int, int, np.ndarray]]:
     """The word spans of `own` whose passages are copies, or similar to those `lead` further on in `source`.
 
     A span is trimmed to its first and last `shared` shingle, so that words which merely border a copy stay.
-    With it come the starts of its passages.
+    If that leaves too little, it reaches out to its first and last `equal` word, since an edit near an end spoils
+    all shingles beyond it. With each span come the starts of its passages.
     """
     is_similar = is_exact.copy()
     since, until = max(-lead, 0), min(len(own), len(source) - lead)
@@ -340,16 +360,24 @@ def _similar_spans(
     starts = np.flatnonzero(is_similar)
     for first, last in zip(*covered(starts, starts + rule.width - 1)):
         inside = shared[np.searchsorted(shared, first) : np.searchsorted(shared, last, "right")]
-        if len(inside) and inside[-1] - inside[0] + 1 >= rule.width:
-            yield inside[0], inside[-1] + rule.shingle_words, starts[(starts >= first) & (starts <= last)]
-
-
-def _shingles_of(texts: pa.Array, rule: PassageRule) -> Iterator[np.ndarray]:
+        if not len(inside):
+            continue
+        start, end = inside[0], inside[-1] + rule.shingle_words
+        if end - start < rule.min_words:
+            aligned = equal[(equal >= first) & (equal < last + rule.shingle_words)]
+            start, end = aligned.min(initial=start), aligned.max(initial=end - 1) + 1
+        if end - start >= rule.min_words:
+            yield start, end, starts[np.searchsorted(starts, first) : np.searchsorted(starts, last, "right")]
+
+
+def _hashes_of(texts: pa.Array, rule: PassageRule) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of each text's words, and of its shingles."""
     for rows in slices(texts):
         words = Words(texts[rows])
-        hashes = shingle_hashes(words.hashes(), rule.shingle_words)
-        for start, count in zip(words.bounds, np.maximum(words.counts - rule.shingle_words + 1, 0)):
-            yield hashes[start : start + count]
+        hashes = words.hashes()
+        shingles = shingle_hashes(hashes, rule.shingle_words)
+        for start, count in zip(words.bounds, words.counts):
+            yield hashes[start : start + count], shingles[start : start + max(count - rule.shingle_words + 1, 0)]
 
 
 def _span_lists(per_case: tuple, label: str) -> pa.Array:

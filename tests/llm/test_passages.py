@@ -138,6 +138,18 @@ def test_near_copies_are_found_when_others_held_their_signatures_first(spark, hi
     assert len(rows) >= 0.95 * len(expected) > 0
 
 
+def test_short_near_copies_are_found_with_an_edit_near_either_end(spark):
+    # Made up for the test: copies with one word replaced. With its outermost word replaced, a copy is a word shorter.
+    cases = [(50, place, 50) for place in (1, 2, 3, 4, 45, 46, 47, 48)] + [(54, 4, 54), (54, 49, 54)]
+    cases += [(50, 0, 0), (50, 49, 0), (49, 2, 0), (49, 46, 0)]
+    texts = []
+    for seed, (length, place, _) in enumerate(cases):
+        passage = prose(seed, length)
+        texts += [f"one {passage} two", f"{prose(500 + seed, 30)} {with_edits(passage, place)} end"]
+    removed = dict(remove_repeated_passages(documents(spark, texts)).select("doc_id", "n_removed").collect())
+    assert [removed[number] for number in range(len(texts))] == [n for *_, count in cases for n in (0, count)]
+
+
 def test_odd_rows(spark, long_text):
     passage, shorter = prose(1, 50), prose(2, 49)
     rows = [
