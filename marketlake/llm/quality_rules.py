@@ -24,6 +24,8 @@ GROUP = ("lang", "source")
 
 # Each bucket is one percent wider than the last, and values below a millionth share the lowest one.
 _BUCKET_RATIO, _SMALLEST_VALUE = 1.01, 1e-6
+# A tail reaches from a quartile to where only this share of the documents lies further out.
+_TAIL_SHARE = 0.025
 
 _SYMBOLS, _CAPITALS, _NOT_LINE_BREAK = byte_set(rb"[#*$%&|<>]"), byte_set(rb"[A-Z]"), byte_set(rb"[^\n]")
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_word_lines", "n_capitals")
@@ -33,22 +35,24 @@ _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 class Signal:
     """A ratio of counts that is suspect when unusually high, or with `two_sided` also when unusually low.
 
-    `least_spread` stands in for a smaller distance between the quartiles. Without it, a group in which most
-    documents have no symbol at all, or are copies of one text, would lose every document that differs a little.
+    Where the quartiles lie close together, as when most documents repeat nothing, the group's tail gives the spread.
+    `widest_tail` bounds that spread, so that junk in the tail cannot excuse itself. `least_spread` is for groups
+    without a tail too, such as copies of one text, which would otherwise lose every document that differs a little.
     """
 
     name: str
     formula: str
     least_spread: float
     two_sided: bool = False
+    widest_tail: float = math.inf
 
 
 SIGNALS = (
-    Signal("mean_word_length", "word_chars / n_words", 0.5, two_sided=True),
-    Signal("symbols_per_word", "n_symbols / n_words", 0.04),
-    Signal("capital_share", "n_capitals / word_chars", 0.1),
-    Signal("repeated_line_share", "n_dup_lines / n_word_lines", 0.17),
-    Signal("repeated_word_share", "n_repeat_words / n_words", 0.15),
+    Signal("mean_word_length", "word_chars / n_words", 0.1, two_sided=True, widest_tail=0.5),
+    Signal("symbols_per_word", "n_symbols / n_words", 0.01, widest_tail=0.04),
+    Signal("capital_share", "n_capitals / word_chars", 0.005, widest_tail=0.1),
+    Signal("repeated_line_share", "n_dup_lines / n_word_lines", 0.05, widest_tail=0.17),
+    Signal("repeated_word_share", "n_repeat_words / n_words", 0.02, widest_tail=0.15),
 )
 
 
@@ -84,7 +88,9 @@ def thresholds(
     """Each signal's `limits`, lying `reach` spreads outside its quartiles, for every `scope` that has its own.
 
     The scopes are each language's `source`s and each `lang` with at least `min_documents`, and the `corpus`.
-    Quartiles are used because up to a quarter of a group can be junk without dragging them along.
+    Quartiles are used because up to a quarter of a group can be junk without dragging them along. The spread on
+    each side is the distance between them, or the length of that side's tail if it is longer. Documents more than
+    `reach` times the `widest_tail` outside the quartiles are left out of the tails.
     """
     scope = ["scope", *GROUP]
     scopes = "stack(3, 'source', lang, source, 'lang', lang, NULL, 'corpus', NULL, NULL) AS (scope, lang, source)"
@@ -98,22 +104,30 @@ def thresholds(
     ranked = merged.withColumn("total", F.sum("documents").over(one_sketch)).withColumn(
         "share", F.sum("documents").over(one_sketch.orderBy("bucket")) / F.col("total")
     )
+    value, lower, upper = F.pow(F.lit(_BUCKET_RATIO), F.col("bucket")), F.col("lower"), F.col("upper")
 
-    def quantile(share: float) -> Column:
-        return F.pow(F.lit(_BUCKET_RATIO), F.min(F.when(F.col("share") >= share, F.col("bucket"))))
+    def quantile(share: float, of: str = "share") -> Column:
+        return F.min(F.when(F.col(of) >= share, value))
 
     def setting(name: str) -> Column:
         pairs = [F.lit(part) for signal in signals for part in (signal.name, getattr(signal, name))]
         return F.create_map(*pairs)[F.col("signal")]
 
-    margin = reach * F.greatest(F.col("upper") - F.col("lower"), setting("least_spread"))
+    def margin(tail: Column) -> Column:
+        return reach * F.greatest(upper - lower, F.least(tail, setting("widest_tail")), setting("least_spread"))
+
+    furthest = reach * setting("widest_tail")
+    plausible = F.sum(F.when(value.between(lower - furthest, upper + furthest), F.col("documents")))
     limits = F.struct(
-        F.when(setting("two_sided"), F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high")
+        F.when(setting("two_sided"), lower - margin(lower - F.col("lowest"))).alias("low"),
+        (upper + margin(F.col("highest") - upper)).alias("high"),
     )
     return (
         ranked.where((F.col("total") >= min_documents) | (F.col("scope") == "corpus"))
-        .groupBy(*scope, "signal")
-        .agg(quantile(0.25).alias("lower"), quantile(0.75).alias("upper"))
+        .withColumns({"lower": quantile(0.25).over(one_sketch), "upper": quantile(0.75).over(one_sketch)})
+        .withColumn("rank", plausible.over(one_sketch.orderBy("bucket")) / plausible.over(one_sketch))
+        .groupBy(*scope, "signal", "lower", "upper")
+        .agg(quantile(_TAIL_SHARE, "rank").alias("lowest"), quantile(1 - _TAIL_SHARE, "rank").alias("highest"))
         .groupBy(*scope)
         .agg(F.map_from_entries(F.collect_list(F.struct("signal", limits))).alias("limits"))
     )

@@ -29,29 +29,34 @@ measured AS (
 signals AS (
     SELECT doc_id, lang, source, signal.*, pow(1.01, round(ln(greatest(value, 1e-6)) / ln(1.01))) AS rounded
     FROM measured, LATERAL (VALUES
-        (1, 'mean_word_length', word_chars / n_words, 0.5, true),
-        (2, 'symbols_per_word', n_symbols / n_words, 0.04, false),
-        (3, 'capital_share', n_capitals / word_chars, 0.1, false),
-        (4, 'repeated_line_share', n_dup_lines / n_word_lines, 0.17, false),
-        (5, 'repeated_word_share', n_repeat_words / n_words, 0.15, false)
-    ) AS signal(number, name, value, least_spread, two_sided)
+        (1, 'mean_word_length', word_chars / n_words, 0.1, 0.5, true),
+        (2, 'symbols_per_word', n_symbols / n_words, 0.01, 0.04, false),
+        (3, 'capital_share', n_capitals / word_chars, 0.005, 0.1, false),
+        (4, 'repeated_line_share', n_dup_lines / n_word_lines, 0.05, 0.17, false),
+        (5, 'repeated_word_share', n_repeat_words / n_words, 0.02, 0.15, false)
+    ) AS signal(number, name, value, least_spread, widest_tail, two_sided)
     WHERE NOT base_failed
 ),
+scoped AS (
+    SELECT *, count(*) OVER peers AS documents, quantile_disc(rounded, [0.25, 0.75]) OVER peers AS quartiles
+    FROM signals, LATERAL (VALUES (1, lang, source), (2, lang, NULL), (3, NULL, NULL)) AS scopes(scope, of_lang, of_source)
+    WINDOW peers AS (PARTITION BY name, scope, of_lang, of_source)
+),
 compared AS (
     SELECT *,
-        CASE
-            WHEN count(*) OVER by_source >= 100 THEN quantile_disc(rounded, [0.25, 0.75]) OVER by_source
-            WHEN count(*) OVER by_lang >= 100 THEN quantile_disc(rounded, [0.25, 0.75]) OVER by_lang
-            ELSE quantile_disc(rounded, [0.25, 0.75]) OVER (PARTITION BY name)
-        END AS quartiles,
-        3 * greatest(quartiles[2] - quartiles[1], least_spread) AS margin
-    FROM signals
-    WINDOW by_source AS (PARTITION BY name, lang, source), by_lang AS (PARTITION BY name, lang)
+        quantile_disc(
+            if(rounded BETWEEN quartiles[1] - 3 * widest_tail AND quartiles[2] + 3 * widest_tail, rounded, NULL), [0.025, 0.975]
+        ) OVER (PARTITION BY name, scope, of_lang, of_source) AS tails,
+        greatest(quartiles[2] - quartiles[1], least_spread) AS spread
+    FROM scoped
+    WHERE documents >= 100 OR scope = 3
+    QUALIFY scope = min(scope) OVER (PARTITION BY lang, source)
 ),
 unusual AS (
     SELECT doc_id, string_agg(name, ',' ORDER BY number) AS names
     FROM compared
-    WHERE value > quartiles[2] + margin OR two_sided AND value < quartiles[1] - margin
+    WHERE value > quartiles[2] + 3 * greatest(spread, least(tails[2] - quartiles[2], widest_tail))
+        OR two_sided AND value < quartiles[1] - 3 * greatest(spread, least(quartiles[1] - tails[1], widest_tail))
     GROUP BY doc_id
 )
 SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,

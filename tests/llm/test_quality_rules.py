@@ -53,6 +53,27 @@ def test_what_is_usual_in_one_group_is_an_outlier_in_another(spark):
     )
 
 
+def test_the_tail_sets_the_limit_where_the_quartiles_coincide(spark):
+    # Made up for the test: texts that repeat their opening or a line, and junk that fills a tail with symbols.
+    def repeating(seed, n_words):
+        return f"{prose(seed, 100 - n_words)} {prose(seed, n_words)}"
+
+    rows = [
+        *((prose(n, 100), source, False) for n in range(100) for source in ("news", "songs")),
+        *((repeating(100 + n, 5), "songs", False) for n in range(10)),
+        *((prose(110 + n, 100).replace(" ", "# "), "news", True) for n in range(10)),
+        (repeating(120, 10), "songs", False),
+        (repeating(120, 10), "news", True),
+        (repeating(121, 22), "songs", True),
+        (prose(122, 100, 25) + "\nagain" * 6, "news", True),
+        (prose(123, 100).replace(" ", "# ", 10), "news", True),
+        (prose(124, 100).replace(" ", "# ", 1), "news", False),
+    ]
+    texts, sources, unusual = map(list, zip(*rows))
+    verdicts = assess_quality(documents(spark, texts, source=sources))
+    assert_rows(verdicts.selectExpr("doc_id", "NOT kept"), list(enumerate(unusual)))
+
+
 def test_sketches_of_two_halves_give_the_thresholds_of_the_whole(spark):
     measured = measure(documents(spark, [prose(n, 50 + n) for n in range(30)]))
     halves = sketch(measured.where("doc_id < 11")).union(sketch(measured.where("doc_id >= 11")))
