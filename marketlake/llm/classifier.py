@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.frames import lists, per_text, text_or_empty
 from marketlake.llm.network import Network, fit_network
-from marketlake.llm.word_vectors import learn_word_vectors, pool
+from marketlake.llm.word_vectors import MAX_SPELLING_ROWS, learn_packed_vectors, pool
 from marketlake.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """Word vectors, a table of fixed size that the executors hold, and the network on top of them."""
+    """Word vectors, a table of bounded size that the executors hold, and the network on top of them."""
 
     word_vectors: Broadcast
     network: Network
@@ -34,15 +34,22 @@ class TextClassifier:
 
 
 def fit_classifier(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", max_labelled: int = 20_000, dimensions: int = 32
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    max_labelled: int = 20_000,
+    dimensions: int = 32,
+    rows_per_word: int = 16,
+    max_rows: int = MAX_SPELLING_ROWS,
 ) -> TextClassifier:
     """Learn word vectors from all of `docs`, and the network from at most `max_labelled` of them.
 
     `labels` has `doc_id` and a column `label` of 0 or 1. The sample is chosen by a hash of the id, so it is the
     same on every run, and only its pooled vectors are collected. Ids whose label is null or contradicts itself,
     or that name no document, are not learnt from; repeated rows count once. Without labels every score is 0.5.
+    `dimensions`, `rows_per_word` and `max_rows` size the broadcast table, as in `learn_word_vectors`.
     """
-    vectors = docs.sparkSession.sparkContext.broadcast(learn_word_vectors(docs, dimensions))
+    vectors = docs.sparkSession.sparkContext.broadcast(learn_packed_vectors(docs, dimensions, rows_per_word, max_rows))
     width = pool(pa.array([""]), vectors.value).shape[1]
 
     def features(texts: pa.Array) -> pa.Array:

@@ -4,14 +4,17 @@ See Sahlgren, "An Introduction to Random Indexing" (2005). Every word has a spar
 its hash. A word's own vector is the sum of the index vectors of its neighbours throughout the corpus, so words
 that keep the same company point the same way.
 
-The sums are kept in a table of fixed size, however large the vocabulary. Each word has two rows there, one for its
-spelling and one for its shape; the shape says something about words too rare to dominate their spelling's row.
+The sums are kept in a table that grows with the vocabulary, up to a size that can be broadcast. Each word is hashed
+to two rows there, one for its spelling and one for its shape; the shape says something about words that are too rare
+to have much company, or to dominate a row that they share.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import Words, mix, slices
-from marketlake.llm.frames import lists, text_or_empty
+from marketlake.llm.frames import text_or_empty
 
-_SPELLING_ROWS, _SHAPE_ROWS = 1 << 14, 1 << 12
+# With 32 dimensions, this many rows make a table of 135 MB, and twice that of sums in a task.
+MAX_SPELLING_ROWS = 1 << 20
+_LEAST_SPELLING_ROWS, _SHAPE_ROWS = 1 << 14, 1 << 12
+# Sums are mostly zeros, so they travel compressed, in blocks of this many rows.
+_BLOCK_ROWS = 1 << 9
 _NON_ZEROS = 2
 _POOLED_AT_ONCE = 1 << 13
 
@@ -35,33 +42,72 @@ _SHAPE_OF_BYTE = np.frombuffer(
 ).astype(np.uint64)
 
 
-def learn_word_vectors(docs: DataFrame, dimensions: int = 32) -> np.ndarray:
-    """The table of centred unit vectors from every word of every text. It takes 80 kB for each dimension.
+@dataclass(frozen=True)
+class PackedVectors:
+    """Vectors that are not yet centred, and so compress well. Read from a broadcast, they are the finished table."""
 
-    Each task sums into its own table, and Spark adds those up. The sums are integers, so order does not matter.
+    shape: tuple[int, int]
+    blocks: list[dict]
+
+    def __reduce__(self):
+        return _table, (self.shape, self.blocks)
+
+
+def learn_word_vectors(
+    docs: DataFrame, dimensions: int = 32, rows_per_word: int = 16, max_rows: int = MAX_SPELLING_ROWS
+) -> np.ndarray:
+    """The table of centred unit vectors from every word of every text. A row takes four bytes for each dimension.
+
+    Spellings get `rows_per_word` rows for each distinct word, rounded up to a power of two. Past `max_rows`, which
+    bounds the table that every task holds, more of them share a row.
+
+    Each task sums into its own table, and those are added up by block. The sums are integers, so order does not matter.
     """
-    shape = (_SPELLING_ROWS + _SHAPE_ROWS, dimensions)
+    packed = learn_packed_vectors(docs, dimensions, rows_per_word, max_rows)
+    return _table(packed.shape, packed.blocks)
+
+
+def learn_packed_vectors(docs: DataFrame, dimensions: int, rows_per_word: int, max_rows: int) -> PackedVectors:
+    """The table of `learn_word_vectors`, in the form in which to broadcast it."""
+    if min(rows_per_word, max_rows) < 1:
+        raise ValueError("rows_per_word and max_rows must be at least 1")
+    texts = docs.select(text_or_empty())
+    wanted = max(1 << (rows_per_word * _distinct_words(texts)).bit_length(), _LEAST_SPELLING_ROWS)
+    shape = (min(wanted, max_rows) + _SHAPE_ROWS, dimensions)
 
     def sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(shape, np.int64)
         for batch in batches:
             for rows in slices(batch["text"]):
                 _add_neighbours(sums, Words(batch["text"][rows]))
-        used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch({"row": used, "sums": lists(sums[used].ravel(), np.full(len(used), dimensions))})
-
-    totals = (
-        docs.select(text_or_empty())
-        .mapInArrow(sum_contexts, "row bigint, sums array<bigint>")
-        .groupBy("row")
-        .agg(*(F.sum(F.col("sums")[axis]).alias(f"axis_{axis}") for axis in range(dimensions)))
+        for block in range(0, shape[0], _BLOCK_ROWS):
+            if (cells := sums[block : block + _BLOCK_ROWS]).any():
+                yield _pack(block, cells)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, parts in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["block"]):
+            sums = sum(_unpack(part, shape, np.int64) for part in parts)
+            yield _pack(block, _unit(sums.astype(float)).astype(np.float32))
+
+    directions = (
+        texts.mapInArrow(sum_contexts, "block bigint, cells binary")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(add_up, "block bigint, cells binary")
         .toArrow()
     )
-    rows, *axes = (column.to_numpy() for column in totals.sort_by("row").columns)
-    directions = _unit(np.column_stack(axes).astype(float))
+    return PackedVectors(shape, directions.to_pylist())
+
+
+def _table(shape: tuple[int, int], blocks: list[dict]) -> np.ndarray:
     table = np.zeros(shape, np.float32)
+    for row in blocks:
+        table[row["block"] : row["block"] + _BLOCK_ROWS] = _unpack(row, shape, np.float32)
     # Every word has the commonest words for neighbours; removing the mean leaves what sets it apart.
-    table[rows] = _unit(directions - directions.sum(axis=0) / max(len(rows), 1))
+    mean = table.sum(axis=0, dtype=float) / max(table.any(axis=1).sum(), 1)
+    for part in np.split(table, range(_BLOCK_ROWS, shape[0], _BLOCK_ROWS)):
+        used = part.any(axis=1)
+        part[used] = _unit(part[used] - mean)
     return table
 
 
@@ -71,7 +117,7 @@ def pool(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     The products keep what the mean forgets, such as a word that is said over and over.
     """
     words = Words(texts)
-    table_rows = _table_rows(words, words.hashes())
+    table_rows = _table_rows(words, words.hashes(), len(table))
     sums = np.zeros((len(texts), 2, 2 * table.shape[1]))
     for text, (first, end) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
         for start in range(first, end, _POOLED_AT_ONCE):
@@ -83,20 +129,39 @@ def pool(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     return np.column_stack([(sums / terms).reshape(len(texts), -1), np.log1p(words.counts)]).astype(np.float32)
 
 
-def _table_rows(words: Words, hashes: np.ndarray) -> np.ndarray:
+def _distinct_words(texts: DataFrame) -> int:
+    """About how many spellings there are. The estimate does not depend on how rows are ordered or partitioned."""
+
+    def spellings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["text"]):
+                yield pa.record_batch({"word": pa.array(Words(batch["text"][rows]).hashes().view(np.int64)).unique()})
+
+    return texts.mapInArrow(spellings, "word bigint").agg(F.approx_count_distinct("word")).first()[0]
+
+
+def _pack(block: int, cells: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [block], "cells": [pa.compress(cells.tobytes(), "zstd", asbytes=True)]})
+
+
+def _unpack(row: dict, shape: tuple[int, int], dtype: type) -> np.ndarray:
+    size = min(_BLOCK_ROWS, shape[0] - row["block"]) * shape[1] * np.dtype(dtype).itemsize
+    return np.frombuffer(pa.decompress(row["cells"], size, "zstd"), dtype).reshape(-1, shape[1])
+
+
+def _table_rows(words: Words, hashes: np.ndarray, n_rows: int) -> np.ndarray:
     """Each word's two rows. Its shape is its length up to twelve, and what its first and last two bytes look like."""
     shapes = np.minimum(words.ends - words.starts, 12).astype(np.uint64)
     for place in (words.starts, np.maximum(words.ends - 2, words.starts), words.ends - 1):
         shapes = shapes << 8 | _SHAPE_OF_BYTE.take(words.data[place])
-    return np.column_stack([hashes & (_SPELLING_ROWS - 1), _SPELLING_ROWS + (mix(shapes) & (_SHAPE_ROWS - 1))]).view(
-        np.int64
-    )
+    spelling_rows = n_rows - _SHAPE_ROWS
+    return np.column_stack([hashes % spelling_rows, spelling_rows + (mix(shapes) & (_SHAPE_ROWS - 1))]).view(np.int64)
 
 
 def _add_neighbours(sums: np.ndarray, words: Words) -> None:
     hashes, left = words.hashes(), words.shingle_starts(2)
     dimensions = sums.shape[1]
-    first_cells = _table_rows(words, hashes).T * dimensions
+    first_cells = _table_rows(words, hashes, len(sums)).T * dimensions
     for entry in range(_NON_ZEROS):
         drawn = (hashes >> 16 * (entry + 1) & 0xFFFF).view(np.int64)
         axis, sign = drawn * dimensions >> 16, 2 * (drawn & 1) - 1

@@ -46,6 +46,17 @@ def test_words_with_the_same_neighbours_point_the_same_way(spark):
     assert long == pytest.approx(short, abs=1e-3)
 
 
+def test_rare_words_keep_their_own_vectors_until_the_table_reaches_its_bound(spark):
+    texts = [prose(seed, 1000) for seed in range(30)]
+    docs, words = documents(spark, texts), pa.array(sorted(set(" ".join(texts).split())))
+
+    def distinct_vectors(**sizes):
+        return len(np.unique(pool(words, learn_word_vectors(docs, **sizes))[:, :32], axis=0))
+
+    assert distinct_vectors() > 0.9 * len(words)
+    assert distinct_vectors(max_rows=1000) == 1000
+
+
 def test_the_hidden_layer_learns_what_no_line_separates():
     features = np.random.default_rng(0).normal(size=(1500, 2))
     labels = (features.prod(axis=1) > 0).astype(int)
