@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.arrays import offsets_of, slices
-from marketlake.storage.scratch import materialize
+from marketlake.storage.scratch import materialize, release_shuffles
 
 
 def text_or_empty() -> Column:
@@ -32,8 +32,7 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str) -> Colu
 def materialize_and_release(rows: DataFrame, label: str) -> DataFrame:
     """Store the result of a step with large shuffles, and free their disk space before the next step needs it."""
     stored = materialize(rows, label)
-    # Spark lets go of a shuffle only once its handle has been garbage collected, by default within half an hour.
-    rows.sparkSession._jvm.System.gc()
+    release_shuffles(rows.sparkSession)
     return stored
 
 

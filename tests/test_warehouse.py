@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -25,6 +27,7 @@ from marketlake.sources.feeds import EVENTS, INCREMENTAL_FEEDS, LISTINGS, LISTIN
 from marketlake.sources.raw import RawTables
 from marketlake.storage.catalog import stored_statistics
 from marketlake.storage.lock import AlreadyRunningError
+from marketlake.storage.scratch import scratch_location
 from tests.comparing import assert_rows, files_under, physical_plan, rows_of
 from tests.made_up import at, event, frame, listing, page, sale, user, wire, write_tables
 from tests.observing import observed
@@ -283,3 +286,15 @@ def test_successive_merges_equal_a_rebuild(spark, awkward_tables, tmp_path, stop
     before = files_under(tmp_path)
     merge(60)
     assert files_under(tmp_path) == before
+
+
+def test_refreshes_leave_no_working_copies_even_after_a_stop(spark, warehouse, land, stop_before_publishing):
+    scratch = Path(urlparse(scratch_location(spark, "probe")).path).parent
+    before = set(scratch.rglob("events*"))
+    landing = land(page(1, "events", 1, [event("e1", "10:00")]), page(2, "events", 2, [event("e2", "11:00")]))
+    stop_before_publishing("fct_events/version=2")
+    with pytest.raises(InterruptedError):
+        refresh(warehouse, landing)
+    assert scratch.exists() and set(scratch.rglob("events*")) == before
+    assert_rows(warehouse.model("fct_events").select("event_id"), [("e1",)])
+    assert_rows(warehouse.model("events").select("event_id"), [("e1",), ("e2",)])
