@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import whole_seconds
 from marketlake.operators.joins import lookup_join
 from marketlake.operators.quantiles import histogram_median
+from marketlake.operators.sizing import spread
 from marketlake.session import union_all
 from marketlake.sources.feeds import INCREMENTAL_FEEDS, Feed
 
@@ -86,10 +87,13 @@ def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
     """Per feed and candidate lookback: the records that no load would take, and the repeats that would come in.
 
     All candidates are tried in the same pass, as one counter each. A feed's first load takes everything.
+    Deliveries are shuffled once, by record. The watermarks are broadcast: there is only one for each feed and load.
     """
     record = ["feed", "record_id", "version"]
-    offers = lookup_join(delivered.distinct(), _cursors_per_load(delivered), ["feed", "load_id"]).selectExpr(
-        *record, "load_id", "coalesce(unix_seconds(earlier_cursor) - unix_seconds(cursor), -1) AS seconds_behind"
+    watermarks = F.broadcast(_cursors_per_load(delivered))
+    by_record = spread(delivered.withColumn("record_hash", F.hash(*record)), "record_hash")
+    offers = by_record.distinct().join(watermarks, ["feed", "load_id"], "left").selectExpr(
+        "record_hash", *record, "coalesce(unix_seconds(earlier_cursor) - unix_seconds(cursor), -1) AS seconds_behind"
     )
     taken = [F.expr(f"count_if(seconds_behind < {3600 * margin}) AS taken_{margin}") for margin in hours]
     effects = ", ".join(
@@ -97,7 +101,7 @@ def lookback_effects(delivered: DataFrame, hours: Sequence[int]) -> DataFrame:
                    sum(greatest(taken_{margin} - 1, 0)) AS repeats_loaded)"""
         for margin in hours
     )
-    per_record = offers.groupBy(*record).agg(*taken)
+    per_record = offers.groupBy("record_hash", *record).agg(*taken)
     return per_record.groupBy("feed").agg(F.expr(f"array({effects}) AS effects")).selectExpr("feed", "inline(effects)")
 
 

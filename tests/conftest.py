@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
-from marketlake.operators import joins
+from marketlake.operators import joins, sizing
 from marketlake.plans.warehouse import Warehouse
 from marketlake.session import build_session
 from marketlake.sources.landing import Landing
 from marketlake.sources.pages import PAGE_SCHEMA
 from marketlake.storage.paths import StoragePath
 from tests import made_up
+from tests.observing import observed
 
 
 @pytest.fixture(scope="session")
@@ -114,3 +115,18 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def memory_growth(spark, settings, monkeypatch, tmp_path):
+    """By what factor the memory of a job's largest task grows from a stored table of ids to one ten times as large."""
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(sizing, "TASK_BYTES", 64 * 1024)
+
+    def memory(job, count: int) -> int:
+        spark.range(0, count, 1, 2).write.parquet(location := str(tmp_path / f"ids {count}"))
+        with observed(spark, tmp_path / f"log{count}") as work:
+            job(spark.read.parquet(location), count)
+        return work.task_memory
+
+    return lambda job: memory(job, 600_000) / memory(job, 60_000)

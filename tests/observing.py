@@ -11,10 +11,12 @@ from pathlib import Path
 
 @dataclass
 class Work:
-    """The top node of each plan that ran, and the rows that all tasks sent into shuffles."""
+    """The top node of each plan that ran, what all tasks sent into shuffles, and the most memory that one held."""
 
     plans: list[dict] = field(default_factory=list)
     shuffled_rows: int = 0
+    shuffled_bytes: int = 0
+    task_memory: int = 0
 
     def scans(self, location: str) -> list[dict]:
         """The details of every file scan whose location holds the given text."""
@@ -50,3 +52,5 @@ def observed(spark, folder: Path) -> Iterator[Work]:
             work.plans.append(event["sparkPlanInfo"])
         elif event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
             work.shuffled_rows += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.shuffled_bytes += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            work.task_memory = max(work.task_memory, event["Task Metrics"]["Peak Execution Memory"])

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from marketlake.ingest.arrivals import lookback_effects
 from marketlake.ingest.audit import all_polls_complete, audit_polls
 from marketlake.ingest.bronze import Bronze, OutOfOrderLoadError
 from marketlake.ingest.drift import drift_report
@@ -199,3 +200,14 @@ def test_drift_goes_by_the_delivered_text_and_survives_an_item_that_repeats_a_fi
     pages = frame(spark, [page(number, "events", 1, text) for number, text in enumerate(bodies, 1)], PAGE_SCHEMA)
     sizes = drift_report(pages).where("field = 'size'").select("json_type", "item_count")
     assert_rows(sizes, [("number", 2), ("string", 1), ("boolean", 1)])
+
+
+def test_comparing_lookbacks_takes_no_more_memory_for_more_records(memory_growth):
+    def compare(ids, count):
+        record = ["'events' AS feed", "string(id DIV 2) AS record_id", "timestamp(NULL) AS version"]
+        delivered = ids.selectExpr(*record, "timestamp_seconds(0) AS cursor", "id % 2 AS load_id")
+        records = count // 2
+        effects = [("events", 0, records, 0, 0), ("events", 1, records, 0, records)]
+        assert_rows(lookback_effects(delivered, [0, 1]), effects)
+
+    assert memory_growth(compare) < 2
