@@ -62,3 +62,13 @@ def test_a_feed_must_be_strictly_older_than_a_limit(spark):
         *("pass", "pass", "warn", "warn", "warn"),
         *("pass", "pass", "warn", "warn", "error"),
     ]
+
+
+def test_assertions_take_no_more_memory_for_more_rows(memory_growth):
+    def check(ids, count):
+        rows = ids.selectExpr("greatest(id, 1) AS key", "if(id % 3 = 0, NULL, id % 3) AS kind")
+        rules = [Unique("rows", "key"), NotNull("rows", "kind"), AcceptedValues("rows", "kind", (1,))]
+        report = evaluate(SimpleNamespace(model=lambda name: rows), rules).select("rule", "failures")
+        assert_rows(report, [("unique", 1), ("not_null", count // 3), ("accepted_values", 1)])
+
+    assert memory_growth(check) < 2
