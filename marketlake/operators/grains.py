@@ -13,11 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.latest import latest_by
+from marketlake.operators.sizing import spread
 from marketlake.session import union_all
 
 _DISTINCT_COUNT = re.compile(r"count\(DISTINCT (\w+)\)", re.IGNORECASE)
 _ROW_COUNT = re.compile(r"count\(\*\)|count_if\([^()]*\)", re.IGNORECASE)
 
+# The rows of one value in one group are counted by up to this many tasks.
+_LANES = 16
+
 
 def aggregate_grains(rows: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Mapping[str, str]) -> DataFrame:
     """The columns `grain`, the grains' dimensions in order of first use, and the named SQL aggregates.
@@ -60,6 +64,7 @@ def _count_sets(
     Left to itself Spark shuffles each counted value once per set. Here it is shuffled at the finest grain only,
     which also collapses hot values. What is left of one value then goes to one task, which removes its repeats
     at the coarser grains without a further shuffle. The row counts travel with the first counted column.
+    Both steps hold a task's values in memory, so their number of tasks follows the size of the input.
     """
     values = [f"_value_{name}" for name in distinct]
     one_column_each = [
@@ -67,17 +72,22 @@ def _count_sets(
         for number, (name, column) in enumerate(distinct.items())
     ]
     counts = {"_rows": "count(*)", **plain}
+    counted = (
+        rows.selectExpr("*", f"spark_partition_id() % {_LANES} AS _lane")
+        .selectExpr("*", f"explode(sequence(0, {len(distinct) - 1})) AS _column")
+        .selectExpr("*", *one_column_each)
+    )
+    group = ["_column", *values, *dimensions, "_lane"]
     finest = (
-        rows.selectExpr("*", f"explode(sequence(0, {len(distinct) - 1})) AS _column")
-        .groupBy("_column", *map(F.expr, one_column_each), *dimensions)
+        spread(counted, *group)
+        .groupBy(*group)
         .agg(*(F.expr(f"if(_column = 0, {sql}, 0) AS {name}") for name, sql in counts.items()))
     )
     every_set = F.lit([_set_id(kept, dimensions) for kept in sets])
     masked = [F.expr(f"if(_set & {1 << bit} = 0, {name}, NULL) AS {name}") for bit, name in enumerate(dimensions[::-1])]
     sums = [F.sum(name).alias(name) for name in counts]
     return (
-        finest.repartition(*values)
-        .sortWithinPartitions(F.xxhash64(*values))
+        spread(finest, *values)
         .withColumn("_set", F.explode(every_set))
         .groupBy(*values, "_set", *masked)
         .agg(*sums)

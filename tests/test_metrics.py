@@ -11,6 +11,7 @@ from marketlake.metrics.definitions import LISTING_STOCK, METRIC_VIEWS, SALES
 from marketlake.metrics.store import MetricStore
 from marketlake.metrics.view import UnknownNameError
 from marketlake.models.lazy import Models
+from marketlake.operators.grains import aggregate_grains
 from marketlake.sources.feeds import LISTINGS
 from tests.comparing import assert_rows
 from tests.made_up import frame, listing
@@ -105,3 +106,14 @@ def test_a_broken_definition_is_not_published(spark, tmp_path, models):
     with pytest.raises(AnalysisException):
         store.publish([LISTING_STOCK, replace(SALES, measures={"tax": "sum(tax_eur)"})])
     assert store.views() == {}
+
+
+def test_distinct_counts_take_no_more_memory_for_more_values(memory_growth):
+    def count_users(ids, count):
+        rows = ids.selectExpr("string(id DIV 2) AS user_id", "id % 2 AS kind")
+        measures = {"events": "count(*)", "users": "count(DISTINCT user_id)"}
+        half = count // 2
+        expected = [("total", None, count, half), ("kind", 0, half, half), ("kind", 1, half, half)]
+        assert_rows(aggregate_grains(rows, {"total": [], "kind": ["kind"]}, measures), expected)
+
+    assert memory_growth(count_users) < 2
