@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from marketlake.operators.sizing import input_bytes
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 # What a field takes in a broadcast hash table on top of its text, generously.
@@ -17,6 +19,11 @@ _BYTES_PER_FIELD = 64
 # one in a hundred others passes.
 _BLOOM_CELLS = 1 << 21
 
+# A broadcast passes through the driver. With more keys than this, one is made only for a table that stores so many
+# bytes for each key that most of its rows cannot match.
+_FEW_KEYS = 100_000
+_STORED_BYTES_PER_KEY = 1024
+
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in a shape that lets adaptive execution split hot keys, null included, over many tasks.
@@ -30,23 +37,27 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Exactly the rows that match a row of `wanted` on its columns. The others go before anything is shuffled.
+    """Exactly the rows that match a row of `wanted` on its columns. If those are few, the others are not shuffled.
 
     `wanted` is measured, which runs a job right away. Its first column becomes a scan filter: dates one by one,
     so that one late row opens one more day, and anything else by its span. The distinct keys are broadcast if
     they fit in `MAX_BROADCAST_BYTES`. Otherwise a Bloom filter of them is, and only what passes it is joined.
+    Keys that cover a good part of the table, as in a backfill, are joined directly, and none reach the driver.
     """
     first, wanted = wanted.schema[0], wanted.dropna()
     is_date = isinstance(first.dataType, DateType)
     ends = f"collect_set({first.name})" if is_date else f"array(min({first.name}), max({first.name}))"
     row_bytes = " + ".join(f"{_BYTES_PER_FIELD} + octet_length(string({column}))" for column in wanted.columns)
     # Both are upper bounds on the bytes of the distinct keys; the estimate of their number is good to a few percent.
-    size = f"least(sum({row_bytes}), 1.5 * max({row_bytes}) * approx_count_distinct(xxhash64(*)))"
-    ends, size = wanted.selectExpr(f"CAST({ends} AS array<string>)", f"coalesce({size}, 0)").first()
+    keys = "approx_count_distinct(xxhash64(*))"
+    size = f"least(sum({row_bytes}), 1.5 * max({row_bytes}) * {keys})"
+    ends, size, keys = wanted.selectExpr(f"CAST({ends} AS array<string>)", f"coalesce({size}, 0)", keys).first()
 
     column, values = F.col(first.name), [F.lit(end).cast(first.dataType) for end in ends]
     near = rows.where(column.isin(values) if is_date else column.between(*values))
-    if size <= MAX_BROADCAST_BYTES:
+    if keys > _FEW_KEYS and keys * _STORED_BYTES_PER_KEY > input_bytes(rows):
+        matches = lookup_join(near, wanted.distinct(), wanted.columns, "left_semi")
+    elif size <= MAX_BROADCAST_BYTES:
         matches = near.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
     else:
         matches = lookup_join(screen(near, wanted), wanted.distinct(), wanted.columns, "left_semi")

@@ -21,7 +21,7 @@ from marketlake.operators.ordering import number_rows
 from marketlake.operators.quantiles import histogram_median
 from marketlake.operators.temporal import as_of_join, validity_intervals
 from marketlake.session import literal_frame
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -193,3 +193,11 @@ def test_aggregate_grains_equals_one_aggregation_per_grain(spark, rng, size, nam
             expected.append((grain, *key, *map(figures.get, names)))
     table = literal_frame(spark, rows, "a int, b string, user string")
     assert_rows(aggregate_grains(table, GRAINS, {name: AGGREGATES[name] for name in names}), expected)
+
+
+def test_keys_that_cover_much_of_a_table_are_not_broadcast(spark, settings, either_lookup, tmp_path):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spark.range(300_000).write.parquet(location := str(tmp_path / "rows"))
+    matches = narrow_to(spark.read.parquet(location), spark.range(0, 400_000, 2))
+    assert "Broadcast" not in physical_plan(matches)
+    assert_rows(matches.selectExpr("count(*)", "max(id % 2)"), [(150_000, 0)])
