@@ -83,7 +83,7 @@ STG_EVENTS = SilverView(
     description="The last delivery of each event, with the load that delivered it.",
     source=EVENTS,
     columns=(*EVENTS.fields, "load_id"),
-    body=latest_by_sql(_typed(EVENTS), ["event_id"], EVENTS.recency),
+    body=latest_by_sql(_typed(EVENTS), ["event_id"], EVENTS.recency, in_key_order=True),
 )
 
 # Read straight from bronze: going through stg_listings gives the same rows for a second shuffle.

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _rank_sql(keys: Sequence[str], order: Sequence[str]) -> str:
+def _rank_sql(keys: Sequence[str], order: Sequence[str], in_key_order: bool = False) -> str:
     # Spark sorts on an 8-byte prefix of the first column. Zero-padded ids share theirs; their hashes do not.
     key_list = ", ".join(keys)
     greatest_first = ", ".join(f"{column} DESC" for column in order)
-    return f"row_number() OVER (PARTITION BY xxhash64({key_list}), {key_list} ORDER BY {greatest_first})"
+    partition = key_list if in_key_order else f"xxhash64({key_list}), {key_list}"
+    return f"row_number() OVER (PARTITION BY {partition} ORDER BY {greatest_first})"
 
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,9 +26,14 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.selectExpr("*", f"{_rank_sql(keys, order)} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def latest_by_sql(source: str, keys: Sequence[str], order: Sequence[str]) -> str:
-    """`latest_by` as a statement, for catalog views."""
-    return f"SELECT * EXCEPT (_rank) FROM (SELECT *, {_rank_sql(keys, order)} AS _rank FROM {source}) WHERE _rank = 1"
+def latest_by_sql(source: str, keys: Sequence[str], order: Sequence[str], in_key_order: bool = False) -> str:
+    """`latest_by` as a statement, for catalog views.
+
+    With `in_key_order` rows carry no hash and are sorted by the keys themselves. That sort can be slower, but
+    neighbouring rows are then alike, so the shuffle and whatever is stored from it compress much better.
+    """
+    rank = _rank_sql(keys, order, in_key_order)
+    return f"SELECT * EXCEPT (_rank) FROM (SELECT *, {rank} AS _rank FROM {source}) WHERE _rank = 1"
 
 
 def latest_where(rows: DataFrame, keys: Sequence[str], sequence: str, condition: Column) -> DataFrame:

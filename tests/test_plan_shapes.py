@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from marketlake.metrics.queries import gmv_per_category
 from marketlake.models.gold import event_fact
 from marketlake.models.lazy import Models
+from marketlake.models.silver import STG_EVENTS
 from marketlake.operators.latest import latest_by
 from marketlake.operators.ordering import expand_ranges
 from marketlake.operators.temporal import as_of_join, validity_intervals
 from marketlake.quality.queries import gold_change_report
 from marketlake.serving.queries import changed_since, event_time_slice, keyset_page, listing_state_as_of
+from marketlake.sources.feeds import EVENTS
 from tests.comparing import physical_plan
 from tests.observing import observed
 
@@ -113,3 +115,23 @@ def test_only_the_columns_in_use_are_read(spark, small_tables):
         "listing_id,category,updated_at,load_id",
         "transaction_id,listing_id,amount_eur,load_id",
     ]
+
+
+def test_events_are_shuffled_in_an_order_that_compresses(spark, tmp_path):
+    feed = spark.range(0, ROWS, 1, 2).selectExpr(
+        "format_string('e%09d', id) AS event_id",
+        "'view' AS event_type",
+        "format_string('l%08d', id DIV 50) AS listing_id",
+        "format_string('u%07d', id DIV 200) AS user_id",
+        "format_string('s%07d', id DIV 200) AS session_id",
+        "string(timestamp_seconds(1790000000 + id DIV 100)) AS occurred_at",
+        "1L AS load_id",
+    )
+
+    def shuffled(rows, log: str) -> int:
+        with observed(spark, tmp_path / log) as work:
+            rows.write.format("noop").mode("append").save()
+        return work.shuffled_bytes
+
+    by_hash = latest_by(feed.selectExpr(*EVENTS.staged_columns), ["event_id"], EVENTS.recency)
+    assert shuffled(STG_EVENTS.over(feed), "model") < 0.75 * shuffled(by_hash, "hashed")
