@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup_join
 from marketlake.operators.ordering import expand_ranges, number_rows
+from marketlake.operators.sizing import spread
 from marketlake.session import union_all
 from marketlake.storage.scratch import materialize
 
@@ -58,8 +59,14 @@ def recommend(
     )
     candidates = lookup_join(wanted, ranked.drop("shelf"), ["position"], "inner")
     best_first = Window.partitionBy("user_id").orderBy(F.desc("log_score"), "position")
+    pair = ["user_id", "listing_id"]
+    skipped = known.where("status = 'active'").selectExpr(*pair, "true AS is_known")
+    # A task sorts its candidates twice, to skip the known ones and to keep each user's best. The join is an outer
+    # one, because Spark would move an anti join ahead of the spreading.
     return (
-        candidates.join(known.where("status = 'active'"), ["user_id", "listing_id"], "left_anti")
+        spread(candidates, *pair)
+        .join(skipped, pair, "left")
+        .where("is_known IS NULL")
         .withColumn("log_score", F.expr("log2(taste) + (log_attention - log_shelf_attention)"))
         .withColumn("score", F.expr("pow(2, log_score)"))
         .select("user_id", F.row_number().over(best_first).alias("rank"), "listing_id", "score")

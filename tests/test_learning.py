@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -16,10 +17,11 @@ from marketlake.learning.queries import listing_recommendations, sale_price_mode
 from marketlake.learning.recommending import INTEREST, recommend
 from marketlake.learning.selling import first_week_outcomes
 from marketlake.models.lazy import Models
+from marketlake.operators import sizing
 from marketlake.serving.extracts import state_at
 from marketlake.sources.feeds import EVENTS, LISTINGS
 from marketlake.sources.raw import RawTables
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_rows, physical_plan, rows_of
 from tests.made_up import awkward_rows, event, frame, listing, write_tables
 
 
@@ -170,3 +172,16 @@ def test_signals_go_on_fading_however_old_they_are(spark):
     models = Models(lambda feed: frame(spark, rows[feed], feed.bronze_schema))
     found = recommend(models.model("events"), models.model("listings_current"))
     assert_rows(found.select("rank", "listing_id"), enumerate("dcba", 1))
+
+
+def test_candidates_are_sorted_in_as_many_tasks_as_their_size_calls_for(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(sizing, "TASK_BYTES", 512)
+    offer = ["'dealer' AS seller_id", "'active' AS status", "'Cycling' AS category"]
+    listings = spark.range(20).selectExpr("string(id) AS listing_id", "timestamp_seconds(id) AS created_at", *offer)
+    view = ["'view' AS event_type", "timestamp_seconds(id) AS occurred_at"]
+    events = spark.range(1000).selectExpr("string(id) AS user_id", "string(id % 20) AS listing_id", *view)
+    shown = recommend(events, listings, places=3)
+    tasks = re.findall(r"hashpartitioning\(user_id#\d+, listing_id#\d+, (\d+)\)", physical_plan(shown))
+    assert tasks and min(map(int, tasks)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert_rows(shown.selectExpr("count(*)", "count_if(int(user_id) % 20 = int(listing_id))"), [(3000, 0)])
