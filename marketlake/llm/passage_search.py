@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.arrays import mix, ranges
+from marketlake.llm.arrays import mix, offsets_of, ranges
 from marketlake.llm.frames import materialize_and_release
 from marketlake.storage.scratch import materialize
 
@@ -52,7 +52,7 @@ def _with_counts(pieces: DataFrame) -> DataFrame:
         .select("shingle", "count")
     )
     counts = (
-        places.join(materialize_and_release(shared, "shingles"), "shingle")
+        places.join(materialize_and_release(shared, "shingles").hint("shuffle_hash"), "shingle")
         .groupBy("piece")
         .agg(F.collect_list(F.struct("place", "count")).alias("counts"))
     )
@@ -138,8 +138,10 @@ def _matches(pieces: DataFrame, pairs: DataFrame, width: int, similarity: float)
         return members
 
     def alignments(row: dict) -> Iterator[tuple]:
-        values, numbers = np.unique(row["shingles"] + row["source_shingles"], return_inverse=True)
+        values, numbers = np.unique(np.concatenate([row["shingles"], row["source_shingles"]]), return_inverse=True)
         own_numbers, source_numbers = np.split(numbers, [len(row["shingles"])])
+        if not _may_be_similar(own_numbers, source_numbers, width, similarity):
+            return
         own, source = sets(own_numbers, len(values)), sets(source_numbers, len(values))
         both = (own @ source.T).astype(float)
         scores = both / (own.sum(axis=1)[:, None] + source.sum(axis=1) - both)
@@ -164,7 +166,7 @@ def _matches(pieces: DataFrame, pairs: DataFrame, width: int, similarity: float)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [match for row in batch.to_pylist() for match in alignments(row)]
+            found = [match for row in _rows(batch) for match in alignments(row)]
             yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(names)).T.copy()), names)
 
     sources = pieces.selectExpr(
@@ -172,3 +174,24 @@ def _matches(pieces: DataFrame, pairs: DataFrame, width: int, similarity: float)
     )
     cases = materialize(pairs, "pairs").join(sources, "source_piece").join(pieces, "piece")
     return materialize_and_release(cases.mapInArrow(compare, ", ".join(f"{name} bigint" for name in names)), "matches")
+
+
+def _may_be_similar(own: np.ndarray, source: np.ndarray, width: int, similarity: float) -> bool:
+    """Whether two pieces, as numbers of their distinct shingles, share enough for any passages to be similar."""
+    in_own, in_source = np.zeros((2, len(own) + len(source)), bool)
+    in_own[own] = in_source[source] = True
+    fewest_distinct = max(width - len(own) + np.count_nonzero(in_own), 1)
+    return np.count_nonzero(in_own & in_source) / fewest_distinct >= similarity
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    """A batch of numbers and lists of numbers row by row, with the lists as arrays that are not copied."""
+
+    def values(column: pa.Array) -> list:
+        if not pa.types.is_list(column.type):
+            return column.to_numpy().tolist()
+        flat, offsets = column.flatten().to_numpy(), offsets_of(column.value_lengths().to_numpy()).tolist()
+        return [flat[start:end] for start, end in zip(offsets, offsets[1:])]
+
+    names = batch.column_names
+    return (dict(zip(names, row)) for row in zip(*map(values, batch.columns)))

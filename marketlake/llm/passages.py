@@ -145,17 +145,30 @@ def _echoes(texts: DataFrame, rule: PassageRule) -> DataFrame:
     windows = texts.select("doc_id", "text").mapInArrow(
         find_windows, "doc_id bigint, signature bigint, centre int, first int, last int"
     )
-    holders = (
-        windows.groupBy("signature")
-        .agg(F.min(F.struct("doc_id", "centre")).alias("holder"), F.max("doc_id").alias("last_id"))
-        .where("holder.doc_id < last_id")
-        .selectExpr("signature", "holder.doc_id AS source_id", "holder.centre AS source_centre")
-    )
-    return windows.join(materialize_and_release(holders, "holders"), "signature").selectExpr(
+    lowest, highest = texts.selectExpr("nvl(min(doc_id), 0)", "nvl(max(doc_id), 0)").first()
+    holders = materialize_and_release(_first_holders(windows, lowest, highest), "holders")
+    # There is one holder to a signature and far fewer of them than windows, which thus need no sorting.
+    return windows.join(holders.hint("shuffle_hash"), "signature").selectExpr(
         "doc_id", "source_id", "source_centre - centre AS shift", "centre", "first", "last", "signature"
     )
 
 
+def _first_holders(windows: DataFrame, lowest: int, highest: int) -> DataFrame:
+    """Where each signature of several documents comes first. Their ids lie between `lowest` and `highest`."""
+    # Spark has to sort for the minimum of a struct, so id and centre are packed into one number where they fit.
+    if highest - lowest < 2**32:
+        place = f"shiftleft(doc_id - ({lowest}L), 31) + centre"
+        source_id, centre = f"shiftright(holder, 31) + ({lowest}L)", f"int(holder & {2**31 - 1})"
+    else:
+        place, source_id, centre = "struct(doc_id, centre)", "holder.doc_id", "holder.centre"
+    return (
+        windows.groupBy("signature")
+        .agg(F.min(F.expr(place)).alias("holder"), F.max("doc_id").alias("last_id"))
+        .where(f"{source_id} < last_id")
+        .selectExpr("signature", f"{source_id} AS source_id", f"{centre} AS source_centre")
+    )
+
+
 def _candidates(echoes: DataFrame, rule: PassageRule) -> DataFrame:
     """Intervals of passage starts to compare with a `source_id` at a `shift`.
 
@@ -312,23 +325,33 @@ def _compare(cases: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[list, n
                 is_settled[first + similar] = True
 
         # A passage that is removed whole needs no other source.
-        _, span_starts, span_ends = np.array(spans, np.int64).reshape(-1, 3).T
-        for first, last in zip(*covered(span_starts, span_ends - 1)):
-            is_settled[first : last + 2 - rule.min_words] = True
+        if spans:
+            _, span_starts, span_ends = np.array(spans, np.int64).T
+            for first, last in zip(*covered(span_starts, span_ends - 1)):
+                is_settled[first : last + 2 - rule.min_words] = True
         pieces = list(_pieces(own, is_kind[_SHARED] & ~is_copy, is_kind[_ECHOED] & ~is_settled, rule))
 
-        left = np.flatnonzero(is_kind[_FAMILIAR] & ~is_copy)
-        _, heads, sizes = np.unique(run_numbers(digests[left], left - np.arange(len(left))), True, return_counts=True)
-        leftovers = np.column_stack([digests[left[heads]], left[heads], left[heads] + sizes - 1 + rule.min_words])
-        yield spans, leftovers, pieces
+        (left,) = (is_kind[_FAMILIAR] & ~is_copy).nonzero()
+        yield spans, _leftovers(digests, left, rule), pieces
+
+
+def _leftovers(digests: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Rows of (digest, start, end) for the passages at `starts`. Neighbours with one digest make one row."""
+    if not len(starts):
+        return np.empty((0, 3), np.int64)
+    _, heads, sizes = np.unique(run_numbers(digests[starts], starts - np.arange(len(starts))), True, return_counts=True)
+    return np.column_stack([digests[starts[heads]], starts[heads], starts[heads] + sizes - 1 + rule.min_words])
 
 
 def _pieces(shingles: np.ndarray, is_wanted: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> Iterator[tuple]:
     """Short runs of wanted passages: the first start of each, the bits of its open starts, and its shingles."""
-    for first, end in np.flatnonzero(np.diff(is_wanted, prepend=False, append=False)).reshape(-1, 2):
+    padded = np.zeros(len(is_wanted) + 2, bool)
+    padded[1:-1] = is_wanted
+    for first, end in (padded[1:] != padded[:-1]).nonzero()[0].reshape(-1, 2).tolist():
         for start in range(first, end, PIECE_STARTS):
             stop = min(start + PIECE_STARTS, end)
-            yield start, (1 << np.flatnonzero(is_open[start:stop])).sum(), shingles[start : stop + rule.width - 1]
+            bits = int.from_bytes(np.packbits(is_open[start:stop], bitorder="little").tobytes(), "little")
+            yield start, bits, shingles[start : stop + rule.width - 1]
 
 
 def _aligned_equal(own: np.ndarray, source: np.ndarray, lead: int) -> np.ndarray:

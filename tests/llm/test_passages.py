@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from marketlake.llm.compact_windows import compact_windows, covered, window_similarity
-from marketlake.llm.passages import PassageRule, remove_repeated_passages
+from marketlake.llm.passages import PassageRule, _first_holders, remove_repeated_passages
 from marketlake.llm.queries import substring_dedup
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 from tests.llm.corpus import documents, prose, texts_in, with_clashing_columns, words_of
 
 
@@ -167,3 +167,12 @@ def test_odd_rows(spark, long_text):
     result = remove_repeated_passages(docs)
     assert result.columns == [*docs.columns, "n_removed", "removed", "source_ids"]
     assert_rows(result["doc_id", "text", "n_removed"], [(n, kept or text, count) for n, text, kept, count in rows])
+
+
+@pytest.mark.parametrize("lowest, highest", [(-5, 9), (2**62, 2**62 + 2**32 - 1), (-(2**63), 2**63 - 1)])
+def test_first_holders_are_found_without_sorting_unless_ids_lie_far_apart(spark, lowest, highest):
+    rows = [(highest, 1, 0), (lowest, 1, 7), (lowest, 1, 3), (lowest, 2, 0), (highest - 1, 3, 2**31 - 1)]
+    windows = spark.createDataFrame([*rows, (highest, 3, 2**31 - 1)], "doc_id bigint, signature bigint, centre int")
+    holders = _first_holders(windows, lowest, highest)
+    assert ("SortAggregate" in physical_plan(holders)) == (highest - lowest >= 2**32)
+    assert_rows(holders, [(1, lowest, 3), (3, highest - 1, 2**31 - 1)])
